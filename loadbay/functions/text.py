@@ -23,7 +23,7 @@ def folded_words(text: Column) -> Column:
 
     Folding comes second because some non-ASCII letters fold into ASCII ones.
     """
-    return F.transform(words(text), lambda word: F.lower(word))
+    return F.array_remove(F.split(F.lower(F.array_join(words(text), " ")), " "), "")
 
 
 def word_pairs(word_list: Column) -> Column:

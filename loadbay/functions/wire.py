@@ -1,64 +1,55 @@
-"""The protocol-buffer wire format: column expressions that write it and a reader for tasks."""
+"""The protocol-buffer wire format: SQL expressions that write it and a reader for tasks.
 
-from collections.abc import Iterator
+The writers take and give SQL text. They repeat their argument often, and building that from Column
+objects would take thousands of calls into the JVM.
+"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections.abc import Iterator
 
 # Wire types, and the sizes of those that have a fixed one.
 VARINT, FIXED64, DELIMITED, FIXED32 = 0, 1, 2, 5
 _FIXED_SIZES = {FIXED64: 8, FIXED32: 4}
 
-_ALL_BYTES = bytes(range(256))
-
+_ALL_BYTES = f"X'{bytes(range(256)).hex()}'"
 
-def tag(field_number: int) -> Column:
-    """The byte that introduces a length-delimited field with a number below 16."""
-    return F.lit(bytes([field_number << 3 | DELIMITED]))
 
+def delimited(field_number: int, content: str) -> str:
+    """A field with a number below 16 that holds the binary ``content``; null if that is null."""
+    tag = field_number << 3 | DELIMITED
+    return f"concat(X'{tag:02x}', {varint(f'length({content})', max_bytes=5)}, {content})"
 
-def text_field(field_number: int, text: str) -> Column:
-    """A whole field that holds a constant text."""
-    content = text.encode()
-    if len(content) < 128:
-        return F.concat(tag(field_number), F.lit(bytes([len(content)]) + content))
-    return F.concat(tag(field_number), length_prefixed(F.lit(content)))
 
-
-def varint(value: Column, max_bytes: int = 10) -> Column:
+def varint(value: str, max_bytes: int = 10) -> str:
     """The shortest varint of an integer; a negative long takes ten bytes."""
-    all_bytes, parts = F.lit(_ALL_BYTES), []
+    parts = []
     for index in range(max_bytes):
-        rest = F.shiftrightunsigned(value, 7 * index)
-        code = F.when(rest.between(0, 127), rest).otherwise(rest.bitwiseAND(127) + 128)
-        parts.append(F.substring(all_bytes, code + 1, (rest != 0).cast("int") if index else 1))
-    return F.concat(*parts)
-
+        rest = f"shiftrightunsigned({value}, {7 * index})"
+        code = f"if({rest} & -128 = 0, {rest}, {rest} & 127 | 128)"
+        parts.append(_byte(code, f"int({rest} != 0)"))
+    return f"if({value} & -128 = 0, {_byte(value)}, concat({', '.join(parts)}))"
 
-def length_prefixed(content: Column) -> Column:
-    return F.concat(varint(F.length(content), max_bytes=5), content)
 
-
-def float32(value: Column) -> Column:
+def float32(value: str) -> str:
     """The four little-endian IEEE 754 bytes of the float nearest to ``value``."""
-    number = value.cast("float").cast("double")
-    size = F.abs(number)
+    number = f"double(float({value}))"
     # An exponent one too small is harmless: the significand then carries into it.
-    exponent = F.greatest(F.floor(F.log2(size)), F.lit(-126))
-    significand = (size * F.pow(F.lit(2.0), 23 - exponent)).cast("long")
-    magnitude = (
-        F.when(F.isnan(number), 0x7FC00000)
-        .when(size == float("inf"), 0x7F800000)
-        .otherwise(F.shiftleft(exponent + 126, 23) + significand)
-    )
-    bits = magnitude + F.when(F.atan2(number, F.lit(-1.0)) < 0, 1 << 31).otherwise(0)
-    digits = F.lpad(F.hex(bits), 8, "0")
-    return F.unhex(F.regexp_replace(digits, "(..)(..)(..)(..)", "$4$3$2$1"))
-
-
-def join_bytes(parts: Column) -> Column:
+    exponent = f"greatest(floor(log2(abs({number}))), -126)"
+    bits = f"""
+        if(atan2({number}, -1) < 0, {1 << 31}, 0) + CASE
+            WHEN isnan({number}) THEN {0x7FC00000}
+            WHEN abs({number}) = double('inf') THEN {0x7F800000}
+            ELSE shiftleft({exponent} + 126, 23) + bigint(abs({number}) * pow(2, 23 - {exponent}))
+        END"""
+    return f"concat({', '.join(_byte(f'shiftright({bits}, {8 * i}) & 255') for i in range(4))})"
+
+
+def _byte(code: str, count: str = "1") -> str:
+    return f"substring({_ALL_BYTES}, int({code}) + 1, {count})"
+
+
+def join_bytes(parts: str) -> str:
     """Concatenate an array of binaries, skipping nulls. The casts leave every byte as it is."""
-    return F.array_join(parts.cast("array<string>"), "").cast("binary")
+    return f"binary(array_join(CAST({parts} AS array<string>), ''))"
 
 
 def read_varint(data: memoryview, offset: int) -> tuple[int, int]:

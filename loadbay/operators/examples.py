@@ -38,34 +38,33 @@ def encode_examples(rows: DataFrame, features: Mapping[str, Column]) -> DataFram
     float, and an array gives several values. Nulls are skipped and a feature without values is left
     out. The message is built from the inside out by column expressions, so no row visits Python.
     """
-    slots = {name: f"_feature_{number}" for number, name in enumerate(sorted(features))}
-    rows = rows.withColumns({slot: features[name] for name, slot in slots.items()})
-    lists = {slot: _list_body(F.col(slot), rows.schema[slot].dataType) for slot in slots.values()}
-    sized = {slot: wire.length_prefixed(F.col(slot)) for slot in lists}
-
-    def wrap(frame: DataFrame, heads: Mapping[str, Column]) -> DataFrame:
-        """Put a head and the length before each slot; a null slot stays null."""
-        return frame.withColumns({slot: F.concat(head, sized[slot]) for slot, head in heads.items()})
-
-    rows = rows.withColumns({slot: body for slot, (_, body) in lists.items()})
-    rows = wrap(rows, {slot: wire.tag(1) for slot, (kind, _) in lists.items() if kind != BYTES})
-    rows = wrap(rows, {slot: wire.tag(kind) for slot, (kind, _) in lists.items()})
-    rows = wrap(
-        rows, {slot: F.concat(wire.text_field(1, name), wire.tag(2)) for name, slot in slots.items()}
-    )
-    rows = wrap(rows, dict.fromkeys(lists, wire.tag(1)))
-    entries = F.concat(*(F.coalesce(slot, F.lit(b"")) for slot in lists))
-    message = F.concat(wire.tag(1), wire.length_prefixed(F.col("example")))
-    return rows.withColumn("example", entries).withColumn("example", message).drop(*lists)
-
-
-def _list_body(column: Column, data_type: DataType) -> tuple[int, Column]:
-    """The kind of list for a column and its encoded values, which are null if there are none."""
+    names = {f"_feature_{number}": name for number, name in enumerate(sorted(features))}
+    rows = rows.withColumns({slot: features[name] for slot, name in names.items()})
+    layers = {slot: _layers(slot, name, rows.schema[slot].dataType) for slot, name in names.items()}
+    for layer in zip(*layers.values()):
+        rows = rows.withColumns({slot: F.expr(sql) for slot, sql in zip(layers, layer)})
+    entries = F.concat(*(F.coalesce(slot, F.lit(b"")) for slot in layers))
+    message = F.expr(wire.delimited(1, "example"))
+    return rows.withColumn("example", entries).withColumn("example", message).drop(*layers)
+
+
+def _layers(slot: str, name: str, data_type: DataType) -> list[str]:
+    """Expressions that, one projection each, turn column ``slot`` into its entry or into null."""
     if isinstance(data_type, ArrayType):
         kind = _kind(data_type.elementType)
-        body = wire.join_bytes(F.transform(column, lambda value: _encode_value(value, kind)))
-        return kind, F.when(F.exists(column, lambda value: value.isNotNull()), body)
-    return _kind(data_type), _encode_value(column, _kind(data_type))
+        joined = wire.join_bytes(f"transform({slot}, _value -> {_encode_value('_value', kind)})")
+        values = f"if(exists({slot}, _value -> _value IS NOT NULL), {joined}, NULL)"
+    else:
+        kind = _kind(data_type)
+        values = _encode_value(slot, kind)
+    key = wire.delimited(1, f"X'{name.encode().hex()}'")
+    return [
+        values,
+        slot if kind == BYTES else wire.delimited(1, slot),
+        wire.delimited(kind, slot),
+        f"concat({key}, {wire.delimited(2, slot)})",
+        wire.delimited(1, slot),
+    ]
 
 
 def _kind(data_type: DataType) -> int:
@@ -78,10 +77,10 @@ def _kind(data_type: DataType) -> int:
     raise TypeError(f"an Example cannot hold {data_type.simpleString()}")
 
 
-def _encode_value(value: Column, kind: int) -> Column:
+def _encode_value(value: str, kind: int) -> str:
     if kind == BYTES:
-        return F.concat(wire.tag(1), wire.length_prefixed(value.cast("binary")))
-    return wire.float32(value) if kind == FLOAT else wire.varint(value.cast("long"))
+        return wire.delimited(1, f"binary({value})")
+    return wire.float32(value) if kind == FLOAT else wire.varint(f"bigint({value})")
 
 
 def decode_examples(rows: DataFrame, column: str, features: Mapping[str, int]) -> DataFrame:

@@ -59,7 +59,6 @@ def bipartite_rank(members: DataFrame, iterations: int = 10, damping: float = 0.
     computes just the side that the last one needs. Edges are salted once; a node's degree and number
     of parts fall out of the aggregation that sums its score.
     """
-    members = materialize(members)
     edges = members
     for side in ("set", "element"):
         edges = with_salt(edges, hot_keys(members, [side]), [side], f"{side}_part")

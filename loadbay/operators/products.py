@@ -62,7 +62,18 @@ def main_department() -> Column:
     return F.min_by("search_index", F.when(F.col("search_index") != ANY_DEPARTMENT, rank))
 
 
+def search_id() -> Column:
+    """A search as one string, which sorts and hashes much faster than a struct."""
+    return F.to_json(F.array(*SEARCH))
+
+
+def search_of(identifier: Column) -> Column:
+    """The ``keywords`` and ``search_index`` behind a :func:`search_id`, as a struct."""
+    parts = F.from_json(identifier, "array<string>")
+    return F.struct(*(parts[index].alias(name) for index, name in enumerate(SEARCH)))
+
+
 def search_members(listings: DataFrame) -> DataFrame:
-    """The distinct pairs of a search, as struct ``set``, and a product code, as ``element``."""
+    """The distinct pairs of a search's id, as ``set``, and a product code, as ``element``."""
     pairs = coded_listings(listings).select(*SEARCH, "asin").distinct()
-    return pairs.select(F.struct(*SEARCH).alias("set"), F.col("asin").alias("element"))
+    return pairs.select(search_id().alias("set"), F.col("asin").alias("element"))

@@ -4,6 +4,7 @@ A set is never gathered into an array, so it can be of any size.
 """
 
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -74,37 +75,38 @@ def small_cover(members: DataFrame) -> DataFrame:
     Sets that alone hold some element come first. The greedy rule then runs in parallel: every open
     element votes for the set that would add the most, and all clear winners are taken at once.
     """
-    state = LoopState()
-    picked = chosen = materialize(_indispensable(members))
-    open_members = members
-    while True:
-        covered = _members_of(open_members, picked).select("element").distinct()
-        open_members = state.save(lookup_join(open_members, covered, ["element"], "left_anti"))
-        if open_members.isEmpty():
-            return _without_spares(members, chosen)
-        gains = open_members.groupBy("set").agg(F.count("*").alias("merit"))
-        winners = _votes(open_members, gains).where(F.col("votes") >= _VOTE_SHARE * F.col("merit"))
-        picked = materialize(winners.select("set"))
-        chosen = chosen.union(picked)
+    forced = materialize(_indispensable(members))
+    open_members = contested = materialize(_uncovered(members, forced))
+    state, picked = LoopState(), []
+    while not open_members.isEmpty():
+        winners = _votes(open_members).where(F.col("votes") >= _VOTE_SHARE * F.col("size"))
+        picked.append(materialize(winners.select("set")))
+        open_members = state.save(_uncovered(open_members, picked[-1]))
+    if not picked:
+        return forced
+    return forced.union(_without_spares(_members_of(contested, reduce(DataFrame.union, picked))))
 
 
-def _without_spares(members: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Drop sets whose elements the others hold too, until there are none.
+def _without_spares(members: DataFrame) -> DataFrame:
+    """Of the given sets, drop those whose elements the others hold too, until there are none.
 
     Elements that no indispensable set holds vote for one of their sets to stay. The lowest-ranked
     spare gets no vote, so each pass drops at least one set.
     """
-    state, kept = LoopState(), None
-    undecided = state.save(_members_of(members, chosen))
+    state, kept = LoopState(), []
     while True:
-        needed = materialize(_indispensable(undecided))
-        kept = needed if kept is None else kept.union(needed)
-        covered = _members_of(undecided, needed).select("element").distinct()
-        undecided = state.save(lookup_join(undecided, covered, ["element"], "left_anti"))
-        if undecided.isEmpty():
-            return kept
-        sizes = undecided.groupBy("set").agg(F.count("*").alias("merit"))
-        undecided = state.save(_members_of(undecided, _votes(undecided, sizes).select("set")))
+        members = state.save(members)
+        kept.append(materialize(_indispensable(members)))
+        members = state.save(_uncovered(members, kept[-1]))
+        if members.isEmpty():
+            return reduce(DataFrame.union, kept)
+        members = _members_of(members, _votes(members).select("set"))
+
+
+def _uncovered(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The rows whose element none of ``sets`` holds."""
+    covered = _members_of(members, sets).select("element").distinct()
+    return lookup_join(members, covered, ["element"], "left_anti")
 
 
 def _members_of(members: DataFrame, sets: DataFrame) -> DataFrame:
@@ -117,11 +119,12 @@ def _indispensable(members: DataFrame) -> DataFrame:
     return lookup_join(members, lonely, ["element"], "left_semi").select("set").distinct()
 
 
-def _votes(members: DataFrame, merits: DataFrame) -> DataFrame:
-    """``set``, ``merit`` and ``votes`` when each element votes for its set of the highest merit.
+def _votes(members: DataFrame) -> DataFrame:
+    """``set``, ``size`` and ``votes`` when each element votes for the largest of its sets.
 
     A hash breaks ties, which keeps chains of equal sets from being decided one link per pass.
     """
-    ballot = F.struct("merit", F.xxhash64("set").alias("tiebreak"), "set")
-    favourites = lookup_join(members, merits, ["set"]).groupBy("element").agg(F.max(ballot).alias("best"))
-    return favourites.groupBy("best.set", "best.merit").agg(F.count("*").alias("votes"))
+    sized = lookup_join(members, members.groupBy("set").agg(F.count("*").alias("size")), ["set"])
+    ballot = F.struct("size", F.xxhash64("set").alias("tiebreak"), "set")
+    favourites = sized.groupBy("element").agg(F.max(ballot).alias("best"))
+    return favourites.groupBy("best.set", "best.size").agg(F.count("*").alias("votes"))

@@ -22,8 +22,18 @@ MAX_HOT_KEYS = 10_000
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether ``frame`` is estimated to be within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    return _estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def use_all_cores(frame: DataFrame) -> DataFrame:
+    """Ahead of costly per-row work, spread an input that is too small for Spark to split."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    smallest_split = frame.sparkSession._jconf.filesOpenCostInBytes()
+    return frame.repartition(cores) if _estimated_bytes(frame) < cores * smallest_split / 2 else frame
+
+
+def _estimated_bytes(frame: DataFrame) -> int:
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def lookup_join(

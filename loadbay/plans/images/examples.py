@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from loadbay.functions.numbers import parse_cents
 from loadbay.operators.examples import encode_examples
 from loadbay.operators.manifest import attach_blobs, labelled_entries
+from loadbay.operators.skew import use_all_cores
 from loadbay.plans.images.packing import image_examples, read_manifest_and_files
 from loadbay.schemas import SEARCH
 from loadbay.sources.datasets import read_dataset
@@ -18,7 +19,7 @@ def item_examples(results: DataFrame) -> DataFrame:
         "pos": F.col("pos"),
         "price": parse_cents(F.col("item.price.amount")).cast("float"),
     }
-    return encode_examples(results.where(F.col("item").isNotNull()), features)
+    return encode_examples(use_all_cores(results).where(F.col("item").isNotNull()), features)
 
 
 def _digests(examples: DataFrame, *key: str) -> DataFrame:

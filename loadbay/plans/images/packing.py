@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.operators.examples import BYTES, INT64, decode_examples, encode_examples
-from loadbay.operators.manifest import attach_blobs, file_sizes, labelled_entries, match_files
+from loadbay.operators.manifest import attach_blobs, labelled_entries, match_files
 from loadbay.operators.pixels import decode_pixels
+from loadbay.operators.skew import use_all_cores
 from loadbay.runtime import materialized, scratch_database, scratch_folder
 from loadbay.sources.datasets import read_dataset
 from loadbay.sources.files import list_files, task_count, with_content
@@ -76,8 +77,8 @@ def pack_pixels(
     lines: DataFrame, blobs: DataFrame, prefix: str, quarantine: str, strict: bool = False
 ) -> list[str]:
     """Pack listed PNG files as raw RGB pixels. Each file is decoded once, however often it is listed."""
-    listed = attach_blobs(labelled_entries(lines).select("filename").distinct(), blobs)
-    decoded = decode_pixels(listed.select("filename", "content")).select(
+    listed = attach_blobs(labelled_entries(lines).select("filename").distinct(), use_all_cores(blobs))
+    decoded = decode_pixels(listed).select(
         "filename",
         F.col("pixels").alias("content"),
         F.coalesce(F.length("pixels"), F.lit(0)).alias("n_bytes"),

@@ -1,10 +1,9 @@
 """The main pictures of ingested products: which are still to download, and packing those that are not."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadbay.operators.manifest import attach_blobs, file_sizes
-from loadbay.operators.ordered import with_position
 from loadbay.operators.responses import accepted_listings
 from loadbay.operators.skew import lookup_join
 from loadbay.plans.images.packing import read_image_records, with_digest, write_image_records
@@ -64,11 +63,11 @@ def pack_product_pictures(
         .join(blobs.select("filename"), "filename", "left_semi")
     )
     with materialized(shown) as pictures:
-        numbered = with_position(pictures.select("search_index").distinct(), [], ["search_index"], "label")
-        with materialized(numbered.select("label", "search_index")) as labels:
-            images = attach_blobs(lookup_join(pictures, labels, ["search_index"]), blobs)
-            shards = write_image_records(images, prefix)
-            create_or_replace_table(labels, label_table)
+        label = F.row_number().over(Window.orderBy("search_index")).cast("long") - 1
+        labels = pictures.select("search_index").distinct().select(label.alias("label"), "search_index")
+        images = attach_blobs(lookup_join(pictures, labels, ["search_index"]), blobs)
+        shards = write_image_records(images, prefix)
+        create_or_replace_table(labels, label_table)
     return shards
 
 

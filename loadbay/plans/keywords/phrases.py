@@ -5,20 +5,25 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.text import folded_words, word_pairs
 from loadbay.operators.products import coded_listings
+from loadbay.operators.skew import use_all_cores
 from loadbay.schemas import SEARCH
 from loadbay.sources.datasets import read_dataset, read_searches
 
 
 def title_relevance(results: DataFrame) -> DataFrame:
     """Per search, how many titles hold all words of its phrase, and how many only some."""
-    wanted = F.array_distinct(folded_words(F.col("keywords")))
-    matches = results.select(
+    listings = use_all_cores(results).select(
         *SEARCH,
         "pos",
         F.col("item").isNotNull().alias("has_item"),
-        F.array_size(wanted).alias("n_wanted"),
-        F.array_size(F.array_intersect(wanted, folded_words(F.col("item.title")))).alias("n_found"),
-    ).distinct()
+        F.array_distinct(folded_words(F.col("keywords"))).alias("wanted"),
+        folded_words(F.col("item.title")).alias("present"),
+    )
+    sizes = {
+        "n_wanted": F.array_size("wanted"),
+        "n_found": F.array_size(F.array_intersect("wanted", "present")),
+    }
+    matches = listings.withColumns(sizes).drop("wanted", "present").distinct()
     is_full = F.expr("n_found > 0 AND n_found = n_wanted")
     return matches.groupBy(SEARCH).agg(
         F.count_if("has_item").alias("n_items"),

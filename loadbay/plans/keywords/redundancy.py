@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions.text import canonical_phrase
-from loadbay.operators.products import search_members
+from loadbay.operators.products import search_id, search_members, search_of
 from loadbay.operators.responses import accepted_requests
 from loadbay.operators.sets import similar_sets, small_cover
 from loadbay.operators.skew import lookup_join
@@ -40,8 +40,11 @@ def duplicate_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_overlaps(results: DataFrame, threshold: Fraction = Fraction(1, 2)) -> DataFrame:
     """Every pair of searches whose product sets have a Jaccard similarity of ``threshold`` or more."""
-    searches = (F.col(side)[name].alias(f"{name}_{side}") for side in "ab" for name in SEARCH)
-    return similar_sets(search_members(results), threshold).select(*searches, "n_shared", "jaccard")
+    pairs = similar_sets(search_members(results), threshold)
+    pairs = pairs.withColumns({side: search_of(F.col(side)) for side in "ab"})
+    in_order = {"a": F.least("a", "b"), "b": F.greatest("a", "b")}
+    searches = (in_order[side][name].alias(f"{name}_{side}") for side in "ab" for name in SEARCH)
+    return pairs.select(*searches, "n_shared", "jaccard")
 
 
 def overlapping_searches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +57,7 @@ def choose_cover(results: DataFrame) -> DataFrame:
     pairs = results.select(*SEARCH, "item.asin").distinct()
     candidates = materialize(
         accepted_requests(pairs, results).select(
-            F.struct(*SEARCH).alias("set"), F.col("asin").alias("element")
+            search_id().alias("set"), F.col("asin").alias("element")
         )
     )
     cover = small_cover(candidates.where(F.col("element").isNotNull()))
@@ -62,6 +65,7 @@ def choose_cover(results: DataFrame) -> DataFrame:
         candidates.unionByName(cover.withColumn("chosen", F.lit(True)), allowMissingColumns=True)
         .groupBy("set")
         .agg(F.count("element").alias("n_products"), (F.count("chosen") > 0).alias("chosen"))
+        .withColumn("set", search_of(F.col("set")))
         .select("set.*", "n_products", "chosen")
     )
 

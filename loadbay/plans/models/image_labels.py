@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.png import decode_rgb, decoded_size
 from loadbay.operators.manifest import labelled_entries
+from loadbay.operators.skew import use_all_cores
 from loadbay.plans.images.packing import read_manifest_and_files
 from loadbay.plans.models.inputs import is_held_out
 from loadbay.runtime import Batches, batch_of, in_chunks, map_batches, materialize, rows_of
@@ -28,7 +29,7 @@ def silhouettes(blobs: DataFrame) -> DataFrame:
             if rows := [(name, _silhouette(rgb)) for (name, _), rgb in images if rgb is not None]:
                 yield batch_of(rows, _SILHOUETTE)
 
-    files = blobs.select("filename", "content")
+    files = use_all_cores(blobs.select("filename", "content"))
     return map_batches(files, describe, "filename string, silhouette array<float>")
 
 

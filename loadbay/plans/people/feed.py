@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from loadbay.functions.json_values import json_type, members
 from loadbay.operators.json_records import conform_json, parse_objects
+from loadbay.operators.skew import use_all_cores
 from loadbay.schemas import PERSON
 from loadbay.sources.datasets import read_dataset
 
@@ -13,7 +14,7 @@ from loadbay.sources.datasets import read_dataset
 def conform_person_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each line of a data folder's person feed."""
     feed = read_dataset(spark, data_dir, "person_feed")
-    return conform_json(feed, PERSON).select("line_id", "verdict")
+    return conform_json(use_all_cores(feed), PERSON).select("line_id", "verdict")
 
 
 def field_census(feed: DataFrame, schema: StructType) -> DataFrame:
@@ -40,7 +41,7 @@ def field_census(feed: DataFrame, schema: StructType) -> DataFrame:
     ]
     per_line = F.array_distinct(F.flatten(F.transform(entries(F.col("object")), sightings)))
     return (
-        parse_objects(feed)
+        parse_objects(use_all_cores(feed))
         .select("line_id", F.inline(per_line))
         .groupBy("path", "json_type")
         .agg(F.count("*").alias("n_lines"), F.min("line_id").alias("first_line_id"))

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from loadbay.operators.json_records import conform_json
 from loadbay.operators.people import check_ids, flatten_people, nested_records, seed_ids
+from loadbay.operators.skew import use_all_cores
 from loadbay.runtime import cached, scratch_database
 from loadbay.schemas import PERSON
 from loadbay.sources.datasets import read_dataset
@@ -34,7 +35,8 @@ def load_json_lines(
     spark: SparkSession, pattern: str, table: str, schema: StructType = PERSON, strict: bool = False
 ) -> None:
     """Load the lines of the matching JSON-lines files that fit ``schema``."""
-    with cached(conform_json(read_lines(spark, pattern), schema, "line")) as judged:
+    lines = use_all_cores(read_lines(spark, pattern))
+    with cached(conform_json(lines, schema, "line")) as judged:
         fits = F.col("verdict") == "ok"
         rejects = judged.where(~fits).selectExpr("file_name", "line", "verdict AS reject_reason")
         if strict:

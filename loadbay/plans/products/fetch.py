@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loadbay.operators.fetch import Connection, fetch_items
 from loadbay.operators.products import Shop
+from loadbay.operators.skew import lookup_join
 from loadbay.plans.products.ingest import load_products
 from loadbay.sources.datasets import read_source
 from loadbay.sources.search_service import PagedSearchClient, Transport, https_transport
@@ -61,17 +62,22 @@ def fetch_and_store(
     """Store what an unreliable client finds in ``table``, and set aside requests that keep failing.
 
     The quarantine table gets their keyword rows with ``last_error`` and can be the ``keywords`` of
-    another run. Returns ``request_id``, ``pos``, ``item`` and ``status``: one ``found`` row per item,
-    and an ``empty`` or ``failed`` row at position 0 for each request without any.
+    another run, since stored items stay unless their request succeeds anew. Returns this run's
+    ``request_id``, ``pos``, ``item`` and ``status``: one ``found`` row per item, and an ``empty`` or
+    ``failed`` row at position 0 for each request without any.
     """
     requests = read_source(spark, keywords).drop("last_error")
     items, outcomes = fetch_items(requests, connection, attempts, backoff_seconds, fail_fast=False)
     has_failed = F.col("error").isNotNull()
     errors = outcomes.where(has_failed).select("request_id", F.col("error").alias("last_error"))
-    load_table(items, table, create_as=items.schema, rejects=requests.join(errors, "request_id"))
+    stored = items
+    if spark.catalog.tableExists(table):
+        answered = outcomes.where(~has_failed).select("request_id")
+        stored = items.unionByName(lookup_join(spark.table(table), answered, ["request_id"], "left_anti"))
+    load_table(stored, table, create_as=items.schema, rejects=requests.join(errors, "request_id"))
 
     without_items = outcomes.where("n_items = 0").select(
         "request_id", F.lit(0).alias("pos"), F.when(has_failed, "failed").otherwise("empty").alias("status")
     )
-    found = spark.table(table).withColumn("status", F.lit("found"))
+    found = items.withColumn("status", F.lit("found"))
     return found.unionByName(without_items, allowMissingColumns=True)

@@ -15,8 +15,7 @@ from loadbay.operators.responses import (
 from loadbay.runtime import scratch_database
 from loadbay.schemas import PRODUCT, SEARCH
 from loadbay.sources.datasets import dataset_path, read_dataset, read_searches, read_source
-from loadbay.sources.storage import qualify
-from loadbay.sources.tables import load_table, register_table
+from loadbay.sources.tables import create_table, load_table
 
 
 def ingest_products(
@@ -52,7 +51,7 @@ def load_products(
 def trial_target(spark: SparkSession, data_dir: str) -> str:
     """A scratch table that holds a data folder's stored products, without copying them."""
     table = f"{scratch_database(spark)}.products"
-    register_table(spark, table, PRODUCT, qualify(spark, dataset_path(data_dir, "stored_products")))
+    create_table(spark, table, PRODUCT, dataset_path(data_dir, "stored_products"))
     return table
 
 

@@ -1,10 +1,9 @@
 """How many distinct products the searches reach, estimated from mergeable sketches."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadbay.functions.times import utc_date
-from loadbay.operators.ordered import with_position
 from loadbay.operators.products import coded_listings
 from loadbay.operators.responses import search_catalog
 from loadbay.runtime import scratch_database
@@ -63,7 +62,7 @@ def slice_overlap(keywords: DataFrame, results: DataFrame) -> DataFrame:
         .groupBy("slice_index")
         .agg(F.theta_sketch_agg(_product_hash(), _THETA_BITS).alias("sketch"))
     )
-    slices = with_position(sketches, [], ["slice_index"], "place")
+    slices = sketches.withColumn("place", F.row_number().over(Window.orderBy("slice_index")) - 1)
     lower = slices.selectExpr("slice_index AS slice_a", "sketch AS sketch_a", "place")
     higher = slices.where("place > 0").selectExpr(
         "slice_index AS slice_b", "sketch AS sketch_b", "explode(sequence(0, place - 1)) AS place"

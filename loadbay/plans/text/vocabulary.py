@@ -1,10 +1,9 @@
 """Reports on the vocabulary behind the word count."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadbay.functions.text import is_blank, words
-from loadbay.operators.ordered import running_total
+from loadbay.functions.text import is_blank
 from loadbay.operators.responses import accepted_listings
 from loadbay.operators.words import count_words, tokenize
 from loadbay.runtime import materialize
@@ -55,9 +54,10 @@ def length_distribution(lines: DataFrame) -> DataFrame:
         .groupBy(F.length("word").cast("long").alias("word_length"))
         .agg(F.sum("n").alias("occurrences"), F.count("*").alias("distinct_words"))
     )
-    return running_total(lengths, [], ["word_length"], F.col("occurrences")).select(
-        *lengths.columns, F.expr("(before + occurrences) / total").alias("cumulative_share")
-    )
+    # The window sees one row per length, and k different lengths take k * k / 2 characters of text.
+    up_to_here = F.sum("occurrences").over(Window.orderBy("word_length"))
+    total = F.sum("occurrences").over(Window.partitionBy())
+    return lengths.withColumn("cumulative_share", up_to_here / total)
 
 
 def word_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

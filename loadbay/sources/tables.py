@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from loadbay.errors import LoadRefused
 from loadbay.operators.conform import conform_to_schema, is_repeated
-from loadbay.sources.storage import NewFolder, make_folder
+from loadbay.sources.storage import NewFolder, make_folder, qualify
 
 # Spark's catalog forgets which fields of a file table may be null, so their comments record it.
 _REQUIRED, _REPEATED = "[required]", "[repeated]"
@@ -122,9 +122,14 @@ def table_schema(spark: SparkSession, table: str) -> StructType:
     return _find(spark, table, None).schema
 
 
-def register_table(spark: SparkSession, table: str, schema: StructType, location: str) -> None:
-    """Create a table over existing Parquet data. Later loads never write to ``location``."""
-    _find(spark, table, schema).create(location)
+def create_table(
+    spark: SparkSession, table: str, schema: StructType, location: str | None = None
+) -> None:
+    """Create an empty table, or one over the Parquet data at ``location``, which no load touches."""
+    target = _find(spark, table, schema)
+    if target.exists:
+        raise LoadRefused(f"table {table} exists already")
+    target.create(qualify(spark, location) if location else NewFolder(target.loads, "load").uri)
 
 
 def replace_table(rows: DataFrame, table: str) -> None:

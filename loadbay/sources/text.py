@@ -1,10 +1,12 @@
 """Text files as rows of lines."""
 
 import io
+import re
 from collections.abc import Iterator
 from fnmatch import fnmatchcase
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from loadbay.sources.storage import children, exists, locate, qualify
 
 _LINE = pa.schema([("file_name", pa.string()), ("line", pa.string())])
 
+# Names that Spark's reader skips as hidden, takes for a pattern or cannot open.
+_UNUSUAL_NAME = re.compile(r"\A[._]|[:*?\[\]{}\\]")
+
 
 def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
     """``file_name`` and ``line`` for each line of the UTF-8 files that match ``pattern``.
@@ -22,19 +27,17 @@ def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
     something. Only LF and CR LF end a line. Blank lines stay; a byte order mark does not.
     """
     pattern = qualify(spark, pattern)
-    matches = _expand(pattern)
-    if not matches:
-        raise FileNotFoundError(f"no file matches {pattern}")
-    hidden = [uri for uri in matches if uri.rpartition("/")[2].startswith(("_", "."))]
-    if len(hidden) == len(matches):
-        lines = _read_hidden(spark, hidden)
+    usual, unusual = [], []
+    for uri in _expand(pattern):
+        (unusual if _UNUSUAL_NAME.search(uri.rpartition("/")[2]) else usual).append(uri)
+    if usual and unusual:
+        lines = _read_usual(spark, usual).union(_read_unusual(spark, unusual))
+    elif unusual:
+        lines = _read_unusual(spark, unusual)
+    elif usual:
+        lines = _read_usual(spark, *_as_filtered_folder(pattern, usual))
     else:
-        encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-        lines = spark.read.text(pattern, lineSep="\n").select(
-            F.url_decode(encoded_name).alias("file_name"), F.col("value").alias("line")
-        )
-        if hidden:
-            lines = lines.union(_read_hidden(spark, hidden))
+        raise FileNotFoundError(f"no file matches {pattern}")
     line = F.col("line")
     without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return lines.withColumn("line", without_return)
@@ -54,14 +57,28 @@ def _expand(pattern: str, folders_only: bool = False) -> list[str]:
     ]
 
 
-def _is_bookkeeping(entry) -> bool:
-    """Checksum side files and the hidden folders of unfinished or replaced output."""
-    return fnmatchcase(entry.base_name, ".*.crc" if entry.is_file else "[._]*")
+def _is_bookkeeping(entry: fs.FileInfo) -> bool:
+    """Checksum side files, success markers and the hidden folders of unfinished or replaced output."""
+    patterns = (".*.crc", "_SUCCESS") if entry.is_file else ("[._]*",)
+    return any(fnmatchcase(entry.base_name, pattern) for pattern in patterns)
+
+
+def _as_filtered_folder(pattern: str, matches: list[str]) -> tuple[list[str], str | None]:
+    """Name files of one flat folder as that folder and a filter, which saves Spark a lookup of each."""
+    folder, _, name = pattern.rpartition("/")
+    entries = children(folder) if len(matches) > 1 else []
+    is_flat = entries and all(entry.is_file or _is_bookkeeping(entry) for entry in entries)
+    return ([folder], name) if is_flat else (matches, None)
+
 
+def _read_usual(spark: SparkSession, uris: list[str], name_filter: str | None = None) -> DataFrame:
+    encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
+    return spark.read.text(uris, lineSep="\n", pathGlobFilter=name_filter).select(
+        F.url_decode(encoded_name).alias("file_name"), F.col("value").alias("line")
+    )
 
-def _read_hidden(spark: SparkSession, uris: list[str]) -> DataFrame:
-    """Read files whose names start with ``_`` or ``.``, which Spark's reader would skip."""
 
+def _read_unusual(spark: SparkSession, uris: list[str]) -> DataFrame:
     def lines(batches: Batches) -> Iterator[tuple[str, str]]:
         for (uri,) in rows_of(batches):
             store, path = locate(uri)

@@ -2,13 +2,11 @@
 
 from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.json_values import integer_value, member, string_value
 from loadbay.operators.json_records import parse_objects
-from loadbay.runtime import Batches, map_batches
 from loadbay.schemas import SEARCH
 
 MESSAGE = ["message_id", "enqueued_at", *SEARCH]
@@ -36,20 +34,21 @@ def valid_messages(deliveries: DataFrame) -> DataFrame:
 
 
 def first_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Each message of a stream once, however late it is delivered again."""
-    return first_copies(deliveries, ["message_id"])
+    """Each message of a stream once, however late it is delivered again.
 
-
-def first_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop the repeats from a stream of flat rows, where rows equal in ``keys`` are copies.
-
-    Spark sends every copy to the task that holds the key's state. Copies are therefore thinned out
-    where they are read, so that a flood of one row does not land on that task.
+    ``dropDuplicates`` would send every copy to the task that holds the message's state. An
+    aggregation combines them where they are read, so a flood of one message does not land there.
     """
-
-    def thin(batches: Batches) -> Batches:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return map_batches(stream, thin, stream.schema.toNullable()).dropDuplicates(list(keys))
+    content = [F.any_value(name).alias(name) for name in deliveries.columns if name != "message_id"]
+    seen = aggregate_with_novelty(deliveries, ["message_id"], content)
+    return seen.where("is_new").select(deliveries.columns)
+
+
+def aggregate_with_novelty(
+    stream: DataFrame, keys: Sequence[str], aggregates: Sequence[Column]
+) -> DataFrame:
+    """Aggregate a stream in update mode; ``is_new`` marks the groups that no earlier batch had."""
+    # On a stream the current time is the batch's own, and stays the same when the batch is replayed.
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    return stamped.groupBy(*keys).agg(is_new.alias("is_new"), *aggregates)

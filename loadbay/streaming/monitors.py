@@ -6,40 +6,48 @@ from pyspark.sql import functions as F
 from loadbay.functions.times import HOUR, MINUTE, bucket_start
 from loadbay.operators.timeline import merge_slots, time_slots
 from loadbay.schemas import SEARCH
-from loadbay.streaming.messages import first_copies, first_deliveries, parse_messages, valid_messages
-from loadbay.streaming.sinks import maintain_aggregate
+from loadbay.streaming.messages import (
+    aggregate_with_novelty,
+    first_deliveries,
+    parse_messages,
+    valid_messages,
+)
+from loadbay.streaming.sinks import merge_batch, run_until_idle
 
 
 def track_hourly_load(deliveries: DataFrame, table: str, checkpoint: str) -> None:
     """Keep deliveries, messages, invalid messages and distinct searches per UTC hour of sending.
 
-    Streams have no distinct count. Each delivery therefore states facts, its message and its search,
-    and the first statement of each fact is counted.
+    Streams have no distinct count. Each delivery therefore states facts about its hour, the state
+    remembers them, and each batch adds to the table those that are new.
     """
-    hourly = deliveries.withColumn("hour_start", bucket_start(F.col("enqueued_at"), HOUR))
-    valid = F.col("reject_reason").isNull()
-    statements = F.stack(
-        F.lit(2),
-        F.when(valid, "valid").otherwise("invalid"),
-        F.col("message_id").cast("string"),
-        F.lit("search"),
-        F.when(valid, F.to_json(F.array(*SEARCH))),
-    )
-    facts = parse_messages(hourly).select("hour_start", statements.alias("kind", "subject")).dropna()
-    kind = F.col("kind")
-    figures = (
-        first_copies(facts, facts.columns)
-        .drop("subject")
-        .union(hourly.select("hour_start", F.lit("delivery")))
-        .groupBy("hour_start")
-        .agg(
-            F.count_if(kind == "delivery").alias("n_deliveries"),
-            F.count_if(kind.isin("valid", "invalid")).alias("n_messages"),
-            F.count_if(kind == "invalid").alias("n_invalid"),
-            F.count_if(kind == "search").alias("n_searches"),
+    stated = (
+        parse_messages(deliveries)
+        .withColumn("hour_start", bucket_start(F.col("enqueued_at"), HOUR))
+        .withColumn("valid", F.col("reject_reason").isNull())
+        .selectExpr(
+            "hour_start",
+            """stack(3,
+                'delivery', '',
+                if(valid, 'valid', 'invalid'), string(message_id),
+                'search', if(valid, to_json(array(keywords, search_index)), NULL)
+            ) AS (kind, subject)""",
         )
+        .dropna()
     )
-    maintain_aggregate(figures, table, ["hour_start"], checkpoint)
+    facts = aggregate_with_novelty(stated, stated.columns, [F.count("*").alias("times_stated")])
+    merges = {name: f"sum({name})" for name in ("n_messages", "n_invalid", "n_searches")}
+
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        figures = changed.groupBy("hour_start").agg(
+            F.expr("max(times_stated) FILTER (WHERE kind = 'delivery') AS n_deliveries"),
+            F.expr("count_if(is_new AND kind IN ('valid', 'invalid')) AS n_messages"),
+            F.expr("count_if(is_new AND kind = 'invalid') AS n_invalid"),
+            F.expr("count_if(is_new AND kind = 'search') AS n_searches"),
+        )
+        merge_batch(figures, table, merges | {"n_deliveries": "max(n_deliveries)"}, batch_id)
+
+    run_until_idle(facts, table, checkpoint, handle)
 
 
 def track_bursts(
@@ -47,11 +55,15 @@ def track_bursts(
 ) -> DataFrame:
     """Return all bursts so far: two or more requests of a search, none more than a gap after the last.
 
-    The state and ``table`` hold one summary per search and time slot rather than per burst. A late
-    message then changes a single row, even when it joins two bursts into one.
+    ``table`` holds one summary per search and time slot rather than per burst. A late message then
+    changes a single row, even when it joins two bursts into one.
     """
     gap = gap_minutes * MINUTE
-    slots = time_slots(valid_messages(first_deliveries(deliveries)), SEARCH, "enqueued_at", gap)
-    maintain_aggregate(slots, table, [*SEARCH, "slot"], checkpoint)
+    merges = {"first_at": "min(first_at)", "last_at": "max(last_at)", "n": "sum(n)"}
+
+    def handle(messages: DataFrame, batch_id: int) -> None:
+        merge_batch(time_slots(messages, SEARCH, "enqueued_at", gap), table, merges, batch_id)
+
+    run_until_idle(first_deliveries(valid_messages(deliveries)), table, checkpoint, handle)
     bursts = merge_slots(deliveries.sparkSession.table(table), SEARCH, gap)
     return bursts.where("n >= 2").withColumnRenamed("n", "n_messages")

@@ -1,11 +1,11 @@
 """Exactly-once tables for micro-batches.
 
 Each batch is one partition, published when it is complete; a replayed batch replaces its own
-partition. A keyed table is a view that shows the newest version of each row in such a table of
-changes, so a batch costs only what it changes.
+partition. A keyed table is a view that merges the rows of each key in such a table of changes, so a
+batch costs only what it changes.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,18 +18,14 @@ BATCH_ID = "batch_id"
 
 
 def run_until_idle(
-    stream: DataFrame,
-    table: str,
-    checkpoint: str,
-    handle: Callable[[DataFrame, int], None],
-    output_mode: str = "append",
+    stream: DataFrame, table: str, checkpoint: str, handle: Callable[[DataFrame, int], None]
 ) -> None:
     """Pass everything that is pending to ``handle``, which fills ``table``, and then stop."""
     spark = stream.sparkSession
     if spark.catalog.tableExists(table) and not exists(qualify(spark, checkpoint)):
         raise LoadRefused(f"{table} exists, but was not written with checkpoint {checkpoint}")
     writer = stream.writeStream.foreachBatch(handle).trigger(availableNow=True)
-    writer.outputMode(output_mode).start(checkpointLocation=checkpoint).awaitTermination()
+    writer.outputMode("update").start(checkpointLocation=checkpoint).awaitTermination()
 
 
 def append_batch(rows: DataFrame, table: str, batch_id: int) -> None:
@@ -53,13 +49,16 @@ def changes_of(table: str) -> str:
 
 def upsert_batch(rows: DataFrame, table: str, keys: Sequence[str], batch_id: int) -> None:
     """Insert or replace ``rows``, which are distinct in ``keys``, in a keyed table."""
+    newest = {name: f"max_by({name}, {BATCH_ID})" for name in rows.columns if name not in keys}
+    merge_batch(rows, table, newest, batch_id)
+
+
+def merge_batch(rows: DataFrame, table: str, merges: Mapping[str, str], batch_id: int) -> None:
+    """Add ``rows`` to a keyed table. ``merges`` has the SQL aggregate of each column that is no key."""
     append_batch(rows, changes_of(table), batch_id)
-    columns = ", ".join(
-        name if name in keys else f"max_by({name}, {BATCH_ID}) AS {name}" for name in rows.columns
-    )
+    columns = ", ".join(f"{merges.get(name, name)} AS {name}" for name in rows.columns)
     rows.sparkSession.sql(
-        f"CREATE VIEW IF NOT EXISTS {table} AS "
-        f"SELECT {columns} FROM {changes_of(table)} GROUP BY {', '.join(keys)}"
+        f"CREATE VIEW IF NOT EXISTS {table} AS SELECT {columns} FROM {changes_of(table)} GROUP BY ALL"
     )
 
 
@@ -74,11 +73,11 @@ def maintain_aggregate(aggregate: DataFrame, table: str, keys: Sequence[str], ch
     def handle(changed: DataFrame, batch_id: int) -> None:
         upsert_batch(changed, table, keys, batch_id)
 
-    run_until_idle(aggregate, table, checkpoint, handle, "update")
+    run_until_idle(aggregate, table, checkpoint, handle)
 
 
 def compact(spark: SparkSession, table: str, keys: Sequence[str]) -> None:
-    """Fold a keyed table's changes into one partition, between runs, to keep reading it cheap.
+    """Fold the changes of an upserted table into one partition, between runs, to keep reads cheap.
 
     The last batch is left alone, since it may yet be replayed. Readers see the same rows throughout.
     """
