@@ -34,8 +34,9 @@ def float32(value: str) -> str:
     number = f"double(float({value}))"
     # An exponent one too small is harmless: the significand then carries into it.
     exponent = f"greatest(floor(log2(abs({number}))), -126)"
+    is_negative = f"if({number} = 0, string({number}) = '-0.0', {number} < 0)"
     bits = f"""
-        if(atan2({number}, -1) < 0, {1 << 31}, 0) + CASE
+        if({is_negative}, {1 << 31}, 0) + CASE
             WHEN isnan({number}) THEN {0x7FC00000}
             WHEN abs({number}) = double('inf') THEN {0x7F800000}
             ELSE shiftleft({exponent} + 126, 23) + bigint(abs({number}) * pow(2, 23 - {exponent}))

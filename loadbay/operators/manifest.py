@@ -32,15 +32,14 @@ def file_sizes(blobs: DataFrame) -> DataFrame:
     return blobs.select("filename", F.length("content").cast("long").alias("n_bytes"))
 
 
-def match_files(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Parse the lines and add their file's ``n_bytes``; a line without one is a ``missing_file``."""
-    matched = lookup_join(parse_manifest(lines), files, ["filename"], "left")
+def flag_missing(entries: DataFrame) -> DataFrame:
+    """Give parsed lines whose file has no ``n_bytes`` the problem ``missing_file``."""
     missing = F.when(F.col("n_bytes").isNull(), "missing_file")
-    return matched.withColumn("problem", F.coalesce("problem", missing))
+    return entries.withColumn("problem", F.coalesce("problem", missing))
 
 
 def attach_blobs(entries: DataFrame, blobs: DataFrame) -> DataFrame:
-    """Add each entry's ``content`` from a table of files. :func:`match_files` finds those it lacks.
+    """Add each entry's ``content`` from a table of files; entries without a file drop out.
 
     A manifest small enough to broadcast goes to the bytes, which are then not shuffled.
     """

@@ -62,16 +62,16 @@ def first_event_within(
     This forward as-of join forms no pairs. Instants of both kinds are sorted together within buckets
     of length ``wait``, and each bucket also sees the first event of the next.
     """
-    moments = events.select(*keys, F.col(event_time).alias("at")).distinct()
-    moments = moments.withColumns({event_time: F.col("at"), "bucket": bucket_number(F.col("at"), wait)})
-    lookahead = (
-        moments.groupBy(*keys, (F.col("bucket") - 1).alias("bucket"))
-        .agg(F.min("at").alias("at"))
-        .withColumn(event_time, F.col("at"))
+
+    def instants(frame: DataFrame, name: str) -> DataFrame:
+        placing = {"_at": F.col(name), "_bucket": bucket_number(F.col(name), wait)}
+        return frame.select(*keys, name).distinct().withColumns(placing)
+
+    asked, moments = instants(rows, time), instants(events, event_time)
+    lookahead = moments.groupBy(*keys, (F.col("_bucket") - 1).alias("_bucket")).agg(
+        F.min("_at").alias("_at"), F.min(event_time).alias(event_time)
     )
-    asked = rows.select(*keys, F.col(time).alias("at")).distinct()
-    asked = asked.withColumns({time: F.col("at"), "bucket": bucket_number(F.col("at"), wait)})
-    from_here_on = Window.partitionBy(*keys, "bucket").orderBy(F.desc("at"))
+    from_here_on = Window.partitionBy(*keys, "_bucket").orderBy(F.desc("_at"))
     answered = (
         asked.unionByName(moments.unionByName(lookahead), allowMissingColumns=True)
         .select(*keys, time, F.min(event_time).over(from_here_on).alias(event_time))

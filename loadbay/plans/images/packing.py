@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.operators.examples import BYTES, INT64, decode_examples, encode_examples
-from loadbay.operators.manifest import attach_blobs, labelled_entries, match_files
+from loadbay.operators.manifest import attach_blobs, flag_missing, labelled_entries, parse_manifest
 from loadbay.operators.pixels import decode_pixels
-from loadbay.operators.skew import use_all_cores
+from loadbay.operators.skew import lookup_join, use_all_cores
 from loadbay.runtime import materialized, scratch_database, scratch_folder
 from loadbay.sources.datasets import read_dataset
-from loadbay.sources.files import list_files, task_count, with_content
+from loadbay.sources.files import task_count, with_content, with_size
 from loadbay.sources.tables import create_or_replace_table, refuse_rejects
 from loadbay.sources.text import read_lines
 from loadbay.sources.tfrecord import SUFFIX, read_tfrecords, write_tfrecords
@@ -55,12 +55,16 @@ def pack_images(
     num_shards: int | None = None,
 ) -> list[str]:
     """Pack the undecoded files that the manifest lists; return the shards' URIs."""
-    matched = match_files(read_lines(spark, manifest), list_files(spark, image_root))
-    with materialized(matched) as entries:
+    with materialized(match_files(read_lines(spark, manifest), image_root)) as entries:
         _set_aside(entries.drop("n_bytes"), quarantine, strict)
         return pack_entries(entries, image_root, prefix, num_shards)
 
 
+def match_files(lines: DataFrame, image_root: str) -> DataFrame:
+    """Parse manifest lines and look up their files, giving each an ``n_bytes`` or a ``problem``."""
+    return flag_missing(with_size(parse_manifest(lines), image_root))
+
+
 def pack_entries(
     entries: DataFrame, image_root: str, prefix: str, num_shards: int | None = None
 ) -> list[str]:
@@ -85,9 +89,9 @@ def pack_pixels(
     )
     with materialized(decoded) as pixels:
         undecodable = F.when(F.col("n_bytes") == 0, "undecodable_image")
-        entries = match_files(lines, pixels.drop("content"))
-        entries = entries.withColumn("problem", F.coalesce("problem", undecodable)).drop("n_bytes")
-        _set_aside(entries, quarantine, strict)
+        sized = lookup_join(parse_manifest(lines), pixels.drop("content"), ["filename"], "left")
+        entries = flag_missing(sized).withColumn("problem", F.coalesce("problem", undecodable))
+        _set_aside(entries.drop("n_bytes"), quarantine, strict)
         images = attach_blobs(labelled_entries(lines), pixels.where("n_bytes > 0"))
         return write_image_records(images, prefix)
 

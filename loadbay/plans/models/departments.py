@@ -1,6 +1,6 @@
 """File products under a department by their text."""
 
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from loadbay.sources.datasets import read_dataset
 def classify_departments(results: DataFrame) -> DataFrame:
     """Each titled product's listed ``department``, if any, and the one ``predicted`` from its text.
 
-    Naive Bayes learns in a single pass from the products that are not ``held_out``.
+    Logistic regression learns from the words of the products that are not ``held_out``.
     """
     departments = (
         coded_listings(results)
@@ -29,7 +29,8 @@ def classify_departments(results: DataFrame) -> DataFrame:
 
     indexer = StringIndexer(inputCol="department", outputCol="label").fit(training)
     if len(indexer.labels) > 1:
-        model = NaiveBayes(smoothing=0.1).fit(indexer.transform(training))
+        regression = LogisticRegression(regParam=1e-3, standardization=False, maxIter=10)
+        model = regression.fit(indexer.transform(training))
         namer = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
         products = namer.transform(model.transform(products))
     else:

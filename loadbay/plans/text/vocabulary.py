@@ -73,22 +73,18 @@ def frequent_words(lines: DataFrame, one_in: int = 1_000) -> DataFrame:
     quarters of the threshold, so none that reaches it is missed and none below half of it appears.
     """
     tracked = 20 * one_in
-    # Spark cannot merge zero sketches; an empty word makes sure that there is one.
-    filler = lines.sparkSession.range(1, numPartitions=1).select(F.lit("").alias("word"))
     partial = (
-        tokenize(lines.select("line"))
-        .union(filler)
+        tokenize(lines)
         .groupBy(F.pmod(F.spark_partition_id(), F.lit(_SKETCH_GROUPS)))
-        .agg(
-            F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"),
-            F.count_if(F.col("word") != "").alias("n"),
-        )
+        .agg(F.expr(f"approx_top_k_accumulate(word, {tracked}) AS sketch"), F.count("*").alias("n"))
     )
     top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {2 * one_in})")
     return (
-        partial.agg(top.alias("top"), F.sum("n").alias("total_words"))
+        # This key is always true. Without one, Spark's merge fails on partitions that hold no sketch.
+        partial.groupBy(F.col("n") > 0)
+        .agg(top.alias("top"), F.sum("n").alias("total_words"))
         .select(F.inline("top").alias("word", "estimate"), "total_words")
-        .where((F.col("word") != "") & (F.col("estimate") >= F.col("total_words") * 0.75 / one_in))
+        .where(F.col("estimate") >= F.col("total_words") * 0.75 / one_in)
     )
 
 

@@ -36,12 +36,13 @@ _shipped = weakref.WeakKeyDictionary()
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not re.fullmatch(r"local(\[.*\])?", context.master):
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder is None:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="loadbay-"))
-    return qualify(spark, context.getCheckpointDir())
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="loadbay-"))
+        folder = context.getCheckpointDir()
+    return qualify(spark, folder)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> NewFolder:

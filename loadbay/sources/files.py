@@ -4,15 +4,17 @@ Spark's ``binaryFile`` source keeps the whole listing in one process and silentl
 and names that start with ``_`` or ``.``. Here the listing is a DataFrame and every file counts.
 """
 
+import errno
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from loadbay.runtime import Batches, batch_of, in_chunks, map_batches, materialize, rows_of
 from loadbay.sources.storage import exists, locate, qualify
@@ -20,8 +22,8 @@ from loadbay.sources.storage import exists, locate, qualify
 # A task stops descending after this many entries and hands its subfolders to other tasks.
 ENTRIES_PER_TASK = 100_000
 
-# The work of one reading task, and what opening a file counts for in it.
-_BYTES_PER_TASK = 256 << 20
+# The bounds on one reading task's work, and what opening a file counts for in it.
+_MIN_TASK_BYTES, _MAX_TASK_BYTES = 4 << 20, 256 << 20
 _OPEN_COST_BYTES = 8 << 10
 
 # Reads that a task keeps in flight, to hide an object store's latency.
@@ -32,9 +34,7 @@ _ENTRY = pa.schema([("filename", pa.string()), ("n_bytes", pa.int64())])
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """``filename`` (relative to ``root``) and ``n_bytes`` of every file below ``root``."""
-    root, budget = qualify(spark, root), ENTRIES_PER_TASK
-    if not exists(root):
-        raise FileNotFoundError(root)
+    root, budget = _existing(spark, root), ENTRIES_PER_TASK
 
     def walk(batches: Batches) -> Batches:
         entries = _walk(root, (folder for (folder,) in rows_of(batches)), budget)
@@ -70,30 +70,43 @@ def _walk(root: str, folders: Iterator[str], budget: int) -> Iterator[tuple[str,
 
 
 def task_count(files: DataFrame) -> int:
-    """How many tasks should share the reading of ``files``, judged by their ``n_bytes``."""
-    n_files, cost = files.agg(F.count("*"), F.sum(F.col("n_bytes") + _OPEN_COST_BYTES)).first()
+    """How many tasks should share the work on ``files``, by their number and any ``n_bytes``."""
+    size = F.col("n_bytes") if "n_bytes" in files.columns else F.lit(0)
+    n_files, cost = files.agg(F.count("*"), F.sum(size + _OPEN_COST_BYTES)).first()
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(n_files, max(cores, math.ceil((cost or 0) / _BYTES_PER_TASK))))
+    fewest, most = (math.ceil((cost or 0) / limit) for limit in (_MAX_TASK_BYTES, _MIN_TASK_BYTES))
+    return max(1, min(n_files, most, max(cores, fewest)))
+
+
+def with_size(names: DataFrame, root: str) -> DataFrame:
+    """Add ``n_bytes`` of the file below ``root`` that ``filename`` names exactly, or null.
+
+    Only the named files are looked up, however many others there are. A name that is no plain
+    relative path, such as ``../x``, names no file.
+    """
+    root = _existing(names.sparkSession, root)
+
+    def look_up(batches: Batches) -> Batches:
+        with _FileReader(root) as reader:
+            for batch in batches:
+                sizes = reader.map(reader.size, batch["filename"].to_pylist())
+                yield batch.append_column("n_bytes", pa.array(sizes, pa.int64()))
+
+    schema = StructType([*names.schema, StructField("n_bytes", LongType())])
+    return map_batches(names.repartition(task_count(names)), look_up, schema)
 
 
 def with_content(files: DataFrame, root: str) -> DataFrame:
     """Add each listed file's ``content``, read by the task that holds the row."""
-    root = qualify(files.sparkSession, root)
+    root = _existing(files.sparkSession, root)
 
     def read(batches: Batches) -> Batches:
-        store, base = locate(root)
-
-        def content(filename: str) -> bytes:
-            with store.open_input_file(f"{base}/{filename}") as source:
-                return source.read()
-
-        with ThreadPoolExecutor(_READ_THREADS) as pool:
-            read_all = map if store.type_name == "local" else pool.map
+        with _FileReader(root) as reader:
             for batch in batches:
                 sizes = batch["n_bytes"].to_pylist()
                 for chunk in in_chunks(range(len(batch)), sizes.__getitem__):
                     part = batch.slice(chunk[0], len(chunk))
-                    contents = list(read_all(content, part["filename"].to_pylist()))
+                    contents = reader.map(reader.content, part["filename"].to_pylist())
                     yield part.append_column("content", pa.array(contents, pa.binary()))
 
     return map_batches(files, read, StructType([*files.schema, StructField("content", BinaryType())]))
@@ -103,3 +116,46 @@ def read_blobs(spark: SparkSession, root: str) -> DataFrame:
     """``filename``, ``n_bytes`` and undecoded ``content`` of every file below ``root``."""
     files = list_files(spark, root)
     return with_content(files.repartition(task_count(files)), root)
+
+
+def _existing(spark: SparkSession, root: str) -> str:
+    root = qualify(spark, root)
+    if not exists(root):
+        raise FileNotFoundError(root)
+    return root
+
+
+class _FileReader:
+    """A task's access to the files below a folder."""
+
+    def __init__(self, root: str):
+        self._store, self._base = locate(root)
+        self._pool = ThreadPoolExecutor(_READ_THREADS)
+
+    def __enter__(self) -> "_FileReader":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._pool.shutdown()
+
+    def map(self, action: Callable[[str], Any], filenames: list[str]) -> list:
+        """Apply ``action`` once per distinct name; on remote storage, to several at a time."""
+        distinct = list(dict.fromkeys(filenames))
+        apply = map if self._store.type_name == "local" else self._pool.map
+        results = dict(zip(distinct, apply(action, distinct)))
+        return [results[filename] for filename in filenames]
+
+    def size(self, filename: str) -> int | None:
+        if "\0" in filename or {"", ".", ".."} & set(filename.split("/")):
+            return None
+        try:
+            entry = self._store.get_file_info(f"{self._base}/{filename}")
+        except OSError as error:
+            if error.errno != errno.ENAMETOOLONG:
+                raise
+            return None
+        return entry.size if entry.is_file else None
+
+    def content(self, filename: str) -> bytes:
+        with self._store.open_input_file(f"{self._base}/{filename}") as source:
+            return source.read()

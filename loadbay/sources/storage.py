@@ -5,7 +5,7 @@ import re
 import uuid
 from contextlib import suppress
 from datetime import datetime, timezone
-from functools import cache
+from functools import cache, lru_cache
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
@@ -20,7 +20,7 @@ def qualify(spark: SparkSession, path: str) -> str:
     """Give ``path`` the scheme Spark would assume, so that Spark and Arrow mean the same place."""
     if _URI.fullmatch(path)["scheme"]:
         return path.rstrip("/")
-    default = spark.sql("SET fs.defaultFS").first().value
+    default = _default_file_system(spark)
     if default.startswith("file:"):
         return f"file:{os.path.abspath(path)}"
     if not path.startswith("/"):
@@ -28,6 +28,11 @@ def qualify(spark: SparkSession, path: str) -> str:
     return default.rstrip("/") + path.rstrip("/")
 
 
+@lru_cache(maxsize=8)
+def _default_file_system(spark: SparkSession) -> str:
+    return spark.sql("SET fs.defaultFS").first().value
+
+
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system of ``uri`` and the path within it. The path is never percent-decoded."""
     scheme, host, path = _URI.fullmatch(uri).groups()

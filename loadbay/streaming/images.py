@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.operators.manifest import match_files
-from loadbay.plans.images.packing import pack_entries
+from loadbay.plans.images.packing import match_files, pack_entries
 from loadbay.runtime import materialized
-from loadbay.sources.files import list_files
 from loadbay.sources.shards import is_complete
 from loadbay.sources.storage import qualify
 from loadbay.sources.tfrecord import SUFFIX
@@ -16,17 +14,16 @@ from loadbay.streaming.sinks import append_batch, run_until_idle
 def pack_arriving_images(
     lines: DataFrame, image_root: str, prefix: str, quarantine: str, checkpoint: str
 ) -> None:
-    """Pack each pending line once, from the files that are there when the run starts.
+    """Pack each pending line once.
 
     Batch N gets the shards of prefix ``<prefix>-batchN``. If they are complete, a replay leaves them
     untouched. Lines that cannot be packed go to table ``quarantine`` with their ``problem``.
     """
-    spark = lines.sparkSession
-    prefix, files = qualify(spark, prefix), list_files(spark, image_root)
+    prefix = qualify(lines.sparkSession, prefix)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch_prefix = f"{prefix}-batch{batch_id:06d}"
-        with materialized(match_files(batch, files)) as entries:
+        with materialized(match_files(batch, image_root)) as entries:
             rejects = entries.where(F.col("problem").isNotNull()).drop("n_bytes")
             append_batch(rejects, quarantine, batch_id)
             if not is_complete(batch_prefix, SUFFIX):

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.functions.times import MINUTE, SECOND, shifted
+from loadbay.functions.times import MINUTE, SECOND, shifted, utc_date
 from loadbay.operators.skew import lookup_join
 from loadbay.operators.timeline import first_event_within
 from loadbay.runtime import materialized
 from loadbay.schemas import SEARCH
 from loadbay.streaming.messages import MESSAGE, valid_messages
-from loadbay.streaming.sinks import BATCH_ID, append_batch, run_until_idle, upsert_batch
+from loadbay.streaming.sinks import BATCH_ID, append_batch, reaching_back, run_until_idle, upsert_batch
 
 
 def track_latency(
@@ -22,36 +22,37 @@ def track_latency(
     streams are logged to ``<table>_events``, and each batch repeats an as-of join for just the
     searches and the stretch of time that it touches.
     """
-    wait = max_wait_minutes * MINUTE
+    wait, log = max_wait_minutes * MINUTE, f"{table}_events"
     requests = valid_messages(deliveries).withColumnRenamed("enqueued_at", "at")
     answers = results.select(*SEARCH, F.col("fetched_at").alias("at"))
-    at, is_request = F.col("at"), F.col("message_id").isNotNull()
+    events = requests.unionByName(answers, allowMissingColumns=True).withColumn("day", utc_date(F.col("at")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch.distinct(), f"{table}_events", batch_id)
-        log = batch.sparkSession.table(f"{table}_events").where(F.col(BATCH_ID) <= batch_id)
-        # The times of sending whose outcome this batch can change.
-        touched = (
-            log.where(F.col(BATCH_ID) == batch_id)
-            .groupBy(SEARCH)
-            .agg(
-                F.min(F.when(is_request, at).otherwise(shifted(at, -wait))).alias("since"),
-                F.max(at).alias("until"),
-            )
-        )
-        relevant = at.between(F.col("since"), F.when(is_request, F.col("until")).otherwise(shifted(F.col("until"), wait)))
-        nearby = lookup_join(log, touched, SEARCH).where(relevant).select(batch.columns).distinct()
-        with materialized(nearby) as events:
-            matched = first_event_within(
-                events.where(is_request).withColumnRenamed("at", "enqueued_at"),
-                "enqueued_at",
-                events.where(~is_request).withColumnRenamed("at", "answered_at"),
-                "answered_at",
-                SEARCH,
-                wait,
-            )
-            waited = F.floor((F.unix_micros("answered_at") - F.unix_micros("enqueued_at")) / SECOND)
-            outcomes = matched.select(*MESSAGE, "answered_at", waited.alias("wait_seconds"))
-            upsert_batch(outcomes, table, MESSAGE, batch_id)
-
-    run_until_idle(requests.unionByName(answers, allowMissingColumns=True), table, checkpoint, handle)
+        append_batch(batch.distinct(), log, batch_id)
+        with materialized(_affected(batch.sparkSession.table(log), batch_id, wait)) as affected:
+            upsert_batch(_outcomes(affected, wait), table, MESSAGE, batch_id)
+
+    run_until_idle(events, table, checkpoint, handle)
+
+
+def _affected(log: DataFrame, batch_id: int, wait: int) -> DataFrame:
+    """The logged requests whose outcome a batch can change, and the results that can answer them."""
+    at, is_request = F.col("at"), F.col("message_id").isNotNull()
+    # An event concerns the requests that were sent from this time up to its own.
+    concerns_from = F.when(is_request, at).otherwise(shifted(at, -wait))
+    arrivals = log.where(F.col(BATCH_ID) == batch_id)
+    touched = arrivals.groupBy(SEARCH).agg(F.min(concerns_from).alias("since"), F.max(at).alias("until"))
+    return (
+        lookup_join(reaching_back(log, arrivals, wait), touched, SEARCH)
+        .where((at >= F.col("since")) & (concerns_from <= F.col("until")))
+        .select("message_id", *SEARCH, "at")
+        .distinct()
+    )
+
+
+def _outcomes(events: DataFrame, wait: int) -> DataFrame:
+    requests = events.where("message_id IS NOT NULL").withColumnRenamed("at", "enqueued_at")
+    answers = events.where("message_id IS NULL").withColumnRenamed("at", "answered_at")
+    matched = first_event_within(requests, "enqueued_at", answers, "answered_at", SEARCH, wait)
+    waited = F.floor((F.unix_micros("answered_at") - F.unix_micros("enqueued_at")) / SECOND)
+    return matched.select(*MESSAGE, "answered_at", waited.alias("wait_seconds"))

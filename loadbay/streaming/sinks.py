@@ -5,12 +5,14 @@ partition. A keyed table is a view that merges the rows of each key in such a ta
 batch costs only what it changes.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.errors import LoadRefused
+from loadbay.functions.times import DAY
 from loadbay.sources.storage import exists, qualify
 from loadbay.sources.tables import partitions, replace_partitions
 
@@ -42,6 +44,16 @@ def earlier_batches(spark: SparkSession, table: str, batch_id: int) -> DataFrame
     return spark.table(table).where(F.col(BATCH_ID) < batch_id)
 
 
+def reaching_back(log: DataFrame, arrivals: DataFrame, span: int) -> DataFrame:
+    """The rows of ``log`` from the days that lie within ``span`` before any arrival, or later.
+
+    Both have a date column ``day``. Its bound is passed as a constant, which lets the scan skip the
+    files of old batches.
+    """
+    first_day = arrivals.agg(F.date_sub(F.min("day"), math.ceil(span / DAY))).first()[0]
+    return log.where(F.col("day") >= F.lit(first_day))
+
+
 def changes_of(table: str) -> str:
     """The table of changes behind a keyed table."""
     return f"{table}_changes"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.functions.times import MINUTE, shifted
+from loadbay.functions.times import MINUTE, shifted, utc_date
 from loadbay.operators.skew import lookup_join
 from loadbay.operators.throttle import throttle
 from loadbay.runtime import materialized
@@ -14,10 +14,13 @@ from loadbay.streaming.sinks import (
     changes_of,
     earlier_batches,
     newest_versions,
+    reaching_back,
     run_until_idle,
     upsert_batch,
 )
 
+_KEY = [*MESSAGE, "day"]
+
 
 def throttle_queue(
     deliveries: DataFrame, table: str, checkpoint: str, interval_minutes: int = 60
@@ -34,11 +37,12 @@ def throttle_queue(
             changed = (
                 throttle(cases, SEARCH, "enqueued_at", "message_id", interval)
                 .where(~F.col("served_by").eqNullSafe(F.col("decided")))
-                .select(*MESSAGE, F.expr("served_by = message_id").alias("passed"), "served_by")
+                .select(*_KEY, F.expr("served_by = message_id").alias("passed"), "served_by")
             )
-            upsert_batch(changed, table, MESSAGE, batch_id)
+            upsert_batch(changed, table, _KEY, batch_id)
 
-    run_until_idle(valid_messages(deliveries), table, checkpoint, handle)
+    messages = valid_messages(deliveries).withColumn("day", utc_date(F.col("enqueued_at")))
+    run_until_idle(messages, table, checkpoint, handle)
 
 
 def _open_cases(arrivals: DataFrame, table: str, batch_id: int, interval: int) -> DataFrame:
@@ -50,15 +54,14 @@ def _open_cases(arrivals: DataFrame, table: str, batch_id: int, interval: int) -
     undecided = arrivals.withColumn("decided", F.lit(None).cast("long"))
     if batch_id == 0:
         return undecided.distinct()
-    stored = earlier_batches(arrivals.sparkSession, changes_of(table), batch_id).select(
-        *MESSAGE, F.col("served_by").alias("decided"), BATCH_ID
-    )
+    changes = earlier_batches(arrivals.sparkSession, changes_of(table), batch_id)
+    stored = reaching_back(changes, arrivals, interval).selectExpr(*_KEY, "served_by AS decided", BATCH_ID)
     starts = arrivals.groupBy(SEARCH).agg(F.min("enqueued_at").alias("since"))
     sent, since = F.col("enqueued_at"), F.col("since")
     versions = stored.unionByName(undecided.withColumn(BATCH_ID, F.lit(-1)))
     recent = lookup_join(versions, starts, SEARCH).where(shifted(sent, interval) > since)
     return (
-        newest_versions(recent, [*MESSAGE, "since"])
+        newest_versions(recent, [*_KEY, "since"])
         .where((sent >= since) | F.expr("decided = message_id"))
         .drop("since")
     )

@@ -135,7 +135,7 @@ def _image_files(seed: int) -> list:
 
 def _manifest(random: Random) -> list:
     names = _FILE_NAMES + ["a.png"] * 8 + ["empty.png", "cut.png", "text.png"]
-    names += ["", " a.png", '"a.png"', "A.png", "./a.png", "d//a.png", "d/../a.png", "d"]
+    names += ["", " a.png", '"a.png"', "A.png", "./a.png", "d//a.png", "d/../a.png", "d", "a.png/x", "n" * 5_000, "\0"]
     labels = ["0", "1", "1", "2", " 7 ", "+07", "-1", "3,extra", "\t4\x0b", str(2**63 - 1), str(-(2**63)), "300"]
     labels += ["", ",5", "1.0", "label", str(2**63), "٣", "\xa01", "- 1"]
     lines = [f"{random.choice(names)},{random.choice(labels)}" for _ in range(160)]

@@ -29,7 +29,8 @@ from tests.support.products import item, keywords_for, results_for
 
 
 def test_daily_and_weekly_reach(spark, data_dir):
-    listed = "SELECT search_index, fetched_at::DATE, list(item.asin) FROM search_results WHERE item.asin NOT NULL GROUP BY 1, 2"
+    listed = """SELECT search_index, fetched_at::DATE, list(item.asin)
+                FROM search_results WHERE item.asin NOT NULL GROUP BY 1, 2"""
     days = {(department, day): set(codes) for department, day, codes in sql_rows(data_dir, listed)}
     rows = approx_distinct_products(spark, data_dir).collect()
     assert sorted(row[:2] for row in rows) == sorted(days)
@@ -40,7 +41,8 @@ def test_daily_and_weekly_reach(spark, data_dir):
 
 
 def test_slice_overlap(spark, data_dir):
-    found = """SELECT slice_index, list(item.asin) FROM search_keywords JOIN search_results USING (keywords, search_index)
+    found = """SELECT slice_index, list(item.asin)
+               FROM search_keywords JOIN search_results USING (keywords, search_index)
                WHERE slice_index NOT NULL AND item.asin NOT NULL GROUP BY 1"""
     slices = {index: set(codes) for index, codes in sql_rows(data_dir, found)}
     assert sorted(approx_slice_overlap(spark, data_dir).collect()) == [
@@ -88,7 +90,8 @@ def test_frequent_words(spark, data_dir):
 
 def test_frequent_words_in_a_vocabulary_far_larger_than_the_sketch(spark):
     number = "CASE WHEN id % 10 = 0 THEN id % 1000 WHEN id % 10 = 1 THEN id % 2010 ELSE id END"
-    lines = spark.range(400_000, numPartitions=5).selectExpr(f"translate(string({number}), '0123456789', 'abcdefghij') AS line")
+    word = f"translate(string({number}), '0123456789', 'abcdefghij')"
+    lines = spark.range(400_000, numPartitions=5).selectExpr(f"{word} AS line")
     assert_frequent_words(frequent_words(lines).collect(), Counter(lines.toArrow()["line"].to_pylist()))
 
 

@@ -71,13 +71,15 @@ def test_a_client_error_keeps_the_old_rows_and_shows_no_credentials(spark, targe
 
 
 def test_failed_attempts_are_discarded_and_failed_requests_can_run_again(spark, table):
-    keywords, connection = keywords_for(spark, "fine", "flaky", "broken", "nothing"), Connection(ScriptedClient, SETTINGS)
+    keywords = keywords_for(spark, "fine", "flaky", "broken", "nothing")
+    connection = Connection(ScriptedClient, SETTINGS)
     report = fetch_and_store(spark, keywords, connection, table, attempts=2, backoff_seconds=0)
     assert bag(report.drop("item")) == bag([(0, 1, "found"), (1, 0, "failed"), (2, 0, "failed"), (3, 0, "empty")])
 
     fetch_and_store(spark, quarantine_of(table), connection, table, attempts=3, backoff_seconds=0)
     assert bag(spark.table(table).drop("item")) == bag([(0, 1), (1, 1)])
-    assert bag(spark.table(quarantine_of(table))) == bag([(2, "broken", "All", 0, "OSError: attempt 3 refused for ***")])
+    still_failing = (2, "broken", "All", 0, "OSError: attempt 3 refused for ***")
+    assert bag(spark.table(quarantine_of(table))) == bag([still_failing])
 
 
 def test_the_client_reads_all_pages_and_waits_when_throttled():

@@ -3,7 +3,7 @@ import gzip
 import pytest
 from pyspark.sql import functions as F
 
-from loadbay.runtime import LoopState, materialized
+from loadbay.runtime import LoopState, materialized, shared_folder
 from loadbay.sources import files
 from loadbay.sources.shards import is_complete, publish_shards
 from loadbay.sources.storage import exists, locate
@@ -19,7 +19,7 @@ def test_paths_are_taken_literally():
 def test_scratch_tables_lie_in_the_checkpoint_folder_and_are_removed(spark):
     with materialized(spark.range(3)) as rows:
         [file, *_] = rows.inputFiles()
-        assert locate(file)[1].startswith(locate(spark.sparkContext.getCheckpointDir())[1])
+        assert locate(file)[1].startswith(locate(shared_folder(spark))[1])
     assert not exists(file)
     state = LoopState()
     first = state.save(spark.range(3))
@@ -43,9 +43,9 @@ def test_a_missing_folder_is_an_error(spark, tmp_path):
 
 @pytest.mark.parametrize("name", ["a b+%20.txt", "_hidden.txt", ".hidden.txt", "a:{b}.txt"])
 def test_only_line_feeds_end_a_line(spark, tmp_path, name):
-    content = "﻿one\r\n\ntwo\rstill\x0b\x85 two\n \nlast".encode()
+    content = "\ufeffone\r\n\ntwo\rstill\x0b\x85\u2028two\n \nlast".encode()
     lay_out(tmp_path, {name: content, "b.txt": b"b\n", "c.txt.bak": b"no", "d.TXT": b"no"})
-    lines = ["one", "", "two\rstill\x0b\x85 two", " ", "last"]
+    lines = ["one", "", "two\rstill\x0b\x85\u2028two", " ", "last"]
     assert bag(read_lines(spark, f"{tmp_path}/*.txt")) == bag([("b.txt", "b"), *((name, x) for x in lines)])
 
 
@@ -58,12 +58,13 @@ def test_patterns_may_span_folders_and_must_match(spark, tmp_path):
 
 
 def test_a_rerun_replaces_its_prefix_only_and_deletes_nothing(spark, tmp_path):
-    lay_out(tmp_path, {"out-notes": b"kept", "out-b-00000-of-00001": b"kept"})
+    neighbours = {"out-notes": b"kept", "out-b-00000-of-00001": b"kept"}
+    lay_out(tmp_path, neighbours)
     lines = spark.range(6, numPartitions=3).select(F.col("id").cast("string").alias("line"))
     write_lines(lines, f"{tmp_path}/out")
     write_lines(lines.coalesce(1), f"{tmp_path}/out")
     visible = {path.name: path.read_bytes() for path in tmp_path.glob("[!_]*")}
-    assert visible == {"out-notes": b"kept", "out-b-00000-of-00001": b"kept", "out-00000-of-00001": b"0\n1\n2\n3\n4\n5\n"}
+    assert visible == {**neighbours, "out-00000-of-00001": b"0\n1\n2\n3\n4\n5\n"}
     assert len(list(tmp_path.glob("_replaced-*/*.replaced"))) == 3
     assert not list(tmp_path.glob("_staging*"))
 

@@ -28,7 +28,7 @@ def test_words_are_runs_of_ascii_letters_and_apostrophes(apply):
 
 
 def test_folding_does_not_turn_other_letters_into_ascii(apply):
-    assert apply(text.folded_words, ["Kelvin İS", "1", None]) == [["elvin", "s"], [], None]
+    assert apply(text.folded_words, ["\u212aelvin İS", "1", None]) == [["elvin", "s"], [], None]
 
 
 def test_word_pairs(apply):
@@ -37,7 +37,7 @@ def test_word_pairs(apply):
 
 
 def test_blank_means_unicode_white_space_only(apply):
-    assert apply(text.is_blank, ["", "\t \xa0 ", "​", "1", " \x85x"]) == [True] * 2 + [False] * 3
+    assert apply(text.is_blank, ["", "\t \xa0\u2028", "\u200b", "1", " \x85x"]) == [True] * 2 + [False] * 3
 
 
 def test_integers_are_parsed_strictly(apply):
@@ -65,12 +65,12 @@ def test_lists_are_rendered_as_python_would(apply):
 
 @pytest.mark.parametrize("render", [repr, ascii])
 def test_rendered_lists_parse_back_however_long(apply, render):
-    lists = [*LISTS, ["\0﻿￾\U0010ffff"], ["a\\é" * 20_000], ["x"] * 20_000]
+    lists = [*LISTS, ["\0\ufeff\ufffe\U0010ffff"], ["a\\é" * 20_000], ["x"] * 20_000]
     assert apply(parse_list, map(render, lists)) == lists
 
 
 def test_escaped_surrogate_pairs_become_one_character(apply):
-    assert apply(parse_list, [r"[u'😀']"]) == [["😀"]]
+    assert apply(parse_list, [r"[u'\ud83d\ude00']"]) == [["😀"]]
 
 
 def test_malformed_lists_are_recognised(apply):

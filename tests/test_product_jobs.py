@@ -118,11 +118,13 @@ def test_a_late_price_splits_a_period_and_a_repeated_load_changes_nothing(spark,
 
 def test_due_searches_are_queued_once(spark, tmp_path):
     fortnight = 14 * 24 * 60
-    rows = [listing("stale", 1, item("A")), listing("just fresh", 1, item("A"), 1), listing("bad", 1, None, fortnight + 1)]
+    rows = [listing("stale", 1, item("A")), listing("just fresh", 1, item("A"), 1)]
+    rows.append(listing("bad", 1, None, fortnight + 1))
     keywords = keywords_for(spark, "stale", "stale", "just fresh", "bad", "new", slices=[None, 1, 2, 3, 4])
     for _ in range(2):
         due = requeue_searches(keywords, dataset(spark, "search_results", rows), f"{tmp_path}/inbox")
-    assert dict(due.select("keywords", "reason").collect()) == {"stale": "stale", "bad": "rejected", "new": "unanswered"}
+    reasons = dict(due.select("keywords", "reason").collect())
+    assert reasons == {"stale": "stale", "bad": "rejected", "new": "unanswered"}
     payloads = sorted(row.payload for row in spark.read.parquet(f"{tmp_path}/inbox").collect())
     assert [json.loads(payload) for payload in payloads] == [
         {"keywords": phrase, "search_index": "All", "index": index}
