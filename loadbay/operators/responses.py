@@ -74,13 +74,13 @@ def accepted_hits(requests: DataFrame, listings: DataFrame, key: Sequence[str] =
     return search_catalog(accepted_requests(requests, listings, key), listings, key)
 
 
-def accepted_listings(requests: DataFrame, listings: DataFrame) -> DataFrame:
-    """Each listing of an accepted response once, with ``n_requests``, how often it is asked for.
+def accepted_listings(requests: DataFrame, listings: DataFrame, *columns: str) -> DataFrame:
+    """Each listing of an accepted response once: its search, ``columns`` and ``n_requests``.
 
-    Aggregates weigh by that number instead of repeating the rows.
+    Aggregates weigh by how often a response is asked for instead of repeating its rows.
     """
     searches = requests.groupBy(SEARCH).agg(F.count("*").alias("n_requests"))
-    return lookup_join(listings, accepted_requests(searches, listings), SEARCH)
+    return lookup_join(listings.select(*SEARCH, *columns), accepted_requests(searches, listings), SEARCH)
 
 
 def keyword_slice(keywords: DataFrame, slice_index: int) -> DataFrame:

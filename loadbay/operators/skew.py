@@ -3,6 +3,8 @@
 A side is broadcast if the planner's size estimate is within the session's broadcast threshold.
 Otherwise hot keys are counted and salted. Adaptive execution alone is not enough here: it leaves a
 join alone when one side is an aggregate on the join key, and it cannot see fan-out.
+
+Spark moves neither filters nor the pruning of nested fields past a salt, so apply both beforehand.
 """
 
 from collections.abc import Sequence

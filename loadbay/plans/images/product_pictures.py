@@ -21,8 +21,7 @@ def pending_downloads(
 ) -> DataFrame:
     """Picture addresses whose file is ``absent`` or an ``empty_file``, with the products showing them."""
     shown = (
-        accepted_listings(keywords, results)
-        .select("item.l_image.url", "item.asin")
+        accepted_listings(keywords, results, "item.l_image.url", "item.asin")
         .where("url != ''")
         .groupBy("url")
         .agg(F.count_distinct("asin").alias("n_products"))
@@ -54,9 +53,9 @@ def pack_product_pictures(
 
     Labels number the departments alphabetically from 0, as ``label_table`` records.
     """
-    url = F.col("item.l_image.url")
+    in_departments, url = keywords.where(F.col("search_index") != ANY_DEPARTMENT), F.col("url")
     shown = (
-        accepted_listings(keywords.where(F.col("search_index") != ANY_DEPARTMENT), results)
+        accepted_listings(in_departments, results, "item.l_image.url")
         .where(url.startswith(image_host))
         .select(F.substr(url, F.lit(len(image_host) + 1)).alias("filename"), "search_index")
         .distinct()

@@ -12,18 +12,13 @@ from loadbay.sources.datasets import read_dataset, read_searches
 
 def title_relevance(results: DataFrame) -> DataFrame:
     """Per search, how many titles hold all words of its phrase, and how many only some."""
-    listings = use_all_cores(results).select(
-        *SEARCH,
-        "pos",
-        F.col("item").isNotNull().alias("has_item"),
-        F.array_distinct(folded_words(F.col("keywords"))).alias("wanted"),
-        folded_words(F.col("item.title")).alias("present"),
-    )
+    listings = results.select(*SEARCH, "pos", "item.title", F.col("item").isNotNull().alias("has_item"))
+    wanted = F.array_distinct(folded_words(F.col("keywords")))
     sizes = {
-        "n_wanted": F.array_size("wanted"),
-        "n_found": F.array_size(F.array_intersect("wanted", "present")),
+        "n_wanted": F.array_size(wanted),
+        "n_found": F.array_size(F.array_intersect(wanted, folded_words(F.col("title")))),
     }
-    matches = listings.withColumns(sizes).drop("wanted", "present").distinct()
+    matches = use_all_cores(listings).withColumns(sizes).drop("title").distinct()
     is_full = F.expr("n_found > 0 AND n_found = n_wanted")
     return matches.groupBy(SEARCH).agg(
         F.count_if("has_item").alias("n_items"),

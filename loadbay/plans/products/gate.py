@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from loadbay.operators.products import coded_listings
 from loadbay.operators.responses import (
-    accepted_hits,
     accepted_listings,
+    accepted_requests,
     gate_batches,
     is_spoilt,
     rejected_requests,
+    search_catalog,
     spoilt_responses,
 )
 from loadbay.operators.skew import lookup_join
@@ -34,7 +35,7 @@ def lost_products(keywords: DataFrame, results: DataFrame) -> DataFrame:
     searches = keywords.groupBy(SEARCH).agg(F.min("request_id").alias("request_id"))
     rejected = searches.join(spoilt_responses(results), SEARCH, "left_semi")
     sound = coded_listings(results).where(~is_spoilt()).select(*SEARCH, "pos", "asin")
-    ingested = coded_listings(accepted_listings(keywords, results)).select("asin").distinct()
+    ingested = accepted_listings(keywords, results, "item.asin").select("asin").distinct()
     return (
         lookup_join(sound, rejected, SEARCH)
         .groupBy("asin")
@@ -63,8 +64,8 @@ def ingest_report(keywords: DataFrame, results: DataFrame) -> DataFrame:
         "n_products": F.col("n_products"),
     }
     counted = gate_batches(keywords, results).withColumns(tallies).select(*cell, *tallies)
-    searches = keywords.select("slice_index", *SEARCH).distinct()
-    found = accepted_hits(searches, results).select(*cell, "item.asin").distinct()
+    searches = accepted_requests(keywords.select("slice_index", *SEARCH).distinct(), results)
+    found = search_catalog(searches, results.select(*SEARCH, "item.asin")).select(*cell, "asin").distinct()
 
     level = (
         F.when(F.grouping("slice_index") == 1, "total")

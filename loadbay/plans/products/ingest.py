@@ -104,7 +104,9 @@ def slice_keywords(spark: SparkSession, data_dir: str, slice_index: int = 1) ->
 
 def search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each keyword row finds, before any response is rejected."""
-    return search_catalog(*read_searches(spark, data_dir)).select("request_id", "pos", "item.asin")
+    keywords, results = read_searches(spark, data_dir)
+    hits = search_catalog(keywords, results.select(*SEARCH, "pos", "item.asin"))
+    return hits.select("request_id", "pos", "asin")
 
 
 def product_preview(spark: SparkSession, data_dir: str) -> DataFrame:

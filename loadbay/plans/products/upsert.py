@@ -1,6 +1,6 @@
 """Bring the stored product table up to date, or see first what a full run would change."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.operators.conform import conform_to_schema
@@ -26,7 +26,8 @@ def upsert_products(
     with its ``action``, ``updated`` or ``inserted``.
     """
     schema, stored = table_schema(spark, target), spark.table(target)
-    listings = accepted_listings(read_source(spark, keywords), read_source(spark, results))
+    requests, recorded = read_source(spark, keywords), read_source(spark, results)
+    listings = accepted_listings(requests, recorded, "pos", "item", "fetched_at")
     known = stored.select("product_no").distinct().withColumn("action", F.lit("updated"))
     fresh = materialize(
         normalize_products(latest_listings(listings), shop)
@@ -54,12 +55,11 @@ def diff_products(stored: DataFrame, keywords: DataFrame, results: DataFrame) ->
     Both sides are counted per version (name, picture and price) in one aggregation. A product is
     the same if none of its versions is on one side only.
     """
-
-    def versions(products: DataFrame, old_rows: Column, new_rows: Column) -> DataFrame:
-        counts = old_rows.alias("old_rows"), new_rows.alias("new_rows")
-        return products.select("product_no", "name", "main_image", "price.amount", *counts)
-
-    fresh = normalize_products(accepted_listings(keywords, results), keep=["n_requests"])
+    version = ["product_no", "name", "main_image", "amount"]
+    old = stored.selectExpr(*version[:3], "price.amount", "1 AS old_rows", "0 AS new_rows")
+    new = accepted_listings(
+        keywords, results, "item.asin", "item.title", "item.l_image.url", "item.price.amount"
+    ).selectExpr("asin", "title", "url", "amount", "0", "n_requests")
     totals = F.sum("old_rows").alias("old_rows"), F.sum("new_rows").alias("new_rows")
     change = (
         F.when(F.col("old_rows") == 0, "added")
@@ -68,10 +68,9 @@ def diff_products(stored: DataFrame, keywords: DataFrame, results: DataFrame) ->
         .otherwise("changed")
     )
     return (
-        versions(stored, F.lit(1), F.lit(0))
-        .union(versions(fresh, F.lit(0), F.col("n_requests")))
+        old.union(new)
         .where(F.col("product_no").isNotNull())
-        .groupBy("product_no", "name", "main_image", "amount")
+        .groupBy(version)
         .agg(*totals)
         .groupBy("product_no")
         .agg(*totals, F.bool_and(F.least("old_rows", "new_rows") > 0).alias("all_on_both_sides"))

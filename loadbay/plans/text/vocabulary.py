@@ -98,11 +98,11 @@ def count_product_words(keywords: DataFrame, results: DataFrame) -> DataFrame:
 
     Equal listings of a product are counted first, so each text is split into words only once.
     """
-    features = F.array_join("item.features", " ").alias("in_features")
+    features = F.array_join("features", " ").alias("in_features")
     places = ["in_titles", "in_features"]
     texts = (
-        accepted_listings(keywords, results)
-        .groupBy("search_index", "item.asin", F.col("item.title").alias("in_titles"), features)
+        accepted_listings(keywords, results, "item.asin", "item.title", "item.features")
+        .groupBy("search_index", "asin", F.col("title").alias("in_titles"), features)
         .agg(F.sum("n_requests").alias("weight"))
         .unpivot(["search_index", "asin", "weight"], places, "place", "line")
     )
