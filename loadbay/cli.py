@@ -29,7 +29,7 @@ from loadbay.plans.text import vocabulary, word_count
 from loadbay.schemas import PRODUCT
 from loadbay.session import STATE_ON_DISK, get_session
 from loadbay.sources.datasets import read_inbox, read_source
-from loadbay.sources.files import read_blobs
+from loadbay.sources.images import ImageFolder
 from loadbay.sources.tables import create_table
 from loadbay.sources.text import read_lines
 from loadbay.sources.tfrecord import verify_tfrecords
@@ -194,16 +194,16 @@ def pack_images(spark, args):
 @_job("manifest", "images", "prefix", "quarantine", "strict")
 def pack_pixels(spark, args):
     """Pack the labelled images of a manifest as raw RGB pixels."""
-    lines, blobs = read_lines(spark, args.manifest), read_blobs(spark, args.images)
-    packing.pack_pixels(lines, blobs, args.prefix, args.quarantine, args.strict)
+    lines = read_lines(spark, args.manifest)
+    packing.pack_pixels(lines, ImageFolder(args.images), args.prefix, args.quarantine, args.strict)
 
 
 @_job("keywords", "results", "images", "prefix", "labels")
 def pack_product_pictures(spark, args):
     """Pack the products' downloaded pictures, labelled by department."""
     keywords, results = read_source(spark, args.keywords), read_source(spark, args.results)
-    blobs = read_blobs(spark, args.images)
-    product_pictures.pack_product_pictures(keywords, results, blobs, args.prefix, args.labels)
+    store = ImageFolder(args.images)
+    product_pictures.pack_product_pictures(keywords, results, store, args.prefix, args.labels)
 
 
 @_job("shard_folder", "output")
@@ -212,6 +212,12 @@ def verify_shards(spark, args):
     verify_tfrecords(spark, args.shard_folder).write.parquet(args.output)
 
 
+@_job("shard_folder", "prefix", "shards")
+def repack_shards(spark, args):
+    """Copy the sound records of damaged or small TFRecord files into one fresh run."""
+    archive.repack_shards(spark, args.shard_folder, args.prefix, args.shards)
+
+
 @_job("input", "prefix")
 def count_words(spark, args):
     """Count the words of text files and print the run's metrics."""

@@ -1,4 +1,4 @@
-"""An archive of TFRecord files: writing raw files into one, and finding damage and gaps."""
+"""An archive of TFRecord files: writing raw files into one, finding damage and gaps, and repacking."""
 
 import re
 
@@ -27,6 +27,14 @@ def verify_record_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return verify_contents(read_dataset(spark, data_dir, "record_shards"))
 
 
+def repack_shards(spark: SparkSession, root: str, prefix: str, num_shards: int | None = None) -> list[str]:
+    """Copy every record below ``root`` that precedes any damage into one fresh run of shards.
+
+    A training job stops at a damaged frame and is slowed by many small files; this cures both.
+    """
+    return write_tfrecords(read_tfrecords(spark, root), "payload", prefix, num_shards=num_shards)
+
+
 def run_completeness(shards: DataFrame, suffix: str = SUFFIX) -> DataFrame:
     """Per prefix and declared count among distinct ``shard_name`` values, what is missing.
 

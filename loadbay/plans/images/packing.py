@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from loadbay.operators.examples import BYTES, INT64, decode_examples, encode_examples
 from loadbay.operators.manifest import attach_blobs, flag_missing, labelled_entries, parse_manifest
 from loadbay.operators.pixels import decode_pixels
-from loadbay.operators.skew import lookup_join, use_all_cores
+from loadbay.operators.skew import lookup_join
 from loadbay.runtime import materialized, scratch_database, scratch_folder
 from loadbay.sources.datasets import read_dataset
 from loadbay.sources.files import task_count, with_content, with_size
+from loadbay.sources.images import ImageStore, ImageTable
 from loadbay.sources.tables import create_or_replace_table, refuse_rejects
 from loadbay.sources.text import read_lines
 from loadbay.sources.tfrecord import SUFFIX, read_tfrecords, write_tfrecords
@@ -78,10 +79,10 @@ def pack_entries(
 
 
 def pack_pixels(
-    lines: DataFrame, blobs: DataFrame, prefix: str, quarantine: str, strict: bool = False
+    lines: DataFrame, store: ImageStore, prefix: str, quarantine: str, strict: bool = False
 ) -> list[str]:
     """Pack listed PNG files as raw RGB pixels. Each file is decoded once, however often it is listed."""
-    listed = attach_blobs(labelled_entries(lines).select("filename").distinct(), use_all_cores(blobs))
+    listed = store.attach(labelled_entries(lines).select("filename").distinct())
     decoded = decode_pixels(listed).select(
         "filename",
         F.col("pixels").alias("content"),
@@ -110,5 +111,6 @@ def read_manifest_and_files(spark: SparkSession, data_dir: str) -> tuple[DataFra
 def pixel_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack a data folder's images as pixels into scratch space and list the records written."""
     folder, quarantine = scratch_folder(spark, "shards").uri, f"{scratch_database(spark)}.rejects"
-    pack_pixels(*read_manifest_and_files(spark, data_dir), f"{folder}/pixels", quarantine)
+    lines, blobs = read_manifest_and_files(spark, data_dir)
+    pack_pixels(lines, ImageTable(blobs), f"{folder}/pixels", quarantine)
     return with_digest(read_image_records(spark, folder).select("label", "content"), "pixels_md5")

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadbay.operators.manifest import attach_blobs, file_sizes
+from loadbay.operators.manifest import file_sizes
 from loadbay.operators.responses import accepted_listings
 from loadbay.operators.skew import lookup_join
 from loadbay.plans.images.packing import read_image_records, with_digest, write_image_records
 from loadbay.runtime import materialized, scratch_database, scratch_folder
 from loadbay.schemas import ANY_DEPARTMENT
 from loadbay.sources.datasets import read_dataset, read_searches
+from loadbay.sources.images import ImageStore, ImageTable
 from loadbay.sources.tables import create_or_replace_table
 
 # A picture at this address followed by a name is downloaded into the image folder under that name.
@@ -44,7 +45,7 @@ def missing_product_images(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_product_pictures(
     keywords: DataFrame,
     results: DataFrame,
-    blobs: DataFrame,
+    store: ImageStore,
     prefix: str,
     label_table: str,
     image_host: str = IMAGE_HOST,
@@ -59,12 +60,11 @@ def pack_product_pictures(
         .where(url.startswith(image_host))
         .select(F.substr(url, F.lit(len(image_host) + 1)).alias("filename"), "search_index")
         .distinct()
-        .join(blobs.select("filename"), "filename", "left_semi")
     )
-    with materialized(shown) as pictures:
+    with materialized(store.existing(shown)) as pictures:
         label = F.row_number().over(Window.orderBy("search_index")).cast("long") - 1
         labels = pictures.select("search_index").distinct().select(label.alias("label"), "search_index")
-        images = attach_blobs(lookup_join(pictures, labels, ["search_index"]), blobs)
+        images = store.attach(lookup_join(pictures, labels, ["search_index"]))
         shards = write_image_records(images, prefix)
         create_or_replace_table(labels, label_table)
     return shards
@@ -73,8 +73,8 @@ def pack_product_pictures(
 def product_image_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack a data folder's product pictures into scratch space and list the records written."""
     folder, labels = scratch_folder(spark, "shards").uri, f"{scratch_database(spark)}.labels"
-    blobs = read_dataset(spark, data_dir, "image_files")
-    pack_product_pictures(*read_searches(spark, data_dir), blobs, f"{folder}/pictures", labels)
+    store = ImageTable(read_dataset(spark, data_dir, "image_files"))
+    pack_product_pictures(*read_searches(spark, data_dir), store, f"{folder}/pictures", labels)
     records = with_digest(read_image_records(spark, folder).select("label", "content"))
     return records.join(spark.table(labels), "label").select(
         "label", "search_index", "n_bytes", "image_md5"

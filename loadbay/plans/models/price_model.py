@@ -45,7 +45,8 @@ def estimate_prices(results: DataFrame, currency: str = "USD") -> DataFrame:
             regParam=_PRIOR_PRODUCTS / n_training, standardization=False, maxIter=25, tol=1e-3
         )
         products = regression.fit(training).transform(products)
-        estimate = F.exp(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_MAX_LOG_CENTS)))
+        log_cents = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_MAX_LOG_CENTS))
+        estimate = F.round(F.exp(log_cents), 2)
     return products.select("asin", "cents", "held_out", estimate.alias("predicted_cents"))
 
 

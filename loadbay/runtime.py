@@ -56,9 +56,16 @@ def scratch_database(spark: SparkSession) -> str:
     """The name of a new database in scratch space, for trying a job without touching its target."""
     name = f"trial_{uuid.uuid4().hex}"
     spark.sql(f"CREATE DATABASE {name} LOCATION :uri", {"uri": scratch_folder(spark, "tables").uri})
+    if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+        atexit.register(_drop_database, name)
     return name
 
 
+def _drop_database(name: str) -> None:
+    if (spark := SparkSession.getActiveSession()) is not None:
+        spark.sql(f"DROP DATABASE IF EXISTS {name} CASCADE")
+
+
 def _write_and_read(frame: DataFrame, folder: NewFolder) -> DataFrame:
     frame.write.mode("append").parquet(folder.uri)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder.uri)

@@ -113,7 +113,11 @@ def with_content(files: DataFrame, root: str) -> DataFrame:
 
 
 def read_blobs(spark: SparkSession, root: str) -> DataFrame:
-    """``filename``, ``n_bytes`` and undecoded ``content`` of every file below ``root``."""
+    """``filename``, ``n_bytes`` and undecoded ``content`` of every file below ``root``.
+
+    The planner cannot tell how large this is. Rather than join with it, use :func:`with_size` and
+    :func:`with_content` on the rows that name the files.
+    """
     files = list_files(spark, root)
     return with_content(files.repartition(task_count(files)), root)
 

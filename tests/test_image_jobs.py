@@ -2,15 +2,19 @@ from hashlib import md5
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from loadbay.errors import LoadRefused
+from loadbay.plans.images.archive import repack_shards
 from loadbay.plans.images.examples import encode_image_examples
 from loadbay.plans.images.packing import pack_images, pack_pixels, pixel_records_job
-from loadbay.sources.files import read_blobs
+from loadbay.plans.images.product_pictures import pack_product_pictures
+from loadbay.sources.images import ImageFolder
 from loadbay.sources.text import read_lines
 from tests.support.compare import bag, dataset_rows
 from tests.support.folders import lay_out
-from tests.support.formats import example, manifest_entry, png, png_pixels, unframe
+from tests.support.formats import example, frame, manifest_entry, png, png_pixels, unframe
+from tests.support.products import item, keywords_for, results_for
 
 GREY = png(np.array([[[7], [9]]]))
 
@@ -57,12 +61,28 @@ def test_strict_mode_names_the_line_and_publishes_nothing(spark, tmp_path, input
 
 
 def test_undecodable_images_are_quarantined(spark, tmp_path, inputs, table):
-    pack_pixels(read_lines(spark, inputs[0]), read_blobs(spark, inputs[1]), f"{tmp_path}/out/a", table)
+    pack_pixels(read_lines(spark, inputs[0]), ImageFolder(inputs[1]), f"{tmp_path}/out/a", table)
     assert packed(tmp_path / "out") == [example(image_raw=[bytes([7, 7, 7, 9, 9, 9])], label=[1])] * 2
     problems = dict(spark.table(table).select("line", "problem").collect())
     assert len(problems) == 5 and problems["d/_b c.png, -2 ,x"] == "undecodable_image"
 
 
+def test_product_pictures_are_packed_from_a_folder(spark, tmp_path, inputs, table):
+    tables = keywords_for(spark, "Bags", "Tops"), results_for(spark, Bags=[item("lost")], Tops=[item("a")] * 2)
+    keywords, results = (rows.withColumn("search_index", F.col("keywords")) for rows in tables)
+    pack_product_pictures(keywords, results, ImageFolder(inputs[1]), f"{tmp_path}/out/a", table, image_host="")
+    assert packed(tmp_path / "out") == [example(image_raw=[GREY], label=[0])]
+    assert bag(spark.table(table)) == bag([(0, "Tops")])
+
+
+def test_repacking_keeps_the_sound_records_and_leaves_the_archive(spark, tmp_path):
+    # The second file is cut off on purpose.
+    archive = {"a.tfrecord": frame(b"1"), "d/b.tfrecord": frame(b"2") + frame(b"3")[:-1], "c.tmp": frame(b"4")}
+    assert len(repack_shards(spark, lay_out(tmp_path / "in", archive), f"{tmp_path}/out/a")) == 1
+    assert packed(tmp_path / "out") == [b"1", b"2"]
+    assert all((tmp_path / "in" / name).read_bytes() == content for name, content in archive.items())
+
+
 def test_image_examples_equal_the_protobuf_packages(spark, data_dir):
     messages = {n: example(image_raw=[content], label=[label]) for n, label, content in packable_lines(data_dir)}
     expected = [(n, len(message), md5(message).hexdigest()) for n, message in messages.items()]
