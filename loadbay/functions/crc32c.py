@@ -13,9 +13,9 @@ import numpy as np
 _POLYNOMIAL = 0x82F63B78
 _MASK_DELTA = 0xA282EAD8
 
-_BLOCK_LEVEL = 5
+_BLOCK_LEVEL = 7
 _BLOCK = 1 << _BLOCK_LEVEL
-_BLOCKS_PER_PASS = 1 << 14
+_BLOCKS_PER_PASS = 1 << 12
 
 
 def masked_crc32c(messages: Sequence[bytes]) -> np.ndarray:

@@ -55,6 +55,8 @@ def join_bytes(parts: str) -> str:
 
 def read_varint(data: memoryview, offset: int) -> tuple[int, int]:
     """The unsigned 64-bit value that starts at ``offset``, and the offset after it."""
+    if offset < len(data) and data[offset] < 0x80:
+        return data[offset], offset + 1
     value = 0
     for index, byte in enumerate(data[offset : offset + 10]):
         value |= (byte & 0x7F) << 7 * index

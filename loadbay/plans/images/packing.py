@@ -15,7 +15,7 @@ from loadbay.runtime import materialized, scratch_database, scratch_folder
 from loadbay.sources.datasets import read_dataset
 from loadbay.sources.files import task_count, with_content, with_size
 from loadbay.sources.images import ImageStore, ImageTable
-from loadbay.sources.tables import create_or_replace_table, refuse_rejects
+from loadbay.sources.tables import refuse_rejects, replace_quarantine
 from loadbay.sources.text import read_lines
 from loadbay.sources.tfrecord import SUFFIX, read_tfrecords, write_tfrecords
 
@@ -101,7 +101,7 @@ def _set_aside(entries: DataFrame, quarantine: str, strict: bool) -> None:
     rejects = entries.where(F.col("problem").isNotNull())
     if strict:
         refuse_rejects(rejects)
-    create_or_replace_table(rejects, quarantine)
+    replace_quarantine(rejects, quarantine)
 
 
 def read_manifest_and_files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

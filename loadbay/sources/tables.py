@@ -8,10 +8,11 @@ Earlier folders are kept, which lets running readers finish and makes a rollback
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from loadbay.errors import LoadRefused
@@ -48,24 +49,24 @@ class _Table:
             location=location,
         )
 
-    def write(self, rows: DataFrame) -> NewFolder:
-        """Validate ``rows`` while writing them to a folder that no reader sees yet."""
-        writer = conform_to_schema(rows, self.schema).write.format(self.file_format).mode("append")
-        if self.partition_column:
-            writer = writer.partitionBy(self.partition_column)
+    @contextmanager
+    def new_load(self) -> Iterator[str]:
+        """A folder that no reader sees yet. It is discarded if the block fails."""
         folder = NewFolder(self.loads, "load")
         try:
-            writer.save(folder.uri)
+            yield folder.uri
         except BaseException:
             folder.discard()
             raise
-        return folder
 
-    def publish(self, folder: NewFolder) -> None:
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format(self.file_format).mode("append")
+
+    def publish(self, location: str) -> None:
         if self.exists:
-            self.execute("ALTER TABLE IDENTIFIER(:table) SET LOCATION :uri", uri=folder.uri)
+            self.execute("ALTER TABLE IDENTIFIER(:table) SET LOCATION :uri", uri=location)
         else:
-            self.create(folder.uri)
+            self.create(location)
 
 
 def _find(
@@ -159,14 +160,23 @@ def load_table(
     target = _find(spark, table, create_as)
     if create_as is not None and create_as != target.schema:
         rows = conform_to_schema(rows, create_as)
-    folder = target.write(rows)
-    if rejects is not None:
-        try:
-            create_or_replace_table(rejects, quarantine_of(table))
-        except BaseException:
-            folder.discard()
-            raise
-    target.publish(folder)
+    writer = target.writer(conform_to_schema(rows, target.schema))
+    with target.new_load() as location:
+        writer.save(location)
+        if rejects is not None:
+            replace_quarantine(rejects, quarantine_of(table))
+    target.publish(location)
+
+
+def replace_quarantine(rejects: DataFrame, table: str) -> None:
+    """Create or replace a table of rejected input, which gains any columns that it lacks."""
+    spark, schema = rejects.sparkSession, rejects.schema.toNullable()
+    if spark.catalog.tableExists(table):
+        known = spark.table(table).columns
+        if new_columns := [field for field in schema if field.name not in known]:
+            addition = f"ADD COLUMNS ({StructType(new_columns).toDDL()})"
+            spark.sql(f"ALTER TABLE IDENTIFIER(:table) {addition}", {"table": table})
+    create_or_replace_table(rejects, table, schema)
 
 
 def quarantine_of(table: str) -> str:
@@ -203,12 +213,19 @@ def replace_partitions(
     """
     spark = rows.sparkSession
     target = _find(spark, table, rows.schema.toNullable(), column)
-    folder = target.write(rows)
+    rows = conform_to_schema(rows, target.schema)
+    with target.new_load() as root:
+        locations = {v: f"{root}/{column}={_NULL_PARTITION if v is None else v}" for v in values}
+        if len(values) == 1:
+            # Writing a lone partition directly saves the sort that partitionBy needs.
+            only = rows.where(rows[column].eqNullSafe(values[0]))
+            target.writer(only.drop(column)).save(locations[values[0]])
+        else:
+            target.writer(rows).partitionBy(column).save(root)
     if not target.exists:
         target.create(NewFolder(target.loads, "root").uri)
     present = partitions(spark, table)
-    for value in values:
-        location = f"{folder.uri}/{column}={_NULL_PARTITION if value is None else value}"
+    for value, location in locations.items():
         make_folder(location)
         spec = f"PARTITION (`{column}` = {'null' if value is None else int(value)})"
         change = f"{spec} SET" if value in present else f"ADD {spec}"

@@ -8,6 +8,7 @@ import io
 import struct
 import uuid
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
@@ -27,7 +28,7 @@ SUFFIX = ".tfrecord"
 # A larger file is cut at frame boundaries into sections that tasks read side by side.
 SECTION_BYTES = 512 << 20
 
-_LENGTH, _CHECKSUM, _HEADER = struct.Struct("<Q"), struct.Struct("<I"), struct.Struct("<QI")
+_CHECKSUM, _HEADER = struct.Struct("<I"), struct.Struct("<QI")
 _FRAMING_BYTES = _HEADER.size + _CHECKSUM.size
 
 
@@ -83,14 +84,18 @@ def _write_shard(folder: str, payloads: Iterable[bytes]) -> str:
     store, path = locate(f"{folder}/{uuid.uuid4().hex}")
     with store.open_output_stream(path, compression=None) as shard:
         for chunk in in_chunks(payloads, len):
-            length_crcs = masked_crc32c([_LENGTH.pack(len(payload)) for payload in chunk]).tolist()
             pieces = []
-            for payload, length_crc, crc in zip(chunk, length_crcs, masked_crc32c(chunk).tolist()):
-                pieces += _HEADER.pack(len(payload), length_crc), payload, _CHECKSUM.pack(crc)
+            for payload, crc in zip(chunk, masked_crc32c(chunk).tolist()):
+                pieces += _HEADER.pack(len(payload), _length_crc(len(payload))), payload, _CHECKSUM.pack(crc)
             shard.write(b"".join(pieces))
     return path
 
 
+@lru_cache(maxsize=1 << 16)
+def _length_crc(length: int) -> int:
+    return masked_crc32c_of_short(length.to_bytes(8, "little"))
+
+
 def read_tfrecords(spark: SparkSession, root: str, suffix: str = SUFFIX) -> DataFrame:
     """The frames of the files below ``root`` that end in ``suffix``, up to each file's first damage.
 
@@ -198,7 +203,7 @@ def _walk(
     stream.seek(offset)
     while end - offset >= _HEADER.size:
         length, length_crc = _HEADER.unpack(stream.read(_HEADER.size))
-        if length_crc != masked_crc32c_of_short(_LENGTH.pack(length)):
+        if length_crc != _length_crc(length):
             yield _Frame(name, record_no, offset, "bad_length")
             return
         if end - offset < length + _FRAMING_BYTES:

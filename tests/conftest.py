@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
             # Tiny inputs finish before optimised code would pay off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.driver.memory": "3g",
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "4",
             # No job may depend on the session's time zone; this one is 5:45 hours ahead of UTC.
             "spark.sql.session.timeZone": "Asia/Kathmandu",

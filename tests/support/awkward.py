@@ -19,7 +19,8 @@ from tests.support.formats import example, frame, png
 START = datetime(2024, 3, 1, 22, tzinfo=timezone.utc)
 
 # U+FFFD sorts before the emoji by code point, but after it in UTF-16.
-_PHRASES = ["red shoes", "Red  Shoes", " red\tshoes ", "red", "", "123", "\ufffd", "😀", 'a "b" \\', "\u212aelvin İs"]
+_PHRASES = ["red shoes", "Red  Shoes", " red\tshoes ", "red", "", "123"]
+_PHRASES += ["\ufffd", "😀", 'a "b" \\', "\u212aelvin İs"]
 _DEPARTMENTS = ["All", "Shoes", "shoes", "", "Bags"]
 _CODES = ["HOT"] * 12 + [None, "", "\ufffd", "😀", *(f"P{n}" for n in range(24))]
 _TITLES = [None, "", "Red Shoes", "shoes, RED red", "Kelvin's café", "\u212aelvin is 123", "😀"]

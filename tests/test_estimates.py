@@ -129,7 +129,8 @@ def test_models_answer_for_exactly_the_titled_products(spark, awkward_dir):
                   FROM search_results WHERE item.asin NOT NULL GROUP BY 1 HAVING count(item.title) > 0"""
     expected = sorted(sql_rows(awkward_dir, cheapest))
     assert sorted(row[:2] for row in price_estimator(spark, awkward_dir).collect()) == expected
-    assert sorted(row.asin for row in department_classifier(spark, awkward_dir).collect()) == [row[0] for row in expected]
+    classified = department_classifier(spark, awkward_dir).collect()
+    assert sorted(row.asin for row in classified) == [asin for asin, _ in expected]
 
 
 def test_held_out_answers_do_not_influence_predictions(spark, awkward_dir):

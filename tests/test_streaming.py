@@ -135,13 +135,15 @@ def test_requests_and_answers_meet_whichever_comes_first(spark, deliver, with_re
     queue = deliver("keyword_queue", message(4, "d", 30), message(2, "b", 0))
     late = [listing("a", 1, None, 60), listing("b", 2, None, 5), listing("c", 1, None, 61), listing("c", 2, None, -1)]
     with_replay(track_latency, queue, deliver("search_results", *late), table, checkpoint)
-    assert bag(spark.table(table).select("message_id", "wait_seconds")) == bag([(1, 3_600), (2, 300), (3, None), (4, 0)])
+    waits = spark.table(table).select("message_id", "wait_seconds")
+    assert bag(waits) == bag([(1, 3_600), (2, 300), (3, None), (4, 0)])
 
 
 def test_a_late_listing_never_overwrites_a_later_one(spark, deliver, with_replay, table, checkpoint):
     early = [listing("a", 1, item("A", "1"), 10), listing("a", 2, item("B", "1"), 10)]
     track_latest_listings(deliver("search_results", *early), table, checkpoint)
-    late = [listing("b", 1, item("A", "2"), 5), listing("b", 2, item("B"), 20), listing("b", 3, item("A", l_image=None), 30)]
+    late = [listing("b", 1, item("A", "2"), 5), listing("b", 2, item("B"), 20)]
+    late.append(listing("b", 3, item("A", l_image=None), 30))
     with_replay(track_latest_listings, deliver("search_results", *late), table, checkpoint)
     assert bag(spark.table(table).select("product_no", "price.amount")) == bag([("A", "1"), ("B", None)])
 

@@ -12,6 +12,7 @@ from loadbay.sources.tables import (
     create_table,
     load_table,
     partitions,
+    quarantine_of,
     replace_partitions,
     replace_table,
     table_schema,
@@ -93,6 +94,12 @@ def test_a_failing_quarantine_keeps_the_target_unchanged(spark, people):
     assert bag(spark.table(people)) == bag([ANN])
 
 
+def test_the_quarantine_takes_rejects_of_another_shape(spark, people):
+    load_table(spark.table(people), people, rejects=spark.sql("SELECT 1L AS entry_id"))
+    load_table(spark.table(people), people, rejects=spark.sql("SELECT '[]' AS line"))
+    assert bag(spark.table(quarantine_of(people))) == bag([(None, "[]")])
+
+
 def test_a_table_made_by_other_means_is_replaced_and_its_files_stay(spark, table):
     spark.range(3).write.format("orc").saveAsTable(table)
     old_files = spark.table(table).inputFiles()
