@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.numbers import parse_integer
-from loadbay.operators.skew import fits_broadcast, lookup_join
+from loadbay.operators.skew import payload_join
 
 
 def parse_manifest(lines: DataFrame) -> DataFrame:
@@ -39,10 +39,5 @@ def flag_missing(entries: DataFrame) -> DataFrame:
 
 
 def attach_blobs(entries: DataFrame, blobs: DataFrame) -> DataFrame:
-    """Add each entry's ``content`` from a table of files; entries without a file drop out.
-
-    A manifest small enough to broadcast goes to the bytes, which are then not shuffled.
-    """
-    if fits_broadcast(entries):
-        return F.broadcast(entries).join(blobs, "filename")
-    return lookup_join(entries, blobs, ["filename"])
+    """Add each entry's ``content`` from a table of files; entries without a file drop out."""
+    return payload_join(entries, blobs, ["filename"])

@@ -56,10 +56,16 @@ def latest_listings(listings: DataFrame) -> DataFrame:
     return coded_listings(listings).groupBy("asin").agg(latest.alias("latest")).select("latest.*")
 
 
-def main_department() -> Column:
-    """Over one row per ``search_index``: the department with the most ``n_searches``."""
-    rank = F.struct(-F.col("n_searches"), "search_index")
-    return F.min_by("search_index", F.when(F.col("search_index") != ANY_DEPARTMENT, rank))
+def product_departments(listings: DataFrame) -> DataFrame:
+    """Per ``asin``: ``n_searches`` that list it, and the ``department`` with most of them, if any."""
+    rank = F.when(F.col("search_index") != ANY_DEPARTMENT, F.struct(-F.col("n"), "search_index"))
+    return (
+        coded_listings(listings)
+        .groupBy("asin", "search_index")
+        .agg(F.count_distinct("keywords").alias("n"))
+        .groupBy("asin")
+        .agg(F.sum("n").alias("n_searches"), F.min_by("search_index", rank).alias("department"))
+    )
 
 
 def search_id() -> Column:

@@ -29,7 +29,6 @@ def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must lie above 0 and at most at 1")
     p, q = threshold.numerator, threshold.denominator
-    members = materialize(members)
     popularity = members.groupBy("element").agg(F.count("*").alias("n_sets"))
     ranked = with_position(
         lookup_join(members, popularity, ["element"]), ["set"], ["n_sets", "element"], "place"

@@ -55,6 +55,19 @@ def lookup_join(
     return rows.join(lookup, [*on, "_salt"], how).drop("_salt")
 
 
+def payload_join(rows: DataFrame, payloads: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Inner join of narrow ``rows``, which may have hot keys, with one large value per key.
+
+    The large values are never broadcast or sorted. They are not even shuffled if the rows can go to
+    them, which takes few rows and no hot key, whose output would all come from one task.
+    """
+    hot = hot_keys(rows, on)
+    if fits_broadcast(rows) and hot.isEmpty():
+        return F.broadcast(rows).join(payloads, list(on))
+    rows, payloads = _salt(rows, narrow_to(payloads, rows, on), hot, on, "_salt")
+    return rows.hint("shuffle_hash").join(payloads, [*on, "_salt"]).drop("_salt")
+
+
 def fan_out_join(many: DataFrame, few: DataFrame, on: Sequence[str]) -> DataFrame:
     """Inner join in which a key may be hot on both sides; ``few`` is usually the smaller one.
 
@@ -66,7 +79,8 @@ def fan_out_join(many: DataFrame, few: DataFrame, on: Sequence[str]) -> DataFram
     hot_in_many, hot_in_few = hot_keys(many, on), hot_keys(few, on)
     many, few = _salt(many, few, hot_in_many, on, "_row")
     few, many = _salt(few, many, hot_in_few, on, "_column")
-    return many.join(few, [*on, "_row", "_column"]).drop("_row", "_column")
+    # Without the hint, a broadcast chosen at run time would fold the grid back into few tasks.
+    return many.join(few.hint("merge"), [*on, "_row", "_column"]).drop("_row", "_column")
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:

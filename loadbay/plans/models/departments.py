@@ -5,7 +5,7 @@ from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.operators.products import coded_listings, main_department
+from loadbay.operators.products import product_departments
 from loadbay.plans.models.inputs import is_held_out, titled_products, vectorize
 from loadbay.runtime import materialize
 from loadbay.sources.datasets import read_dataset
@@ -16,20 +16,14 @@ def classify_departments(results: DataFrame) -> DataFrame:
 
     Logistic regression learns from the words of the products that are not ``held_out``.
     """
-    departments = (
-        coded_listings(results)
-        .groupBy("asin", "search_index")
-        .agg(F.count_distinct("keywords").alias("n_searches"))
-        .groupBy("asin")
-        .agg(main_department().alias("department"))
-    )
+    departments = product_departments(results).drop("n_searches")
     products = vectorize(materialize(titled_products(results).join(departments, "asin")))
     products = products.withColumn("held_out", is_held_out(F.col("asin")))
     training = products.where("department IS NOT NULL AND NOT held_out")
 
     indexer = StringIndexer(inputCol="department", outputCol="label").fit(training)
     if len(indexer.labels) > 1:
-        regression = LogisticRegression(regParam=1e-3, standardization=False, maxIter=10)
+        regression = LogisticRegression(regParam=2e-4, standardization=False, maxIter=10)
         model = regression.fit(indexer.transform(training))
         namer = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
         products = namer.transform(model.transform(products))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.operators.graph import bipartite_rank, connected_components
-from loadbay.operators.products import coded_listings, latest_first, main_department, search_members
+from loadbay.operators.products import coded_listings, latest_first, product_departments, search_members
 from loadbay.operators.skew import lookup_join
 from loadbay.runtime import materialize
 from loadbay.schemas import PRICE, PRICE_FIELDS
@@ -23,29 +23,21 @@ def consolidate_listings(results: DataFrame) -> DataFrame:
     """One record per product: its latest known title and picture, main department and reach."""
 
     def latest_known(field: str) -> Column:
-        dated = F.struct(latest_first().alias("order"), F.col(field).alias("value"))
-        return F.min(F.when(F.col(field).isNotNull(), dated))
+        return F.min_by(field, F.when(F.col(field).isNotNull(), latest_first()))
 
-    per_department = (
+    # Counting distinct searches takes three shuffles, which the titles are kept out of.
+    return (
         coded_listings(results)
-        .groupBy("asin", "search_index")
+        .groupBy("asin")
         .agg(
             latest_known("item.title").alias("title"),
             latest_known("item.l_image.url").alias("main_image"),
-            F.count_distinct("keywords").alias("n_searches"),
             F.min("pos").alias("best_pos"),
             F.min("fetched_at").alias("first_seen"),
             F.max("fetched_at").alias("last_seen"),
         )
-    )
-    return per_department.groupBy("asin").agg(
-        F.min("title").value.alias("title"),
-        F.min("main_image").value.alias("main_image"),
-        F.sum("n_searches").alias("n_searches"),
-        main_department().alias("department"),
-        F.min("best_pos").alias("best_pos"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
+        .join(product_departments(results), "asin")
+        .select("asin", "title", "main_image", "n_searches", "department", "best_pos", "first_seen", "last_seen")
     )
 
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from loadbay.operators import skew
 from loadbay.operators.ordered import lower_median, running_total
-from loadbay.operators.skew import fan_out_join, fits_broadcast, lookup_join
+from loadbay.operators.skew import fan_out_join, fits_broadcast, lookup_join, payload_join
+from loadbay.runtime import materialize
 from tests.support.compare import bag
 
 
@@ -47,6 +48,14 @@ def test_fan_out_is_whole_and_spread_whichever_side_is_hot(spark, as_on_a_cluste
     assert largest_task_share(joined) < 0.4
 
 
+def test_a_hot_payload_is_spread_even_if_its_rows_could_be_broadcast(spark, as_on_a_cluster, skewed):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")
+    payloads = materialize(skewed.selectExpr("key", "binary(key) AS content").distinct())
+    joined = payload_join(materialize(skewed), payloads, ["key"])
+    assert bag(joined) == bag(skewed.join(payloads, "key"))
+    assert largest_task_share(joined) < 0.4
+
+
 def test_only_sides_of_a_known_small_size_are_broadcast(spark, skewed):
     assert fits_broadcast(spark.range(1_000))
     assert not fits_broadcast(spark.range(10**9))
