@@ -30,7 +30,7 @@ from loadbay.schemas import PRODUCT
 from loadbay.session import STATE_ON_DISK, get_session
 from loadbay.sources.datasets import read_inbox, read_source
 from loadbay.sources.images import ImageFolder
-from loadbay.sources.tables import create_table
+from loadbay.sources.tables import create_table, unused_loads
 from loadbay.sources.text import read_lines
 from loadbay.sources.tfrecord import verify_tfrecords
 from loadbay.streaming import images, intake, latency, listings, monitors, throttle, words
@@ -144,6 +144,13 @@ def create_product_table(spark, args):
     create_table(spark, args.table, PRODUCT)
 
 
+@_job("table")
+def list_unused_loads(spark, args):
+    """Print the folders of a table's earlier loads, for your retention job to expire."""
+    for folder in unused_loads(spark, args.table):
+        print(folder)
+
+
 @_job("keywords", "results", "table", "slice", *_SHOP)
 def ingest_products(spark, args):
     """Replace the product table with what the keywords find in recorded results."""

@@ -4,6 +4,7 @@ import struct
 import zlib
 from collections import defaultdict
 from collections.abc import Sequence
+from contextlib import suppress
 
 import numpy as np
 
@@ -29,20 +30,15 @@ def decode_rgb(contents: Sequence[bytes]) -> list[np.ndarray | None]:
 
     Grey is repeated three times and alpha is dropped without blending.
     """
-    by_shape = defaultdict(dict)
-    for index, content in enumerate(contents):
-        try:
+    by_shape, images = defaultdict(dict), {}
+    for content in set(contents):
+        with suppress(ValueError, struct.error, zlib.error):
             shape, scanlines = _inflate(content)
-        except (ValueError, struct.error, zlib.error):
-            continue
-        by_shape[shape][index] = scanlines
-    images: list[np.ndarray | None] = [None] * len(contents)
+            by_shape[shape][content] = scanlines
     for shape, members in by_shape.items():
         samples = _unfilter(np.stack(list(members.values())), *shape)
-        rgb = samples.repeat(3, axis=3) if shape[2] == 1 else samples[..., :3]
-        for index, image in zip(members, rgb):
-            images[index] = image
-    return images
+        images.update(zip(members, samples.repeat(3, axis=3) if shape[2] == 1 else samples[..., :3]))
+    return [images.get(content) for content in contents]
 
 
 def _chunks(content: bytes) -> list[tuple[bytes, bytes]]:

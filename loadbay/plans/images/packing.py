@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.operators.examples import BYTES, INT64, decode_examples, encode_examples
-from loadbay.operators.manifest import attach_blobs, flag_missing, labelled_entries, parse_manifest
+from loadbay.operators.manifest import flag_missing, labelled_entries, parse_manifest
 from loadbay.operators.pixels import decode_pixels
 from loadbay.operators.skew import lookup_join
 from loadbay.runtime import materialized, scratch_database, scratch_folder
@@ -25,8 +25,9 @@ def image_examples(images: DataFrame) -> DataFrame:
     return encode_examples(images, {"image_raw": F.col("content"), "label": F.col("label")})
 
 
-def write_image_records(images: DataFrame, prefix: str, num_shards: int | None = None) -> list[str]:
-    return write_tfrecords(image_examples(images), "example", prefix, num_shards=num_shards)
+def write_image_records(images: DataFrame, prefix: str) -> list[str]:
+    """Write ``content`` and ``label`` as Example messages, one shard per partition."""
+    return write_tfrecords(image_examples(images), "example", prefix)
 
 
 def read_image_records(spark: SparkSession, root: str, suffix: str = SUFFIX) -> DataFrame:
@@ -81,20 +82,18 @@ def pack_entries(
 def pack_pixels(
     lines: DataFrame, store: ImageStore, prefix: str, quarantine: str, strict: bool = False
 ) -> list[str]:
-    """Pack listed PNG files as raw RGB pixels. Each file is decoded once, however often it is listed."""
-    listed = store.attach(labelled_entries(lines).select("filename").distinct())
-    decoded = decode_pixels(listed).select(
-        "filename",
-        F.col("pixels").alias("content"),
-        F.coalesce(F.length("pixels"), F.lit(0)).alias("n_bytes"),
-    )
-    with materialized(decoded) as pixels:
+    """Pack the listed PNG files as raw RGB pixels; return the shards' URIs.
+
+    Labels are joined before decoding, so the much larger pixels are never shuffled.
+    """
+    listed = store.attach(labelled_entries(lines).select("filename", "label"))
+    with materialized(decode_pixels(listed)) as decoded:
+        sizes = decoded.selectExpr("filename", "coalesce(3L * height * width, 0) AS n_bytes").distinct()
+        sized = lookup_join(parse_manifest(lines), sizes, ["filename"], "left")
         undecodable = F.when(F.col("n_bytes") == 0, "undecodable_image")
-        sized = lookup_join(parse_manifest(lines), pixels.drop("content"), ["filename"], "left")
         entries = flag_missing(sized).withColumn("problem", F.coalesce("problem", undecodable))
         _set_aside(entries.drop("n_bytes"), quarantine, strict)
-        images = attach_blobs(labelled_entries(lines), pixels.where("n_bytes > 0"))
-        return write_image_records(images, prefix)
+        return write_image_records(decoded.selectExpr("label", "pixels AS content").dropna(), prefix)
 
 
 def _set_aside(entries: DataFrame, quarantine: str, strict: bool) -> None:

@@ -9,6 +9,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join partition even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hash instead of sort where a join's partitions turn out this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Otherwise every run of a stream starts its own Python workers and compiles its code anew.

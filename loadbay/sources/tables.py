@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from loadbay.errors import LoadRefused
 from loadbay.operators.conform import conform_to_schema, is_repeated
-from loadbay.sources.storage import NewFolder, make_folder, qualify
+from loadbay.sources.storage import NewFolder, children, make_folder, qualify
 
 # Spark's catalog forgets which fields of a file table may be null, so their comments record it.
 _REQUIRED, _REPEATED = "[required]", "[repeated]"
@@ -75,14 +75,11 @@ def _find(
     exists = spark.catalog.tableExists(name)
     if not exists and create_as is None:
         raise LoadRefused(f"table {name} does not exist")
-    database, _, short_name = name.rpartition(".")
-    home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
-    loads = f"{home}/{short_name.strip('`')}.loads"
+    loads = _loads_folder(spark, name)
     if not exists:
         return _Table(spark, name, False, create_as, loads, partition_column=partition_column)
 
-    description = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table) AS JSON", {"table": name})
-    details = json.loads(description.first()[0])
+    details = _describe(spark, name)
     file_format = details.get("provider", "").lower()
     if file_format not in _FILE_FORMATS or details.get("num_buckets"):
         raise LoadRefused(f"{name} is not an unbucketed table of {sorted(_FILE_FORMATS)} files")
@@ -92,6 +89,17 @@ def _find(
     return _Table(spark, name, True, schema, loads, file_format, partition_column)
 
 
+def _loads_folder(spark: SparkSession, table: str) -> str:
+    database, _, name = table.rpartition(".")
+    home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    return f"{home}/{name.strip('`').lower()}.loads"
+
+
+def _describe(spark: SparkSession, table: str, partition: str = "") -> dict:
+    description = spark.sql(f"DESCRIBE EXTENDED IDENTIFIER(:table) {partition} AS JSON", {"table": table})
+    return json.loads(description.first()[0])
+
+
 def _modes_to_comments(data_type: DataType) -> DataType:
     if isinstance(data_type, ArrayType):
         return ArrayType(_modes_to_comments(data_type.elementType))
@@ -232,3 +240,18 @@ def replace_partitions(
         target.execute(f"ALTER TABLE IDENTIFIER(:table) {change} LOCATION :uri", uri=location)
         if on_published is not None:
             on_published(value)
+
+
+def unused_loads(spark: SparkSession, table: str) -> list[str]:
+    """The folders of earlier loads that the table no longer points at, oldest first.
+
+    They can be expired once no reader or rollback needs them. Ask while no load is running.
+    """
+    details = _describe(spark, table)
+    in_use = set(details["location"].split("/"))
+    for column in details.get("partition_columns", []):
+        for value in partitions(spark, table):
+            spec = f"PARTITION (`{column}` = '{_NULL_PARTITION if value is None else value}')"
+            in_use.update(_describe(spark, table, spec)["location"].split("/"))
+    loads = _loads_folder(spark, table)
+    return sorted(f"{loads}/{entry.base_name}" for entry in children(loads) if entry.base_name not in in_use)

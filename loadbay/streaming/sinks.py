@@ -55,26 +55,30 @@ def reaching_back(log: DataFrame, arrivals: DataFrame, span: int) -> DataFrame:
 
 
 def changes_of(table: str) -> str:
-    """The table of changes behind a keyed table."""
+    """The table of changes behind an upserted table."""
     return f"{table}_changes"
 
 
 def upsert_batch(rows: DataFrame, table: str, keys: Sequence[str], batch_id: int) -> None:
     """Insert or replace ``rows``, which are distinct in ``keys``, in a keyed table."""
     newest = {name: f"max_by({name}, {BATCH_ID})" for name in rows.columns if name not in keys}
-    merge_batch(rows, table, newest, batch_id)
+    append_batch(rows, changes_of(table), batch_id)
+    _create_view(rows, table, changes_of(table), newest)
 
 
 def merge_batch(rows: DataFrame, table: str, merges: Mapping[str, str], batch_id: int) -> None:
-    """Add ``rows`` to a keyed table. ``merges`` has the SQL aggregate of each column that is no key."""
-    append_batch(rows, changes_of(table), batch_id)
+    """Add partial figures to a keyed table. ``merges`` has the SQL aggregate of each non-key column."""
+    append_batch(rows, f"{table}_increments", batch_id)
+    _create_view(rows, table, f"{table}_increments", merges)
+
+
+def _create_view(rows: DataFrame, view: str, log: str, merges: Mapping[str, str]) -> None:
     columns = ", ".join(f"{merges.get(name, name)} AS {name}" for name in rows.columns)
-    rows.sparkSession.sql(
-        f"CREATE VIEW IF NOT EXISTS {table} AS SELECT {columns} FROM {changes_of(table)} GROUP BY ALL"
-    )
+    rows.sparkSession.sql(f"CREATE VIEW IF NOT EXISTS {view} AS SELECT {columns} FROM {log} GROUP BY ALL")
 
 
 def newest_versions(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's row from the last batch that has one."""
     values = [name for name in changes.columns if name not in (*keys, BATCH_ID)]
     return changes.groupBy(*keys).agg(*(F.max_by(name, BATCH_ID).alias(name) for name in values))
 

@@ -4,11 +4,13 @@ import re
 
 import pytest
 
+from loadbay.operators.words import observe_text_metrics
 from loadbay.plans.images import examples, product_pictures
 from loadbay.plans.keywords import phrases
 from loadbay.plans.people import feed
 from loadbay.plans.products import catalog, gate, ingest, reach, upsert
 from loadbay.plans.text import vocabulary
+from loadbay.sources.datasets import read_dataset
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -52,3 +54,9 @@ def test_the_slice_filter_reaches_the_scan(plan_of):
 
 def test_top_phrases_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 20, Partial", plan_of(phrases.keyword_suggestions))
+
+
+def test_text_metrics_are_observed_after_the_last_shuffle(plan_of):
+    """Before a shuffle, a task that runs again would be counted again."""
+    plan = plan_of(lambda spark, folder: observe_text_metrics(read_dataset(spark, folder, "text_lines"))[0])
+    assert plan.index("CollectMetrics") < plan.index("Exchange")

@@ -16,6 +16,7 @@ from loadbay.sources.tables import (
     replace_partitions,
     replace_table,
     table_schema,
+    unused_loads,
 )
 from tests.support.compare import bag
 
@@ -116,3 +117,18 @@ def test_partitions_are_replaced_one_by_one(spark, table):
     assert bag(spark.table(table)) == bag([("a", 1), ("B", None)])
     with pytest.raises(LoadRefused, match="partitioned"):
         replace_table(rows, table)
+
+
+def test_only_superseded_loads_are_listed_as_unused(spark, people):
+    assert unused_loads(spark, people) == []
+    replace_table(spark.table(people).where("false"), people)
+    assert bag(spark.read.parquet(*unused_loads(spark, people))) == bag([ANN])
+
+
+def test_a_load_is_in_use_while_any_of_its_partitions_is(spark, table):
+    rows = spark.createDataFrame([("a", 1), ("b", None)], "v string, p long")
+    replace_partitions(rows, table, "p", [1, None])
+    replace_partitions(rows, table, "p", [1])
+    assert unused_loads(spark, table) == []
+    replace_partitions(rows.where("false"), table, "p", [None])
+    assert bag(spark.read.parquet(*unused_loads(spark, table))) == bag(rows)
