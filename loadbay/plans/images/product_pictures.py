@@ -76,6 +76,6 @@ def product_image_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
     store = ImageTable(read_dataset(spark, data_dir, "image_files"))
     pack_product_pictures(*read_searches(spark, data_dir), store, f"{folder}/pictures", labels)
     records = with_digest(read_image_records(spark, folder).select("label", "content"))
-    return records.join(spark.table(labels), "label").select(
+    return lookup_join(records, spark.table(labels), ["label"]).select(
         "label", "search_index", "n_bytes", "image_md5"
     )

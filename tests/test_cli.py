@@ -26,3 +26,32 @@ def test_a_report_is_written_to_a_new_folder_only(spark, awkward_dir, tmp_path):
     assert "n_records" in spark.read.parquet(f"{tmp_path}/out").columns
     with pytest.raises(Exception, match="already exists"):
         main(arguments)
+
+
+SEARCHES = "--keywords {data}/search_keywords.parquet --results {data}/search_results.parquet"
+STREAM = "--table {table} --checkpoint {tmp}/checkpoint --inbox {data}"
+PACKING = "--images {tmp}/in --prefix {tmp}/out/a"
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        f"ingest-slices {SEARCHES} --redo 1 --table {{table}}",
+        f"pack-product-pictures {SEARCHES} {PACKING} --labels {{table}}",
+        f"pack-images --manifest {{tmp}}/list.csv {PACKING} --quarantine {{table}} --shards 2",
+        f"pack-pixels --manifest {{tmp}}/list.csv {PACKING} --quarantine {{table}}",
+        "merge-price-history --results {data}/search_results.parquet --table {table}",
+        "load-ids --ids {data}/person_ids.parquet --table {table}",
+        "load-seeded --count 3 --table {table}",
+        "load-json --input {tmp}/feed.jsonl --table {table} --strict",
+        f"drain-queue {STREAM}/keyword_queue.*",
+        f"ingest-queue {STREAM}/keyword_queue.* --results {{data}}/search_results.parquet",
+        f"track-latency {STREAM}/keyword_queue.* --results-inbox {{data}}/search_results.*",
+        f"alert-price-drops {STREAM}/search_results.* --stored {{data}}/stored_products.parquet",
+    ],
+    ids=lambda command: command.split()[0],
+)
+def test_a_job_fills_its_table(spark, awkward_dir, tmp_path, table, command):
+    lay_out(tmp_path, {"in/a.png": b"", "list.csv": b"a.png,1\nlost.png,2", "feed.jsonl": b'{"fullName": ""}'})
+    main([word.format(data=awkward_dir, tmp=tmp_path, table=table) for word in command.split()])
+    assert not spark.table(table).isEmpty()

@@ -1,4 +1,5 @@
 import gzip
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,12 @@ def test_paths_are_taken_literally():
     assert {locate(uri)[1] for uri in ("/a/b%20c:d", "file:/a/b%20c:d", "file:///a/b%20c:d")} == {"/a/b%20c:d"}
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder_and_are_removed(spark):
     with materialized(spark.range(3)) as rows:
         [file, *_] = rows.inputFiles()

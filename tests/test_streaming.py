@@ -128,6 +128,18 @@ def test_a_late_message_overturns_later_throttle_decisions(spark, deliver, with_
     assert spark.table(changes_of(table)).where("batch_id = 1").count() == 5
 
 
+def test_a_json_backlog_is_worked_off_in_bounded_batches(spark, tmp_path, table, checkpoint):
+    def as_json(minutes):
+        message_id, sent, payload = message(minutes, "a", minutes)
+        return json.dumps({"message_id": message_id, "enqueued_at": sent.isoformat(), "payload": payload}).encode()
+
+    # Midnight falls at minute 120, so later batches have to look back into the day before.
+    inbox = lay_out(tmp_path / "inbox", {f"{minutes}.json": as_json(minutes) for minutes in (170, 110, 130)})
+    throttle_queue(read_inbox(spark, inbox, "keyword_queue", "json", max_bytes_per_batch=1), table, checkpoint)
+    assert partitions(spark, changes_of(table)) == {0, 1, 2}
+    assert dict(spark.table(table).select("message_id", "served_by").collect()) == {110: 110, 130: 110, 170: 170}
+
+
 def test_requests_and_answers_meet_whichever_comes_first(spark, deliver, with_replay, table, checkpoint):
     queue = deliver("keyword_queue", message(1, "a", 0), message(2, "b", 0), message(3, "c", 0))
     results = deliver("search_results", listing("b", 1, None, 50), listing("d", 1, None, 30))
