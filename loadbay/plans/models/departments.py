@@ -10,6 +10,10 @@ from loadbay.plans.models.inputs import is_held_out, titled_products, vectorize
 from loadbay.runtime import materialize
 from loadbay.sources.datasets import read_dataset
 
+# The model has this many weights per department. The words that tell departments apart are common,
+# so sharing a weight with rare ones does them little harm.
+_WIDTH = 1 << 14
+
 
 def classify_departments(results: DataFrame) -> DataFrame:
     """Each titled product's listed ``department``, if any, and the one ``predicted`` from its text.
@@ -17,7 +21,7 @@ def classify_departments(results: DataFrame) -> DataFrame:
     Logistic regression learns from the words of the products that are not ``held_out``.
     """
     departments = product_departments(results).drop("n_searches")
-    products = vectorize(materialize(titled_products(results).join(departments, "asin")))
+    products = vectorize(materialize(titled_products(results).join(departments, "asin")), _WIDTH)
     products = products.withColumn("held_out", is_held_out(F.col("asin")))
     training = products.where("department IS NOT NULL AND NOT held_out")
 
