@@ -40,6 +40,16 @@ def test_a_hot_key_is_spread_over_tasks(as_on_a_cluster, skewed):
     assert largest_task_share(lookup_join(skewed, sizes, ["key"])) < 0.4
 
 
+def test_recomputed_rows_keep_their_salt(spark, as_on_a_cluster, skewed):
+    """Otherwise rows would be lost or doubled when an executor takes its shuffle output with it."""
+    joined = lookup_join(skewed.repartition(3, "n"), skewed.groupBy("key").count(), ["key"])
+    placed = joined.withColumn("task", F.spark_partition_id())
+    before = bag(placed)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert bag(placed) == before
+
+
 def test_fan_out_is_whole_and_spread_whichever_side_is_hot(spark, as_on_a_cluster, skewed):
     requests = [("hot", n) for n in range(12)] + [("k1", n) for n in range(900)]
     requests = spark.createDataFrame(requests, "key string, request long")
