@@ -12,5 +12,5 @@ SELECT r.item.asin AS asin, count(DISTINCT (keywords, search_index)) AS n_search
     min(request_id) AS first_request_id
 FROM search_keywords JOIN search_results r USING (keywords, search_index)
 WHERE r.item.asin IS NOT NULL AND r.item.l_image IS NOT NULL
-    AND NOT EXISTS (SELECT 1 FROM hits WHERE hits.item.asin = r.item.asin)
+    AND r.item.asin NOT IN (SELECT DISTINCT item.asin FROM hits WHERE item.asin IS NOT NULL)
 GROUP BY 1
