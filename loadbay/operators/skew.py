@@ -39,11 +39,12 @@ def _estimated_bytes(frame: DataFrame) -> int:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", hot: DataFrame | None = None
 ) -> DataFrame:
     """Join ``rows``, which may have hot keys, with ``lookup``, which has few rows per key.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A caller that has counted the keys
+    already saves a pass over ``rows`` by giving their :func:`hot_keys` as ``hot``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
@@ -51,7 +52,7 @@ def lookup_join(
         return rows.join(F.broadcast(lookup), list(on), how)
     if fits_broadcast(rows):
         return rows.join(lookup, list(on), how)
-    rows, lookup = _salt(rows, lookup, hot_keys(rows, on), on, "_salt")
+    rows, lookup = _salt(rows, lookup, hot_keys(rows, on) if hot is None else hot, on, "_salt")
     return rows.join(lookup, [*on, "_salt"], how).drop("_salt")
 
 
@@ -92,11 +93,14 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFram
     return rows.join(F.broadcast(keys), list(on), "left_semi") if fits_broadcast(keys) else rows
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The hashes of the heaviest keys, with the number of parts to cut each into."""
+def hot_keys(rows: DataFrame, on: Sequence[str], size: str | None = None) -> DataFrame:
+    """The hashes of the heaviest keys, with the number of parts to cut each into.
+
+    If ``rows`` is a summary, its column ``size`` tells how many rows each one stands for.
+    """
     return (
         rows.groupBy(F.xxhash64(*on).alias("_key_hash"))
-        .count()
+        .agg((F.sum(size) if size else F.count("*")).alias("count"))
         .where(F.col("count") > ROWS_PER_PART)
         .orderBy(F.desc("count"), "_key_hash")
         .limit(MAX_HOT_KEYS)

@@ -66,6 +66,10 @@ def _drop_database(name: str) -> None:
         spark.sql(f"DROP DATABASE IF EXISTS {name} CASCADE")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _write_and_read(frame: DataFrame, folder: NewFolder) -> DataFrame:
     frame.write.mode("append").parquet(folder.uri)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder.uri)

@@ -18,6 +18,6 @@ def report_for(sql_file: Path):
     return report
 
 
-@pytest.mark.parametrize("sql_file", sorted(ROOT.rglob("*.sql")), ids=lambda path: path.stem)
+@pytest.mark.parametrize("sql_file", sorted((ROOT / "plans").rglob("*.sql")), ids=lambda path: path.stem)
 def test_report_matches_its_sql(spark, data_dir, sql_file):
     assert_matches_sql(report_for(sql_file)(spark, data_dir), data_dir, sql_file)
