@@ -38,7 +38,8 @@ class TextClassifier(NamedTuple):
 
     def evidence(self, signals: np.ndarray) -> np.ndarray:
         """Log likelihood ratios of good against bad."""
-        return _design(signals, self.means, self.scales) @ self.weights - self.base_log_odds
+        # A matrix product would round a row differently depending on its place in the batch.
+        return (_design(signals, self.means, self.scales) * self.weights).sum(axis=1) - self.base_log_odds
 
 
 def _design(signals: np.ndarray, means: np.ndarray, scales: np.ndarray) -> np.ndarray:
