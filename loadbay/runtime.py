@@ -14,6 +14,7 @@ import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from typing import TypeVar
 
@@ -31,6 +32,7 @@ _CHUNK_ROWS = 10_000
 _CHUNK_BYTES = 16 << 20
 
 _shipped = weakref.WeakKeyDictionary()
+_intermediates: ContextVar[list[NewFolder]] = ContextVar("intermediates")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,12 +48,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> NewFolder:
-    """A new shared folder that lasts until it is discarded or the application ends."""
+    """A new shared folder that lasts until the application, or an enclosing :func:`distill`, ends."""
+    folder = _application_folder(spark, label)
+    _intermediates.get([]).append(folder)
+    return folder
+
+
+def _application_folder(spark: SparkSession, label: str) -> NewFolder:
     folder = NewFolder(shared_folder(spark), label)
     atexit.register(folder.discard)
     return folder
 
 
+def scratch_output(spark: SparkSession, label: str) -> str:
+    """An output folder in scratch space, one level down so that its work folder is removed with it."""
+    return NewFolder(scratch_folder(spark, label).uri, "output").uri
+
+
 def scratch_database(spark: SparkSession) -> str:
     """The name of a new database in scratch space, for trying a job without touching its target."""
     name = f"trial_{uuid.uuid4().hex}"
@@ -87,6 +100,19 @@ def materialized(frame: DataFrame) -> Iterator[DataFrame]:
         yield _write_and_read(frame, folder)
 
 
+def distill(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of ``compute`` like :func:`materialize`, and free all scratch space it took on the way."""
+    token = _intermediates.set(made := [])
+    try:
+        frame = compute()
+        result = _application_folder(frame.sparkSession, "table")
+        return _write_and_read(frame, result)
+    finally:
+        _intermediates.reset(token)
+        for folder in made:
+            folder.discard()
+
+
 class LoopState:
     """The table an iterative algorithm carries along. Only its newest version takes up space."""
 
@@ -123,7 +149,7 @@ def ship_package(spark: SparkSession, package: str = "loadbay") -> None:
         with zipfile.ZipFile(archive, "w") as bundle:
             for module in sorted(root.rglob("*.py")):
                 bundle.writestr(module.relative_to(root.parent).as_posix(), module.read_bytes())
-        uri = f"{scratch_folder(spark, 'code').uri}/code-{uuid.uuid4().hex}.zip"
+        uri = f"{_application_folder(spark, 'code').uri}/code-{uuid.uuid4().hex}.zip"
         store, path = locate(uri)
         with store.open_output_stream(path, compression=None) as target:
             target.write(archive.getvalue())
