@@ -13,7 +13,7 @@ from loadbay.operators.skew import lookup_join
 from loadbay.operators.timeline import change_periods
 from loadbay.runtime import materialized
 from loadbay.schemas import SEARCH
-from loadbay.sources.tables import create_or_replace_table
+from loadbay.sources.tables import create_or_replace_table, table_exists
 
 _LISTING = [*SEARCH, "pos", "fetched_at", "asin"]
 
@@ -43,13 +43,13 @@ def merge_price_history(results: DataFrame, history: str) -> None:
     """
     spark, log = results.sparkSession, f"{history}_sightings"
     with materialized(price_sightings(results)) as sightings:
-        if spark.catalog.tableExists(log):
+        if table_exists(spark, log):
             unseen = sightings.join(spark.table(log), _LISTING, "left_anti")
             unseen.select(sightings.columns).write.insertInto(log)
         else:
             create_or_replace_table(sightings, log)
 
-        if spark.catalog.tableExists(history):
+        if table_exists(spark, history):
             touched = sightings.select("asin").distinct()
             renewed = price_periods(lookup_join(spark.table(log), touched, ["asin"], "left_semi"))
             periods = lookup_join(spark.table(history), touched, ["asin"], "left_anti")

@@ -5,6 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.schemas import DATASETS
+from loadbay.sources.tables import open_table, table_exists
 
 _QUERY = re.compile(r"[\s(]*(select|with|from|table|values)\s", re.IGNORECASE)
 
@@ -27,12 +28,14 @@ def read_searches(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
 
 
 def read_source(spark: SparkSession, source: str | DataFrame) -> DataFrame:
-    """Resolve a job input: a DataFrame, a SQL query, a Parquet path or a table name."""
+    """Resolve a job input: a DataFrame, a SQL query, a Parquet path, or a table's name or folder."""
     if isinstance(source, DataFrame):
         return source
     if _QUERY.match(source):
         return spark.sql(source)
-    return spark.read.parquet(source) if "/" in source else spark.table(source)
+    if "/" in source and not table_exists(spark, source):
+        return spark.read.parquet(source)
+    return open_table(spark, source)
 
 
 def read_inbox(

@@ -15,6 +15,8 @@ _URI = re.compile(r"(?:(?P<scheme>[A-Za-z][\w+.-]*):(?=/)(?://(?P<host>[^/]*))?)
 # Hadoop's names for schemes that Arrow knows under another name.
 _SCHEME_ALIASES = {"s3a": "s3", "s3n": "s3"}
 
+WORK_SUFFIX = ".loadbay-work"
+
 
 def qualify(spark: SparkSession, path: str) -> str:
     """Give ``path`` the scheme Spark would assume, so that Spark and Arrow mean the same place."""
@@ -63,6 +65,40 @@ def children(uri: str) -> list[fs.FileInfo]:
     return store.get_file_info(fs.FileSelector(path, allow_not_found=True))
 
 
+def read_file(uri: str) -> bytes | None:
+    """The content of a small file; None if it is missing."""
+    store, path = locate(uri)
+    with suppress(FileNotFoundError), store.open_input_file(path) as source:
+        return source.read()
+    return None
+
+
+def write_file(uri: str, content: bytes, draft_folder: str | None = None) -> None:
+    """Write a file that is never seen in part: a draft, by default beside it, is renamed when complete."""
+    store, path = locate(uri)
+    _, draft = locate(f"{draft_folder or uri.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
+    store.create_dir(path.rpartition("/")[0])
+    with store.open_output_stream(draft, compression=None) as target:
+        target.write(content)
+    store.move(draft, path)
+
+
+def work_folders(folder: str) -> list[str]:
+    """Where the unfinished and retired files of an output folder may be: beside it, or hidden within."""
+    within = f"{folder}/{WORK_SUFFIX}"
+    return [f"{folder}{WORK_SUFFIX}", within] if _URI.fullmatch(folder)["path"] else [within]
+
+
+def work_folder(folder: str) -> str:
+    """The work folder in use. It lies within ``folder`` only if nothing can be made beside that."""
+    beside, within = work_folders(folder)[0], work_folders(folder)[-1]
+    if not exists(within):
+        with suppress(PermissionError):
+            make_folder(beside)
+            return beside
+    return within
+
+
 class NewFolder:
     """A uniquely named folder made by this run: the only thing the library ever deletes.
 

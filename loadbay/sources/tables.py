@@ -1,23 +1,28 @@
-"""All-or-nothing loads into file-based catalog tables.
+"""All-or-nothing loads into file-based tables, which outlive the process without any database.
 
 Overwriting such a table deletes its files before the new ones exist, so a failed run would leave it
-empty. A load here writes its rows to a new folder below ``<database folder>/<table>.loads`` and then
-points the table, or one partition, at that folder: a single catalog update on any file system.
-Earlier folders are kept, which lets running readers finish and makes a rollback one
-``ALTER TABLE ... SET LOCATION``.
+empty. A load here writes its rows to a new folder below ``<database folder>/<table>.loads``, records
+that folder in a small commit file, and points the catalog at it. A process whose catalog is only in
+memory registers the table again from the commits when it first needs it. Earlier folders are kept,
+which lets running readers finish and any load be restored.
+
+A table may also be given as a path. It then lives wholly in that folder, in no catalog.
 """
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from loadbay.errors import LoadRefused
 from loadbay.operators.conform import conform_to_schema, is_repeated
-from loadbay.sources.storage import NewFolder, children, make_folder, qualify
+from loadbay.sources.commits import CommitLog
+from loadbay.sources.storage import NewFolder, children, exists, make_folder, qualify
 
 # Spark's catalog forgets which fields of a file table may be null, so their comments record it.
 _REQUIRED, _REPEATED = "[required]", "[repeated]"
@@ -38,46 +43,119 @@ class _Table:
     file_format: str = "parquet"
     partition_column: str | None = None
 
-    def execute(self, statement: str, **arguments) -> DataFrame:
-        return self.spark.sql(statement, {"table": self.name, **arguments})
+    @cached_property
+    def log(self) -> CommitLog:
+        return CommitLog(self.loads)
+
+    def execute(self, statement: str, **arguments) -> None:
+        if not _is_path(self.name):
+            self.spark.sql(statement, {"table": self.name, **arguments})
 
-    def create(self, location: str) -> None:
+    def register(self, location: str) -> None:
         partitioning = f"PARTITIONED BY (`{self.partition_column}`)" if self.partition_column else ""
+        _register_database(self.spark, self.name)
         self.execute(
             f"CREATE TABLE IDENTIFIER(:table) ({_modes_to_comments(self.schema).toDDL()}) "
             f"USING {self.file_format} {partitioning} LOCATION :location",
             location=location,
         )
 
-    @contextmanager
-    def new_load(self) -> Iterator[str]:
-        """A folder that no reader sees yet. It is discarded if the block fails."""
-        folder = NewFolder(self.loads, "load")
-        try:
-            yield folder.uri
-        except BaseException:
-            folder.discard()
-            raise
+    def point_partition(self, value: int | None, location: str | None, present: bool) -> None:
+        """Add, move or, without a location, drop a partition in the catalog. Its files are never touched."""
+        spec = f"PARTITION (`{self.partition_column}` = {'null' if value is None else int(value)})"
+        if location is None:
+            self.execute(f"ALTER TABLE IDENTIFIER(:table) DROP IF EXISTS {spec}")
+        else:
+            change = f"{spec} SET" if present else f"ADD {spec}"
+            self.execute(f"ALTER TABLE IDENTIFIER(:table) {change} LOCATION :uri", uri=location)
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.file_format).mode("append")
 
-    def publish(self, location: str) -> None:
+    def commit(self, action: str, **details: Any) -> None:
+        layout = {
+            "schema": self.schema.jsonValue(),
+            "format": self.file_format,
+            "partitioned_by": self.partition_column,
+        }
+        self.log.append({"action": action, **layout, **details})
+
+    def publish(self, location: str, action: str, **details: Any) -> None:
+        self.commit(action, location=location, is_first=not self.exists, **details)
         if self.exists:
             self.execute("ALTER TABLE IDENTIFIER(:table) SET LOCATION :uri", uri=location)
         else:
-            self.create(location)
+            self.register(location)
+
+
+def _is_path(table: str) -> bool:
+    return "/" in table
+
+
+def _forgets(spark: SparkSession) -> bool:
+    return spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+
+
+def _register_database(spark: SparkSession, table: str) -> None:
+    database = table.rpartition(".")[0]
+    if database and not _is_path(table) and _forgets(spark):
+        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)", {"database": database})
+
+
+def _as_committed(spark: SparkSession, name: str, commit: Mapping[str, Any]) -> _Table:
+    schema = StructType.fromJson(commit["schema"])
+    return _Table(spark, name, True, schema, _loads_folder(spark, name), commit["format"], commit["partitioned_by"])
+
+
+def table_exists(spark: SparkSession, table: str) -> bool:
+    """Whether there is such a table or view. One that an earlier process made is registered again."""
+    if _is_path(table):
+        return last_commit(spark, table) is not None
+    if spark.catalog.tableExists(table):
+        return True
+    commits = table_history(spark, table) if _forgets(spark) else []
+    if commits and "query" in commits[-1]:
+        open_table(spark, commits[-1]["over"])
+        spark.sql(f"CREATE VIEW {table} AS {commits[-1]['query']}")
+    elif commits:
+        target = _as_committed(spark, table, commits[-1])
+        target.register(commits[0 if target.partition_column else -1]["location"])
+        for value, location in dict(change for commit in commits for change in commit.get("partitions", [])).items():
+            if location is not None:
+                target.point_partition(value, location, present=False)
+    return bool(commits)
+
+
+def open_table(spark: SparkSession, table: str) -> DataFrame:
+    """The current rows of a table, whichever process loaded them."""
+    if not table_exists(spark, table):
+        raise LoadRefused(f"table {table} does not exist")
+    if not _is_path(table):
+        return spark.table(table)
+    commit = last_commit(spark, table)
+    return spark.read.load(commit["location"], commit["format"], StructType.fromJson(commit["schema"]))
+
+
+def table_history(spark: SparkSession, table: str) -> list[dict]:
+    """The finished changes of a table, oldest first, each with its ``number``, ``action`` and time ``at``."""
+    return CommitLog(_loads_folder(spark, table)).since_creation()
+
+
+def last_commit(spark: SparkSession, table: str) -> dict | None:
+    return CommitLog(_loads_folder(spark, table)).last()
 
 
 def _find(
     spark: SparkSession, name: str, create_as: StructType | None, partition_column: str | None = None
 ) -> _Table:
-    exists = spark.catalog.tableExists(name)
-    if not exists and create_as is None:
-        raise LoadRefused(f"table {name} does not exist")
-    loads = _loads_folder(spark, name)
-    if not exists:
-        return _Table(spark, name, False, create_as, loads, partition_column=partition_column)
+    if _is_path(name) and partition_column:
+        raise LoadRefused(f"a partitioned table needs a name, not a path like {name}")
+    if not table_exists(spark, name):
+        if create_as is None:
+            raise LoadRefused(f"table {name} does not exist")
+        return _Table(spark, name, False, create_as, _loads_folder(spark, name), partition_column=partition_column)
+    if _is_path(name):
+        return _as_committed(spark, name, last_commit(spark, name))
 
     details = _describe(spark, name)
     file_format = details.get("provider", "").lower()
@@ -86,13 +164,29 @@ def _find(
     if details.get("partition_columns", [None]) != [partition_column]:
         raise LoadRefused(f"table {name} must be partitioned by {partition_column or 'nothing'}")
     schema = _modes_from_comments(spark.table(name).schema)
-    return _Table(spark, name, True, schema, loads, file_format, partition_column)
+    return _Table(spark, name, True, schema, _loads_folder(spark, name), file_format, partition_column)
 
 
 def _loads_folder(spark: SparkSession, table: str) -> str:
-    database, _, name = table.rpartition(".")
-    home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
-    return f"{home}/{name.strip('`').lower()}.loads"
+    if _is_path(table):
+        return qualify(spark, table)
+    database, _, name = table.replace("`", "").lower().rpartition(".")
+    database = database or spark.catalog.currentDatabase()
+    if _forgets(spark) and not spark.catalog.databaseExists(database):
+        return f"{qualify(spark, spark.conf.get('spark.sql.warehouse.dir'))}/{database}.db/{name}.loads"
+    return f"{spark.catalog.getDatabase(database).locationUri}/{name}.loads"
+
+
+@contextmanager
+def _new_load(target: _Table) -> Iterator[str]:
+    """A folder that no reader sees yet. It is discarded if the block fails before it is committed."""
+    folder, commit_file = NewFolder(target.loads, "load"), target.log.next_file
+    try:
+        yield folder.uri
+    except BaseException:
+        if not exists(commit_file):
+            folder.discard()
+        raise
 
 
 def _describe(spark: SparkSession, table: str, partition: str = "") -> dict:
@@ -138,7 +232,15 @@ def create_table(
     target = _find(spark, table, schema)
     if target.exists:
         raise LoadRefused(f"table {table} exists already")
-    target.create(qualify(spark, location) if location else NewFolder(target.loads, "load").uri)
+    target.publish(qualify(spark, location) if location else NewFolder(target.loads, "load").uri, "create")
+
+
+def create_view(spark: SparkSession, view: str, query: str, over: str, **details: Any) -> None:
+    """Unless it exists, create a view of the table ``over`` that later processes find too."""
+    if not table_exists(spark, view):
+        commit = {"action": "create", "is_first": True, "query": query, "over": over, **details}
+        CommitLog(_loads_folder(spark, view)).append(commit)
+        spark.sql(f"CREATE VIEW {view} AS {query}")
 
 
 def replace_table(rows: DataFrame, table: str) -> None:
@@ -154,42 +256,85 @@ def create_or_replace_table(rows: DataFrame, table: str, schema: StructType | No
     load_table(rows, table, create_as=schema or rows.schema.toNullable())
 
 
+class PendingLoad(NamedTuple):
+    """Rows that are written but not yet visible. They are from the moment that ``commit_file`` exists."""
+
+    publish: Callable[[], None]
+    commit_file: str
+
+
+@contextmanager
+def pending_load(
+    rows: DataFrame, table: str, create_as: StructType | None = None, **details: Any
+) -> Iterator[PendingLoad]:
+    """Write the rows that are to replace a table's, for the block to publish. ``details`` go into the commit."""
+    target = _find(rows.sparkSession, table, create_as)
+    if create_as is not None and create_as != target.schema:
+        rows = conform_to_schema(rows, create_as)
+    writer = target.writer(conform_to_schema(rows, target.schema))
+    with _new_load(target) as location:
+        writer.save(location)
+        yield PendingLoad(partial(target.publish, location, "load", **details), target.log.next_file)
+
+
 def load_table(
     rows: DataFrame,
     table: str,
     create_as: StructType | None = None,
     rejects: DataFrame | None = None,
+    **details: Any,
 ) -> None:
     """Replace a table's rows and, if ``rejects`` is given, those of its quarantine table.
 
     Both are written before either is published.
     """
-    spark = rows.sparkSession
-    target = _find(spark, table, create_as)
-    if create_as is not None and create_as != target.schema:
-        rows = conform_to_schema(rows, create_as)
-    writer = target.writer(conform_to_schema(rows, target.schema))
-    with target.new_load() as location:
-        writer.save(location)
+    with pending_load(rows, table, create_as, **details) as load:
         if rejects is not None:
             replace_quarantine(rejects, quarantine_of(table))
-    target.publish(location)
+        load.publish()
 
 
-def replace_quarantine(rejects: DataFrame, table: str) -> None:
-    """Create or replace a table of rejected input, which gains any columns that it lacks."""
+def restore_load(spark: SparkSession, table: str, number: int) -> None:
+    """Give a table the rows that it had after the change with this ``number``. No data is copied."""
+    target = _find(spark, table, None)
+    location = next((commit["location"] for commit in table_history(spark, table) if commit["number"] == number), None)
+    if location is None or not exists(location):
+        raise LoadRefused(f"table {table} has no finished load {number}, or it has been expired")
+    target.publish(location, "restore", restores=number)
+
+
+def add_columns(spark: SparkSession, table: str, columns: Sequence[StructField]) -> None:
+    """Add nullable columns, in which the stored rows are null. No data is rewritten."""
+    if columns:
+        target = _find(spark, table, None)
+        wider = replace(target, schema=StructType([*target.schema, *columns]))
+        wider.commit("widen", location=_current_location(spark, table))
+        wider.execute(f"ALTER TABLE IDENTIFIER(:table) ADD COLUMNS ({StructType(list(columns)).toDDL()})")
+
+
+def _current_location(spark: SparkSession, table: str) -> str:
+    return (last_commit(spark, table) if _is_path(table) else _describe(spark, table))["location"]
+
+
+@contextmanager
+def pending_quarantine(rejects: DataFrame, table: str) -> Iterator[PendingLoad]:
+    """A :func:`pending_load` into a table of rejected input, which is created or gains columns as needed."""
     spark, schema = rejects.sparkSession, rejects.schema.toNullable()
-    if spark.catalog.tableExists(table):
-        known = spark.table(table).columns
-        if new_columns := [field for field in schema if field.name not in known]:
-            addition = f"ADD COLUMNS ({StructType(new_columns).toDDL()})"
-            spark.sql(f"ALTER TABLE IDENTIFIER(:table) {addition}", {"table": table})
-    create_or_replace_table(rejects, table, schema)
+    if table_exists(spark, table):
+        known = open_table(spark, table).columns
+        add_columns(spark, table, [field for field in schema if field.name not in known])
+    with pending_load(rejects, table, schema) as load:
+        yield load
+
+
+def replace_quarantine(rejects: DataFrame, table: str) -> None:
+    with pending_quarantine(rejects, table) as load:
+        load.publish()
 
 
 def quarantine_of(table: str) -> str:
     """The table that holds the input a load into ``table`` set aside."""
-    return f"{table}_rejects"
+    return f"{table.rstrip('/')}_rejects"
 
 
 def refuse_rejects(rejects: DataFrame) -> None:
@@ -201,7 +346,7 @@ def refuse_rejects(rejects: DataFrame) -> None:
 
 def partitions(spark: SparkSession, table: str) -> set[int | None]:
     """The published values of a table's one, integer, partition column."""
-    if not spark.catalog.tableExists(table):
+    if not table_exists(spark, table):
         return set()
     listed = spark.sql("SHOW PARTITIONS IDENTIFIER(:table)", {"table": table}).collect()
     values = (row.partition.partition("=")[2] for row in listed)
@@ -214,15 +359,17 @@ def replace_partitions(
     column: str,
     values: Sequence[int | None],
     on_published: Callable[[int | None], None] | None = None,
+    superseding: Sequence[int] = (),
 ) -> None:
     """Write ``rows`` in one pass, then publish the partition of each of ``values`` on its own.
 
-    A value without rows gets an empty partition. A missing table is created.
+    A value without rows gets an empty partition. A missing table is created. The partitions in
+    ``superseding`` leave the table in the same commit.
     """
     spark = rows.sparkSession
     target = _find(spark, table, rows.schema.toNullable(), column)
     rows = conform_to_schema(rows, target.schema)
-    with target.new_load() as root:
+    with _new_load(target) as root:
         locations = {v: f"{root}/{column}={_NULL_PARTITION if v is None else v}" for v in values}
         if len(values) == 1:
             # Writing a lone partition directly saves the sort that partitionBy needs.
@@ -231,25 +378,34 @@ def replace_partitions(
         else:
             target.writer(rows).partitionBy(column).save(root)
     if not target.exists:
-        target.create(NewFolder(target.loads, "root").uri)
+        target.publish(NewFolder(target.loads, "root").uri, "create")
     present = partitions(spark, table)
     for value, location in locations.items():
         make_folder(location)
-        spec = f"PARTITION (`{column}` = {'null' if value is None else int(value)})"
-        change = f"{spec} SET" if value in present else f"ADD {spec}"
-        target.execute(f"ALTER TABLE IDENTIFIER(:table) {change} LOCATION :uri", uri=location)
+        changes = [(value, location), *((superseded, None) for superseded in superseding)]
+        target.commit("load", partitions=changes)
+        for changed, place in changes:
+            target.point_partition(changed, place, changed in present)
         if on_published is not None:
             on_published(value)
 
 
+def finish_last_commit(spark: SparkSession, table: str) -> None:
+    """Bring a metastore up to a partitioned table's last commit, in case its writer died half-way."""
+    if table_exists(spark, table) and (commit := last_commit(spark, table)) and "partitions" in commit:
+        target, present = _as_committed(spark, table, commit), partitions(spark, table)
+        for value, location in commit["partitions"]:
+            target.point_partition(value, location, value in present)
+
+
 def unused_loads(spark: SparkSession, table: str) -> list[str]:
     """The folders of earlier loads that the table no longer points at, oldest first.
 
     They can be expired once no reader or rollback needs them. Ask while no load is running.
     """
-    details = _describe(spark, table)
-    in_use = set(details["location"].split("/"))
-    for column in details.get("partition_columns", []):
+    open_table(spark, table)
+    in_use = {CommitLog.FOLDER, *_current_location(spark, table).split("/")}
+    for column in [] if _is_path(table) else _describe(spark, table).get("partition_columns", []):
         for value in partitions(spark, table):
             spec = f"PARTITION (`{column}` = '{_NULL_PARTITION if value is None else value}')"
             in_use.update(_describe(spark, table, spec)["location"].split("/"))
