@@ -1,8 +1,8 @@
 """Look up the responses to search requests and gate them.
 
 *Listings* have the columns of a response's ``key``, ``pos`` and ``item``. A response is all or
-nothing: one null item, or one item without an ``l_image``, rejects it whole. Verdicts are
-aggregated per response and joined to the requests, so a huge response never meets in one task.
+nothing: one null item, or one item without an ``l_image``, rejects it whole. One narrow pass sums up
+each response; the gate, the rejects and the salts of hot responses all derive from that summary.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.operators.skew import fan_out_join, lookup_join
+from loadbay.operators.skew import fan_out_join, hot_keys, lookup_join
+from loadbay.runtime import materialize
 from loadbay.schemas import SEARCH
 
 
@@ -26,52 +27,67 @@ def search_catalog(
     return fan_out_join(listings, requests, key)
 
 
-def spoilt_responses(listings: DataFrame, key: Sequence[str] = SEARCH) -> DataFrame:
-    """``first_bad_pos`` and ``reject_reason`` of each rejected response, from its first bad item."""
+def summarize_responses(listings: DataFrame, key: Sequence[str] = SEARCH) -> DataFrame:
+    """Per response ``n_items`` and, from its first bad item, ``first_bad_pos`` and ``reject_reason``."""
     # The second test adds nothing, but without a use of some leaf Spark would scan the whole item.
-    bad = listings.where(is_spoilt() & F.length("item.l_image.url").isNull())
-    firsts = (
-        bad.select(*key, "pos", F.when(F.col("item").isNull(), F.col("pos")).alias("null_pos"))
-        .groupBy(*key)
-        .agg(F.min("pos").alias("first_bad_pos"), F.min("null_pos").alias("null_pos"))
+    is_bad = is_spoilt() & F.length("item.l_image.url").isNull()
+    flagged = listings.select(*key, "pos", is_bad.alias("is_bad"), F.col("item").isNull().alias("is_null"))
+    firsts = flagged.groupBy(*key).agg(
+        F.count("*").alias("n_items"),
+        F.expr("min(pos) FILTER (WHERE is_bad)").alias("first_bad_pos"),
+        F.expr("min(pos) FILTER (WHERE is_null)").alias("null_pos"),
     )
-    reason = F.when(F.expr("null_pos = first_bad_pos"), "null_item").otherwise("missing_image")
-    return firsts.select(*key, "first_bad_pos", reason.alias("reject_reason"))
+    reason = F.when(F.expr("null_pos = first_bad_pos"), "null_item").when(F.isnotnull("first_bad_pos"), "missing_image")
+    return firsts.select(*key, "n_items", "first_bad_pos", reason.alias("reject_reason"))
 
 
 def gate_batches(requests: DataFrame, listings: DataFrame, key: Sequence[str] = SEARCH) -> DataFrame:
     """Every request with ``n_items``, ``first_bad_pos``, ``reject_reason`` and ``n_products``."""
-    sizes = listings.groupBy(*key).agg(F.count("*").alias("n_items"))
-    verdicts = (
-        sizes.unionByName(spoilt_responses(listings, key), allowMissingColumns=True)
-        .groupBy(*key)
-        .agg(*(F.max(name).alias(name) for name in ("n_items", "first_bad_pos", "reject_reason")))
-    )
+    return _with_verdicts(requests, summarize_responses(listings, key), key)
+
+
+def _with_verdicts(requests: DataFrame, summary: DataFrame, key: Sequence[str]) -> DataFrame:
     n_items = F.coalesce("n_items", F.lit(0))
     n_products = F.when(F.col("reject_reason").isNull(), n_items).otherwise(0)
-    return lookup_join(requests, verdicts, key, "left").withColumns(
-        {"n_items": n_items, "n_products": n_products}
-    )
+    return lookup_join(requests, summary, key, "left").withColumns({"n_items": n_items, "n_products": n_products})
 
 
-def accepted_requests(
-    requests: DataFrame, listings: DataFrame, key: Sequence[str] = SEARCH
-) -> DataFrame:
-    """The requests whose response, which may be empty, has no bad item."""
-    return lookup_join(requests, listings.where(is_spoilt()).select(*key).distinct(), key, "left_anti")
+class Gate:
+    """The verdicts on all responses among ``listings``, stored once for any number of questions."""
 
+    def __init__(self, listings: DataFrame, key: Sequence[str] = SEARCH):
+        self._listings, self._key = listings, list(key)
+        self._summary = materialize(summarize_responses(listings, key))
+        self._spoilt = self._summary.where("reject_reason IS NOT NULL").drop("n_items")
 
-def rejected_requests(
-    requests: DataFrame, listings: DataFrame, key: Sequence[str] = SEARCH
-) -> DataFrame:
-    """The other requests, with ``first_bad_pos`` and ``reject_reason``."""
-    rejected = lookup_join(requests, spoilt_responses(listings, key), key)
-    return rejected.select(*requests.columns, "first_bad_pos", "reject_reason")
+    def verdicts(self, requests: DataFrame) -> DataFrame:
+        """As :func:`gate_batches`."""
+        return _with_verdicts(requests, self._summary, self._key)
+
+    def accepted(self, requests: DataFrame) -> DataFrame:
+        """The requests whose response, which may be empty, has no bad item."""
+        return lookup_join(requests, self._spoilt.select(self._key), self._key, "left_anti")
+
+    def rejected(self, requests: DataFrame) -> DataFrame:
+        """The other requests, with ``first_bad_pos`` and ``reject_reason``."""
+        rejected = lookup_join(requests, self._spoilt, self._key)
+        return rejected.select(*requests.columns, "first_bad_pos", "reject_reason")
+
+    def hits(self, requests: DataFrame, *columns: str | Column) -> DataFrame:
+        """One row per accepted request and listing of its response, with the listing's ``columns`` or all."""
+        sizes = self._summary.select(*self._key, F.col("n_items").alias("count"))
+        listings = self._listings.select(*self._key, *columns) if columns else self._listings
+        return fan_out_join(listings, self.accepted(requests), self._key, sizes)
+
+    def listings_of(self, responses: DataFrame, *columns: str | Column) -> DataFrame:
+        """Each listing's ``columns`` once, joined with its row of ``responses``, whose keys are distinct."""
+        hot = hot_keys(self._summary, self._key, "n_items")
+        return lookup_join(self._listings.select(*self._key, *columns), responses, self._key, hot=hot)
 
 
 def accepted_hits(requests: DataFrame, listings: DataFrame, key: Sequence[str] = SEARCH) -> DataFrame:
     """One row per accepted request and listing of its response."""
-    return search_catalog(accepted_requests(requests, listings, key), listings, key)
+    return Gate(listings, key).hits(requests)
 
 
 def accepted_listings(requests: DataFrame, listings: DataFrame, *columns: str) -> DataFrame:
@@ -79,8 +95,8 @@ def accepted_listings(requests: DataFrame, listings: DataFrame, *columns: str) -
 
     Aggregates weigh by how often a response is asked for instead of repeating its rows.
     """
-    searches = requests.groupBy(SEARCH).agg(F.count("*").alias("n_requests"))
-    return lookup_join(listings.select(*SEARCH, *columns), accepted_requests(searches, listings), SEARCH)
+    gate = Gate(listings)
+    return gate.listings_of(gate.accepted(requests.groupBy(SEARCH).agg(F.count("*").alias("n_requests"))), *columns)
 
 
 def keyword_slice(keywords: DataFrame, slice_index: int) -> DataFrame:

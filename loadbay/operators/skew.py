@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, TimestampType
 
+from loadbay.runtime import materialize, shuffle_partitions
+
 # A key with more rows than this is hot, and is cut into parts of about this size.
 ROWS_PER_PART = 2_000
 MAX_PARTS = 10_000
@@ -21,6 +23,12 @@ MAX_PARTS = 10_000
 # rows and is joined unsalted.
 MAX_HOT_KEYS = 10_000
 
+# A task that reads a key's rows also emits their copies itself, up to this many parts' worth.
+_PARTS_PER_TASK = 100
+
+# A hash table cannot spill, so one is forced only where a partition's share is at most this.
+_HASH_TABLE_BYTES = 16 << 20
+
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether ``frame`` is estimated to be within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -59,31 +67,46 @@ def lookup_join(
 def payload_join(rows: DataFrame, payloads: DataFrame, on: Sequence[str]) -> DataFrame:
     """Inner join of narrow ``rows``, which may have hot keys, with one large value per key.
 
-    The large values are never broadcast or sorted. They are not even shuffled if the rows can go to
-    them, which takes few rows and no hot key, whose output would all come from one task.
+    The large values are never broadcast, and sorted only if the rows are too many to hash. They are
+    not even shuffled if the rows can go to them, which takes few rows and no hot key, whose output
+    would all come from one task.
     """
     hot = hot_keys(rows, on)
     if fits_broadcast(rows) and hot.isEmpty():
         return F.broadcast(rows).join(payloads, list(on))
+    can_hash = _estimated_bytes(rows) <= _HASH_TABLE_BYTES * shuffle_partitions(rows.sparkSession)
     rows, payloads = _salt(rows, narrow_to(payloads, rows, on), hot, on, "_salt")
-    return rows.hint("shuffle_hash").join(payloads, [*on, "_salt"]).drop("_salt")
+    return rows.hint("shuffle_hash" if can_hash else "merge").join(payloads, [*on, "_salt"]).drop("_salt")
 
 
-def fan_out_join(many: DataFrame, few: DataFrame, on: Sequence[str]) -> DataFrame:
+def fan_out_join(many: DataFrame, few: DataFrame, on: Sequence[str], sizes: DataFrame | None = None) -> DataFrame:
     """Inner join in which a key may be hot on both sides; ``few`` is usually the smaller one.
 
-    The output of such a key is spread over a grid of tasks, one axis per side.
+    The output of such a key is spread over a grid of tasks, one axis per side. If ``few`` can be
+    broadcast, only the rows of keys that it multiplies heavily are shuffled. ``sizes``, the ``count``
+    of each key in ``many``, saves a pass over it.
     """
+    sizes = many.groupBy(*on).count() if sizes is None else sizes
     if fits_broadcast(few):
-        matched = narrow_to(many, few, on).repartition(*_stable_columns(many))
-        return matched.join(F.broadcast(few), list(on))
-    hot_in_many, hot_in_few = hot_keys(many, on), hot_keys(few, on)
+        return _spread_heavy_keys(many, few, on, sizes).join(F.broadcast(few), list(on))
+    hot_in_many, hot_in_few = hot_keys(sizes, on, "count"), hot_keys(few, on)
     many, few = _salt(many, few, hot_in_many, on, "_row")
     few, many = _salt(few, many, hot_in_few, on, "_column")
     # Without the hint, a broadcast chosen at run time would fold the grid back into few tasks.
     return many.join(few.hint("merge"), [*on, "_row", "_column"]).drop("_row", "_column")
 
 
+def _spread_heavy_keys(many: DataFrame, few: DataFrame, on: Sequence[str], sizes: DataFrame) -> DataFrame:
+    repeated = few.groupBy(*on).agg((F.count("*") - 1).alias("_copies")).where("_copies > 0")
+    is_heavy = F.col("count") * F.col("_copies") > ROWS_PER_PART * _PARTS_PER_TASK
+    heavy = sizes.join(F.broadcast(repeated), list(on)).where(is_heavy).select(*on)
+    if heavy.isEmpty():
+        return many
+    heavy, tasks = F.broadcast(materialize(heavy)), shuffle_partitions(many.sparkSession)
+    spread = many.join(heavy, list(on), "left_semi").repartition(tasks, *_stable_columns(many))
+    return many.join(heavy, list(on), "left_anti").unionByName(spread)
+
+
 def narrow_to(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """Drop rows whose key is not in ``wanted`` if that needs no shuffle; else keep them all.
 

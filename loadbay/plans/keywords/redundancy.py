@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions.text import canonical_phrase
-from loadbay.operators.products import search_id, search_members, search_of
-from loadbay.operators.responses import accepted_requests
+from loadbay.operators.ordered import with_position
+from loadbay.operators.products import search_members, search_of
+from loadbay.operators.responses import summarize_responses
 from loadbay.operators.sets import similar_sets, small_cover
 from loadbay.operators.skew import lookup_join
 from loadbay.runtime import materialize
@@ -54,19 +55,15 @@ def overlapping_searches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def choose_cover(results: DataFrame) -> DataFrame:
     """The searches with a sound response; the ``chosen`` few still find all of their products."""
-    pairs = results.select(*SEARCH, "item.asin").distinct()
-    candidates = materialize(
-        accepted_requests(pairs, results).select(
-            search_id().alias("set"), F.col("asin").alias("element")
-        )
-    )
-    cover = small_cover(candidates.where(F.col("element").isNotNull()))
+    sound = materialize(summarize_responses(results).where("reject_reason IS NULL").select(SEARCH))
+    # Numbered in their order, the searches break ties as their texts would, and are cheap to shuffle.
+    searches = materialize(with_position(sound, [], SEARCH, "set").drop("total"))
+    pairs = results.select(*SEARCH, F.col("item.asin").alias("element")).dropna().distinct()
+    members = materialize(lookup_join(pairs, searches, SEARCH).select("set", "element"))
     return (
-        candidates.unionByName(cover.withColumn("chosen", F.lit(True)), allowMissingColumns=True)
-        .groupBy("set")
-        .agg(F.count("element").alias("n_products"), (F.count("chosen") > 0).alias("chosen"))
-        .withColumn("set", search_of(F.col("set")))
-        .select("set.*", "n_products", "chosen")
+        searches.join(members.groupBy("set").count(), "set", "left")
+        .join(small_cover(members).withColumn("chosen", F.lit(True)), "set", "left")
+        .select(*SEARCH, F.coalesce("count", F.lit(0)).alias("n_products"), F.isnotnull("chosen").alias("chosen"))
     )
 
 

@@ -3,17 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.operators.products import coded_listings
-from loadbay.operators.responses import (
-    accepted_listings,
-    accepted_requests,
-    gate_batches,
-    is_spoilt,
-    rejected_requests,
-    search_catalog,
-    spoilt_responses,
-)
-from loadbay.operators.skew import lookup_join
+from loadbay.operators.responses import Gate, gate_batches, is_spoilt
 from loadbay.schemas import SEARCH
 from loadbay.sources.datasets import read_searches
 
@@ -27,25 +17,30 @@ def gate_keyword_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyword rows that a full run would quarantine, with the reason."""
-    return rejected_requests(*read_searches(spark, data_dir))
+    keywords, results = read_searches(spark, data_dir)
+    return Gate(results).rejected(keywords)
 
 
 def lost_products(keywords: DataFrame, results: DataFrame) -> DataFrame:
     """Sound products that never reach the table, because each response listing them is dropped."""
-    searches = keywords.groupBy(SEARCH).agg(F.min("request_id").alias("request_id"))
-    rejected = searches.join(spoilt_responses(results), SEARCH, "left_semi")
-    sound = coded_listings(results).where(~is_spoilt()).select(*SEARCH, "pos", "asin")
-    ingested = accepted_listings(keywords, results, "item.asin").select("asin").distinct()
+    gate = Gate(results)
+    searches = gate.verdicts(keywords.groupBy(SEARCH).agg(F.min("request_id").alias("request_id")))
+    asked = searches.select(*SEARCH, F.when(F.isnotnull("reject_reason"), F.col("request_id")).alias("rejected_id"))
+    # Testing a leaf of the image keeps Spark from scanning the whole item.
+    is_sound = ~(is_spoilt() & F.length("item.l_image.url").isNull())
     return (
-        lookup_join(sound, rejected, SEARCH)
+        gate.listings_of(asked, "pos", F.when(is_sound, F.col("item.asin")).alias("asin"))
+        .where("asin IS NOT NULL")
         .groupBy("asin")
         .agg(
             # A search's first request stands for the search.
-            F.count_distinct("request_id").alias("n_searches"),
+            F.count_distinct("rejected_id").alias("n_searches"),
             F.min("pos").alias("best_pos"),
-            F.min("request_id").alias("first_request_id"),
+            F.min("rejected_id").alias("first_request_id"),
+            F.bool_and(F.isnotnull("rejected_id")).alias("is_lost"),
         )
-        .join(ingested, "asin", "left_anti")
+        .where("is_lost")
+        .drop("is_lost")
     )
 
 
@@ -63,9 +58,9 @@ def ingest_report(keywords: DataFrame, results: DataFrame) -> DataFrame:
         "n_rejected": F.col("reject_reason").isNotNull().cast("int"),
         "n_products": F.col("n_products"),
     }
-    counted = gate_batches(keywords, results).withColumns(tallies).select(*cell, *tallies)
-    searches = accepted_requests(keywords.select("slice_index", *SEARCH).distinct(), results)
-    found = search_catalog(searches, results.select(*SEARCH, "item.asin")).select(*cell, "asin").distinct()
+    gate = Gate(results)
+    counted = gate.verdicts(keywords).withColumns(tallies).select(*cell, *tallies)
+    found = gate.hits(keywords.select("slice_index", *SEARCH).distinct(), "item.asin").select(*cell, "asin").distinct()
 
     level = (
         F.when(F.grouping("slice_index") == 1, "total")

@@ -6,12 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.operators.products import Shop, normalize_products
-from loadbay.operators.responses import (
-    accepted_hits,
-    keyword_slice,
-    rejected_requests,
-    search_catalog,
-)
+from loadbay.operators.responses import Gate, accepted_hits, keyword_slice, search_catalog
 from loadbay.runtime import scratch_database
 from loadbay.schemas import PRODUCT, SEARCH
 from loadbay.sources.datasets import dataset_path, read_dataset, read_searches, read_source
@@ -44,8 +39,8 @@ def load_products(
     requests: DataFrame, listings: DataFrame, key: Sequence[str], target: str, shop: Shop
 ) -> None:
     """Gate the responses that ``key`` identifies and replace ``target`` with their products."""
-    products = normalize_products(accepted_hits(requests, listings, key), shop)
-    load_table(products, target, rejects=rejected_requests(requests, listings, key))
+    gate = Gate(listings, key)
+    load_table(normalize_products(gate.hits(requests), shop), target, rejects=gate.rejected(requests))
 
 
 def trial_target(spark: SparkSession, data_dir: str) -> str:

@@ -1,12 +1,12 @@
 """How many distinct products the searches reach, estimated from mergeable sketches."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions.times import utc_date
 from loadbay.operators.products import coded_listings
 from loadbay.operators.responses import search_catalog
-from loadbay.runtime import scratch_database
+from loadbay.runtime import materialize, scratch_database
 from loadbay.schemas import SEARCH
 from loadbay.sources.datasets import read_dataset, read_searches
 from loadbay.sources.tables import create_or_replace_table
@@ -57,19 +57,15 @@ def slice_overlap(keywords: DataFrame, results: DataFrame) -> DataFrame:
     The products are reduced to one theta sketch per slice before any two slices meet.
     """
     searches = keywords.select("slice_index", *SEARCH).dropna().distinct()
-    sketches = (
+    sketches = materialize(
         search_catalog(searches, coded_listings(results).select(*SEARCH, "asin"))
         .groupBy("slice_index")
         .agg(F.theta_sketch_agg(_product_hash(), _THETA_BITS).alias("sketch"))
     )
-    slices = sketches.withColumn("place", F.row_number().over(Window.orderBy("slice_index")) - 1)
-    lower = slices.selectExpr("slice_index AS slice_a", "sketch AS sketch_a", "place")
-    higher = slices.where("place > 0").selectExpr(
-        "slice_index AS slice_b", "sketch AS sketch_b", "explode(sequence(0, place - 1)) AS place"
-    )
+    lower, higher = sketches.toDF("slice_a", "sketch_a"), sketches.toDF("slice_b", "sketch_b")
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", _THETA_BITS))
     both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
-    return higher.join(lower, "place").select(
+    return lower.join(higher, F.expr("slice_a < slice_b")).select(
         "slice_a", "slice_b", either.alias("n_either"), F.least(both, either).alias("n_both")
     )
 

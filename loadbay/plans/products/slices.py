@@ -10,16 +10,15 @@ from collections.abc import Callable, Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.errors import LoadRefused
 from loadbay.operators.products import Shop, normalize_products
-from loadbay.operators.responses import accepted_hits
+from loadbay.operators.responses import Gate
 from loadbay.sources.datasets import read_source
-from loadbay.sources.tables import partitions, replace_partitions
+from loadbay.sources.tables import partitions, replace_partitions, table_exists
 
 Slice = int | None
 
-# Slices are partitions in the catalog; far more than this means the column is no slice number.
-_MAX_SLICES = 100_000
+# A pass names its slices in its plan, so very many slices take further passes.
+SLICES_PER_PASS = 10_000
 
 
 def ingest_slices(
@@ -37,31 +36,25 @@ def ingest_slices(
     Each pass scans the results once for a share of the slices: more ``passes`` lose less work to a
     stop, fewer read less. ``on_finished`` hears of each slice as it becomes visible.
     """
-    requests, listings = read_source(spark, keywords), read_source(spark, results)
+    requests, gate = read_source(spark, keywords), Gate(read_source(spark, results))
     pending = set(redo) or _slices_of(requests) - partitions(spark, table)
     in_order = sorted(pending, key=lambda value: math.inf if value is None else value)
-    per_pass = max(1, math.ceil(len(in_order) / passes))
+    per_pass = min(max(1, math.ceil(len(in_order) / passes)), SLICES_PER_PASS)
     for start in range(0, len(in_order), per_pass):
         share = in_order[start : start + per_pass]
-        products = _products_of(share, requests, listings, shop)
-        replace_partitions(products, table, "slice_index", share, on_finished)
-    if not spark.catalog.tableExists(table):
-        replace_partitions(_products_of([], requests, listings, shop), table, "slice_index", [])
+        replace_partitions(_products_of(share, requests, gate, shop), table, "slice_index", share, on_finished)
+    if not table_exists(spark, table):
+        replace_partitions(_products_of([], requests, gate, shop), table, "slice_index", [])
     return in_order
 
 
 def _slices_of(requests: DataFrame) -> set[Slice]:
-    found = requests.select("slice_index").distinct().take(_MAX_SLICES + 1)
-    if len(found) > _MAX_SLICES:
-        raise LoadRefused(f"the keywords have more than {_MAX_SLICES} slices")
-    return {row.slice_index for row in found}
+    return {row.slice_index for row in requests.select("slice_index").distinct().toLocalIterator()}
 
 
-def _products_of(
-    slices: Sequence[Slice], requests: DataFrame, listings: DataFrame, shop: Shop
-) -> DataFrame:
+def _products_of(slices: Sequence[Slice], requests: DataFrame, gate: Gate, shop: Shop) -> DataFrame:
     wanted = F.col("slice_index").isin([value for value in slices if value is not None])
     if None in slices:
         wanted |= F.col("slice_index").isNull()
-    hits = accepted_hits(requests.where(wanted), listings)
+    hits = gate.hits(requests.where(wanted))
     return normalize_products(hits, shop, keep=["slice_index", "request_id", "pos"])

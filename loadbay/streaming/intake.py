@@ -1,10 +1,12 @@
 """Work off the keyword queue: into a table of requests, or straight into products."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.operators.products import Shop, normalize_products
-from loadbay.operators.responses import accepted_hits, rejected_requests
+from loadbay.operators.responses import Gate
 from loadbay.runtime import cached, materialized
 from loadbay.sources.tables import quarantine_of
 from loadbay.streaming.messages import MESSAGE, first_deliveries, parse_messages
@@ -32,15 +34,17 @@ def ingest_queue(
 
     Invalid messages and those with a spoilt response go to the table's quarantine.
     """
+    # The results are summed up once per run, and only if there is a batch.
+    gate = cache(lambda: Gate(results))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # A stored batch has a known size, so a small one goes to the results instead of shuffling them.
         with materialized(batch) as messages:
             valid = F.col("reject_reason").isNull()
             requests = messages.where(valid).drop("reject_reason")
-            hits = accepted_hits(requests.select(MESSAGE), results)
+            hits = gate().hits(requests.select(MESSAGE))
             append_batch(normalize_products(hits, shop, keep=["message_id", "pos"]), table, batch_id)
-            spoilt = rejected_requests(requests, results).select(_REJECT)
+            spoilt = gate().rejected(requests).select(_REJECT)
             rejects = messages.where(~valid).select(_REJECT).union(spoilt)
             append_batch(rejects, quarantine_of(table), batch_id)
 

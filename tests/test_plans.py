@@ -4,13 +4,15 @@ import re
 
 import pytest
 
+from loadbay.operators.responses import Gate, summarize_responses
 from loadbay.operators.words import observe_text_metrics
 from loadbay.plans.images import examples, product_pictures
 from loadbay.plans.keywords import phrases
 from loadbay.plans.people import feed
 from loadbay.plans.products import catalog, gate, ingest, reach, upsert
 from loadbay.plans.text import vocabulary
-from loadbay.sources.datasets import read_dataset
+from loadbay.sources.datasets import read_dataset, read_searches
+from tests.support.products import item, keywords_for, results_for
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -37,7 +39,6 @@ def plan_of(spark, awkward_dir, capsys):
         phrases.keyword_suggestions,
         phrases.keyword_title_relevance,
         product_pictures.missing_product_images,
-        reach.approx_slice_overlap,
         upsert.product_table_diff,
         vocabulary.product_word_counts,
     ],
@@ -60,3 +61,36 @@ def test_text_metrics_are_observed_after_the_last_shuffle(plan_of):
     """Before a shuffle, a task that runs again would be counted again."""
     plan = plan_of(lambda spark, folder: observe_text_metrics(read_dataset(spark, folder, "text_lines"))[0])
     assert plan.index("CollectMetrics") < plan.index("Exchange")
+
+
+def test_slices_are_paired_only_as_sketches(plan_of):
+    assert "search_results" not in plan_of(reach.approx_slice_overlap)
+
+
+def test_the_summary_of_responses_is_one_narrow_pass(plan_of):
+    plan = plan_of(lambda spark, folder: summarize_responses(read_dataset(spark, folder, "search_results")))
+    assert re.findall("ReadSchema: .*(item:.*)>", plan) == ["item:struct<l_image:struct<url:string>>"]
+
+
+@pytest.mark.parametrize("report", [ingest.product_preview, gate.gate_lost_products, gate.slice_ingest_report])
+def test_after_the_summary_the_results_are_read_once(plan_of, report):
+    assert len(re.findall("ReadSchema: .*item:", plan_of(report))) == 1
+
+
+def test_rejects_come_from_the_summary_alone(plan_of):
+    def rejects(spark, folder):
+        keywords, results = read_searches(spark, folder)
+        return Gate(results).rejected(keywords)
+
+    assert "item:" not in plan_of(rejects)
+
+
+def test_a_broadcast_of_the_requests_shuffles_only_heavily_repeated_responses(spark, plan_of):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")
+    responses = Gate(results_for(spark, hot=[item(f"H{n}") for n in range(100)], cold=[item("C")]))
+    assert "hashpartitioning" not in plan_of(lambda *_: responses.hits(keywords_for(spark, "hot", "cold", "cold")))
+
+    hits = responses.hits(keywords_for(spark, *["hot"] * 20, "cold", "cold"))
+    tasks = hits.selectExpr("keywords", "spark_partition_id()").distinct().groupBy("keywords").count()
+    assert dict(tasks.collect()) == {"hot": 4, "cold": 1}
+    assert hits.count() == 2002
