@@ -6,17 +6,13 @@ A set is never gathered into an array, so it can be of any size.
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from loadbay.operators.ordered import with_position
 from loadbay.operators.skew import fan_out_join, lookup_join
 from loadbay.runtime import LoopState, materialize
 
-# A set is picked once it is the best choice for this share of the elements it would add. A share
-# of 1 is exactly the sequential greedy rule; a little less needs far fewer passes.
-_VOTE_SHARE = 0.9
-
 
 def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     """Every pair ``a`` < ``b`` whose ``jaccard`` is at least ``threshold``, with ``n_shared``.
@@ -71,26 +67,28 @@ def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
 def small_cover(members: DataFrame) -> DataFrame:
     """Column ``set``: few sets that hold every element, none of which can be spared.
 
-    Sets that alone hold some element come first. The greedy rule then runs in parallel: every open
-    element votes for the set that would add the most, and all clear winners are taken at once.
+    Every open element votes for the set that would add the most, ties going to the smallest ``set``.
+    A set that gets the votes of all its open elements is one that the sequential greedy rule takes
+    too, so all such sets are taken at once. The cover is therefore never larger than the greedy one.
     """
-    forced = materialize(_indispensable(members))
-    open_members = contested = materialize(_uncovered(members, forced))
-    state, picked = LoopState(), []
-    while not open_members.isEmpty():
-        winners = _votes(open_members).where(F.col("votes") >= _VOTE_SHARE * F.col("size"))
-        picked.append(materialize(winners.select("set")))
-        open_members = state.save(_uncovered(open_members, picked[-1]))
-    if not picked:
-        return forced
-    return forced.union(_without_spares(_members_of(contested, reduce(DataFrame.union, picked))))
+    # A pass is one job: a row without an element is a set that is taken, and the rest are still open.
+    state, rows, n_open = LoopState(), members, 1
+    while n_open:
+        open_members, taken = rows.where("element IS NOT NULL"), rows.where("element IS NULL")
+        choices = _choices(open_members, F.col("set"))
+        winners = choices.groupBy("set", "size").count().where("count = size").select("set")
+        rows = _uncovered(open_members, winners).unionByName(taken).unionByName(winners, allowMissingColumns=True)
+        rows = state.save(rows.hint("rebalance").observe(progress := Observation(), F.count("element").alias("open")))
+        n_open = progress.get["open"]
+    return _without_spares(_members_of(members, rows.select("set")))
 
 
 def _without_spares(members: DataFrame) -> DataFrame:
     """Of the given sets, drop those whose elements the others hold too, until there are none.
 
     Elements that no indispensable set holds vote for one of their sets to stay. The lowest-ranked
-    spare gets no vote, so each pass drops at least one set.
+    spare gets no vote, so each pass drops at least one set. A hash breaks ties, which keeps chains of
+    equal sets from being decided one link per pass.
     """
     state, kept = LoopState(), []
     while True:
@@ -99,7 +97,7 @@ def _without_spares(members: DataFrame) -> DataFrame:
         members = state.save(_uncovered(members, kept[-1]))
         if members.isEmpty():
             return reduce(DataFrame.union, kept)
-        members = _members_of(members, _votes(members).select("set"))
+        members = _members_of(members, _choices(members, F.xxhash64("set")).select("set").distinct())
 
 
 def _uncovered(members: DataFrame, sets: DataFrame) -> DataFrame:
@@ -118,12 +116,8 @@ def _indispensable(members: DataFrame) -> DataFrame:
     return lookup_join(members, lonely, ["element"], "left_semi").select("set").distinct()
 
 
-def _votes(members: DataFrame) -> DataFrame:
-    """``set``, ``size`` and ``votes`` when each element votes for the largest of its sets.
-
-    A hash breaks ties, which keeps chains of equal sets from being decided one link per pass.
-    """
+def _choices(members: DataFrame, tiebreak: Column) -> DataFrame:
+    """For each ``element``, the largest of its sets and that set's ``size``."""
     sized = lookup_join(members, members.groupBy("set").agg(F.count("*").alias("size")), ["set"])
-    ballot = F.struct("size", F.xxhash64("set").alias("tiebreak"), "set")
-    favourites = sized.groupBy("element").agg(F.max(ballot).alias("best"))
-    return favourites.groupBy("best.set", "best.size").agg(F.count("*").alias("votes"))
+    ballot = F.struct(-F.col("size"), tiebreak.alias("tiebreak"), "set", "size")
+    return sized.groupBy("element").agg(F.min(ballot).alias("best")).select("element", "best.set", "best.size")

@@ -98,3 +98,11 @@ def test_keyword_cover(spark, data_dir):
     rows = keyword_cover(spark, data_dir).collect()
     assert bag(row[:3] for row in rows) == bag((*search, len(codes)) for search, codes in sets.items())
     assert_small_cover(sets, [row[:2] for row in rows if row.chosen])
+
+
+@pytest.mark.parametrize(("width", "count"), [(6, 55), (12, 229), (24, 217)])
+def test_a_cover_of_sliding_windows_is_no_larger_than_the_greedy_one(spark, width, count):
+    sets = {f"k{n:04}": set(range(n, n + width)) for n in range(count)}
+    chosen = [row.set for row in small_cover(as_members(spark, sets)).collect()]
+    assert_small_cover(sets, chosen)
+    assert len(chosen) == (count + width - 1) // width
