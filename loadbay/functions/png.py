@@ -3,18 +3,22 @@
 import struct
 import zlib
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import suppress
 
 import numpy as np
 
+Shape = tuple[int, int, int]
+
 _SIGNATURE = b"\x89PNG\r\n\x1a\n"
 
 # Samples per pixel of the supported colour types: grey, RGB and RGBA.
 _CHANNELS = {0: 1, 2: 3, 6: 4}
 
-# Spark cannot hold a larger binary value.
-_MAX_BYTES = (1 << 31) - 1024
+_DAMAGE = (ValueError, OverflowError, struct.error, zlib.error)
+
+# A picture is inflated in strips of whole rows of about this size.
+STRIP_BYTES = 32 << 20
 
 
 def decoded_size(content: bytes) -> int:
@@ -25,6 +29,13 @@ def decoded_size(content: bytes) -> int:
     return 3 * width * height
 
 
+def is_decodable(content: bytes) -> bool:
+    """Whether the file is complete, sound and supported. Only one strip of it is held at a time."""
+    with suppress(*_DAMAGE):
+        return sum(map(len, _strips(*_open(content)))) > 0
+    return False
+
+
 def decode_rgb(contents: Sequence[bytes]) -> list[np.ndarray | None]:
     """A ``height x width x 3`` array per file, or None if it is incomplete, damaged or unsupported.
 
@@ -32,15 +43,36 @@ def decode_rgb(contents: Sequence[bytes]) -> list[np.ndarray | None]:
     """
     by_shape, images = defaultdict(dict), {}
     for content in set(contents):
-        with suppress(ValueError, struct.error, zlib.error):
-            shape, scanlines = _inflate(content)
+        with suppress(*_DAMAGE):
+            shape, compressed = _open(content)
+            scanlines = np.concatenate(list(_strips(shape, compressed)))
             by_shape[shape][content] = scanlines
     for shape, members in by_shape.items():
-        samples = _unfilter(np.stack(list(members.values())), *shape)
-        images.update(zip(members, samples.repeat(3, axis=3) if shape[2] == 1 else samples[..., :3]))
+        images.update(zip(members, _as_rgb(_unfilter(np.stack(list(members.values())), *shape))))
     return [images.get(content) for content in contents]
 
 
+def sample_rgb(content: bytes, max_side: int) -> np.ndarray | None:
+    """Like :func:`decode_rgb` for one file of any size, keeping at most ``max_side`` evenly spaced rows and columns."""
+    with suppress(*_DAMAGE):
+        shape, compressed = _open(content)
+        height, width, channels = shape
+        row_step, column_step = -(-height // max_side), -(-width // max_side)
+        # Each strip is led by the decoded row above it, as a line without a filter.
+        above, top, kept = None, 0, []
+        for strip in _strips(shape, compressed):
+            above = np.zeros_like(strip[:1]) if above is None else above
+            rows = _unfilter(np.concatenate([above, strip])[None], len(strip) + 1, width, channels)[0, 1:]
+            kept.append(rows[-top % row_step :: row_step, ::column_step].copy())
+            above[0, 1:], top = rows[-1].ravel(), top + len(strip)
+        return _as_rgb(np.concatenate(kept))
+    return None
+
+
+def _as_rgb(samples: np.ndarray) -> np.ndarray:
+    return samples.repeat(3, axis=-1) if samples.shape[-1] == 1 else samples[..., :3]
+
+
 def _chunks(content: bytes) -> list[tuple[bytes, bytes]]:
     chunks, offset = [], len(_SIGNATURE)
     while not chunks or chunks[-1][0] != b"IEND":
@@ -54,21 +86,29 @@ def _chunks(content: bytes) -> list[tuple[bytes, bytes]]:
     return chunks
 
 
-def _inflate(content: bytes) -> tuple[tuple[int, int, int], np.ndarray]:
-    if not 0 < decoded_size(content) <= _MAX_BYTES:
-        raise ValueError("no PNG of a usable size")
+def _open(content: bytes) -> tuple[Shape, bytes]:
+    """Height, width and channels, and the compressed scanlines."""
+    if not decoded_size(content):
+        raise ValueError("no PNG with pixels")
     (first, header), *chunks = _chunks(content)
     width, height, depth, colour, *methods = struct.unpack(">IIBBBBB", header)
     if first != b"IHDR" or depth != 8 or colour not in _CHANNELS or any(methods):
         raise ValueError("unsupported kind of PNG")
-    stride = 1 + width * _CHANNELS[colour]
-    inflater = zlib.decompressobj()
-    compressed = b"".join(data for kind, data in chunks if kind == b"IDAT")
-    raw = inflater.decompress(compressed, height * stride + 1)
-    scanlines = np.frombuffer(raw, np.uint8).reshape(height, stride)
-    if not inflater.eof or scanlines[:, 0].max() > 4:
+    return (height, width, _CHANNELS[colour]), b"".join(data for kind, data in chunks if kind == b"IDAT")
+
+
+def _strips(shape: Shape, compressed: bytes) -> Iterator[np.ndarray]:
+    height, stride = shape[0], 1 + shape[1] * shape[2]
+    inflater, per_strip = zlib.decompressobj(), max(1, STRIP_BYTES // stride)
+    for top in range(0, height, per_strip):
+        n_rows = min(per_strip, height - top)
+        strip = np.frombuffer(inflater.decompress(compressed, n_rows * stride), np.uint8).reshape(n_rows, stride)
+        if strip[:, 0].max() > 4:
+            raise ValueError("unknown line filter")
+        compressed = inflater.unconsumed_tail
+        yield strip
+    if inflater.decompress(compressed, 1) or not inflater.eof:
         raise ValueError("damaged image data")
-    return (height, width, _CHANNELS[colour]), scanlines
 
 
 def _unfilter(scanlines: np.ndarray, height: int, width: int, channels: int) -> np.ndarray:

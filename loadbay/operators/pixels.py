@@ -4,11 +4,31 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from loadbay.functions.png import decode_rgb, decoded_size
+from loadbay.functions.png import decode_rgb, decoded_size, is_decodable
 from loadbay.runtime import Batches, batch_of, in_chunks, map_batches
 
 _DECODED = pa.schema({"height": pa.int32(), "width": pa.int32(), "pixels": pa.binary()})
 
+# Neither Spark nor an Example message can hold a larger value.
+MAX_RECORD_BYTES = (1 << 31) - 1024
+
+
+def judge_pixels(images: DataFrame) -> DataFrame:
+    """Replace ``content`` by ``flaw``: ``undecodable_image``, ``image_too_large``, or null if it can be packed."""
+    limit = MAX_RECORD_BYTES
+
+    def flaw(content: bytes) -> str | None:
+        if not is_decodable(content):
+            return "undecodable_image"
+        return "image_too_large" if decoded_size(content) > limit else None
+
+    def judge(batches: Batches) -> Batches:
+        for batch in batches:
+            flaws = pa.array([flaw(content.as_py()) for content in batch["content"]], pa.string())
+            yield batch.drop_columns("content").append_column("flaw", flaws)
+
+    return map_batches(images, judge, StructType([*images.drop("content").schema, *StructType.fromDDL("flaw string")]))
+
 
 def decode_pixels(images: DataFrame) -> DataFrame:
     """Replace ``content`` by ``height``, ``width`` and ``pixels``; all null if it is undecodable.

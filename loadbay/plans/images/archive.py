@@ -5,14 +5,14 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadbay.runtime import scratch_folder
+from loadbay.runtime import scratch_output
 from loadbay.sources.datasets import read_dataset
 from loadbay.sources.tfrecord import SUFFIX, read_tfrecords, verify_contents, write_tfrecords
 
 
 def write_record_shards(spark: SparkSession, data_dir: str, num_shards: int = 8) -> DataFrame:
     """Write a data folder's image files as bare payloads to scratch space; list the frames written."""
-    folder, blobs = scratch_folder(spark, "shards").uri, read_dataset(spark, data_dir, "image_files")
+    folder, blobs = scratch_output(spark, "shards"), read_dataset(spark, data_dir, "image_files")
     write_tfrecords(blobs, "content", f"{folder}/files", num_shards=num_shards)
     return read_tfrecords(spark, folder).select(
         F.length("payload").cast("long").alias("n_bytes"),

@@ -1,21 +1,23 @@
 """Pack the labelled images of a manifest into TFRecord shards of Example messages.
 
-Lines that cannot be packed go to a quarantine table with their ``problem``. In strict mode one of
-them fails the run instead, and nothing is published.
+Lines that cannot be packed go to a quarantine table with their ``problem``, which is committed together
+with the shards. In strict mode one such line fails the run instead, and nothing is published.
 """
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.operators.examples import BYTES, INT64, decode_examples, encode_examples
 from loadbay.operators.manifest import flag_missing, labelled_entries, parse_manifest
-from loadbay.operators.pixels import decode_pixels
+from loadbay.operators.pixels import decode_pixels, judge_pixels
 from loadbay.operators.skew import lookup_join
-from loadbay.runtime import materialized, scratch_database, scratch_folder
+from loadbay.runtime import materialized, scratch_database, scratch_output
 from loadbay.sources.datasets import read_dataset
 from loadbay.sources.files import task_count, with_content, with_size
 from loadbay.sources.images import ImageStore, ImageTable
-from loadbay.sources.tables import refuse_rejects, replace_quarantine
+from loadbay.sources.tables import PendingLoad, pending_quarantine, refuse_rejects
 from loadbay.sources.text import read_lines
 from loadbay.sources.tfrecord import SUFFIX, read_tfrecords, write_tfrecords
 
@@ -25,9 +27,9 @@ def image_examples(images: DataFrame) -> DataFrame:
     return encode_examples(images, {"image_raw": F.col("content"), "label": F.col("label")})
 
 
-def write_image_records(images: DataFrame, prefix: str) -> list[str]:
+def write_image_records(images: DataFrame, prefix: str, along: PendingLoad | None = None) -> list[str]:
     """Write ``content`` and ``label`` as Example messages, one shard per partition."""
-    return write_tfrecords(image_examples(images), "example", prefix)
+    return write_tfrecords(image_examples(images), "example", prefix, along=along)
 
 
 def read_image_records(spark: SparkSession, root: str, suffix: str = SUFFIX) -> DataFrame:
@@ -58,8 +60,8 @@ def pack_images(
 ) -> list[str]:
     """Pack the undecoded files that the manifest lists; return the shards' URIs."""
     with materialized(match_files(read_lines(spark, manifest), image_root)) as entries:
-        _set_aside(entries.drop("n_bytes"), quarantine, strict)
-        return pack_entries(entries, image_root, prefix, num_shards)
+        with _set_aside(entries.drop("n_bytes"), quarantine, strict) as rejects:
+            return pack_entries(entries, image_root, prefix, num_shards, rejects)
 
 
 def match_files(lines: DataFrame, image_root: str) -> DataFrame:
@@ -68,7 +70,7 @@ def match_files(lines: DataFrame, image_root: str) -> DataFrame:
 
 
 def pack_entries(
-    entries: DataFrame, image_root: str, prefix: str, num_shards: int | None = None
+    entries: DataFrame, image_root: str, prefix: str, num_shards: int | None = None, along: PendingLoad | None = None
 ) -> list[str]:
     """Pack the matched entries that have no problem.
 
@@ -76,7 +78,7 @@ def pack_entries(
     """
     packable = entries.where(F.col("problem").isNull()).select("filename", "n_bytes", "label")
     shards = packable.repartition(num_shards or task_count(packable))
-    return write_image_records(with_content(shards, image_root), prefix)
+    return write_image_records(with_content(shards, image_root), prefix, along)
 
 
 def pack_pixels(
@@ -84,23 +86,26 @@ def pack_pixels(
 ) -> list[str]:
     """Pack the listed PNG files as raw RGB pixels; return the shards' URIs.
 
-    Labels are joined before decoding, so the much larger pixels are never shuffled.
+    A first pass stores only a verdict per file. The task that writes a shard then decodes its images,
+    so the much larger pixels are neither shuffled nor stored anywhere else.
     """
-    listed = store.attach(labelled_entries(lines).select("filename", "label"))
-    with materialized(decode_pixels(listed)) as decoded:
-        sizes = decoded.selectExpr("filename", "coalesce(3L * height * width, 0) AS n_bytes").distinct()
-        sized = lookup_join(parse_manifest(lines), sizes, ["filename"], "left")
-        undecodable = F.when(F.col("n_bytes") == 0, "undecodable_image")
-        entries = flag_missing(sized).withColumn("problem", F.coalesce("problem", undecodable))
-        _set_aside(entries.drop("n_bytes"), quarantine, strict)
-        return write_image_records(decoded.selectExpr("label", "pixels AS content").dropna(), prefix)
-
-
-def _set_aside(entries: DataFrame, quarantine: str, strict: bool) -> None:
+    files = store.attach(labelled_entries(lines).select("filename").distinct())
+    with materialized(judge_pixels(files.withColumn("n_bytes", F.length("content")))) as verdicts:
+        judged = flag_missing(lookup_join(parse_manifest(lines), verdicts, ["filename"], "left"))
+        entries = judged.withColumn("problem", F.coalesce("problem", "flaw")).drop("n_bytes", "flaw")
+        with (
+            _set_aside(entries, quarantine, strict) as rejects,
+            materialized(entries.where("problem IS NULL").select("filename", "label")) as packable,
+        ):
+            decoded = decode_pixels(store.attach(packable))
+            return write_image_records(decoded.selectExpr("label", "pixels AS content"), prefix, rejects)
+
+
+def _set_aside(entries: DataFrame, quarantine: str, strict: bool) -> AbstractContextManager[PendingLoad]:
     rejects = entries.where(F.col("problem").isNotNull())
     if strict:
         refuse_rejects(rejects)
-    replace_quarantine(rejects, quarantine)
+    return pending_quarantine(rejects, quarantine)
 
 
 def read_manifest_and_files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -109,7 +114,7 @@ def read_manifest_and_files(spark: SparkSession, data_dir: str) -> tuple[DataFra
 
 def pixel_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack a data folder's images as pixels into scratch space and list the records written."""
-    folder, quarantine = scratch_folder(spark, "shards").uri, f"{scratch_database(spark)}.rejects"
+    folder, quarantine = scratch_output(spark, "shards"), f"{scratch_database(spark)}.rejects"
     lines, blobs = read_manifest_and_files(spark, data_dir)
     pack_pixels(lines, ImageTable(blobs), f"{folder}/pixels", quarantine)
     return with_digest(read_image_records(spark, folder).select("label", "content"), "pixels_md5")

@@ -7,11 +7,11 @@ from loadbay.operators.manifest import file_sizes
 from loadbay.operators.responses import accepted_listings
 from loadbay.operators.skew import lookup_join
 from loadbay.plans.images.packing import read_image_records, with_digest, write_image_records
-from loadbay.runtime import materialized, scratch_database, scratch_folder
+from loadbay.runtime import materialized, scratch_database, scratch_output
 from loadbay.schemas import ANY_DEPARTMENT
 from loadbay.sources.datasets import read_dataset, read_searches
 from loadbay.sources.images import ImageStore, ImageTable
-from loadbay.sources.tables import create_or_replace_table
+from loadbay.sources.tables import pending_load
 
 # A picture at this address followed by a name is downloaded into the image folder under that name.
 IMAGE_HOST = "https://img.example.com/"
@@ -52,7 +52,8 @@ def pack_product_pictures(
 ) -> list[str]:
     """Pack each downloaded picture once per department that shows it; return the shards' URIs.
 
-    Labels number the departments alphabetically from 0, as ``label_table`` records.
+    Labels number the departments alphabetically from 0, as ``label_table`` records. That table
+    and the shards change together or not at all.
     """
     in_departments, url = keywords.where(F.col("search_index") != ANY_DEPARTMENT), F.col("url")
     shown = (
@@ -65,14 +66,13 @@ def pack_product_pictures(
         label = F.row_number().over(Window.orderBy("search_index")).cast("long") - 1
         labels = pictures.select("search_index").distinct().select(label.alias("label"), "search_index")
         images = store.attach(lookup_join(pictures, labels, ["search_index"]))
-        shards = write_image_records(images, prefix)
-        create_or_replace_table(labels, label_table)
-    return shards
+        with pending_load(labels, label_table, labels.schema.toNullable()) as load:
+            return write_image_records(images, prefix, along=load)
 
 
 def product_image_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack a data folder's product pictures into scratch space and list the records written."""
-    folder, labels = scratch_folder(spark, "shards").uri, f"{scratch_database(spark)}.labels"
+    folder, labels = scratch_output(spark, "shards"), f"{scratch_database(spark)}.labels"
     store = ImageTable(read_dataset(spark, data_dir, "image_files"))
     pack_product_pictures(*read_searches(spark, data_dir), store, f"{folder}/pictures", labels)
     records = with_digest(read_image_records(spark, folder).select("label", "content"))

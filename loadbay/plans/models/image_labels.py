@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.functions.png import decode_rgb, decoded_size
+from loadbay.functions.png import decode_rgb, decoded_size, sample_rgb
 from loadbay.operators.manifest import labelled_entries
 from loadbay.operators.skew import use_all_cores
 from loadbay.plans.images.packing import read_manifest_and_files
@@ -17,6 +17,9 @@ from loadbay.runtime import Batches, batch_of, in_chunks, map_batches, materiali
 # A silhouette is sampled on a square grid with this many points per side.
 _GRID = 12
 
+# A picture with more pixels than a square of this side is thinned out while it is decoded.
+MAX_SIDE = 1024
+
 _SILHOUETTE = pa.schema({"filename": pa.string(), "silhouette": pa.list_(pa.float32())})
 
 
@@ -25,8 +28,10 @@ def silhouettes(blobs: DataFrame) -> DataFrame:
 
     def describe(batches: Batches) -> Batches:
         for files in in_chunks(rows_of(batches), lambda file: decoded_size(file[1])):
-            images = zip(files, decode_rgb([content for _, content in files]))
-            if rows := [(name, _silhouette(rgb)) for (name, _), rgb in images if rgb is not None]:
+            small = [content for _, content in files if decoded_size(content) <= 3 * MAX_SIDE**2]
+            decoded = dict(zip(small, decode_rgb(small)))
+            images = ((name, decoded[own] if own in decoded else sample_rgb(own, MAX_SIDE)) for name, own in files)
+            if rows := [(name, _silhouette(rgb)) for name, rgb in images if rgb is not None]:
                 yield batch_of(rows, _SILHOUETTE)
 
     files = use_all_cores(blobs.select("filename", "content"))

@@ -14,7 +14,7 @@ from loadbay.operators.words import (
     text_counters,
     tokenize,
 )
-from loadbay.runtime import scratch_folder
+from loadbay.runtime import scratch_output
 from loadbay.sources.datasets import read_dataset
 from loadbay.sources.text import read_lines, write_lines
 
@@ -37,7 +37,7 @@ def count_file_words(spark: SparkSession, pattern: str, output: str) -> dict[str
 
 def text_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a data folder's word counts to scratch space and return the run's metrics as one row."""
-    output = f"{scratch_folder(spark, 'counts').uri}/counts"
+    output = f"{scratch_output(spark, 'counts')}/counts"
     metrics = write_word_counts(read_dataset(spark, data_dir, "text_lines"), output)
     return spark.range(1, numPartitions=1).select(
         [F.lit(metrics[f.name]).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(METRICS_SCHEMA)]
@@ -66,6 +66,6 @@ def text_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exported_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export a data folder's lines as text shards to scratch space and read them back."""
-    folder = scratch_folder(spark, "export").uri
+    folder = scratch_output(spark, "export")
     write_lines(read_dataset(spark, data_dir, "text_lines"), f"{folder}/lines", ".txt")
     return read_lines(spark, f"{folder}/lines-*.txt").select("line")

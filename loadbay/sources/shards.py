@@ -1,19 +1,33 @@
-"""Publishing of file sets named ``<prefix>-00000-of-00008<suffix>``.
+"""All-or-nothing publishing of file sets named ``<prefix>-00000-of-00008<suffix>``.
 
-Tasks write into a staging folder and the finished files get their names only when all are there, so
-failed and repeated tasks leave nothing under the prefix. Shards of an earlier run are not deleted:
-they are set aside in a ``_replaced-*`` folder, under names that no shard pattern matches.
+Tasks write into a work folder beside the output folder, and the finished files get their names only
+when all are there. Shards of an earlier run are not deleted but retired to that work folder. A marker
+there says whether the set is committed or which moves are under way, so that a publication whose
+process died can be undone.
 """
 
+import json
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyarrow import fs
 
-from loadbay.sources.storage import NewFolder, children, locate
+from loadbay.errors import LoadRefused
+from loadbay.sources.storage import (
+    NewFolder,
+    children,
+    exists,
+    locate,
+    read_file,
+    work_folder,
+    work_folders,
+    write_file,
+)
+from loadbay.sources.tables import PendingLoad
 
 _MOVE_THREADS = 32
+_COMMITTED = b'{"state": "committed"}'
 
 
 def shard_name(prefix: str, number: int, count: int, suffix: str) -> str:
@@ -21,8 +35,8 @@ def shard_name(prefix: str, number: int, count: int, suffix: str) -> str:
 
 
 def staging_folder(prefix: str) -> NewFolder:
-    """A hidden folder beside the shards, from which publishing is a rename."""
-    return NewFolder(prefix.rpartition("/")[0], "_staging")
+    """A folder outside the output from which publishing is a rename."""
+    return NewFolder(work_folder(prefix.rpartition("/")[0]), "staging")
 
 
 def published_shards(prefix: str, suffix: str) -> list[str]:
@@ -33,35 +47,73 @@ def published_shards(prefix: str, suffix: str) -> list[str]:
 
 
 def is_complete(prefix: str, suffix: str) -> bool:
-    """Whether the prefix holds all shards of one run and no others."""
+    """Whether, after any recovery, the prefix holds all shards of one run and no others."""
+    recover_shards(prefix, suffix)
     present, (_, stem) = published_shards(prefix, suffix), locate(prefix)
     expected = {shard_name(stem, number, len(present), suffix) for number in range(len(present))}
     return bool(present) and set(present) == expected
 
 
-def publish_shards(staged: Sequence[str], prefix: str, suffix: str) -> list[str]:
-    """Make the ``staged`` paths the only shards of ``prefix``; on failure restore the earlier ones."""
+def publish_shards(staged: Sequence[str], prefix: str, suffix: str, along: PendingLoad | None = None) -> list[str]:
+    """Make the ``staged`` paths the only shards of ``prefix``; on failure restore the earlier ones.
+
+    The load ``along``, such as the shards' labels, takes effect with them: its commit is theirs too.
+    """
+    recover_shards(prefix, suffix)
     store, stem = locate(prefix)
+    store.create_dir(stem.rpartition("/")[0])
     retired = {}
     if earlier := published_shards(prefix, suffix):
-        _, archive = locate(NewFolder(prefix.rpartition("/")[0], "_replaced").uri)
+        _, archive = locate(NewFolder(work_folder(prefix.rpartition("/")[0]), "replaced").uri)
         retired = {path: f"{archive}/{path.rpartition('/')[2]}.replaced" for path in earlier}
-    _move_all(store, retired)
+    placed = {path: shard_name(stem, number, len(staged), suffix) for number, path in enumerate(staged)}
+    plan = {"retired": retired, "placed": placed, "commit_file": along and along.commit_file}
+    marker = _marker(prefix, suffix)
     try:
-        _move_all(store, {p: shard_name(stem, n, len(staged), suffix) for n, p in enumerate(staged)})
-    except OSError:
-        _move_all(store, {archived: path for path, archived in retired.items()})
+        for state, moves in (("retiring", retired), ("placing", placed)):
+            write_file(marker, json.dumps({**plan, "state": state}).encode())
+            _move_all(store, moves)
+        if along is not None:
+            along.publish()
+        write_file(marker, _COMMITTED)
+    except BaseException:
+        recover_shards(prefix, suffix)
         raise
     return [shard_name(prefix, number, len(staged), suffix) for number in range(len(staged))]
 
 
-def _move_all(store: fs.FileSystem, moves: dict[str, str]) -> None:
-    """Carry out all moves or, by undoing them, none."""
+def recover_shards(prefix: str, suffix: str) -> None:
+    """Settle an interrupted publication: keep it if its table was committed, and otherwise undo it."""
+    marker, (store, _) = _marker(prefix, suffix), locate(prefix)
+    plan = json.loads(read_file(marker) or _COMMITTED)
+    if plan["state"] == "committed":
+        return
+    if not (plan["commit_file"] and exists(plan["commit_file"])):
+        if plan["state"] == "placing":
+            _undo(store, plan["placed"])
+            write_file(marker, json.dumps({**plan, "state": "retiring"}).encode())
+        _undo(store, plan["retired"])
+    write_file(marker, _COMMITTED)
+
+
+def refuse_partial_shards(folder: str) -> None:
+    """Fail rather than let a reader take a half-published set in ``folder`` for a whole one."""
+    for work in work_folders(folder):
+        for marker in children(f"{work}/markers"):
+            if marker.extension == "json" and marker.size != len(_COMMITTED):
+                raise LoadRefused(f"shards in {folder} are being published, or need recovering: see {marker.path}")
+
+
+def _marker(prefix: str, suffix: str) -> str:
+    folder, _, stem = prefix.rpartition("/")
+    return f"{work_folder(folder)}/markers/{stem}{suffix}.json"
+
+
+def _move_all(store: fs.FileSystem, moves: Mapping[str, str]) -> None:
     with ThreadPoolExecutor(_MOVE_THREADS) as pool:
-        attempts = {source: pool.submit(store.move, source, moves[source]) for source in moves}
-    errors = [attempt.exception() for attempt in attempts.values() if attempt.exception()]
-    if errors:
-        for source, attempt in attempts.items():
-            if attempt.exception() is None:
-                store.move(moves[source], source)
-        raise errors[0]
+        list(pool.map(store.move, moves.keys(), moves.values()))
+
+
+def _undo(store: fs.FileSystem, moves: Mapping[str, str]) -> None:
+    targets = store.get_file_info(list(moves.values()))
+    _move_all(store, {moves[source]: source for source, target in zip(moves, targets) if target.is_file})

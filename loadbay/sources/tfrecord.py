@@ -20,8 +20,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from loadbay.functions.crc32c import masked_crc32c, masked_crc32c_of_short
 from loadbay.runtime import Batches, batch_of, in_chunks, map_batches, materialize, rows_of
 from loadbay.sources.files import list_files, task_count
-from loadbay.sources.shards import publish_shards, staging_folder
-from loadbay.sources.storage import locate, qualify
+from loadbay.sources.shards import publish_shards, refuse_partial_shards, staging_folder
+from loadbay.sources.storage import WORK_SUFFIX, locate, qualify
+from loadbay.sources.tables import PendingLoad
 
 SUFFIX = ".tfrecord"
 
@@ -56,11 +57,17 @@ _SECTION = pa.schema(
 
 
 def write_tfrecords(
-    rows: DataFrame, column: str, prefix: str, suffix: str = SUFFIX, num_shards: int | None = None
+    rows: DataFrame,
+    column: str,
+    prefix: str,
+    suffix: str = SUFFIX,
+    num_shards: int | None = None,
+    along: PendingLoad | None = None,
 ) -> list[str]:
     """Write a binary column as shards that replace the prefix's earlier ones; return their URIs.
 
-    Without ``num_shards`` each partition becomes one shard and nothing is shuffled.
+    Without ``num_shards`` each partition becomes one shard and nothing is shuffled. The table load
+    ``along`` is committed together with the shards.
     """
     prefix = qualify(rows.sparkSession, prefix)
     payloads = rows.select(F.coalesce(column, F.raise_error(F.lit(f"column {column} is null"))))
@@ -77,7 +84,7 @@ def write_tfrecords(
         written = map_batches(payloads.toDF("payload"), write, "number long, path string").collect()
         staged = [row.path for row in sorted(written)]
         staged += [_write_shard(folder, []) for _ in range((num_shards or 1) - len(staged))]
-        return publish_shards(staged, prefix, suffix)
+        return publish_shards(staged, prefix, suffix, along)
 
 
 def _write_shard(folder: str, payloads: Iterable[bytes]) -> str:
@@ -156,8 +163,9 @@ def _summarize(stops: DataFrame) -> DataFrame:
 
 def _sections(spark: SparkSession, root: str, suffix: str) -> tuple[DataFrame, DataFrame | None]:
     """The files that are one section each, and the sections of the larger files, if any."""
-    limit = SECTION_BYTES
-    files = list_files(spark, root).where(F.col("filename").endswith(suffix))
+    refuse_partial_shards(root)
+    limit, name = SECTION_BYTES, F.col("filename")
+    files = list_files(spark, root).where(name.endswith(suffix) & ~name.contains(f"{WORK_SUFFIX}/"))
     whole = files.where(F.col("n_bytes") <= limit).selectExpr("*", "0L AS start", "1L AS first_no")
     large = files.where(F.col("n_bytes") > limit)
     if large.isEmpty():
