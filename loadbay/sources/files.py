@@ -6,6 +6,7 @@ and names that start with ``_`` or ``.``. Here the listing is a DataFrame and ev
 
 import errno
 import math
+import os
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -61,12 +62,30 @@ def _walk(root: str, folders: Iterator[str], budget: int) -> Iterator[tuple[str,
             if budget <= 0 and folder != assigned:
                 yield folder, None
                 continue
-            for entry in store.get_file_info(fs.FileSelector(f"{base}/{folder}".rstrip("/"))):
+            for name, n_bytes in _entries(store, f"{base}/{folder}".rstrip("/")):
                 budget -= 1
-                if entry.is_file:
-                    yield folder + entry.base_name, entry.size
-                elif entry.type == fs.FileType.Directory:
-                    pending.append(f"{folder}{entry.base_name}/")
+                if n_bytes is not None:
+                    yield folder + name, n_bytes
+                elif budget > 0:
+                    pending.append(f"{folder}{name}/")
+                else:
+                    yield f"{folder}{name}/", None
+
+
+def _entries(store: fs.FileSystem, path: str) -> Iterator[tuple[str, int | None]]:
+    """A folder's files with their size, and its subfolders without one.
+
+    A mounted folder is streamed. For other stores Arrow offers only the whole listing of a folder.
+    """
+    if store.type_name == "local":
+        with os.scandir(path) as listing:
+            for entry in listing:
+                if entry.is_file() or entry.is_dir():
+                    yield entry.name, entry.stat().st_size if entry.is_file() else None
+    else:
+        for info in store.get_file_info(fs.FileSelector(path)):
+            if info.is_file or info.type == fs.FileType.Directory:
+                yield info.base_name, info.size
 
 
 def task_count(files: DataFrame) -> int:

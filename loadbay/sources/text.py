@@ -1,5 +1,6 @@
 """Text files as rows of lines."""
 
+import codecs
 import io
 import re
 from collections.abc import Iterator
@@ -10,26 +11,33 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.runtime import Batches, batch_of, in_chunks, map_batches, rows_of
+from loadbay.runtime import Batches, batch_of, in_chunks, map_batches, materialize, rows_of
 from loadbay.sources.shards import publish_shards, staging_folder
-from loadbay.sources.storage import children, exists, locate, qualify
+from loadbay.sources.storage import WORK_SUFFIX, children, locate, qualify
 
 _LINE = pa.schema([("file_name", pa.string()), ("line", pa.string())])
 
 # Names that Spark's reader skips as hidden, takes for a pattern or cannot open.
 _UNUSUAL_NAME = re.compile(r"\A[._]|[:*?\[\]{}\\]")
 
+# A file that Spark's reader cannot be given is read by several tasks, in sections of this size.
+SECTION_BYTES = 128 << 20
+
+_COMPRESSED = (".gz", ".bz2", ".lz4", ".zst")
+
 
 def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
     """``file_name`` and ``line`` for each line of the UTF-8 files that match ``pattern``.
 
     The pattern is a file, a folder or a path with ``*``, ``?`` and ``[...]``; it must match
-    something. Only LF and CR LF end a line. Blank lines stay; a byte order mark does not.
+    something. A folder stands for all files below it. Only LF and CR LF end a line, and lines are
+    otherwise unchanged: blank ones stay, and so does a U+FEFF at the start of a file.
     """
     pattern = qualify(spark, pattern)
-    usual, unusual = [], []
-    for uri in _expand(pattern):
-        (unusual if _UNUSUAL_NAME.search(uri.rpartition("/")[2]) else usual).append(uri)
+    files = _expand(pattern)
+    unusual = {uri for uri in files if _UNUSUAL_NAME.search(uri.rpartition("/")[2])}
+    unusual |= _with_byte_order_mark(spark, files)
+    usual = [uri for uri in files if uri not in unusual]
     if usual and unusual:
         lines = _read_usual(spark, usual).union(_read_unusual(spark, unusual))
     elif unusual:
@@ -44,30 +52,53 @@ def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
 
 
 def _expand(pattern: str, folders_only: bool = False) -> list[str]:
-    if not any(wildcard in pattern for wildcard in "*?["):
-        return [pattern] if exists(pattern) else []
+    """The files at or below the matches of ``pattern``, or just the folders that match."""
     parent, _, name = pattern.rpartition("/")
-    return [
-        f"{folder}/{entry.base_name}"
-        for folder in _expand(parent, folders_only=True)
-        for entry in children(folder)
-        if fnmatchcase(entry.base_name, name)
-        and not _is_bookkeeping(entry)
-        and not (folders_only and entry.is_file)
-    ]
+    if any(wildcard in pattern for wildcard in "*?["):
+        candidates = (match for folder in _expand(parent, folders_only=True) for match in _contents(folder))
+        matches = [(uri, entry) for uri, entry in candidates if fnmatchcase(entry.base_name, name)]
+    else:
+        store, path = locate(pattern)
+        matches = [(pattern, store.get_file_info(path))]
+    if folders_only:
+        return [uri for uri, entry in matches if not entry.is_file]
+    return [file for uri, entry in matches for file in _files_below(uri, entry)]
+
+
+def _contents(folder: str) -> list[tuple[str, fs.FileInfo]]:
+    return [(f"{folder}/{entry.base_name}", entry) for entry in children(folder) if not _is_bookkeeping(entry)]
+
+
+def _files_below(uri: str, entry: fs.FileInfo) -> list[str]:
+    return [uri] if entry.is_file else [file for inner in _contents(uri) for file in _files_below(*inner)]
+
+
+def _with_byte_order_mark(spark: SparkSession, uris: list[str]) -> set[str]:
+    """The files that start with U+FEFF, which Spark's reader would drop. Tasks look at their first bytes."""
+
+    def is_marked(uri: str) -> bool:
+        store, path = locate(uri)
+        with store.open_input_stream(path) as source:
+            return source.read(len(codecs.BOM_UTF8)) == codecs.BOM_UTF8
+
+    def probe(batches: Batches) -> Batches:
+        return (batch.filter([is_marked(uri) for uri in batch["uri"].to_pylist()]) for batch in batches)
+
+    files = spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
+    return {row.uri for row in map_batches(files, probe, "uri string").collect()}
 
 
 def _is_bookkeeping(entry: fs.FileInfo) -> bool:
-    """Checksum side files, success markers and the hidden folders of unfinished or replaced output."""
-    patterns = (".*.crc", "_SUCCESS") if entry.is_file else ("[._]*",)
+    """Checksum side files, success markers and the folders of unfinished or replaced output."""
+    patterns = (".*.crc", "_SUCCESS") if entry.is_file else ("[._]*", f"*{WORK_SUFFIX}")
     return any(fnmatchcase(entry.base_name, pattern) for pattern in patterns)
 
 
 def _as_filtered_folder(pattern: str, matches: list[str]) -> tuple[list[str], str | None]:
     """Name files of one flat folder as that folder and a filter, which saves Spark a lookup of each."""
-    folder, _, name = pattern.rpartition("/")
+    folder, _, name = (f"{pattern}/*" if matches[0].startswith(f"{pattern}/") else pattern).rpartition("/")
     entries = children(folder) if len(matches) > 1 else []
-    is_flat = entries and all(entry.is_file or _is_bookkeeping(entry) for entry in entries)
+    is_flat = entries and all(entry.is_file for entry in entries)
     return ([folder], name) if is_flat else (matches, None)
 
 
@@ -78,18 +109,37 @@ def _read_usual(spark: SparkSession, uris: list[str], name_filter: str | None =
     )
 
 
-def _read_unusual(spark: SparkSession, uris: list[str]) -> DataFrame:
-    def lines(batches: Batches) -> Iterator[tuple[str, str]]:
+def _read_unusual(spark: SparkSession, uris: set[str]) -> DataFrame:
+    size = SECTION_BYTES
+
+    def cut(batches: Batches) -> Batches:
         for (uri,) in rows_of(batches):
             store, path = locate(uri)
-            with io.TextIOWrapper(store.open_input_stream(path), "utf-8-sig", "replace", "\n") as text:
-                yield from ((path.rpartition("/")[2], line.removesuffix("\n")) for line in text)
+            starts = [0] if uri.endswith(_COMPRESSED) else list(range(0, store.get_file_info(path).size + 1, size))
+            yield pa.record_batch({"uri": [uri] * len(starts), "start": starts})
 
     def read(batches: Batches) -> Batches:
-        return (batch_of(rows, _LINE) for rows in in_chunks(lines(batches), lambda row: len(row[1])))
-
-    files = spark.createDataFrame([(uri,) for uri in uris], "uri string")
-    return map_batches(files, read, "file_name string, line string")
+        lines = (
+            (uri.rpartition("/")[2], line) for uri, start in rows_of(batches) for line in _section(uri, start, size)
+        )
+        return (batch_of(rows, _LINE) for rows in in_chunks(lines, lambda row: len(row[1])))
+
+    files = spark.createDataFrame(pa.table({"uri": sorted(uris)}))
+    sections = materialize(map_batches(files, cut, "uri string, start long"))
+    tasks = sections.where("start > 0").count() + min(len(uris), spark.sparkContext.defaultParallelism)
+    return map_batches(sections.repartition(tasks), read, "file_name string, line string")
+
+
+def _section(uri: str, start: int, size: int) -> Iterator[str]:
+    """The lines that begin within ``size`` bytes from ``start``; all lines of a compressed file."""
+    store, path = locate(uri)
+    is_compressed = uri.endswith(_COMPRESSED)
+    source = store.open_input_stream(path) if is_compressed else store.open_input_file(path)
+    with io.BufferedReader(source, 1 << 20) as text:
+        offset = text.seek(start - 1) + len(text.readline()) if start else 0
+        while (is_compressed or offset < start + size) and (line := text.readline()):
+            offset += len(line)
+            yield line.removesuffix(b"\n").decode(errors="replace")
 
 
 def write_lines(lines: DataFrame, prefix: str, suffix: str = "") -> list[str]:

@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadbay.runtime import LoopState, materialized, shared_folder
-from loadbay.sources import files
+from loadbay.sources import files, text
 from loadbay.sources.shards import is_complete, publish_shards
 from loadbay.sources.storage import exists, locate
+from loadbay.sources.storage import WORK_SUFFIX
 from loadbay.sources.text import read_lines, write_lines
 from tests.support.compare import bag
 from tests.support.folders import lay_out
@@ -52,7 +53,7 @@ def test_a_missing_folder_is_an_error(spark, tmp_path):
 def test_only_line_feeds_end_a_line(spark, tmp_path, name):
     content = "\ufeffone\r\n\ntwo\rstill\x0b\x85\u2028two\n \nlast".encode()
     lay_out(tmp_path, {name: content, "b.txt": b"b\n", "c.txt.bak": b"no", "d.TXT": b"no"})
-    lines = ["one", "", "two\rstill\x0b\x85\u2028two", " ", "last"]
+    lines = ["\ufeffone", "", "two\rstill\x0b\x85\u2028two", " ", "last"]
     assert bag(read_lines(spark, f"{tmp_path}/*.txt")) == bag([("b.txt", "b"), *((name, x) for x in lines)])
 
 
@@ -70,10 +71,11 @@ def test_a_rerun_replaces_its_prefix_only_and_deletes_nothing(spark, tmp_path):
     lines = spark.range(6, numPartitions=3).select(F.col("id").cast("string").alias("line"))
     write_lines(lines, f"{tmp_path}/out")
     write_lines(lines.coalesce(1), f"{tmp_path}/out")
-    visible = {path.name: path.read_bytes() for path in tmp_path.glob("[!_]*")}
+    visible = {path.name: path.read_bytes() for path in tmp_path.iterdir()}
     assert visible == {**neighbours, "out-00000-of-00001": b"0\n1\n2\n3\n4\n5\n"}
-    assert len(list(tmp_path.glob("_replaced-*/*.replaced"))) == 3
-    assert not list(tmp_path.glob("_staging*"))
+    work = tmp_path.with_name(tmp_path.name + WORK_SUFFIX)
+    assert len(list(work.glob("replaced-*/*.replaced"))) == 3
+    assert not list(work.glob("staging*"))
 
 
 def test_a_failed_publication_restores_the_earlier_shards(tmp_path):
@@ -84,3 +86,16 @@ def test_a_failed_publication_restores_the_earlier_shards(tmp_path):
     assert is_complete(f"{tmp_path}/out", ".x")
     lay_out(tmp_path, {"out-00001-of-00002.x": b""})
     assert not is_complete(f"{tmp_path}/out", ".x")
+
+
+def test_a_marked_file_is_read_whole_in_sections(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text, "SECTION_BYTES", 7)
+    lines = ["\ufeff", "", "é" * 9, "123456", "\ufeffagain", "x"]
+    lay_out(tmp_path, {"a.txt": "\n".join(lines).encode(), "b.txt.gz": gzip.compress("\ufeffzipped\n".encode() * 2)})
+    assert bag(row.line for row in read_lines(spark, str(tmp_path)).collect()) == bag(lines + ["\ufeffzipped"] * 2)
+
+
+def test_a_folder_reads_like_its_pattern(spark, tmp_path):
+    lay_out(tmp_path, {"a.txt": b"1", "_b.txt": b"2", "deep/.c.txt": b"3", "deep/d.txt": b"4", "_SUCCESS": b"5"})
+    expected = bag([("a.txt", "1"), ("_b.txt", "2"), (".c.txt", "3"), ("d.txt", "4")])
+    assert bag(read_lines(spark, str(tmp_path))) == bag(read_lines(spark, f"{tmp_path}/*")) == expected
