@@ -170,3 +170,19 @@ def test_planted_styles_are_found_and_the_thin_one_ranks_first(spark):
 def test_every_product_is_in_one_style(spark, awkward_dir):
     [(n_products,)] = sql_rows(awkward_dir, "SELECT count(DISTINCT item.asin) FROM search_results")
     assert sum(row.n_products for row in product_style_clusters(spark, awkward_dir).collect()) == n_products
+
+
+def test_thin_styles_come_out_named_and_few_distinct_titles_do_no_harm(spark):
+    titles = [
+        "plain cotton shirt"
+    ] * 1000 + ["blue denim jeans"] * 1000 + ["velvet opera cape"] * 18 + ["ox hide hat"] * 18
+    results = results_for(spark, a=[item(f"P{n}", title=title) for n, title in enumerate([*titles, "42", None])])
+    styles = style_coverage(keywords_for(spark, "a"), results).collect()
+    assert {row.top_terms: row.n_products for row in styles} == {
+        "cotton, plain, shirt": 1000,
+        "blue, denim, jeans": 1000,
+        "cape, opera, velvet": 18,
+        "hat, hide, ox": 18,
+        "42": 1,
+        None: 1,
+    }
