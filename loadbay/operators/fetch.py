@@ -1,11 +1,15 @@
 """Call a search client on the executors, once per request."""
 
+import re
 import time
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import datetime, timezone
 from typing import Any, NamedTuple, Protocol
 from urllib.parse import quote, quote_plus
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -13,47 +17,82 @@ from pyspark.sql.types import StructType
 
 from loadbay.errors import SearchFailed
 from loadbay.operators.skew import lookup_join
-from loadbay.runtime import Batches, batch_of, in_chunks, map_batches, materialize
+from loadbay.runtime import Batches, batch_of, in_chunks, map_batches, materialize, scratch_folder
 from loadbay.schemas import ITEM
+from loadbay.sources.commits import CommitLog
+from loadbay.sources.storage import NewFolder, qualify
+
+# A wave gives each task about this many requests, which is all that a lost task or a stop can repeat.
+REQUESTS_PER_TASK = 1_000
+
+_SECRET_NAME = re.compile("auth|cookie|credential|key|pass|pin|secret|sign|token", re.IGNORECASE)
+_LONGEST_HARMLESS_TEXT = 7
+_EVENTS = "event string, request_id long, attempt long, pos long, error string, fetched_at timestamp"
+
+
+class Dated(NamedTuple):
+    """An item and when the service sent it. A bare item counts as sent when it is read."""
+
+    item: Mapping[str, Any] | None
+    fetched_at: datetime
 
 
 class SearchClient(Protocol):
-    def search(self, request: Mapping[str, Any]) -> Iterable[Mapping[str, Any] | None]:
+    def search(self, request: Mapping[str, Any]) -> Iterable[Mapping[str, Any] | Dated | None]:
         """The items that answer one keyword row, in order."""
 
 
 @dataclass(frozen=True)
 class Connection:
-    """How tasks reach the search service.
+    """How tasks reach a remote service.
 
-    Each task calls ``connect(settings)`` once, and ``close()`` on the client if it has one. Texts in
-    ``settings`` are treated as secrets and masked in error messages. At most ``concurrency`` clients
-    are at work, by default one per core.
+    Each task calls ``connect(settings)`` once, and ``close()`` on the client if it has one. Error
+    messages hide every text in ``settings`` that is named like a secret or is long enough to be one.
+    At most ``concurrency`` clients are at work, by default one per core.
     """
 
-    connect: Callable[[Mapping[str, Any]], SearchClient]
+    connect: Callable[[Mapping[str, Any]], Any]
     settings: Mapping[str, Any] = field(default_factory=dict, repr=False)
     concurrency: int | None = None
 
     def describe(self, error: Exception) -> str:
         message = str(error)
-        for secret in sorted(_spellings(self.settings), key=len, reverse=True):
+        for secret in sorted(_spellings(self.settings, False), key=len, reverse=True):
             message = message.replace(secret, "***")
-        return f"{type(error).__name__}: {message}"
+        return f"{type(error).__name__}: {message}".encode(errors="replace").decode()
 
+    @contextmanager
+    def client(self) -> Iterator[Any]:
+        client = self._guarded(lambda: self.connect(self.settings))
+        try:
+            yield client
+        finally:
+            self._guarded(getattr(client, "close", lambda: None))
 
-def _spellings(value: Any) -> set[str]:
+    def _guarded(self, call: Callable[[], Any]) -> Any:
+        """Run ``call``; a failure is raised anew, with no link to the unmasked original."""
+        try:
+            return call()
+        except Exception as failure:
+            error = self.describe(failure)
+        raise SearchFailed(error)
+
+
+def _spellings(value: Any, is_secret: bool) -> set[str]:
     if isinstance(value, bytes):
-        return _spellings([repr(value)[2:-1], value.decode(errors="ignore")])
-    if isinstance(value, str):
+        return _spellings([repr(value)[2:-1], value.decode(errors="ignore")], is_secret)
+    if isinstance(value, str) and (is_secret or len(value) > _LONGEST_HARMLESS_TEXT):
         return {value, repr(value)[1:-1], quote(value), quote_plus(value)} - {""}
     if isinstance(value, Mapping):
-        return _spellings(list(value.values()))
-    return set().union(*map(_spellings, value)) if isinstance(value, (list, tuple, set)) else set()
+        parts = (_spellings(own, is_secret or bool(_SECRET_NAME.search(str(name)))) for name, own in value.items())
+        return set().union(*parts)
+    if isinstance(value, (list, tuple, set)):
+        return set().union(*(_spellings(own, is_secret) for own in value))
+    return set()
 
 
 class Fetched(NamedTuple):
-    """``items``: request_id, pos, item. ``outcomes``: request_id, attempts, n_items, error."""
+    """``items``: request_id, pos, item, fetched_at. ``outcomes``: request_id, attempts, n_items, error."""
 
     items: DataFrame
     outcomes: DataFrame
@@ -66,51 +105,42 @@ def fetch_items(
     backoff_seconds: float = 0.0,
     fail_fast: bool = True,
     item_schema: StructType = ITEM,
+    progress: str | None = None,
 ) -> Fetched:
     """Search for every row of ``requests``, whose ``request_id`` must be unique.
 
     The answers are stored before this returns, so everything derived from them agrees and no later
     action calls the service again. A request is tried up to ``attempts`` times, with a pause that
-    doubles, and items of failed attempts are discarded. A request that keeps failing fails the run
-    if ``fail_fast``, and otherwise has its last ``error`` in the outcomes.
+    doubles, and items of failed attempts are discarded. An item with a mistyped member, or one that
+    ``item_schema`` lacks, fails its attempt and is named in the error. A request that keeps failing
+    fails the run if ``fail_fast``, and otherwise has its last ``error`` in the outcomes.
+
+    Requests go out in waves, each committed to the folder ``progress``. A run that is given the folder
+    of a stopped one asks only what has no stored outcome, so take a new folder for each crawl.
     """
     if attempts < 1:
         raise ValueError("attempts must be at least 1")
-    schema = StructType.fromDDL("event string, request_id long, attempt long, pos long, error string")
-    schema = schema.add("item", item_schema)
-    arrow_schema = to_arrow_schema(schema)
-
-    def events(client: SearchClient, request: Mapping[str, Any]) -> Iterator[tuple]:
-        # Items are passed on as they come, so a response of any length fits in memory.
-        for attempt in range(1, attempts + 1):
-            pos, error = 0, None
-            try:
-                for pos, item in enumerate(client.search(request), start=1):
-                    yield "item", request["request_id"], attempt, pos, None, item
-            except Exception as failure:
-                error = connection.describe(failure)
-            final = error is None or attempt == attempts
-            if error and final and fail_fast:
-                raise SearchFailed(f"request {request['request_id']}: {error}")
-            yield "outcome" if final else "retry", request["request_id"], attempt, pos, error, None
-            if final:
-                return
-            time.sleep(backoff_seconds * 2 ** (attempt - 1))
-
-    def fetch(batches: Batches) -> Batches:
-        client = _guarded(connection, lambda: connection.connect(connection.settings))
-        try:
-            rows = (e for batch in batches for row in batch.to_pylist() for e in events(client, row))
-            yield from (batch_of(chunk, arrow_schema) for chunk in in_chunks(rows))
-        finally:
-            _guarded(connection, getattr(client, "close", lambda: None))
-
-    tasks = connection.concurrency or requests.sparkSession.sparkContext.defaultParallelism
-    log = materialize(map_batches(requests.repartition(tasks, "request_id"), fetch, schema))
-    items = log.where("event = 'item'").select("request_id", "attempt", "pos", "item")
-    if attempts > 1 or not fail_fast:
-        failed = log.where(F.col("error").isNotNull()).select("request_id", "attempt")
-        items = lookup_join(items, failed, ["request_id", "attempt"], "left_anti")
+    spark, schema = requests.sparkSession, StructType.fromDDL(_EVENTS).add("item", item_schema)
+    folder = qualify(spark, progress) if progress else scratch_folder(spark, "answers").uri
+    commits = CommitLog(folder)
+    waves = [commit["location"] for commit in commits.since_creation()]
+    if waves:
+        settled = spark.read.schema(schema).parquet(*waves).where("event = 'outcome'")
+        requests = requests.join(settled, "request_id", "left_anti")
+
+    tasks = connection.concurrency or spark.sparkContext.defaultParallelism
+    caller = _Caller(connection, attempts, backoff_seconds, fail_fast, to_arrow_schema(schema))
+    for wave in _in_waves(requests, tasks * REQUESTS_PER_TASK):
+        events = map_batches(wave.repartition(tasks, "request_id"), caller.fetch, schema)
+        waves.append(NewFolder(folder, "wave").uri)
+        events.write.mode("append").parquet(waves[-1])
+        commits.append({"location": waves[-1]})
+
+    log = spark.read.schema(schema).parquet(*waves)
+    attempt = ["request_id", "attempt"]
+    items = log.where("event = 'item'").select(*attempt, "pos", "item", "fetched_at")
+    if attempts > 1 or not fail_fast or progress:
+        items = lookup_join(items, log.where("error IS NOT NULL").select(attempt), attempt, "left_anti")
     outcomes = log.where("event = 'outcome'").select(
         "request_id",
         F.col("attempt").alias("attempts"),
@@ -120,10 +150,76 @@ def fetch_items(
     return Fetched(items.drop("attempt"), outcomes)
 
 
-def _guarded(connection: Connection, call: Callable[[], Any]) -> Any:
-    """Run ``call``; a failure is raised anew, with no link to the unmasked original."""
-    try:
-        return call()
-    except Exception as failure:
-        error = connection.describe(failure)
-    raise SearchFailed(error)
+def _in_waves(requests: DataFrame, size: int) -> Iterator[DataFrame]:
+    n_waves = -(-requests.count() // size)
+    if n_waves <= 1:
+        yield requests
+        return
+    # Stored in wave order, so that the scan for one wave skips the others.
+    dealt = requests.withColumn("_wave", F.pmod(F.xxhash64("request_id"), F.lit(n_waves)))
+    stored = materialize(dealt.orderBy("_wave"))
+    yield from (stored.where(F.col("_wave") == number).drop("_wave") for number in range(n_waves))
+
+
+class _Caller(NamedTuple):
+    connection: Connection
+    attempts: int
+    backoff_seconds: float
+    fail_fast: bool
+    schema: pa.Schema
+
+    def fetch(self, batches: Batches) -> Batches:
+        check = _checker(self.schema.field("item").type, "item")
+        with self.connection.client() as client:
+            requests = (request for batch in batches for request in batch.to_pylist())
+            rows = (event for request in requests for event in self._events(client, request, check))
+            yield from (batch_of(chunk, self.schema) for chunk in in_chunks(rows))
+
+    def _events(self, client: SearchClient, request: Mapping[str, Any], check: Callable) -> Iterator[tuple]:
+        # Items are passed on as they come, so a response of any length fits in memory.
+        request_id = request["request_id"]
+        for attempt in range(1, self.attempts + 1):
+            pos, error = 0, None
+            try:
+                for pos, found in enumerate(client.search(request), start=1):
+                    item, fetched_at = found if isinstance(found, Dated) else (found, datetime.now(timezone.utc))
+                    check(item)
+                    yield "item", request_id, attempt, pos, None, fetched_at, item
+            except Exception as failure:
+                error = self.connection.describe(failure)
+            final = error is None or attempt == self.attempts
+            if error and final and self.fail_fast:
+                raise SearchFailed(f"request {request_id}: {error}")
+            yield "outcome" if final else "retry", request_id, attempt, pos, error, None, None
+            if final:
+                return
+            time.sleep(self.backoff_seconds * 2 ** (attempt - 1))
+
+
+def _checker(kind: pa.DataType, path: str) -> Callable[[Any], None]:
+    """A function that raises, naming the member, unless a value is null or can be stored as ``kind`` without loss."""
+    members = {own.name: _checker(own.type, f"{path}.{own.name}") for own in kind} if pa.types.is_struct(kind) else None
+    element = _checker(kind.value_type, f"{path}[]") if pa.types.is_list(kind) else None
+    is_text, is_integer = pa.types.is_string(kind), pa.types.is_integer(kind)
+    expected = dict if members else (list, tuple) if element else str if is_text else int if is_integer else object
+
+    def check(value: Any) -> None:
+        if value is None:
+            return
+        if not isinstance(value, expected):
+            raise TypeError(f"{path} cannot be of type {type(value).__name__}")
+        if members:
+            if unknown := value.keys() - members.keys():
+                raise TypeError(f"{path} has the unknown members {sorted(map(str, unknown))}")
+            for name, own in value.items():
+                members[name](own)
+        elif element:
+            for own in value:
+                element(own)
+        elif not (is_text and value.isascii()):
+            try:
+                pa.scalar(value, kind)
+            except (ValueError, TypeError, OverflowError) as error:
+                raise TypeError(f"{path} is no valid {kind}") from error
+
+    return check

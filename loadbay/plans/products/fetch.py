@@ -6,14 +6,18 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loadbay.operators.fetch import Connection, fetch_items
 from loadbay.operators.products import Shop
+from loadbay.operators.responses import keyword_slice
 from loadbay.operators.skew import lookup_join
 from loadbay.plans.products.ingest import load_products
+from loadbay.runtime import scratch_folder
+from loadbay.schemas import ITEM, PRODUCT
 from loadbay.sources.datasets import read_source
 from loadbay.sources.search_service import PagedSearchClient, Transport, https_transport
-from loadbay.sources.tables import load_table, table_schema
+from loadbay.sources.tables import load_table, open_table, table_exists, table_schema
 
 
 def fetch_products(
@@ -24,15 +28,21 @@ def fetch_products(
     shop: Shop = Shop(),
     attempts: int = 1,
     backoff_seconds: float = 1.0,
+    slice_index: int | None = None,
+    progress: str | None = None,
 ) -> None:
-    """Ask the client for every keyword row and replace ``target`` with the accepted products.
+    """Ask the client for every keyword row, or those of one slice, and replace ``target`` with the products.
 
-    A request that fails ``attempts`` times fails the run, and the target keeps its old rows.
+    Item members beyond the usual ones are kept if the target has a column for them, and otherwise
+    refused by name. A request that fails ``attempts`` times fails the run, and the target keeps its old
+    rows. Another run with the same ``progress`` folder then skips the requests already answered.
     """
-    # A missing target should show before the service has been called for nothing.
-    table_schema(spark, target)
+    further = [field for field in table_schema(spark, target).toNullable() if field.name not in PRODUCT.names]
     requests = read_source(spark, keywords)
-    fetched = fetch_items(requests, connection, attempts, backoff_seconds)
+    if slice_index is not None:
+        requests = keyword_slice(requests, slice_index)
+    item_schema = StructType([*ITEM, *further])
+    fetched = fetch_items(requests, connection, attempts, backoff_seconds, item_schema=item_schema, progress=progress)
     load_products(requests, fetched.items, ["request_id"], target, shop)
 
 
@@ -41,14 +51,18 @@ def service_connection(
     requests_per_second: float,
     concurrency: int,
     transport: Transport = https_transport,
+    **client_options: Any,
 ) -> Connection:
     """Connect to the paged search service so that all workers together keep to its quota.
 
     The work goes to ``concurrency`` tasks, each paced to an equal share, which needs no coordinator.
-    Speculative execution would add tasks and should be off.
+    When the service tells one of them to wait, all do. Speculative execution would add tasks and
+    should be off.
     """
     share = {**settings, "requests_per_second": requests_per_second / concurrency}
-    return Connection(partial(PagedSearchClient, transport=transport), share, concurrency)
+    pause_file = f"{scratch_folder(SparkSession.active(), 'pause').uri}/until"
+    connect = partial(PagedSearchClient, transport=transport, pause_file=pause_file, **client_options)
+    return Connection(connect, share, concurrency)
 
 
 def fetch_and_store(
@@ -58,6 +72,8 @@ def fetch_and_store(
     table: str,
     attempts: int = 3,
     backoff_seconds: float = 1.0,
+    item_schema: StructType = ITEM,
+    progress: str | None = None,
 ) -> DataFrame:
     """Store what an unreliable client finds in ``table``, and set aside requests that keep failing.
 
@@ -67,13 +83,16 @@ def fetch_and_store(
     ``failed`` row at position 0 for each request without any.
     """
     requests = read_source(spark, keywords).drop("last_error")
-    items, outcomes = fetch_items(requests, connection, attempts, backoff_seconds, fail_fast=False)
+    fetched = fetch_items(
+        requests, connection, attempts, backoff_seconds, fail_fast=False, item_schema=item_schema, progress=progress
+    )
+    items, outcomes = fetched.items.drop("fetched_at"), fetched.outcomes
     has_failed = F.col("error").isNotNull()
     errors = outcomes.where(has_failed).select("request_id", F.col("error").alias("last_error"))
     stored = items
-    if spark.catalog.tableExists(table):
+    if table_exists(spark, table):
         answered = outcomes.where(~has_failed).select("request_id")
-        stored = items.unionByName(lookup_join(spark.table(table), answered, ["request_id"], "left_anti"))
+        stored = items.unionByName(lookup_join(open_table(spark, table), answered, ["request_id"], "left_anti"))
     load_table(stored, table, create_as=items.schema, rejects=requests.join(errors, "request_id"))
 
     without_items = outcomes.where("n_items = 0").select(

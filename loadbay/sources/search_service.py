@@ -2,34 +2,62 @@
 
 The service answers ``GET <endpoint>?keywords=...&search_index=...&page=N`` with
 ``{"items": [...], "total_pages": N}`` and expects a bearer token. Another protocol needs only
-another ``transport``.
+another ``transport``, which may add the datetime ``replied_at`` to a page.
 """
 
 import json
 import random
 import time
 from collections.abc import Callable, Iterator, Mapping
-from itertools import count
-from typing import Any
+from datetime import datetime
+from typing import Any, Protocol
 from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import Request, urlopen
 
-Transport = Callable[[Mapping[str, Any], Mapping[str, Any]], Mapping[str, Any]]
+from loadbay.operators.fetch import Dated
+from loadbay.schemas import SEARCH
+from loadbay.sources.storage import read_file, write_file
+
+Transport = Callable[[Mapping[str, Any], Mapping[str, Any]], Any]
 
 _TIMEOUT_SECONDS = 30
-_THROTTLED_RETRIES = 5
+
+# How stale a client's knowledge of a pause that another one was asked for may be.
+_PAUSE_CHECK_SECONDS = 0.1
+
+# Columns of a keyword row that organise the run and are no part of the search.
+_BOOKKEEPING = {"request_id", "slice_index"}
+
+
+class Clock(Protocol):
+    def time(self) -> float: ...
+
+    def sleep(self, seconds: float) -> None: ...
 
 
 class Throttled(Exception):
-    """The service asked the client to wait before it asks again."""
+    """The service is busy or faulty, and may be asked again after so many seconds."""
 
-    def __init__(self, seconds: float):
-        super().__init__(f"throttled for {seconds:g} s")
+    def __init__(self, seconds: float, status: int = 429):
+        super().__init__(f"status {status}, retry after {seconds:g} s")
         self.seconds = seconds
 
 
-def https_transport(settings: Mapping[str, Any], query: Mapping[str, Any]) -> Mapping[str, Any]:
+def read_reply(status: int, retry_after: float | None, body: str | bytes | None) -> Any:
+    """The JSON of a successful reply. Statuses 429 and 5xx are worth another try; others are final."""
+    if status == 429 or 500 <= status <= 599:
+        raise Throttled(1.0 if retry_after is None else retry_after, status)
+    if status != 200:
+        raise ConnectionError(f"status {status}")
+    return json.loads(body or "", parse_constant=_refuse_constant)
+
+
+def _refuse_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
+def https_transport(settings: Mapping[str, Any], query: Mapping[str, Any]) -> Any:
     """Fetch one page from ``settings['endpoint']``, authenticated by ``settings['token']``."""
     if not settings["endpoint"].startswith("https://"):
         raise ValueError("the token is only sent to an https endpoint")
@@ -37,40 +65,70 @@ def https_transport(settings: Mapping[str, Any], query: Mapping[str, Any]) -> Ma
     request.add_unredirected_header("Authorization", f"Bearer {settings['token']}")
     try:
         with urlopen(request, timeout=_TIMEOUT_SECONDS) as response:
-            return json.load(response)
+            return read_reply(200, None, response.read())
     except HTTPError as error:
-        if error.code not in (429, 503):
-            raise
-        wait = error.headers.get("Retry-After", "")
-        raise Throttled(float(wait) if wait.isdecimal() else 1.0) from None
+        status, wait = error.code, error.headers.get("Retry-After", "")
+    return read_reply(status, float(wait) if wait.isdecimal() else None, None)
+
+
+def _is_page(answer: Any) -> bool:
+    return isinstance(answer, dict) and type(answer.get("total_pages")) is int and type(answer.get("items")) is list
 
 
 class PagedSearchClient:
-    """Reads every page of a search while keeping to ``settings['requests_per_second']``."""
+    """Reads every page of a search while keeping to ``settings['requests_per_second']``.
 
-    def __init__(self, settings: Mapping[str, Any], transport: Transport = https_transport):
-        self._settings, self._transport = settings, transport
+    A page is tried ``page_attempts`` times. A pause that the service asks for is posted in
+    ``pause_file``, where the other clients of the run see it and wait too.
+    """
+
+    def __init__(
+        self,
+        settings: Mapping[str, Any],
+        transport: Transport = https_transport,
+        page_attempts: int = 6,
+        pause_file: str | None = None,
+        clock: Clock | None = None,
+    ):
+        self._settings, self._transport, self._page_attempts = settings, transport, page_attempts
+        self._pause_file, self._pause_checked, self._clock = pause_file, 0.0, clock or time
         self._interval = 1 / settings["requests_per_second"]
         # Clients that start together begin at different points of the interval.
-        self._next_turn = time.monotonic() + random.uniform(0, self._interval)
+        self._next_turn = self._clock.time() + random.uniform(0, self._interval)
 
-    def search(self, request: Mapping[str, Any]) -> Iterator[Mapping[str, Any] | None]:
-        query = {name: request[name] for name in ("keywords", "search_index")}
-        if None in query.values():
-            return
-        for page in count(1):
+    def search(self, request: Mapping[str, Any]) -> Iterator[Any]:
+        """Every non-null column of the keyword row is sent. The first page says how many there are."""
+        query = {name: value for name, value in request.items() if name not in _BOOKKEEPING and value is not None}
+        page, n_pages = 0, int(query.keys() >= set(SEARCH))
+        while (page := page + 1) <= n_pages:
             answer = self._get({**query, "page": page})
-            yield from answer["items"]
-            if page >= answer["total_pages"]:
-                return
-
-    def _get(self, query: Mapping[str, Any]) -> Mapping[str, Any]:
-        for retries_left in range(_THROTTLED_RETRIES, -1, -1):
-            time.sleep(max(0.0, self._next_turn - time.monotonic()))
-            self._next_turn = time.monotonic() + self._interval
+            if not _is_page(answer):
+                raise ValueError(f"page {page} lacks a whole number total_pages or a list items")
+            n_pages = answer["total_pages"] if page == 1 else n_pages
+            replied_at = answer.get("replied_at")
+            for item in answer["items"]:
+                yield Dated(item, replied_at) if isinstance(replied_at, datetime) else item
+
+    def _get(self, query: Mapping[str, Any]) -> Any:
+        for attempt in range(1, self._page_attempts + 1):
+            while (wait := self._turn() - self._clock.time()) > 0:
+                self._clock.sleep(wait)
+            self._next_turn = self._clock.time() + self._interval
             try:
                 return self._transport(self._settings, query)
             except Throttled as throttled:
-                if not retries_left:
+                self._pause_until(self._clock.time() + throttled.seconds)
+                if attempt == self._page_attempts:
                     raise
-                self._next_turn = max(self._next_turn, time.monotonic() + throttled.seconds)
+
+    def _turn(self) -> float:
+        """When this client may call next, given its own pace and any posted pause."""
+        if self._pause_file and self._clock.time() >= self._pause_checked + _PAUSE_CHECK_SECONDS:
+            self._pause_checked = self._clock.time()
+            self._next_turn = max(self._next_turn, float(read_file(self._pause_file) or 0))
+        return self._next_turn
+
+    def _pause_until(self, instant: float) -> None:
+        self._next_turn = max(self._next_turn, instant)
+        if self._pause_file and instant > float(read_file(self._pause_file) or 0):
+            write_file(self._pause_file, repr(instant).encode())

@@ -2,16 +2,19 @@ import io
 import time
 import uuid
 from collections import Counter
+from pathlib import Path
 from urllib.error import HTTPError
 
 import pytest
+from pyspark.sql.types import StringType, StructField
 
+from loadbay.operators import fetch
 from loadbay.operators.fetch import Connection, fetch_items
 from loadbay.plans.products.fetch import fetch_and_store, fetch_products, service_connection
 from loadbay.schemas import PRODUCT
 from loadbay.sources import search_service
 from loadbay.sources.search_service import PagedSearchClient, Throttled, https_transport
-from loadbay.sources.tables import create_or_replace_table, quarantine_of
+from loadbay.sources.tables import add_columns, create_or_replace_table, quarantine_of
 from tests.support.compare import bag
 from tests.support.products import item, keywords_for
 
@@ -120,3 +123,93 @@ def test_the_https_transport_authenticates_and_reports_throttling(monkeypatch):
         https_transport(SETTINGS, {"page": 2})
     with pytest.raises(ValueError, match="https"):
         https_transport({**SETTINGS, "endpoint": "http://search.example.com"}, REQUEST)
+
+
+class OddItemClient:
+    """Answers with one deliberately odd item, chosen by the phrase."""
+
+    ITEMS = {
+        "fine": item("A"),
+        "mistyped": item("B", amount=1999),
+        "no list": item("C", features="abc"),
+        "no text": item("\ud800"),
+        "branded": item("D", brand="Acme"),
+    }
+
+    def __init__(self, settings):
+        pass
+
+    def search(self, request):
+        return [self.ITEMS[request["keywords"]]]
+
+
+def test_an_odd_item_fails_only_its_request(spark):
+    fetched = fetch_items(keywords_for(spark, *OddItemClient.ITEMS), Connection(OddItemClient), fail_fast=False)
+    assert bag(fetched.items.select("item.asin")) == bag([("A",)])
+    assert [row.error for row in sorted(fetched.outcomes.collect())] == [
+        None,
+        "TypeError: item.price.amount cannot be of type int",
+        "TypeError: item.features cannot be of type str",
+        "TypeError: item.asin is no valid string",
+        "TypeError: item has the unknown members ['brand']",
+    ]
+
+
+def test_a_further_field_is_refused_by_name_until_the_table_has_it(spark, target):
+    keywords = keywords_for(spark, "branded", "mistyped", slices=[1, 2])
+    with pytest.raises(Exception, match=r"unknown members \['brand'\]"):
+        fetch_products(spark, keywords, Connection(OddItemClient), target, slice_index=1)
+    add_columns(spark, target, [StructField("brand", StringType())])
+    fetch_products(spark, keywords, Connection(OddItemClient), target, slice_index=1)
+    assert bag(spark.table(target).select("product_no", "brand")) == bag([("D", "Acme")])
+
+
+class CountingClient:
+    """Leaves a file for each answer, and fails once the folder holds as many as the settings allow."""
+
+    def __init__(self, settings):
+        self.folder, self.budget = Path(settings["folder"]), settings["budget"]
+
+    def search(self, request):
+        if len(list(self.folder.iterdir())) >= self.budget:
+            raise OSError("the service is down")
+        (self.folder / f"{request['request_id']}-{uuid.uuid4().hex}").touch()
+        return [item(str(request["request_id"]))]
+
+
+def test_a_restart_skips_the_stored_answers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(fetch, "REQUESTS_PER_TASK", 8)
+    (calls := tmp_path / "calls").mkdir()
+    keywords, progress = keywords_for(spark, *["a"] * 40), str(tmp_path / "progress")
+
+    def run(budget):
+        return fetch_items(
+            keywords, Connection(CountingClient, {"folder": str(calls), "budget": budget}, 1), progress=progress
+        )
+
+    with pytest.raises(Exception, match="the service is down"):
+        run(25)
+    assert sorted(int(row.item.asin) for row in run(1000).items.collect()) == list(range(40))
+    assert len(list(calls.iterdir())) < 40 + 15
+    assert run(0).outcomes.count() == 40
+
+
+def test_a_pause_asked_of_one_client_holds_back_the_others(tmp_path):
+    def refusing(settings, query):
+        raise Throttled(0.3)
+
+    def answering(settings, query):
+        return {"items": [(time.time(), query)], "total_pages": 1}
+
+    settings, pause_file, began = {"requests_per_second": 1_000}, str(tmp_path / "pause"), time.time()
+    with pytest.raises(Throttled):
+        list(PagedSearchClient(settings, refusing, 1, pause_file).search(REQUEST))
+    request = {**REQUEST, "request_id": 1, "max_price": 20, "brand": None}
+    [(answered, query)] = PagedSearchClient(settings, answering, 1, pause_file).search(request)
+    assert answered - began >= 0.3
+    assert query == {**REQUEST, "max_price": 20, "page": 1}
+
+
+def test_short_harmless_settings_are_not_masked():
+    connection = Connection(ScriptedClient, {"region": "us", "api_key": "k1"})
+    assert connection.describe(OSError("status refused for k1")) == "OSError: status refused for ***"
