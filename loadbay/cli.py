@@ -8,8 +8,9 @@ from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadbay.operators.fetch import Connection
 from loadbay.operators.products import Shop
-from loadbay.plans.images import archive, manifest, packing, product_pictures
+from loadbay.plans.images import archive, download, manifest, packing, product_pictures
 from loadbay.plans.keywords import phrases, redundancy, workload
 from loadbay.plans.models import departments, image_labels, price_model, styles
 from loadbay.plans.people import feed, load
@@ -21,19 +22,23 @@ from loadbay.plans.products import (
     ingest,
     price_history,
     prices,
+    quota,
     reach,
     slices,
     upsert,
+    widen,
 )
 from loadbay.plans.text import vocabulary, word_count
-from loadbay.schemas import PRODUCT
-from loadbay.session import STATE_ON_DISK, get_session
+from loadbay.schemas import BRANDED_RESULTS, PRODUCT
+from loadbay.session import get_session
 from loadbay.sources.datasets import read_inbox, read_source
 from loadbay.sources.images import ImageFolder
-from loadbay.sources.tables import create_table, unused_loads
+from loadbay.sources.shards import recover_shards
+from loadbay.sources.storage import qualify
+from loadbay.sources.tables import create_table, restore_load, table_history, unused_loads
 from loadbay.sources.text import read_lines
-from loadbay.sources.tfrecord import verify_tfrecords
-from loadbay.streaming import images, intake, latency, listings, monitors, throttle, words
+from loadbay.sources.tfrecord import SUFFIX, verify_tfrecords
+from loadbay.streaming import answers, images, intake, latency, listings, monitors, sinks, throttle, words
 
 Job = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -67,6 +72,7 @@ _REPORTS = {
         prices.price_outliers,
         prices.typed_product_prices,
         product_pictures.missing_product_images,
+        quota.service_quota_audit,
         reach.approx_distinct_products,
         reach.approx_slice_overlap,
         redundancy.duplicate_keywords,
@@ -100,8 +106,11 @@ _OPTIONS = {
     "labels": dict(help="the table that says what each label stands for"),
     "manifest": dict(help="a pattern of manifest files"),
     "name": dict(choices=sorted(_REPORTS), metavar="NAME", help="one of %(choices)s"),
+    "number": dict(type=int, help="the number of a change, as list-loads shows it"),
     "output": dict(help="a new folder for the result, as Parquet"),
+    "pages": dict(help=f"the service's recorded replies: {_SOURCE}"),
     "prefix": dict(help="the path that the shards' names start with"),
+    "progress": dict(default=None, help="this crawl's own folder; give it again to resume after a stop"),
     "quarantine": dict(help="the table for rejected lines"),
     "rate": dict(type=float, help="the quota of all tasks together, in requests per second"),
     "redo": dict(type=int, nargs="+", default=(), help="ingest just these slices, again"),
@@ -110,13 +119,16 @@ _OPTIONS = {
     "shards": dict(type=int, default=None, help="how many shards; by default about 256 MB each"),
     "shard_folder": dict(help="a folder of TFRecord files"),
     "slice": dict(type=int, default=None, help="search only the keywords of this slice"),
+    "start_from": dict(default=None, help="Parquet data that the new table holds at first; it is never changed"),
     "stored": dict(help=f"the stored products: {_SOURCE}"),
     "strict": dict(action="store_true", default=False, help="fail instead of quarantining"),
-    "table": dict(help="the target table"),
+    "suffix": dict(default=SUFFIX, help="what the shards' names end in; default: %(default)s"),
+    "table": dict(help="the target table's name or, for an unpartitioned one, its folder"),
     "token_variable": dict(help="the environment variable that holds the service's token"),
     **{f.name: dict(default=f.default, help="default: %(default)s") for f in fields(Shop)},
 }
 _SHOP = [field.name for field in fields(Shop)]
+_SERVICE = ["endpoint", "token_variable", "rate", "concurrency", "attempts"]
 _STREAM = ["inbox", "table", "checkpoint"]
 
 _JOBS: dict[Job, Sequence[str]] = {}
@@ -138,10 +150,52 @@ def _queue(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return read_inbox(spark, args.inbox, "keyword_queue")
 
 
-@_job("table")
+def _service(args: argparse.Namespace, **client_options) -> Connection:
+    settings = {"endpoint": args.endpoint, "token": os.environ[args.token_variable]}
+    return fetch.service_connection(settings, args.rate, args.concurrency, **client_options)
+
+
+@_job("table", "start_from")
 def create_product_table(spark, args):
-    """Create an empty product table."""
-    create_table(spark, args.table, PRODUCT)
+    """Create a product table."""
+    create_table(spark, args.table, PRODUCT, args.start_from)
+
+
+@_job("table", "start_from")
+def create_results_table(spark, args):
+    """Create a table of search results for answer-queue to keep current."""
+    create_table(spark, args.table, BRANDED_RESULTS, args.start_from)
+
+
+@_job("table")
+def list_loads(spark, args):
+    """Print the finished changes of a table."""
+    for commit in table_history(spark, args.table):
+        print(commit["number"], commit["at"], commit["action"], commit.get("location", ""))
+
+
+@_job("table", "number")
+def restore_table(spark, args):
+    """Give a table back the rows that it had after an earlier change."""
+    restore_load(spark, args.table, args.number)
+
+
+@_job("table", "output")
+def export_table(spark, args):
+    """Write out the current rows of a table."""
+    read_source(spark, args.table).write.parquet(args.output)
+
+
+@_job("table")
+def compact_table(spark, args):
+    """Fold the batches of a table that a stream fills, between its runs."""
+    sinks.compact(spark, args.table)
+
+
+@_job("pages", "table")
+def widen_product_table(spark, args):
+    """Add the item fields that the service has begun to send to the product table."""
+    widen.widen_table(read_source(spark, args.pages), args.table)
 
 
 @_job("table")
@@ -169,12 +223,18 @@ def upsert_products(spark, args):
     upsert.upsert_products(spark, args.keywords, args.results, args.table, _shop(args))
 
 
-@_job("keywords", "table", "endpoint", "token_variable", "rate", "concurrency", "attempts", *_SHOP)
+@_job("keywords", "table", *_SERVICE, "slice", "progress", *_SHOP)
 def fetch_products(spark, args):
     """Replace the product table with what the remote search service answers."""
-    settings = {"endpoint": args.endpoint, "token": os.environ[args.token_variable]}
-    connection = fetch.service_connection(settings, args.rate, args.concurrency)
-    fetch.fetch_products(spark, args.keywords, connection, args.table, _shop(args), args.attempts)
+    resumable = {"slice_index": args.slice, "progress": args.progress}
+    fetch.fetch_products(spark, args.keywords, _service(args), args.table, _shop(args), args.attempts, **resumable)
+
+
+@_job("stored", "images", "table", "concurrency")
+def download_images(spark, args):
+    """Download the products' main pictures that the image folder lacks."""
+    connection = Connection(download.WebClient, concurrency=args.concurrency)
+    download.download_pictures(spark, args.stored, connection, args.images, args.table)
 
 
 @_job("results", "table")
@@ -225,6 +285,12 @@ def repack_shards(spark, args):
     archive.repack_shards(spark, args.shard_folder, args.prefix, args.shards)
 
 
+@_job("prefix", "suffix")
+def recover_shard_set(spark, args):
+    """Settle a set of shards whose run died while publishing it."""
+    recover_shards(qualify(spark, args.prefix), args.suffix)
+
+
 @_job("input", "prefix")
 def count_words(spark, args):
     """Count the words of text files and print the run's metrics."""
@@ -262,6 +328,12 @@ def ingest_queue(spark, args):
     intake.ingest_queue(_queue(spark, args), results, args.table, args.checkpoint, _shop(args))
 
 
+@_job(*_STREAM, *_SERVICE)
+def answer_queue(spark, args):
+    """Fetch the searches of the pending keyword messages into the table of search results."""
+    answers.answer_queue(_queue(spark, args), _service(args, page_attempts=args.attempts), args.table, args.checkpoint)
+
+
 @_job(*_STREAM)
 def throttle_queue(spark, args):
     """Let each queued search through at most once an hour."""
@@ -322,6 +394,7 @@ def report(spark, args):
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="loadbay")
+    parser.add_argument("--warehouse", help="the folder in which named tables are kept; by default Spark's")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job, options in _JOBS.items():
         name = job.__name__.replace("_", "-")
@@ -335,5 +408,5 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(arguments)
-    settings = STATE_ON_DISK if "checkpoint" in args else None
+    settings = {"spark.sql.warehouse.dir": args.warehouse} if args.warehouse else None
     args.job(get_session(f"loadbay {args.job.__name__}", settings), args)

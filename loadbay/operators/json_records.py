@@ -19,13 +19,17 @@ from loadbay.operators.conform import is_repeated
 VERDICTS = ["not_object", "unknown_field", "bad_type", "missing_required", "null_element", "ok"]
 _NOT_OBJECT, _UNKNOWN_FIELD, _BAD_TYPE, _MISSING_REQUIRED, _NULL_ELEMENT, _OK = range(len(VERDICTS))
 
+_REPEATED_MEMBERS = "spark.sql.variant.allowDuplicateKeys"
+
 
 def parse_objects(lines: DataFrame, column: str = "payload") -> DataFrame:
     """Add variant ``object``, null unless the whole text is one well-formed JSON object.
 
-    Of members with the same name the last counts; this is switched on for the session.
+    Of members with the same name the last counts. Spark has only a session setting for that, so it
+    is switched on if the session has made no choice, and otherwise left as it is.
     """
-    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if lines.sparkSession.conf.get(_REPEATED_MEMBERS, None) is None:
+        lines.sparkSession.conf.set(_REPEATED_MEMBERS, "true")
     text = F.col(column)
     # Spark's parser ignores whatever follows the first value. Placed in a list ahead of its own
     # hash, a text is whole exactly if that hash comes out as the second element.

@@ -79,4 +79,20 @@ DATASETS = {
     "text_lines": _record(line_id=_LONG, file_name=_TEXT, line=_TEXT),
     "person_ids": _record(entry_id=_LONG, record_id=_TEXT),
     "person_feed": _record(line_id=_LONG, payload=_TEXT),
+    "search_pages": _record(
+        reply_id=_LONG,
+        keywords=_TEXT,
+        search_index=_TEXT,
+        page=_LONG,
+        status=_LONG,
+        retry_after=_LONG,
+        body=_TEXT,
+        replied_at=_TIME,
+    ),
 }
+
+# Search results as the service sends them today, with the brand that earlier recordings lack.
+BRANDED_RESULTS = _record(
+    **{field.name: field.dataType for field in DATASETS["search_results"]}
+    | {"item": StructType([*ITEM, StructField("brand", _TEXT)])}
+)

@@ -11,20 +11,14 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash instead of sort where a join's partitions turn out this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Of JSON members with the same name the last counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Otherwise every run of a stream starts its own Python workers and compiles its code anew.
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
-# The streams keep state for as long as a late row may come, which is more than a heap should hold.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def get_session(name: str = "loadbay", settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one with this package's defaults and ``settings`` on top."""

@@ -6,7 +6,8 @@ batch costs only what it changes.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,20 +15,58 @@ from pyspark.sql import functions as F
 from loadbay.errors import LoadRefused
 from loadbay.functions.times import DAY
 from loadbay.sources.storage import exists, qualify
-from loadbay.sources.tables import partitions, replace_partitions
+from loadbay.sources.tables import (
+    create_view,
+    finish_last_commit,
+    last_commit,
+    open_table,
+    partitions,
+    replace_partitions,
+    table_exists,
+)
 
 BATCH_ID = "batch_id"
 
+# State is kept for as long as a late row may come, which is more than a heap should hold.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the stored rows would cost a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def run_until_idle(
     stream: DataFrame, table: str, checkpoint: str, handle: Callable[[DataFrame, int], None]
 ) -> None:
-    """Pass everything that is pending to ``handle``, which fills ``table``, and then stop."""
+    """Pass everything that is pending to ``handle``, which fills ``table``, and then stop.
+
+    State lives in RocksDB unless the session names another store.
+    """
     spark = stream.sparkSession
-    if spark.catalog.tableExists(table) and not exists(qualify(spark, checkpoint)):
-        raise LoadRefused(f"{table} exists, but was not written with checkpoint {checkpoint}")
+    if table_exists(spark, table):
+        if not exists(qualify(spark, checkpoint)):
+            raise LoadRefused(f"{table} exists, but was not written with checkpoint {checkpoint}")
+        finish_last_commit(spark, _log_behind(spark, table)[0])
     writer = stream.writeStream.foreachBatch(handle).trigger(availableNow=True)
-    writer.outputMode("update").start(checkpointLocation=checkpoint).awaitTermination()
+    # A stream copies the session's settings when it starts.
+    with _defaults(spark, _STATE_ON_DISK):
+        running = writer.outputMode("update").start(checkpointLocation=checkpoint)
+    running.awaitTermination()
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def append_batch(rows: DataFrame, table: str, batch_id: int) -> None:
@@ -41,7 +80,7 @@ def append_batch(rows: DataFrame, table: str, batch_id: int) -> None:
 
 def earlier_batches(spark: SparkSession, table: str, batch_id: int) -> DataFrame:
     """``table`` as it was before a batch, also while that batch is replayed."""
-    return spark.table(table).where(F.col(BATCH_ID) < batch_id)
+    return open_table(spark, table).where(F.col(BATCH_ID) < batch_id)
 
 
 def reaching_back(log: DataFrame, arrivals: DataFrame, span: int) -> DataFrame:
@@ -74,7 +113,13 @@ def merge_batch(rows: DataFrame, table: str, merges: Mapping[str, str], batch_id
 
 def _create_view(rows: DataFrame, view: str, log: str, merges: Mapping[str, str]) -> None:
     columns = ", ".join(f"{merges.get(name, name)} AS {name}" for name in rows.columns)
-    rows.sparkSession.sql(f"CREATE VIEW IF NOT EXISTS {view} AS SELECT {columns} FROM {log} GROUP BY ALL")
+    create_view(rows.sparkSession, view, f"SELECT {columns} FROM {log} GROUP BY ALL", over=log, merges=dict(merges))
+
+
+def _log_behind(spark: SparkSession, table: str) -> tuple[str, Mapping[str, str]]:
+    """The table that holds the batches of ``table``, and how its rows merge if it is keyed."""
+    commit = last_commit(spark, table) or {}
+    return commit.get("over", table), commit.get("merges", {})
 
 
 def newest_versions(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -92,17 +137,20 @@ def maintain_aggregate(aggregate: DataFrame, table: str, keys: Sequence[str], ch
     run_until_idle(aggregate, table, checkpoint, handle)
 
 
-def compact(spark: SparkSession, table: str, keys: Sequence[str]) -> None:
-    """Fold the changes of an upserted table into one partition, between runs, to keep reads cheap.
+def compact(spark: SparkSession, table: str) -> None:
+    """Fold the batches of any table that a stream fills into one partition, between runs, to keep reads cheap.
 
-    The last batch is left alone, since it may yet be replayed. Readers see the same rows throughout.
+    A keyed table's log shrinks to one row per key; the rows of any other table just move together.
+    The last batch is left alone, since it may yet be replayed.
     """
-    changes = changes_of(table)
-    settled = sorted(partitions(spark, changes))[:-1]
+    log, merges = _log_behind(spark, table)
+    finish_last_commit(spark, log)
+    settled = sorted(partitions(spark, log))[:-1]
     if len(settled) < 2:
         return
-    folded = newest_versions(earlier_batches(spark, changes, settled[-1] + 1), keys)
-    replace_partitions(folded.withColumn(BATCH_ID, F.lit(settled[-1])), changes, BATCH_ID, settled[-1:])
-    for batch_id in settled[:-1]:
-        # The table is external, so this leaves the files where they are.
-        spark.sql(f"ALTER TABLE {changes} DROP PARTITION ({BATCH_ID} = {batch_id})")
+    folded = earlier_batches(spark, log, settled[-1] + 1)
+    if merges:
+        keys = [name for name in folded.columns if name not in (*merges, BATCH_ID)]
+        folded = folded.groupBy(keys).agg(*(F.expr(merge).alias(name) for name, merge in merges.items()))
+    renumbered = folded.withColumn(BATCH_ID, F.lit(settled[-1]))
+    replace_partitions(renumbered, log, BATCH_ID, settled[-1:], superseding=settled[:-1])

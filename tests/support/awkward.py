@@ -45,6 +45,7 @@ def write_awkward_datasets(folder: Path, seed: int = 11) -> str:
         text_lines=_text_lines(random),
         person_ids=_person_ids(),
         person_feed=_person_feed(random),
+        search_pages=_pages(random, searches),
     )
     return str(folder)
 
@@ -196,3 +197,28 @@ def _person_feed(random: Random) -> list:
         record.update(random.choice([{}] * 12 + [{"fullname": None}, {"phoneNumber.number": 1}]))
         payloads.append(json.dumps(record))
     return list(enumerate(payloads))
+
+
+def _pages(random: Random, searches: list) -> list:
+    items = [None, {}, {"asin": "P1", "title": "é😀", "brand": "b"}, {"asin": "P2", "l_image": {"url": None}}] * 12
+    items += [
+        7,
+        {"price": {"amount": 1999}},
+        {"features": "no list"},
+        {"l_image": {"size": 1}},
+        {"Rank": 1, "stars": 4.5},
+    ]
+    broken = [None, "", "<html>", '{"total_pages":1,"items":[', '{"items":[]}', '{"total_pages":1.0,"items":[]}']
+    rows = []
+    for search in searches:
+        for page in (1, 2):
+            for _ in range(random.choice([0, 1, 4, 4, 4, 4])):
+                sound = json.dumps(
+                    {"total_pages": random.choice([0, 1, 2, 2 * page]), "items": random.choices(items, k=2)}
+                )
+                status, body = random.choice(
+                    [200] * 9 + [429, 429, 503, 500, 403]
+                ), random.choice([sound] * 40 + broken)
+                at = START + timedelta(seconds=3540 + 30 * random.randrange(6), microseconds=random.choice([0, 0, 1]))
+                rows.append((len(rows) * 30_000, *search, page, status, random.choice([None, 30, 60]), body, at))
+    return rows

@@ -8,17 +8,18 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from loadbay.cli import main
 from loadbay.errors import LoadRefused
 from loadbay.plans.images.packing import read_image_records
 from loadbay.schemas import DATASETS
 from loadbay.sources.datasets import read_inbox
-from loadbay.sources.tables import partitions, quarantine_of
+from loadbay.sources.tables import open_table, partitions, quarantine_of
 from loadbay.streaming.images import pack_arriving_images
 from loadbay.streaming.intake import drain_queue, ingest_queue
 from loadbay.streaming.latency import track_latency
 from loadbay.streaming.listings import alert_price_drops, track_latest_listings
 from loadbay.streaming.monitors import track_bursts, track_hourly_load
-from loadbay.streaming.sinks import changes_of, compact
+from loadbay.streaming.sinks import append_batch, changes_of, compact, merge_batch
 from loadbay.streaming.throttle import throttle_queue
 from loadbay.streaming.words import track_word_counts
 from tests.support.awkward import START
@@ -172,7 +173,7 @@ def test_a_price_drop_is_reported_once(spark, deliver, with_replay, table, check
 def test_word_counts_survive_restarts_and_compaction(spark, deliver, with_replay, table, checkpoint):
     for line in ("a a b", "a a b", "c"):
         track_word_counts(deliver("text_lines", (1, "f", line)), table, checkpoint)
-    compact(spark, table, ["word"])
+    compact(spark, table)
     assert partitions(spark, changes_of(table)) == {1, 2}
     with_replay(track_word_counts, deliver("text_lines", (1, "f", "c a")), table, checkpoint)
     assert bag(spark.table(table)) == bag([("a", 5, 3), ("b", 2, 2), ("c", 2, 2)])
@@ -184,7 +185,28 @@ def test_arriving_lines_add_shards_and_leave_finished_ones(spark, tmp_path, deli
     finished = {shard: shard.stat().st_mtime_ns for shard in tmp_path.glob("out/*")}
     with_replay(pack_arriving_images, deliver("manifest_lines", (3, "a,1"), (4, "_b,2"), (5, "c,3")), *places)
     assert all(shard.stat().st_mtime_ns == written for shard, written in finished.items())
-    assert not list(tmp_path.glob("out/_*"))
+    assert not list(tmp_path.glob("**/*.replaced"))
     records = read_image_records(spark, f"{tmp_path}/out").select("label", "content")
     assert bag(records) == bag([(1, b"A"), (1, b"A"), (2, b"")])
     assert bag(spark.table(table).select("line_id", "problem")) == bag([(2, "no_label"), (5, "missing_file")])
+
+
+def test_state_goes_to_disk_without_a_change_to_the_session(spark, tmp_path, deliver, table, checkpoint):
+    drain_queue(deliver("keyword_queue", message(1, "a")), table, checkpoint)
+    assert list(tmp_path.glob("checkpoint/state/**/*.changelog"))
+    assert not list(tmp_path.glob("checkpoint/state/**/*.delta"))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_increments_and_plain_logs_can_be_compacted(spark, table):
+    for batch_id in range(4):
+        rows = spark.sql(f"SELECT 'k' AS key, {batch_id + 1}L AS n")
+        merge_batch(rows, table, {"n": "sum(n)"}, batch_id)
+        append_batch(rows, f"{table}_events", batch_id)
+    for name in (table, f"{table}_events"):
+        main(["compact-table", "--table", name])
+    assert bag(spark.table(f"{table}_increments")) == bag([("k", 6, 2), ("k", 4, 3)])
+    assert bag(spark.table(f"{table}_events")) == bag([("k", 1, 2), ("k", 2, 2), ("k", 3, 2), ("k", 4, 3)])
+    spark.sql(f"DROP VIEW {table}")
+    spark.sql(f"DROP TABLE {table}_increments")
+    assert bag(open_table(spark, table)) == bag([("k", 10)])
