@@ -1,10 +1,12 @@
 """Reading corpus tables, and applying an operator's verdicts to the documents."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from loadbay.runtime import materialize
+from loadbay.runtime import distill
 from loadbay.sources.datasets import dataset_path
 
 
@@ -25,17 +27,21 @@ def texts_of(docs: DataFrame, **more: str) -> DataFrame:
     return pick(docs, doc_id="long", text="string", **more).fillna({"text": ""})
 
 
-def keep_documents(docs: DataFrame, verdicts: DataFrame, stays: Column, once: bool = False) -> DataFrame:
+def keep_documents(
+    docs: DataFrame, judge: Callable[[DataFrame], DataFrame], stays: Column, once: bool = False
+) -> DataFrame:
     """The rows of ``docs``, with all their columns, for whose ``doc_id`` the aggregate ``stays`` holds.
 
-    ``verdicts`` has a row for each row of ``docs``. Rows that share an id, null included, share their
-    fate. With ``once``, only the first in column order stays of rows that are equal in id and text.
+    ``judge`` gives a verdict for each row. Only the exceptions are kept of its work, so texts are shuffled
+    only if those are too many to broadcast. Rows that share an id, null included, share their fate. With
+    ``once``, only the first in column order stays of rows that are equal in id and text.
     """
-    exceptions = materialize(
-        verdicts.groupBy(_id_key(F.col("doc_id")).alias("id"))
-        .agg(stays.alias("stays"), F.count("*").alias("rows"))
-        .where("NOT stays OR rows > 1")
-    )
+
+    def find_exceptions() -> DataFrame:
+        by_id = judge(docs).groupBy(_id_key(F.col("doc_id")).alias("id"))
+        return by_id.agg(stays.alias("stays"), F.count("*").alias("rows")).where("NOT stays OR rows > 1")
+
+    exceptions = distill(find_exceptions)
     numbered = _numbered(docs)
     doc_id, text = (F.col(numbered.columns[docs.columns.index(name)]) for name in ("doc_id", "text"))
     kept = numbered.withColumn("id", _id_key(doc_id)).join(exceptions.where("NOT stays"), "id", "left_anti")

@@ -10,7 +10,9 @@ IN_MAIN, IN_ARTICLE, IN_PROSE, IN_CHROME, _IN_LINK, _HIDDEN = (1 << bit for bit
 
 # HTML elements and ARIA roles, by what they mean for the text inside.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_INVISIBLE = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_INVISIBLE = set(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _PROSE = set("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
 _CHROME = set("aside dialog footer form menu nav".split())
 _CONTAINERS = set(

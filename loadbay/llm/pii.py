@@ -53,7 +53,8 @@ def train_span_classifier(proposals: DataFrame) -> SpanClassifier:
     votes = np.array([row.votes for row in patterns], float).reshape(-1, len(LABELERS))
     features = [[*(row.kind == kind for kind in KINDS), *row.votes, *row.traits] for row in patterns]
     accuracies = estimate_accuracies(votes, counts)
-    weights = fit_logistic(np.array(features, float).reshape(-1, len(names)), posterior(votes, accuracies), counts, _RIDGE)
+    soft_labels = posterior(votes, accuracies)
+    weights = fit_logistic(np.array(features, float).reshape(-1, len(names)), soft_labels, counts, _RIDGE)
     return SpanClassifier(dict(zip(LABELERS, accuracies.tolist())), dict(zip(names, weights.tolist())))
 
 
@@ -73,5 +74,7 @@ def find_personal_data(
     threshold = log(min_probability / (1 - min_probability))
     accepted = F.filter("candidates", lambda found: found["base"] | (classifier.log_odds(found) >= threshold))
     kinds = F.lit(list(KINDS))
-    spans = F.transform(accepted, lambda found: span(found, found["kind"], F.array_position(kinds, found["kind"]), found["base"]))
+    spans = F.transform(
+        accepted, lambda found: span(found, found["kind"], F.array_position(kinds, found["kind"]), found["base"])
+    )
     return proposals.select("doc_id", settle(spans).alias("spans"))

@@ -29,6 +29,7 @@ _STREET_TYPES = "Avenue|Ave|Boulevard|Blvd|Court|Drive|Lane|Place|Road|Rd|Square
 
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _CAPITALISED = r"\p{Lu}\p{Ll}++"
+_LINKING_WORDS = "address|at|is|me|no|number|on|us"
 _OTHER_USES = "build|commit|invoice|isbn|model|order|part|ref|release|section|serial|sku|ticket|tracking|version"
 
 
@@ -127,7 +128,9 @@ FINDERS = (
         lambda value: F.lit(True),
     ),
     Finder("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", "[0-9]", KINDS["ip"].well_formed),
-    Finder("card", r"[0-9](?:[\x20-]?[0-9]){12,}+", "[0-9]", lambda value: _has_digits(14, 19)(value) & _passes_luhn(value)),
+    Finder(
+        "card", r"[0-9](?:[\x20-]?[0-9]){12,}+", "[0-9]", lambda value: _has_digits(14, 19)(value) & _passes_luhn(value)
+    ),
     Finder("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "[0-9]", KINDS["phone"].well_formed),
     Finder("email", r"(?<![\w.+-])[\w.+-]++ ?[\[(]at[\])] ?[\w-]++(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]++)++", r"at[\])]"),
     Finder("ip", r"(?<![\w:])\p{XDigit}{1,4}(?::\p{XDigit}{1,4}){7}", "[0-9]"),
@@ -144,8 +147,8 @@ def _by_kind(candidate: Column, opinion: Callable[[Kind], Column]) -> Column:
 
 
 def _after_cue(candidate: Column, words: str) -> Column:
-    """Whether one of ``words`` precedes the candidate, with at most two other words in between."""
-    return candidate["before"].rlike(rf"(?iu)(?<!\p{{L}})(?:{words})(?:\W+(?:is|me|at|us|on|no|number|address)){{0,2}}\W*$")
+    """Whether one of ``words`` precedes the candidate, with at most two linking words in between."""
+    return candidate["before"].rlike(rf"(?iu)(?<!\p{{L}})(?:{words})(?:\W+(?:{_LINKING_WORDS})){{0,2}}\W*$")
 
 
 def _is_fragment(candidate: Column) -> Column:

@@ -54,8 +54,9 @@ def train_text_classifier(docs: DataFrame, labels: DataFrame, max_examples: int
     Null labels and ids are ignored, and the labels and texts of one id are averaged. Unless both good
     and bad examples exist, the classifier gives every text even odds.
     """
-    labelled = pick(labels, doc_id="long", quality="double").dropna().groupBy("doc_id").agg(F.avg("quality").alias("quality"))
-    drawn = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    labelled = pick(labels, doc_id="long", quality="double").dropna()
+    averaged = labelled.groupBy("doc_id").agg(F.avg("quality").alias("quality"))
+    drawn = averaged.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     texts = use_all_cores(texts_of(docs)).join(F.broadcast(drawn), "doc_id")
     schema = ", ".join(["doc_id long", *(f"{name} double" for name in ("quality", *SIGNALS))])
     described = map_batches(texts, _describe_examples, schema).dropna()
@@ -77,7 +78,8 @@ def _signals(batch: pa.RecordBatch) -> np.ndarray:
 
 def _describe_examples(batches: Batches) -> Batches:
     for batch in batches:
-        yield pa.record_batch({"doc_id": batch["doc_id"], "quality": batch["quality"], **dict(zip(SIGNALS, _signals(batch).T))})
+        signals = dict(zip(SIGNALS, _signals(batch).T))
+        yield pa.record_batch({"doc_id": batch["doc_id"], "quality": batch["quality"], **signals})
 
 
 def _weigh_texts(batches: Batches, classifier: TextClassifier) -> Batches:

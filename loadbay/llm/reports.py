@@ -36,15 +36,10 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """Where each piece of ``docs`` lies among sequences of up to 2,048 tokens, with the CRC-32 of its ids."""
-    pieces = decompose(docs, max_length=2048, end_id=1)
-    return bucket_sequences(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
-
-
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The :func:`packing_manifest` of all documents."""
-    return packing_manifest(read_table(spark, data_dir, "documents"))
+    """Where each piece of a document lies among sequences of up to 2,048 tokens, with the CRC-32 of its ids."""
+    pieces = decompose(read_table(spark, data_dir, "documents"), max_length=2048, end_id=1)
+    return bucket_sequences(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +111,8 @@ def _span_summary(findings: DataFrame, base_kinds: Iterable[str]) -> DataFrame:
         return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(texts, ",")
 
     return findings.select(
         "doc_id",

@@ -17,6 +17,7 @@ from loadbay.llm.corpus import pick
 from loadbay.llm.spans import find_matches, settle, span
 from loadbay.operators.skew import lookup_join, narrow_to, use_all_cores
 from loadbay.runtime import materialize, scratch_folder
+from loadbay.sources.storage import make_folder, qualify
 
 LEDGER = "blob binary, scanned_with array<string>, findings array<struct<rule string, start int, end int>>"
 
@@ -55,7 +56,10 @@ RULES = (
 
 
 def scan_history(
-    versions: DataFrame, keys: Sequence[str] = ("doc_id",), ledger_path: str | None = None, rules: Sequence[Rule] = RULES
+    versions: DataFrame,
+    keys: Sequence[str] = ("doc_id",),
+    ledger_path: str | None = None,
+    rules: Sequence[Rule] = RULES,
 ) -> DataFrame:
     """Per row of ``versions``: its ``keys``, such as path and commit, its ``blob`` and the ``spans`` of its ``text``.
 
@@ -67,7 +71,7 @@ def scan_history(
     """
     spark = versions.sparkSession
     ledger_path = ledger_path or scratch_folder(spark, "ledger").uri
-    spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{LEDGER}>>"))).write.mode("append").parquet(ledger_path)
+    make_folder(qualify(spark, ledger_path))
 
     types = dict(reversed(versions.dtypes))
     text = F.coalesce("text", F.lit(""))
@@ -79,7 +83,8 @@ def scan_history(
     if not pending.isEmpty():
         contents = narrow_to(addressed.drop("place"), pending, ["blob"]).dropDuplicates(["blob"])
         findings = F.concat(*(_scan(rule) for rule in rules)).alias("findings")
-        contents.join(pending, "blob").select("blob", "scanned_with", findings).write.mode("append").parquet(ledger_path)
+        scanned = contents.join(pending, "blob").select("blob", "scanned_with", findings)
+        scanned.write.mode("append").parquet(ledger_path)
 
     current = _current_findings(spark.read.schema(LEDGER).parquet(ledger_path), rules)
     return lookup_join(places, current, ["blob"], "left").select(
@@ -96,11 +101,11 @@ def _unseen(places: DataFrame, ledger: DataFrame, rules: Sequence[Rule]) -> Data
 
 
 def _scan(rule: Rule) -> Column:
-    matches = F.filter(find_matches(F.col("text"), rule.pattern), lambda match: match["value"].rlike(rule.check))
-    found = F.transform(
-        matches,
-        lambda match: F.struct(F.lit(rule.version).alias("rule"), match["start"].alias("start"), match["end"].alias("end")),
-    )
+    def finding(match: Column) -> Column:
+        return F.struct(F.lit(rule.version).alias("rule"), match["start"].alias("start"), match["end"].alias("end"))
+
+    matches = find_matches(F.col("text"), rule.pattern)
+    found = F.transform(F.filter(matches, lambda match: match["value"].rlike(rule.check)), finding)
     return F.when(F.array_contains("scanned_with", rule.version), found).otherwise(F.array())
 
 

@@ -22,6 +22,7 @@ from loadbay.runtime import Batches, map_batches, materialize
 HASH_SEED = 42
 
 _SHINGLES_AT_ONCE = 1 << 16
+_SCREENED_BUCKET = 32
 _BUCKET = ["mask", "visible"]
 
 
@@ -125,11 +126,22 @@ def _finer_masks(parents: list[int], radius: int) -> Column:
 
 def _link_buckets(batches: Batches, radius: int) -> Batches:
     for batch in batches:
-        edges = {edge for bucket in batch["members"] for edge in _spanning_edges(bucket.values.to_numpy(), radius)}
+        buckets = batch["members"].filter(_may_hold_links(batch["members"], radius))
+        edges = {edge for bucket in buckets for edge in _spanning_edges(bucket.values.to_numpy(), radius)}
         ends = np.array(list(edges), np.int64).reshape(-1, 2)
         yield pa.record_batch({"a": ends[:, 0], "b": ends[:, 1]})
 
 
+def _may_hold_links(buckets: pa.ListArray, radius: int) -> np.ndarray:
+    """In a large corpus most buckets are small chance meetings; this rules those out for a whole batch at once."""
+    members, owners = buckets.flatten().to_numpy().view(np.uint64), buckets.value_parent_indices().to_numpy()
+    promising = buckets.value_lengths().to_numpy() > _SCREENED_BUCKET
+    for shift in range(1, _SCREENED_BUCKET):
+        near = np.bitwise_count(members[shift:] ^ members[:-shift]) <= radius
+        promising[owners[shift:][near & (owners[shift:] == owners[:-shift])]] = True
+    return promising
+
+
 def _spanning_edges(members: np.ndarray, radius: int) -> Iterator[tuple[int, int]]:
     """Join each member of a bucket to the smallest one that it reaches within the bucket."""
     unreached = np.sort(members)

@@ -68,10 +68,10 @@ def settle(spans: Column) -> Column:
     """Sort findings and leave out those, other than ``base`` ones, that lie within an earlier one."""
 
     def uncovered(ordered: Column) -> Column:
-        return bind(
-            running(ordered["end"], F.greatest),
-            lambda reach: F.filter(ordered, lambda own, at: own["base"] | (at == 0) | (own["end"] > F.get(reach, at - 1))),
-        )
+        def beyond(reach: Column) -> Column:
+            return F.filter(ordered, lambda own, at: own["base"] | (at == 0) | (own["end"] > F.get(reach, at - 1)))
+
+        return bind(running(ordered["end"], F.greatest), beyond)
 
     return F.transform(bind(F.sort_array(spans), uncovered), lambda own: own.dropFields("rank"))
 

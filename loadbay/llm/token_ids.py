@@ -50,7 +50,8 @@ class Encoder:
         is_new = np.ones(len(words), bool)
         is_new[wanted_at[remembered]] = False
         new_words = words.filter(is_new)
-        new_ids = [self._tokenize(new_words.slice(at, _WORDS_PER_CALL)) for at in range(0, len(new_words), _WORDS_PER_CALL)]
+        calls = range(0, len(new_words), _WORDS_PER_CALL)
+        new_ids = [self._tokenize(new_words.slice(at, _WORDS_PER_CALL)) for at in calls]
         found = pa.concat_arrays([self._ids.take(remembered), *new_ids])
         if self._words.nbytes + self._ids.nbytes < _MEMO_BYTES:
             self._words = pa.concat_arrays([self._words, new_words])
@@ -76,7 +77,7 @@ def _splits_at_white_space(settings: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(token["rstrip"] or token["content"].split() != [token["content"]] for token in settings["added_tokens"])
+        and not any(token["rstrip"] or {" ", "\n"} & set(token["content"]) for token in settings["added_tokens"])
     )
 
 

@@ -91,7 +91,9 @@ def components(nodes, edges) -> dict:
 
 
 def near_components(prints: dict[int, int], radius: int = 3) -> dict:
-    close = ((a, b) for a in prints for b in prints if a < b and ((prints[a] ^ prints[b]) % 2**64).bit_count() <= radius)
+    close = (
+        (a, b) for a in prints for b in prints if a < b and ((prints[a] ^ prints[b]) % 2**64).bit_count() <= radius
+    )
     return components(prints, close)
 
 

@@ -40,7 +40,9 @@ def test_phrase_and_proximity_search_in_a_stored_index(spark, as_on_a_cluster, m
     draw = random.Random(slop)
     docs = {n: draw.choices("abcdefg", [9, 6, 4, 3, 2, 1, 0.2], k=draw.randint(0, 40)) for n in range(60)}
     phrases = {str(n): draw.choices("abcdefgh", k=draw.randint(1, 4)) for n in range(40)}
-    build_index(spark.createDataFrame([(n, " ".join(words)) for n, words in docs.items()], DOCS), str(tmp_path / "index"))
+    build_index(
+        spark.createDataFrame([(n, " ".join(words)) for n, words in docs.items()], DOCS), str(tmp_path / "index")
+    )
     wanted = spark.createDataFrame(list(phrases.items()), "query_id string, words array<string>")
     found = find_phrases(read_index(spark, str(tmp_path / "index")), wanted, slop)
     expected = [

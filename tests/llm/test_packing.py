@@ -66,7 +66,9 @@ def test_odd_rows_survive_a_round_trip_through_files(spark, as_on_a_cluster, tmp
     docs = with_clashing_columns(spark.createDataFrame(rows, DOCS))
     write_buckets(bucket_sequences(decompose(docs, max_length=64)), str(tmp_path / "out"))
     stored = spark.read.parquet(str(tmp_path / "out")).collect()
-    placed = [(p.doc_id, at, int(token)) for p in stored for at, token in enumerate(np.frombuffer(p.ids, "<u4"), p.start)]
+    placed = [
+        (p.doc_id, at, int(token)) for p in stored for at, token in enumerate(np.frombuffer(p.ids, "<u4"), p.start)
+    ]
     assert bag(placed) == bag((doc_id, at, token) for doc_id, text in rows for at, token in enumerate(ids_of(text)))
     assert sorted(piece.sequence_id for piece in stored) == list(range(len(stored)))
 

@@ -60,7 +60,14 @@ def test_scrambled_and_odd_rows(spark):
     draw = random.Random(4)
     parts = [*"..@@+- _é🙂a(", "b.c", "1.", "255.", "256", "007.", "+49 ", "4111 1111 1111 1111", "12345"]
     rows = [(n, "".join(draw.choices(parts, k=60))) for n in range(600)]
-    rows += [(600, None), (601, ""), (None, "a@b.c_d@e.f"), (602, "é 10.0.0.1 " * 3000), (603, "a@b.de"), (603, "a@b.de")]
+    rows += [
+        (600, None),
+        (601, ""),
+        (None, "a@b.c_d@e.f"),
+        (602, "é 10.0.0.1 " * 3000),
+        (603, "a@b.de"),
+        (603, "a@b.de"),
+    ]
     found = find_personal_data(with_clashing_columns(spark.createDataFrame(rows, DOCS)))
     assert found_base(found) == bag((doc_id, base_spans(text)) for doc_id, text in rows)
 
@@ -88,7 +95,9 @@ def test_the_classifier_adds_spans_on_unseen_texts_and_leaves_lookalikes(spark):
 
     training = spark.createDataFrame([(n, text) for n in range(30) for text in cases(n)], DOCS)
     texts = list(cases(77))
-    found = find_personal_data(spark.createDataFrame(list(enumerate(texts)), DOCS), train_span_classifier(propose_spans(training)))
+    found = find_personal_data(
+        spark.createDataFrame(list(enumerate(texts)), DOCS), train_span_classifier(propose_spans(training))
+    )
     spans = {texts[n]: [(span.kind, texts[n][span.start : span.end]) for span in own] for n, own in found.collect()}
     assert spans == cases(77)
 

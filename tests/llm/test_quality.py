@@ -19,14 +19,18 @@ def spam(seed: int) -> str:
 def classifier(spark):
     docs = spark.createDataFrame([(n, prose(n) if n % 2 else spam(n)) for n in range(200)], DOCS)
     labels = [*((n, n % 2) for n in range(200)), (None, 1), (3, None), (5, 1), (999, 0)]
-    return train_text_classifier(with_clashing_columns(docs), with_clashing_columns(spark.createDataFrame(labels, LABELS)))
+    return train_text_classifier(
+        with_clashing_columns(docs), with_clashing_columns(spark.createDataFrame(labels, LABELS))
+    )
 
 
 def test_held_out_accuracy(spark, data_root):
     docs, labels = (read_table(spark, f"{data_root}/sf0.1", name) for name in ("documents", "labels"))
     trained = train_text_classifier(docs, labels.where("doc_id % 2 = 0"), max_examples=1500)
     judged = score_quality(docs, trained, host="source", path="lang").join(labels.where("doc_id % 2 = 1"), "doc_id")
-    right = dict(judged.selectExpr("quality", "int(keep = (quality = 1)) AS right").groupBy("quality").avg("right").collect())
+    right = dict(
+        judged.selectExpr("quality", "int(keep = (quality = 1)) AS right").groupBy("quality").avg("right").collect()
+    )
     assert right[1] > 0.98
     assert right[0] > 0.75
 
@@ -36,9 +40,19 @@ def test_sites_move_the_prior_and_sparse_ones_are_shrunk(spark, as_on_a_cluster,
     sites += [(f"farm{n}", path, 0.1, 20) for n in range(2) for path in "abc"]
     sites += [("good0", "forum", 0.2, 40)]
     texts = [
-        (prose(n) if n < share * size else spam(n), host, path) for host, path, share, size in sites for n in range(size)
+        (
+            prose(n) if n < share * size else spam(n),
+            host,
+            path,
+        ) for host, path, share, size in sites for n in range(size)
     ]
-    probes = {-1: ("good1", "a"), -2: ("good1", "new"), -3: ("unknown", "a"), -4: ("farm0", "new"), -5: ("good0", "forum")}
+    probes = {
+        -1: ("good1", "a"),
+        -2: ("good1", "new"),
+        -3: ("unknown", "a"),
+        -4: ("farm0", "new"),
+        -5: ("good0", "forum"),
+    }
     rows = [*((n, *row) for n, row in enumerate(texts)), *((n, prose(500), *site) for n, site in probes.items())]
     found = {row.doc_id: row for row in score_quality(spark.createDataFrame(rows, SITED), classifier).collect()}
 
@@ -62,7 +76,9 @@ def test_odd_rows(spark, classifier):
     rows = [(1, None, "a", "b"), (2, " ", None, None), (None, prose(1), None, "b"), (4, spam(1) * 2000, "a", None)]
     rows += [(3, prose(2), "a", "b")] * 2
     found = score_quality(with_clashing_columns(spark.createDataFrame(rows, SITED)), classifier)
-    assert bag(found.select("doc_id", "keep")) == bag([(1, False), (2, False), (None, True), (4, False), (3, True), (3, True)])
+    assert bag(found.select("doc_id", "keep")) == bag(
+        [(1, False), (2, False), (None, True), (4, False), (3, True), (3, True)]
+    )
     assert found.where("score IS NULL OR path_prior IS NULL OR isnan(score)").isEmpty()
 
 

@@ -49,7 +49,17 @@ def test_crowded_buckets_lose_no_link(spark, as_on_a_cluster, max_bucket):
 
 def test_odd_rows(spark, as_on_a_cluster):
     long = prose(2, 70_000)
-    rows = [(5, None), (4, ""), (3, " "), (7, long), (6, long + " more"), (8, "a b"), (8, "a b"), (None, "A  B"), (None, "c")]
+    rows = [
+        (5, None),
+        (4, ""),
+        (3, " "),
+        (7, long),
+        (6, long + " more"),
+        (8, "a b"),
+        (8, "a b"),
+        (None, "A  B"),
+        (None, "c"),
+    ]
     found = near_duplicates(with_clashing_columns(spark.createDataFrame(rows, DOCS)))
     assert bag(found.drop("fingerprint")) == bag(
         [(5, 3), (4, 3), (3, 3), (7, 6), (6, 6), (8, 8), (8, 8), (None, 8), (None, None)]
