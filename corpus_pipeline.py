@@ -6,43 +6,47 @@ columns. A null text counts as empty, an empty input gives an empty result, and
 ``doc_id``, null included, share their fate.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.llm.corpus import keep_documents, read_table
 from loadbay.llm.decontamination import benchmark_overlap
 from loadbay.llm.exact_dedup import exact_duplicates
+from loadbay.llm.packing import bucket_sequences, decompose
 from loadbay.llm.phrase_index import build_index
-from loadbay.llm.reports import judge_quality, packing_manifest
+from loadbay.llm.reports import judge_quality
 from loadbay.llm.simhash import near_duplicates
 from loadbay.runtime import materialize
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the ids of which the quality classifier accepts a row. Texts without words are rejected."""
-    return keep_documents(docs, judge_quality(spark, docs, sf_dir), F.bool_or("keep"))
+    return keep_documents(docs, partial(judge_quality, spark, data_dir=sf_dir), F.bool_or("keep"))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts equal apart from white space, keep the longest, then the smallest id; a repeated row once."""
-    return keep_documents(docs, exact_duplicates(docs), F.bool_or("kept"), once=True)
+    return keep_documents(docs, exact_duplicates, F.bool_or("kept"), once=True)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each SimHash component; a repeated row once."""
-    components = near_duplicates(docs, shingle_words=3, radius=3)
+    components = partial(near_duplicates, shingle_words=3, radius=3)
     return keep_documents(docs, components, F.expr("bool_or(doc_id <=> component_id)"), once=True)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the ids of which a row has at least a twentieth of its words in passages of the benchmark."""
-    overlap = benchmark_overlap(build_index(docs), read_table(spark, sf_dir, "benchmark"))
-    return keep_documents(docs, overlap, ~F.bool_or("contaminated"))
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return keep_documents(docs, lambda own: benchmark_overlap(build_index(own), benchmark), ~F.bool_or("contaminated"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row into sequences whose lengths are powers of two, and list the pieces."""
-    return packing_manifest(docs)
+    """Cut every row into sequences whose lengths are powers of two: one row each, with its token ``ids``."""
+    sequences = bucket_sequences(decompose(docs, max_length=2048, end_id=1))
+    return sequences.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
