@@ -112,11 +112,11 @@ def _scan(rule: Rule) -> Column:
 def _current_findings(ledger: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Each blob's findings under today's rules. Two runs that scanned the same pair count once."""
     versions, kinds, bases = (F.lit([getattr(rule, name) for rule in rules]) for name in ("version", "kind", "base"))
-
-    def described(finding: Column) -> Column:
-        rank = F.array_position(versions, finding["rule"]).cast("int") - 1
-        return span(finding, kinds[rank], rank, bases[rank])
-
-    recorded = F.array_distinct(F.flatten(F.collect_set("findings")))
-    valid = F.filter(recorded, lambda finding: F.array_contains(versions, finding["rule"]))
-    return ledger.where("size(findings) > 0").groupBy("blob").agg(settle(F.transform(valid, described)).alias("spans"))
+    finding = F.col("finding")
+    rank = F.array_position(versions, finding["rule"]).cast("int") - 1
+    return (
+        ledger.select("blob", F.explode("findings").alias("finding"))
+        .where(rank >= 0)
+        .groupBy("blob")
+        .agg(settle(F.collect_set(span(finding, kinds[rank], rank, bases[rank]))).alias("spans"))
+    )

@@ -1,7 +1,7 @@
 """Regular-expression matches with their offsets, as column expressions.
 
-Offsets count code points, and ends are exclusive. Nothing here takes more than n log n steps in the
-number of matches, so a text may hold any number of them.
+Offsets count code points, and ends are exclusive. Finding and sorting n matches takes n log n
+steps, so a text may hold any number of them.
 """
 
 from collections.abc import Callable
