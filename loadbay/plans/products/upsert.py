@@ -10,7 +10,7 @@ from loadbay.operators.skew import lookup_join
 from loadbay.plans.products.ingest import trial_target
 from loadbay.runtime import materialize
 from loadbay.sources.datasets import read_dataset, read_searches, read_source
-from loadbay.sources.tables import replace_table, table_schema
+from loadbay.sources.tables import open_table, replace_table, table_schema
 
 
 def upsert_products(
@@ -25,7 +25,7 @@ def upsert_products(
     All stored rows of a product give way to its one fresh row. Returns each merged ``product_no``
     with its ``action``, ``updated`` or ``inserted``.
     """
-    schema, stored = table_schema(spark, target), spark.table(target)
+    schema, stored = table_schema(spark, target), open_table(spark, target)
     requests, recorded = read_source(spark, keywords), read_source(spark, results)
     listings = accepted_listings(requests, recorded, "pos", "item", "fetched_at")
     known = stored.select("product_no").distinct().withColumn("action", F.lit("updated"))
