@@ -2,8 +2,9 @@
 
 import re
 from collections import Counter
-from contextlib import suppress
+from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import accumulate
 
 # Marks of a line; several can hold.
 IN_MAIN, IN_ARTICLE, IN_PROSE, IN_CHROME, _IN_LINK, _HIDDEN = (1 << bit for bit in range(6))
@@ -20,6 +21,7 @@ _CONTAINERS = set(
     " table tr ul".split()
 )
 _CHROME_ROLES = set("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split())
+_BOXES = set("article div form section table td".split())
 _BLOCKS = _PROSE | _CHROME | _CONTAINERS
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 _ENDED_BY |= {"tr": {"tr"}, "p": _BLOCKS}
@@ -33,58 +35,93 @@ _CHROME_WORDS = set(
 # Names such as "has-sidebar" or "tag-social" describe the content instead.
 _DESCRIPTION = re.compile(r"\b(?:has|no|with|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
+_MARKUP_START = re.compile("<[A-Za-z/!?]")
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 def text_lines(html: str) -> tuple[list[str], list[int]]:
-    """The lines of ``html`` with references decoded and white space collapsed, and their marks."""
-    reader = _LineReader()
-    reader.feed(html)
-    reader.close()
-    reader.end_line()
+    """The lines of ``html`` with references decoded and white space collapsed, and their marks.
+
+    A form or a box with a name like "sidebar-left" that holds a top heading and most of the page's
+    text only wraps the layout, and marks nothing.
+    """
+    reader = _LineReader(html, wrappers=set())
+    if wrappers := {box.position for box in reader.around_heading if reader.holds_most_text(box)}:
+        reader = _LineReader(html, wrappers)
     return reader.lines, reader.marks
 
 
+@dataclass(eq=False, slots=True)
+class _Element:
+    tag: str
+    marks: int
+    innermost_block: str
+    position: tuple[int, int]
+    first_line: int
+    end_line: int | None = None
+
+
 class _LineReader(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, html: str, wrappers: set[tuple[int, int]]):
         super().__init__()
-        self.lines, self.marks = [], []
-        self._parts: list[tuple[str, int]] = []
-        # Each open element with its marks and the innermost block at it.
-        self._open = [("", 0, "")]
-        self._open_count = Counter()
+        self.lines, self.marks, self.around_heading = [], [], set()
+        self._wrappers, self._parts = wrappers, []
+        self._open, self._open_count, self._open_boxes = [_Element("", 0, "", (0, 0), 0)], Counter(), set()
+        self.feed(_ENDLESS_REFERENCE.sub("\ufffd", html))
+        # Browsers drop a tag or comment that never ends; the base class would retry it in quadratic time.
+        if not _MARKUP_START.match(self.rawdata):
+            self.close()
+        self._end_line()
+        self._offsets = list(accumulate(map(len, self.lines), initial=0))
+
+    def holds_most_text(self, element: _Element) -> bool:
+        end = self._offsets[-1 if element.end_line is None else element.end_line]
+        return 2 * (end - self._offsets[element.first_line]) > self._offsets[-1]
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in _BLOCKS:
-            self.end_line()
-            while tag in _ENDED_BY.get(self._open[-1][2], ()):
-                self.handle_endtag(self._open[-1][2])
+            self._end_line()
+            while tag in _ENDED_BY.get(self._open[-1].innermost_block, ()):
+                self.handle_endtag(self._open[-1].innermost_block)
+        if tag == "h1":
+            self.around_heading |= self._open_boxes
         if tag == "br":
             self.handle_data(" ")
         elif tag not in _VOID:
-            _, marks, block = self._open[-1]
-            self._open.append((tag, _marks_inside(tag, dict(attrs), marks), tag if tag in _BLOCKS else block))
-            self._open_count[tag] += 1
+            self._enter(tag, dict(attrs))
+
+    def _enter(self, tag: str, attributes: dict) -> None:
+        outer, position = self._open[-1], self.getpos()
+        block = tag if tag in _BLOCKS else outer.innermost_block
+        element = _Element(tag, _marks_inside(tag, attributes, outer.marks), block, position, len(self.lines))
+        if position not in self._wrappers and _is_chrome(tag, attributes, outer.marks):
+            element.marks |= IN_CHROME
+            if tag in _BOXES:
+                self._open_boxes.add(element)
+        self._open.append(element)
+        self._open_count[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
-            self.end_line()
-        closed = None
-        while self._open_count[tag] and closed != tag:
-            closed = self._open.pop()[0]
-            self._open_count[closed] -= 1
+            self._end_line()
+        while self._open_count[tag]:
+            element = self._open.pop()
+            element.end_line = len(self.lines)
+            self._open_count[element.tag] -= 1
+            self._open_boxes.discard(element)
+            if element.tag == tag:
+                break
 
     def handle_data(self, data: str) -> None:
-        if not (marks := self._open[-1][1]) & _HIDDEN:
+        if not (marks := self._open[-1].marks) & _HIDDEN:
             self._parts.append((data, marks))
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
-        """Skip a malformed ``<![...`` as browsers do; the base class gives up on it."""
-        with suppress(AssertionError):
-            return super().parse_marked_section(start, report)
+        """Skip ``<![...>`` as browsers do; the base class gives up on most of these."""
         return self.parse_bogus_comment(start)
 
-    def end_line(self) -> None:
+    def _end_line(self) -> None:
         parts, self._parts = self._parts, []
         visible = [marks for data, marks in parts if data and not data.isspace()]
         if not visible:
@@ -109,10 +146,6 @@ def _marks_inside(tag: str, attributes: dict, outer: int) -> int:
         return _HIDDEN
     if "main" in (tag, role):
         return outer & ~(IN_CHROME | IN_PROSE) | IN_MAIN
-    words = _name_words(attributes)
-    is_page_header = (tag == "header" or "header" in words) and not outer & IN_ARTICLE
-    if tag in _CHROME or role in _CHROME_ROLES or is_page_header or words & _CHROME_WORDS:
-        return outer | IN_CHROME
     if "article" in (tag, role) or attributes.get("itemprop") == "articleBody":
         return outer & ~IN_PROSE | IN_ARTICLE
     if tag in _PROSE:
@@ -120,6 +153,14 @@ def _marks_inside(tag: str, attributes: dict, outer: int) -> int:
     return outer | _IN_LINK if tag == "a" and "href" in attributes else outer
 
 
+def _is_chrome(tag: str, attributes: dict, outer: int) -> bool:
+    role, words = attributes.get("role"), _name_words(attributes)
+    if tag in ("html", "body", "main") or role == "main":
+        return False
+    is_page_header = (tag == "header" or "header" in words) and not outer & (IN_ARTICLE | IN_MAIN)
+    return tag in _CHROME or role in _CHROME_ROLES or is_page_header or not words.isdisjoint(_CHROME_WORDS)
+
+
 def _name_words(attributes: dict) -> set[str]:
     names = " ".join(filter(None, map(attributes.get, ("class", "id"))))
     return set(map(str.lower, _NAME_WORD.findall(_DESCRIPTION.sub("", names)))) if names else set()

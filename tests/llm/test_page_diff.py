@@ -50,8 +50,10 @@ def test_alignment_is_a_longest_common_subsequence(own, other):
         ("a < b</i></div><![odd]><p>c &lt;p&gt;", ["a < b", "c <p>"]),
         ('<p>kept <span class="ad">advert</span>too', ["kept too"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
+        ("kept" + "<a " * 200_000, ["kept"]),
+        (f"a&#{'9' * 5000};b &amp", ["a\ufffdb &"]),
     ],
-    ids=["inline", "invisible", "unclosed", "malformed", "inline advert", "deep"],
+    ids=["inline", "invisible", "unclosed", "malformed", "inline advert", "deep", "cut off", "references"],
 )
 def test_lines_of_markup(source, lines):
     assert text_lines(source)[0] == lines
@@ -102,6 +104,16 @@ def test_shared_prose_stays_and_rotating_surroundings_go(spark):
     assert texts(spark, rows) == {n: f"Title {n}\n\nA stock phrase.\n\n{prose(n)}" for n in (1, 2)}
 
 
+def test_layout_wrappers_hide_no_article_and_long_comments_still_go(spark):
+    story = f"<h1>Title</h1><p>{prose(1)}</p>"
+    rows = [
+        (1, None, f"<form><div class='page sidebar-left'><div id='sidebar'>Side</div>{story}</div></form>"),
+        (2, None, f"<div class='header'><h1>Site</h1></div><article class='post comments-open'>{story}</article>"),
+        (3, None, f"<div>{story}</div><div class='comments'><p>{prose(2, 900)}</div>"),
+    ]
+    assert texts(spark, rows) == dict.fromkeys((1, 2, 3), f"Title\n\n{prose(1)}")
+
+
 def test_odd_rows(spark):
     many = [f"line {n}" for n in range(30_000)]
     rows = [
