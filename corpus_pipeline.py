@@ -18,7 +18,7 @@ from loadbay.llm.packing import bucket_sequences, decompose
 from loadbay.llm.phrase_index import build_index
 from loadbay.llm.reports import judge_quality
 from loadbay.llm.simhash import near_duplicates
-from loadbay.runtime import materialize
+from loadbay.runtime import LoopState
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each one's result is stored as Parquet for the next."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs, stored = read_table(spark, sf_dir, "documents"), LoopState()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = stored.save(stage(spark, docs, sf_dir))
     return docs
