@@ -12,7 +12,7 @@ import tempfile
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -30,6 +30,8 @@ T = TypeVar("T")
 # Limits on what a Python task holds at a time.
 _CHUNK_ROWS = 10_000
 _CHUNK_BYTES = 16 << 20
+# A batch exists in the JVM and in Python at once, outside the heap, so Spark's default of 64 MB is a lot.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
 
 _shipped = weakref.WeakKeyDictionary()
 _intermediates: ContextVar[list[NewFolder]] = ContextVar("intermediates")
@@ -83,8 +85,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the block only, those of ``settings`` for which the session has made no choice."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def _write_and_read(frame: DataFrame, folder: NewFolder) -> DataFrame:
-    frame.write.mode("append").parquet(folder.uri)
+    with session_defaults(frame.sparkSession, SMALL_BATCHES):
+        frame.write.mode("append").parquet(folder.uri)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder.uri)
 
 
@@ -162,7 +178,14 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for functions that use this package."""
     ship_package(frame.sparkSession)
-    return frame.mapInArrow(function, schema)
+    return frame.mapInArrow(lambda batches: _frugally(function, batches), schema)
+
+
+def _frugally(function: Callable[[Batches], Batches], batches: Batches) -> Batches:
+    """Workers are reused, and Arrow's allocator would keep the peak of every task that they ever ran."""
+    for batch in function(batches):
+        yield batch
+        pa.default_memory_pool().release_unused()
 
 
 def rows_of(batches: Batches) -> Iterator[tuple]:

@@ -6,14 +6,14 @@ batch costs only what it changes.
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.errors import LoadRefused
 from loadbay.functions.times import DAY
+from loadbay.runtime import session_defaults
 from loadbay.sources.storage import exists, qualify
 from loadbay.sources.tables import (
     create_view,
@@ -52,23 +52,11 @@ def run_until_idle(
         finish_last_commit(spark, _log_behind(spark, table)[0])
     writer = stream.writeStream.foreachBatch(handle).trigger(availableNow=True)
     # A stream copies the session's settings when it starts.
-    with _defaults(spark, _STATE_ON_DISK):
+    with session_defaults(spark, _STATE_ON_DISK):
         running = writer.outputMode("update").start(checkpointLocation=checkpoint)
     running.awaitTermination()
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def append_batch(rows: DataFrame, table: str, batch_id: int) -> None:
     """Make ``rows`` the batch's part of ``table``, which the first batch creates."""
     last = max(partitions(rows.sparkSession, table), default=-1)
