@@ -19,7 +19,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from loadbay.llm.corpus import pick, texts_of
 from loadbay.llm.text_arrays import LOWER_CASE, list_by_row, split_words, text_chunks
 from loadbay.operators.skew import lookup_join, narrow_to, use_all_cores
-from loadbay.runtime import Batches, map_batches, materialize, scratch_folder, ship_package
+from loadbay.runtime import (
+    SMALL_BATCHES,
+    Batches,
+    map_batches,
+    materialize,
+    scratch_folder,
+    session_defaults,
+    ship_package,
+)
 
 SEGMENT_BYTES = 8 << 20
 PHRASES_PER_TASK = 100_000
@@ -66,7 +74,8 @@ def build_index(docs: DataFrame, path: str | None = None) -> DataFrame:
     path = path or f"{scratch_folder(docs.sparkSession, 'index').uri}/entries"
     indexing = partial(_index_batches, segment_bytes=SEGMENT_BYTES)
     entries = map_batches(use_all_cores(texts_of(docs)), indexing, from_arrow_schema(_ENTRIES))
-    entries.write.options(**_DELTA_ENCODED).parquet(path)
+    with session_defaults(docs.sparkSession, SMALL_BATCHES):
+        entries.write.options(**_DELTA_ENCODED).parquet(path)
     return read_index(docs.sparkSession, path)
 
 
@@ -82,14 +91,20 @@ def indexed_documents(index: DataFrame) -> DataFrame:
 def _index_batches(batches: Batches, segment_bytes: int) -> Batches:
     for segment, chunk in enumerate(text_chunks(batches, segment_bytes), TaskContext.get().partitionId() << 32):
         words, rows = split_words(chunk["text"], _FOLDING)
-        terms = words.indices.to_numpy()
-        by_term = np.sort(terms.astype(np.int64) << 32 | np.arange(len(terms)))
-        lists = list_by_row(by_term.astype(np.int32), terms, len(words.dictionary))
+        lists = _posting_lists(words)
         n_words = np.bincount(rows, minlength=len(chunk))
         yield _entries(segment, n=n_words, slot=np.arange(len(chunk)), doc_id=chunk["doc_id"])
         yield _entries(segment, n=lists.value_lengths(), term=words.dictionary, positions=lists)
 
 
+def _posting_lists(words: pa.DictionaryArray) -> pa.ListArray:
+    terms = words.indices.to_numpy()
+    term_and_position = np.left_shift(terms, 32, dtype=np.int64)
+    term_and_position |= np.arange(len(terms), dtype=np.int32)
+    term_and_position.sort()
+    return list_by_row(term_and_position.astype(np.int32), terms, len(words.dictionary))
+
+
 def _entries(segment: int, **columns: pa.Array | np.ndarray) -> pa.RecordBatch:
     size = len(columns["n"])
     columns["segment"] = np.full(size, segment)

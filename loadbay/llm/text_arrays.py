@@ -11,12 +11,16 @@ from loadbay.runtime import Batches
 
 LOWER_CASE = bytes(range(256)).lower()
 
+# Splitting takes many times the size of the text, so it is done in small pieces.
+_SPLIT_BYTES = 1 << 19
 
-def text_chunks(batches: Batches, max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Slices of whole rows whose ``text`` exceeds ``max_bytes`` by at most one row's."""
+
+def text_chunks(batches: Batches, size: int) -> Iterator[pa.RecordBatch]:
+    """Slices of whole rows with about ``size`` bytes of ``text``."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
-        starts = np.flatnonzero(np.diff(ends // max_bytes, prepend=-1))
+        total = int(ends[-1:].sum())
+        starts = np.flatnonzero(np.diff(ends * round(total / size) // (total + 1), prepend=-1))
         for start, stop in pairwise([*starts, len(batch)]):
             yield batch.slice(start, stop - start)
 
@@ -39,11 +43,15 @@ def split_words(texts: pa.Array, folding: bytes = LOWER_CASE) -> tuple[pa.Dictio
 
     Bytes are first translated by the table ``folding``; ASCII white space then separates the words.
     """
-    data, borders = raw_bytes(texts)
-    parts = pc.ascii_split_whitespace(cut(data.tobytes().translate(folding), borders, pa.large_string()))
-    is_word = pc.greater(pc.binary_length(parts.values), 0)
-    rows = pc.list_parent_indices(parts).filter(is_word).to_numpy()
-    return parts.values.filter(is_word).cast(pa.string()).dictionary_encode(), rows
+    words, counts = [], []
+    for piece in text_chunks([pa.record_batch({"text": texts})], _SPLIT_BYTES):
+        data, borders = raw_bytes(piece["text"])
+        parts = pc.ascii_split_whitespace(cut(data.tobytes().translate(folding), borders, pa.large_string()))
+        is_word = pc.greater(pc.binary_length(parts.values), 0)
+        words.append(parts.values.filter(is_word).cast(pa.string()))
+        counts.append(np.bincount(pc.list_parent_indices(parts).filter(is_word), minlength=len(piece)))
+    coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
+    return coded, np.repeat(np.arange(len(texts), dtype=np.int32), np.concatenate(counts))
 
 
 def list_by_row(values: pa.Array | np.ndarray, rows: np.ndarray, n_rows: int) -> pa.ListArray:
