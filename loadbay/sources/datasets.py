@@ -2,10 +2,11 @@
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.schemas import DATASETS
-from loadbay.sources.tables import open_table, table_exists
+from loadbay.sources.tables import open_table
 
 _QUERY = re.compile(r"[\s(]*(select|with|from|table|values)\s", re.IGNORECASE)
 
@@ -33,8 +34,13 @@ def read_source(spark: SparkSession, source: str | DataFrame) -> DataFrame:
         return source
     if _QUERY.match(source):
         return spark.sql(source)
-    if "/" in source and not table_exists(spark, source):
-        return spark.read.parquet(source)
+    if "/" in source:
+        # Spark is asked first, since it may be the only one that can reach the path.
+        try:
+            return spark.read.parquet(source)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
     return open_table(spark, source)
 
 

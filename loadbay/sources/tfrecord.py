@@ -18,7 +18,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from loadbay.functions.crc32c import masked_crc32c, masked_crc32c_of_short
-from loadbay.runtime import Batches, batch_of, in_chunks, map_batches, materialize, rows_of
+from loadbay.runtime import (
+    SMALL_BATCHES,
+    Batches,
+    batch_of,
+    in_chunks,
+    map_batches,
+    materialize,
+    rows_of,
+    session_defaults,
+)
 from loadbay.sources.files import list_files, task_count
 from loadbay.sources.shards import publish_shards, refuse_partial_shards, staging_folder
 from loadbay.sources.storage import WORK_SUFFIX, locate, qualify
@@ -73,7 +82,7 @@ def write_tfrecords(
     payloads = rows.select(F.coalesce(column, F.raise_error(F.lit(f"column {column} is null"))))
     if num_shards is not None:
         payloads = payloads.repartition(num_shards)
-    with staging_folder(prefix) as staging:
+    with staging_folder(prefix) as staging, session_defaults(rows.sparkSession, SMALL_BATCHES):
         folder = staging.uri
 
         def write(batches: Batches) -> Batches:
