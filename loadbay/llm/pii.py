@@ -2,8 +2,8 @@
 
 Regex, gazetteer and context labelers vote on every candidate span of the corpus. Spark counts how
 often each pattern of kind, votes and traits occurs; there are fewer than 30,000 such patterns for a
-corpus of any size. On those counts, expectation-maximisation estimates each labeler's reliability,
-and a logistic span classifier is trained on the resulting soft labels.
+corpus of any size. On those counts, expectation-maximisation estimates each labeler's reliability
+for each kind, and a logistic span classifier is trained on the resulting soft labels.
 """
 
 from math import log
@@ -25,18 +25,16 @@ _RIDGE = 0.05
 
 
 class SpanClassifier(NamedTuple):
-    """The labelers' estimated ``accuracies``, and a weight for each kind, labeler and trait."""
+    """Per kind, the labelers' estimated ``accuracies``, and ``weights`` for a constant, the votes and the traits."""
 
-    accuracies: dict[str, float]
-    weights: dict[str, float]
+    accuracies: dict[str, dict[str, float]]
+    weights: dict[str, list[float]]
 
     def log_odds(self, candidate: Column) -> Column:
-        features = [
-            *((candidate["kind"] == kind).cast("int") for kind in KINDS),
-            *(candidate["votes"][place] for place in range(len(LABELERS))),
-            *(candidate["traits"][place] for place in range(len(TRAITS))),
-        ]
-        return sum(feature * weight for feature, weight in zip(features, self.weights.values()))
+        weights = F.create_map(*(F.lit(part) for entry in self.weights.items() for part in entry))[candidate["kind"]]
+        features = F.concat(F.lit([1]), candidate["votes"], candidate["traits"])
+        terms = F.zip_with(features, weights, lambda feature, weight: feature * weight)
+        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
 
 
 def propose_spans(docs: DataFrame) -> DataFrame:
@@ -48,14 +46,20 @@ def propose_spans(docs: DataFrame) -> DataFrame:
 def train_span_classifier(proposals: DataFrame) -> SpanClassifier:
     """Learn from all candidates of :func:`propose_spans`, without any hand-made label."""
     patterns = sorted(proposals.select(F.inline("candidates")).groupBy("kind", "votes", "traits").count().collect())
-    names = [*KINDS, *LABELERS, *TRAITS]
     counts = np.array([row["count"] for row in patterns], float)
-    votes = np.array([row.votes for row in patterns], float).reshape(-1, len(LABELERS))
-    features = [[*(row.kind == kind for kind in KINDS), *row.votes, *row.traits] for row in patterns]
-    accuracies = estimate_accuracies(votes, counts)
-    soft_labels = posterior(votes, accuracies)
-    weights = fit_logistic(np.array(features, float).reshape(-1, len(names)), soft_labels, counts, _RIDGE)
-    return SpanClassifier(dict(zip(LABELERS, accuracies.tolist())), dict(zip(names, weights.tolist())))
+    of_kind = np.array([[row.kind == kind for row in patterns] for kind in KINDS], float)
+    features = np.array([[1, *row.votes, *row.traits] for row in patterns]).reshape(-1, 1 + len(LABELERS) + len(TRAITS))
+    votes = features[:, 1 : 1 + len(LABELERS)]
+
+    accuracies = [estimate_accuracies(votes, counts * rows) for rows in of_kind]
+    soft_labels = sum(rows * posterior(votes, own) for rows, own in zip(of_kind, accuracies))
+    # Each kind's weights are common ones plus its own departure, so a rare kind borrows from the others.
+    design = np.hstack([features, *(features * rows[:, None] for rows in of_kind)])
+    common, *departures = np.split(fit_logistic(design, soft_labels, counts, _RIDGE), 1 + len(KINDS))
+    return SpanClassifier(
+        {kind: dict(zip(LABELERS, own.tolist())) for kind, own in zip(KINDS, accuracies)},
+        {kind: (common + own).tolist() for kind, own in zip(KINDS, departures)},
+    )
 
 
 def find_personal_data(

@@ -52,6 +52,11 @@ def _passes_luhn(value: Column) -> Column:
     return F.aggregate(terms, F.lit(0), lambda total, term: (total + term) % 10) == 0
 
 
+def _looks_like_card(value: Column) -> Column:
+    """A bare run of digits of the right length could be any number."""
+    return F.when(~_has_digits(14, 19)(value), False).when(value.rlike(r"^\d{4}([ -]\d{3,6}){2,4}$"), True)
+
+
 def _passes_mod_97(value: Column) -> Column:
     rotated = F.regexp_replace(value, "^(.{4})(.*)", "$2$1")
     numbers = F.transform(F.regexp_extract_all(rotated, F.lit(r"\w"), 0), lambda sign: F.conv(sign, 36, 10).cast("int"))
@@ -84,9 +89,10 @@ KINDS = {
     ),
     "card": Kind(
         "card|visa|mastercard|amex|carte|tarjeta|kreditkarte",
-        well_formed=_has_digits(14, 19),
+        well_formed=_looks_like_card,
         checks_out=_passes_luhn,
-        listed=_like(f"^(?:{_ISSUERS})"),
+        # Three in ten of all numbers start like a card, so only an unknown issuer tells anything.
+        listed=lambda value: F.when(~value.rlike(f"^(?:{_ISSUERS})"), False),
     ),
     "phone": Kind(
         "phone|tel|telephone|call|mobile|cell|fax|telefon|téléphone|teléfono",

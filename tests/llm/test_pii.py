@@ -52,7 +52,7 @@ def test_sample_base_spans_equal_a_plain_scan_and_clean_texts_get_none(spark, sa
         assert list(result[1:5]) == [sum(span[0] == kind for span in spans) for kind in BASE]
         assert result.base_sha256 == sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(result.spans.split(","))
-        assert re.search("[0-9@]", row["text"]) or not result.spans
+        assert spans or not result.spans
     assert not found
 
 
@@ -83,6 +83,8 @@ def test_the_classifier_adds_spans_on_unseen_texts_and_leaves_lookalikes(spark):
         return {
             f"Please call ({200 + n}) 555-01{n:02}.": [("phone", f"({200 + n}) 555-01{n:02}")],
             f"Order {100 + n}-555-01{n:02} has shipped.": [],
+            f"Pay with card 4111 1111 1111 1112 on day {n}.": [("card", "4111 1111 1111 1112")],
+            f"On day {n} it counted 4111111111111112 stars.": [],
             f"My SSN is {101 + n}-45-6789.": [("ssn", f"{101 + n}-45-6789")],
             f"See part {900 + n}-45-6789.": [],
             f"Write to user{n} [at] example [dot] org today": [("email", f"user{n} [at] example [dot] org")],
