@@ -1,36 +1,31 @@
-"""A byte-level language model by logistic context mixing (Mahoney, "Adaptive Weighing of Context Models", 2005).
+"""Bit prediction by logistic context mixing (Mahoney, "Adaptive Weighing of Context Models", 2005).
 
-Each bit is predicted by counters found through hashes of the last 0 to ``ORDER`` bytes. A mixer adds
-their log odds with a set of weights chosen by a gate, and an adaptive probability map refines the sum.
+Each bit is predicted by the counters of the last 0 to ``ORDER`` bytes. A mixer adds their log odds with
+a set of weights chosen by a gate, and an adaptive probability map refines the sum. Both learn online:
+they predict each small batch before they update on it.
 
-A prediction depends only on a byte and its history, an *event*, so equal events are counted once and
-then handled once. Counters add up in any order, so Spark sums them over the corpus. Mixer and map
-learn online, predicting each small batch before updating on it, in parallel shards that are averaged.
+A prediction depends only on a byte and its history, an *event*, held in one integer with the newest
+byte highest. This is the arithmetic within a task; ``context_model`` spreads it over the cluster.
 """
 
 from collections.abc import Iterator
-from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from loadbay.llm.logistic import squash
-from loadbay.llm.text_arrays import raw_bytes, text_chunks
-from loadbay.operators.skew import use_all_cores
-from loadbay.runtime import Batches, map_batches, materialize
 
 ORDER = 4
+# Contexts of at least so many bytes are hashed. The 257 shorter ones have slots of their own.
+LONG_CONTEXT = 2
 
-# UTF-8 has neither byte. One ends each text; the other fills the history at its start.
-_END, _FILL = 0xFF, 0xFE
 _HISTORY = (1 << 8 * ORDER) - 1
-
 _INPUTS = ORDER + 1
+_SHORT, _LONG = slice(LONG_CONTEXT), slice(LONG_CONTEXT, None)
+_SHORT_SLOTS = 2 << 8 * LONG_CONTEXT
+# Either allowance leaves most hashed slots free, so the smaller one is taken.
+_SLOTS_PER_EVENT, _SLOTS_PER_HISTORY = 32, 512
+
 _GATES = (2 * _INPUTS + 1) * 8
 _WELL_SEEN = 8
 _PSEUDO_COUNT = np.float32(0.2)
@@ -38,9 +33,7 @@ _MAX_LOG_ODDS = 12
 _KNOTS = 2 * _MAX_LOG_ODDS + 2
 _MIXER_RATE, _MAP_RATE = 0.08, 0.03
 
-_CHUNK_BYTES = 4 << 20
-_EVENTS_PER_STEP = 256
-_EVENTS_PER_SHARD = 1 << 18
+_EVENTS_PER_STEP = 128
 _EVENTS_AT_ONCE = 1 << 12
 
 
@@ -53,12 +46,22 @@ class Mixer:
         self._squared_gradients = np.full(len(initial), 1e-3)
         self._rates = np.repeat([_MIXER_RATE, _MAP_RATE], [_INPUTS * _GATES, 256 * _KNOTS])
 
-    def code(self, events: np.ndarray, counters: np.ndarray, learn_from: np.ndarray | None = None) -> np.ndarray:
-        """The cost of each event in bits.
+    def costs(self, events: np.ndarray, counters: np.ndarray) -> np.ndarray:
+        """The cost of each event in bits."""
+        costs = np.empty(len(events), np.float32)
+        for part in _steps(len(events), _EVENTS_AT_ONCE):
+            costs[part] = self._code(events[part], counters)
+        return costs
+
+    def learn(self, events: np.ndarray, counts: np.ndarray, counters: np.ndarray) -> None:
+        """Learn from ``events`` in their order, which ``counters`` have seen ``counts`` times.
 
-        With ``learn_from``, how often each event is among the counters, one step of learning follows. The
-        event itself is then taken out of the counters, as if it were the last to arrive.
+        Each event is first taken out of the counters, as if it were the last to arrive.
         """
+        for part in _steps(len(events), _EVENTS_PER_STEP):
+            self._code(events[part], counters, learn_from=counts[part])
+
+    def _code(self, events: np.ndarray, counters: np.ndarray, learn_from: np.ndarray | None = None) -> np.ndarray:
         slots, nodes, bits = _bit_slots(events, len(counters))
         seen = counters.take(slots, axis=0)
         zeros, ones = seen[..., 0], seen[..., 1]
@@ -92,96 +95,35 @@ def _sums(places: np.ndarray | list, values: np.ndarray, size: int) -> np.ndarra
     return np.bincount(np.ravel(places), values.ravel(), size)
 
 
+def count_bits(long_events: pa.Table, short_events: pa.Table) -> np.ndarray:
+    """How often each slot saw a 0 and a 1, given tables of ``event`` and ``n`` for long and for short contexts.
+
+    The hashed part grows with ``long_events``, so collisions are as rare in a large table as in a small one.
+    """
+    n_histories = len(np.unique(long_events["event"].to_numpy() & _HISTORY))
+    n_hashed = min(_SLOTS_PER_EVENT * len(long_events), _SLOTS_PER_HISTORY * n_histories)
+    counters = np.zeros((_SHORT_SLOTS + 256 * (n_hashed // 256 + 1), 2), np.float32)
+    for counted, orders in ((long_events, _LONG), (short_events, _SHORT)):
+        events, counts = counted["event"].to_numpy(), counted["n"].to_numpy().astype(np.float32)
+        for part in _steps(len(events), _EVENTS_AT_ONCE):
+            slots, _, bits = _bit_slots(events[part], len(counters))
+            cells = 2 * slots[orders] + bits.astype(np.int64)
+            np.add.at(counters.ravel(), cells.ravel(), np.broadcast_to(counts[part], cells.shape).ravel())
+    return counters
+
+
 def _bit_slots(events: np.ndarray, n_slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each of an event's 8 bits: a counter slot per context, the byte's bits before it, and the bit."""
     marked = events >> 8 * ORDER | 256
     nodes = marked >> np.arange(8, 0, -1)[:, None]
     bits = (marked >> np.arange(7, -1, -1)[:, None] & 1).astype(np.float32)
-    contexts = (events & _HISTORY | _HISTORY + 1) >> 8 * np.arange(_INPUTS)[:, None]
+    contexts = (events & _HISTORY | _HISTORY + 1) >> 8 * np.arange(ORDER, -1, -1)[:, None]
     # Multiplicative hashing with the golden ratio, twice.
-    hashed = contexts.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    hashed = (hashed ^ hashed >> 32) * np.uint64(0x9E3779B97F4A7C15) >> 65 - n_slots.bit_length()
-    return hashed.view(np.int64)[:, None] ^ nodes, nodes, bits
-
-
-def _events(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The events of the lower-cased texts, newest byte highest, and where each text's events begin.
-
-    Between texts lie events whose byte is the filler; they are neither counted nor charged.
-    """
-    data, borders = raw_bytes(texts)
-    view, between = memoryview(data), bytes([_END, *[_FILL] * ORDER])
-    parts = (view[start:stop] for start, stop in zip(borders, borders[1:]))
-    stream = between.join([b"", *parts, bytes(8)]).lower()
-    windows = np.ndarray(len(data) + len(between) * len(texts), "<i8", stream, offset=1, strides=1)
-    return pa.array(windows & (_HISTORY << 8 | 0xFF)), borders[:-1] + len(between) * np.arange(len(texts))
+    hashed = contexts[_LONG].view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    hashed = ((hashed ^ hashed >> 32) * np.uint64(0x9E3779B97F4A7C15) >> 32).view(np.int64)
+    homes = np.vstack([contexts[_SHORT] << 8, _SHORT_SLOTS + (hashed * (n_slots - _SHORT_SLOTS) >> 32)])
+    return homes[:, None] ^ nodes, nodes, bits
 
 
 def _steps(size: int, step: int) -> Iterator[slice]:
     return (slice(at, at + step) for at in range(0, size, step))
-
-
-class ContextModel(NamedTuple):
-    counters: Broadcast
-    parameters: np.ndarray
-
-    def bits(self, texts: pa.Array) -> np.ndarray:
-        """The code length of each text, with A-Z lower-cased, and of its end. Meant to run in tasks."""
-        events, starts = _events(texts)
-        coded = events.dictionary_encode()
-        distinct, mixer = coded.dictionary.to_numpy(), Mixer(self.parameters)
-        costs = [mixer.code(distinct[part], self.counters.value) for part in _steps(len(distinct), _EVENTS_AT_ONCE)]
-        charged = np.concatenate(costs) * (distinct >> 8 * ORDER != _FILL)
-        return np.add.reduceat(pa.array(charged).take(coded.indices).to_numpy(), starts)
-
-
-def train_context_model(texts: DataFrame, table_bits: int = 22) -> ContextModel:
-    """Learn from every byte of the non-null column ``text``.
-
-    All contexts share ``2 ** table_bits`` pairs of counters, which bounds what is gathered and broadcast.
-    """
-    counted = map_batches(use_all_cores(texts.select("text")), _count_events, "event long, n long")
-    events = materialize(counted.groupBy("event").agg(F.sum("n").alias("n")))
-    counters = texts.sparkSession.sparkContext.broadcast(_sum_counters(events, 1 << table_bits))
-
-    def learn(shard: pa.Table) -> pa.Table:
-        return _learn_online(shard, counters.value)
-
-    n_shards = events.count() // _EVENTS_PER_SHARD + 1
-    shards = events.withColumns({"turn": F.xxhash64("event"), "shard": F.pmod(F.hash("event"), F.lit(n_shards))})
-    learned = shards.groupBy("shard").applyInArrow(learn, "place long, value double")
-    averaged = learned.groupBy("place").agg(F.avg("value").alias("value")).toArrow().sort_by("place")
-    return ContextModel(counters, Mixer(averaged["value"].to_numpy() if len(averaged) else None).parameters)
-
-
-def _count_events(batches: Batches) -> Batches:
-    for chunk in text_chunks(batches, _CHUNK_BYTES):
-        distinct, counts = pc.value_counts(_events(chunk["text"])[0]).flatten()
-        yield pa.record_batch({"event": distinct, "n": counts}).filter(distinct.to_numpy() >> 8 * ORDER != _FILL)
-
-
-def _sum_counters(events: DataFrame, n_slots: int) -> np.ndarray:
-    """How often each slot saw a 0 and a 1. In history order, a task's events share most of their slots."""
-    history = F.col("event").bitwiseAND(_HISTORY)
-    in_order = events.repartitionByRange(history).sortWithinPartitions(history)
-    counted = map_batches(in_order, partial(_count_bits, n_slots=n_slots), "cell long, n double")
-    cells = counted.groupBy(F.col("cell").cast("int")).agg(F.sum("n").cast("float")).toArrow()
-    counters = np.zeros(2 * n_slots, np.float32)
-    counters[cells[0].to_numpy()] = cells[1].to_numpy()
-    return counters.reshape(n_slots, 2)
-
-
-def _count_bits(batches: Batches, n_slots: int) -> Batches:
-    for batch in batches:
-        slots, _, bits = _bit_slots(batch["event"].to_numpy(), n_slots)
-        cells = pa.array((2 * slots + bits.astype(np.int64)).ravel()).dictionary_encode()
-        counts = np.broadcast_to(batch["n"].to_numpy(), slots.shape)
-        yield pa.record_batch({"cell": cells.dictionary, "n": _sums(cells.indices.to_numpy(), counts, 0)})
-
-
-def _learn_online(shard: pa.Table, counters: np.ndarray) -> pa.Table:
-    shard, mixer = shard.sort_by("turn"), Mixer()
-    events, counts = shard["event"].to_numpy(), shard["n"].to_numpy()
-    for part in _steps(len(events), _EVENTS_PER_STEP):
-        mixer.code(events[part], counters, learn_from=counts[part])
-    return pa.table({"place": np.arange(len(mixer.parameters)), "value": mixer.parameters.astype(np.float64)})

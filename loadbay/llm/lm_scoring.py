@@ -1,4 +1,8 @@
-"""Language-model scores of documents: the context-mixing model, beside a word-frequency baseline."""
+"""Language-model scores of documents: the context-mixing model, beside a word-frequency baseline.
+
+Both models are tables that grow with the corpus, and a score is a sum over a document's entries in them.
+A bounded number of the commonest entries is looked up within the tasks; all others are joined.
+"""
 
 from functools import partial
 from math import log10
@@ -10,22 +14,25 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.llm.context_mixing import ContextModel, train_context_model
+from loadbay.llm.context_model import count_events, text_events, train_context_model
 from loadbay.llm.corpus import texts_of
 from loadbay.llm.text_arrays import list_by_row, split_words, text_chunks
-from loadbay.operators.skew import use_all_cores
+from loadbay.operators.skew import lookup_join, use_all_cores
 from loadbay.runtime import Batches, map_batches, materialize
 
-# Words up to this size that make up more than 1 / MAX_COMMON_WORDS of all tokens are looked up within
-# the tasks; there cannot be more of them than that. All other words are joined.
-MAX_COMMON_WORDS = 1 << 21
+# These bound the two broadcasts to 24 MB and 36 MB. They decide where a value is looked up, not what it is.
+MAX_COMMON_EVENTS = 1 << 21
+MAX_COMMON_WORDS = 1 << 20
 _COMMON_WORD_BYTES = 24
 
 _CHUNK_BYTES = 4 << 20
-_SCORED = "doc_id long, n_bytes long, bits double, n_words long, n_common long, common_logs double, rare array<string>"
+_SCORED = (
+    "doc_id long, n_bytes long, common_bits double, rare_events array<long>,"
+    " n_words long, n_common long, common_logs double, rare_words array<string>"
+)
 
 
-def score_documents(docs: DataFrame, training: DataFrame, table_bits: int = 22) -> DataFrame:
+def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Score every row of ``docs`` with models learned from all of ``training``. A-Z are lower-cased.
 
     ``score`` is the context-mixing model's log10 probability of the text and its end, ``bits`` the same as
@@ -34,37 +41,34 @@ def score_documents(docs: DataFrame, training: DataFrame, table_bits: int = 22)
     ``n_tokens`` and ``n_known`` count the document's tokens and those among them seen in training;
     ``train_tokens`` counts the training tokens.
 
-    An empty text is just its end. Without training text every bit costs one bit and ``base_score`` is 0.
-    Every row counts and gets a row, be its id null or repeated.
+    A null or empty text is just its end. Without training text every bit costs one bit and ``base_score``
+    is 0. Every row counts and gets a row, be its id null or repeated.
     """
-    training = texts_of(training).select("text")
-    model = train_context_model(training, table_bits)
+    docs, training = texts_of(docs), texts_of(training).select("text")
+    prices = materialize(train_context_model(training).price(count_events(docs)))
     counted = map_batches(use_all_cores(training), _count_tokens, "token string, n long")
     vocabulary = materialize(counted.groupBy("token").agg(F.sum("n").alias("n")))
     totals = vocabulary.agg(F.count("*"), F.sum("n"), F.expr("sum(n) FILTER (WHERE token = '')")).fillna(0)
     n_distinct, train_tokens, n_ends = totals.first()
-    is_common = (F.col("n") > train_tokens / MAX_COMMON_WORDS) & (F.octet_length("token") <= _COMMON_WORD_BYTES)
-    common = docs.sparkSession.sparkContext.broadcast(vocabulary.where(is_common).toArrow())
-
-    scored = map_batches(use_all_cores(texts_of(docs)), partial(_score_batches, model=model, common=common), _SCORED)
-    rows = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
-    rare = (
-        rows.select("row", F.explode("rare").alias("token"))
-        .join(vocabulary, "token")
-        .groupBy("row")
-        .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"))
-    )
-    n_tokens = F.col("n_words") + 1
+
+    rows = _look_up_common(docs, prices, vocabulary)
+    # No event is hot here: each is at most about as frequent as the least of the common ones.
+    rare_events = rows.select("row", F.explode("rare_events").alias("event")).join(prices, "event")
+    event_sums = rare_events.groupBy("row").agg(F.sum("bits").alias("rare_bits"))
+    rare_words = lookup_join(rows.select("row", F.explode("rare_words").alias("token")), vocabulary, ["token"])
+    word_sums = rare_words.groupBy("row").agg(F.count("*").alias("n_rare"), F.expr("sum(log10(n + 1)) AS rare_logs"))
+
+    n_tokens, bits = F.col("n_words") + 1, F.expr("common_bits + coalesce(rare_bits, 0)")
     numerators = F.expr("common_logs + coalesce(rare_logs, 0)") + log10(n_ends + 1)
-    return rows.drop("rare").join(rare, "row", "left").select(
+    return rows.join(event_sums, "row", "left").join(word_sums, "row", "left").select(
         "doc_id",
         n_tokens.alias("n_tokens"),
         (F.expr("n_common + coalesce(n_rare, 0)") + int(n_ends > 0)).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         (numerators - n_tokens * log10(train_tokens + n_distinct + 1)).alias("base_score"),
-        (-log10(2) * F.col("bits")).alias("score"),
-        "bits",
-        F.expr("bits / (n_bytes + 1)").alias("bits_per_byte"),
+        (-log10(2) * bits).alias("score"),
+        bits.alias("bits"),
+        (bits / (F.col("n_bytes") + 1)).alias("bits_per_byte"),
     )
 
 
@@ -76,20 +80,68 @@ def _count_tokens(batches: Batches) -> Batches:
         yield pa.record_batch({"token": [""], "n": [len(chunk)]})
 
 
-def _score_batches(batches: Batches, model: ContextModel, common: Broadcast) -> Batches:
+def _look_up_common(docs: DataFrame, prices: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Per numbered ``row``: the sums over its common events and words, and lists of its other ones."""
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    events = commonest(prices, MAX_COMMON_EVENTS).select("event", "bits")
+    words = commonest(vocabulary.where(F.octet_length("token") <= _COMMON_WORD_BYTES), MAX_COMMON_WORDS)
+    scoring = partial(
+        _score_batches, events=broadcast(events.toArrow().sort_by("event")), words=broadcast(words.toArrow())
+    )
+    scored = map_batches(use_all_cores(docs), scoring, _SCORED)
+    return materialize(scored.withColumn("row", F.monotonically_increasing_id()))
+
+
+def commonest(counted: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` rows with the highest ``n``. The cut is read off a histogram, so nothing is sorted."""
+    level = F.floor(4 * F.log2("n"))
+    taken = 0
+    for height, size in sorted(counted.groupBy(level).count().collect(), reverse=True):
+        taken += size
+        if taken > limit:
+            return counted.where(level > height)
+    return counted
+
+
+def _score_batches(batches: Batches, events: Broadcast, words: Broadcast) -> Batches:
     for chunk in text_chunks(batches, _CHUNK_BYTES):
-        words, rows = split_words(chunk["text"])
-        found = common.value["n"].take(pc.index_in(words.dictionary, common.value["token"]))
-        counts = found.fill_null(0).to_numpy()[words.indices.to_numpy()]
-        is_rare = counts == 0
-        yield pa.record_batch(
-            {
-                "doc_id": chunk["doc_id"],
-                "n_bytes": pc.binary_length(chunk["text"]).cast(pa.int64()),
-                "bits": model.bits(chunk["text"]),
-                "n_words": np.bincount(rows, minlength=len(chunk)),
-                "n_common": np.bincount(rows[~is_rare], minlength=len(chunk)),
-                "common_logs": np.bincount(rows, np.log10(counts + 1), len(chunk)).astype(np.float64),
-                "rare": list_by_row(words.filter(is_rare).dictionary_decode(), rows[is_rare], len(chunk)),
-            }
-        )
+        sums = _event_sums(chunk["text"], events.value) | _word_sums(chunk["text"], words.value)
+        yield pa.record_batch({"doc_id": chunk["doc_id"], **sums})
+
+
+def _event_sums(texts: pa.Array, common: pa.Table) -> dict:
+    events, starts = text_events(texts)
+    coded = events.dictionary_encode()
+    costs = pa.array(_known_costs(coded.dictionary.to_numpy(), common), from_pandas=True).take(coded.indices)
+    rare = np.flatnonzero(costs.is_null())
+    return {
+        "n_bytes": pc.binary_length(texts).cast(pa.int64()),
+        "common_bits": np.add.reduceat(costs.fill_null(0).to_numpy(), starts, dtype=np.float64),
+        "rare_events": list_by_row(events.take(rare), np.searchsorted(starts, rare, "right") - 1, len(texts)),
+    }
+
+
+def _known_costs(events: np.ndarray, common: pa.Table) -> np.ndarray:
+    """NaN for an event that ``common`` lacks. Searching in order keeps its sorted column in the cache."""
+    costs = np.full(len(events), np.nan, np.float32)
+    if len(common):
+        known, order = common["event"].to_numpy(), np.argsort(events)
+        places = np.minimum(np.searchsorted(known, events[order]), len(known) - 1)
+        found = known[places] == events[order]
+        costs[order[found]] = common["bits"].to_numpy()[places[found]]
+    return costs
+
+
+def _word_sums(texts: pa.Array, common: pa.Table) -> dict:
+    words, rows = split_words(texts)
+    places = pc.index_in(common["token"], words.dictionary)
+    known = np.zeros(len(words.dictionary), np.int64)
+    known[places.drop_null().to_numpy()] = common["n"].filter(places.is_valid()).to_numpy()
+    counts = known[words.indices.to_numpy()]
+    is_rare = counts == 0
+    return {
+        "n_words": np.bincount(rows, minlength=len(texts)),
+        "n_common": np.bincount(rows[~is_rare], minlength=len(texts)),
+        "common_logs": np.bincount(rows, np.log10(counts + 1), len(texts)).astype(np.float64),
+        "rare_words": list_by_row(words.filter(is_rare).dictionary_decode(), rows[is_rare], len(texts)),
+    }

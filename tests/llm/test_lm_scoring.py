@@ -4,15 +4,18 @@ from collections import Counter
 from math import log2, log10
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
-from loadbay.llm import lm_scoring
-from loadbay.llm.context_mixing import ORDER, Mixer, train_context_model
-from loadbay.llm.lm_scoring import score_documents
+from loadbay.llm import context_model, lm_scoring
+from loadbay.llm.context_mixing import ORDER, Mixer
+from loadbay.llm.context_model import train_context_model
+from loadbay.llm.lm_scoring import commonest, score_documents
 from loadbay.llm.reports import language_model_scores
 from tests.llm.support import DOCS, blank_separated, lowered, prose, with_clashing_columns
-from tests.support.compare import dataset_rows
+from tests.support.compare import bag, dataset_rows
+
+# A made-up word has one to four syllables out of twelve, so no model can need fewer bits for 2,000 of them.
+ENTROPY = 2000 * (2 + 2.5 * log2(12))
 
 
 def baseline(training):
@@ -28,6 +31,22 @@ def baseline(training):
     return score
 
 
+def events_of(text):
+    padded = b"\xfe" * ORDER + lowered(text).encode() + b"\xff"
+    return Counter(int.from_bytes(padded[at : at + ORDER + 1], "little") for at in range(len(padded) - ORDER))
+
+
+def prices_of(model, events):
+    counted = model.events.sparkSession.createDataFrame(list(events.items()), "event long, n long")
+    return {row.event: row.bits for row in model.price(counted).collect()}
+
+
+def bits_of(model, *texts):
+    """Each text's cost, summed byte by byte."""
+    prices = prices_of(model, sum(map(events_of, texts), Counter()))
+    return [sum(prices[event] * n for event, n in events_of(text).items()) for text in texts]
+
+
 @pytest.fixture(scope="module")
 def training(spark):
     return spark.createDataFrame([(n, prose(n)) for n in range(300)], DOCS)
@@ -35,7 +54,7 @@ def training(spark):
 
 @pytest.fixture(scope="module")
 def model(training):
-    return train_context_model(training, table_bits=18)
+    return train_context_model(training)
 
 
 def test_sample_scores(spark, sample_dir):
@@ -53,40 +72,63 @@ def test_sample_scores(spark, sample_dir):
 
 def test_the_next_bytes_probabilities_add_up_to_one(model):
     for history in (b"bake", b"\x00zq\xf0"):
-        events = np.arange(256) << 8 * ORDER | int.from_bytes(history, "little")
-        assert np.exp2(-Mixer(model.parameters).code(events, model.counters.value)).sum() == pytest.approx(1, abs=1e-4)
+        events = Counter(int.from_bytes(history + bytes([byte]), "little") for byte in range(256))
+        assert sum(2**-bits for bits in prices_of(model, events).values()) == pytest.approx(1, abs=1e-4)
 
 
-def test_a_text_costs_the_sum_of_its_bytes_whatever_surrounds_it(model):
-    padded = b"\xfe" * ORDER + "bakeli é".encode() + b"\xff"
-    events = [int.from_bytes(padded[at : at + ORDER + 1], "little") for at in range(len(padded) - ORDER)]
-    one_by_one = sum(Mixer(model.parameters).code(np.array([event]), model.counters.value)[0] for event in events)
-    assert model.bits(pa.array(["before", "", "BAKEli é", "after"]))[2] == pytest.approx(one_by_one, rel=1e-5)
+@pytest.mark.parametrize("common_events", [0, 500, lm_scoring.MAX_COMMON_EVENTS])
+def test_a_text_costs_the_sum_of_its_bytes_whatever_surrounds_it(spark, training, model, monkeypatch, common_events):
+    monkeypatch.setattr(lm_scoring, "MAX_COMMON_EVENTS", common_events)
+    texts = ["before", "", "BAKEli é", None, prose(1000, 2000), "after"]
+    scores = score_documents(spark.createDataFrame(list(enumerate(texts)), DOCS).coalesce(1), training)
+    assert [row.bits for row in sorted(scores.collect())] == pytest.approx(bits_of(model, *texts), rel=1e-5)
 
 
 def test_learning_helps_on_unseen_text_and_scrambled_text_costs_more(model):
     unseen = prose(1000, 2000)
     scrambled = "".join(random.Random(1).sample(unseen, len(unseen)))
-    learned, confused = model.bits(pa.array([unseen, scrambled]))
-    # A made-up word has one to four syllables out of twelve, so no model can need fewer bits than this.
-    entropy = 2000 * (2 + 2.5 * log2(12))
-    assert entropy < learned < 1.1 * entropy
-    assert learned < model._replace(parameters=Mixer().parameters).bits(pa.array([unseen]))[0]
+    learned, confused = bits_of(model, unseen, scrambled)
+    assert ENTROPY < learned < 1.1 * ENTROPY
+    assert learned < bits_of(model._replace(parameters=Mixer().parameters), unseen)[0]
     assert confused > 2 * learned
 
 
-def test_the_model_does_not_depend_on_partitioning(training, model):
-    again = train_context_model(training.repartition(7), table_bits=18)
-    assert np.array_equal(again.counters.value, model.counters.value)
+def test_the_model_holds_every_event_and_does_not_depend_on_partitioning(training, model):
+    again = train_context_model(training.repartition(7))
+    expected = sum((events_of(row.text) for row in training.collect()), Counter())
+    assert dict(again.events.collect()) == dict(model.events.collect()) == expected
     assert np.array_equal(again.parameters, model.parameters)
 
 
+def test_a_model_in_many_shards_predicts_as_well(training, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr(context_model, "EVENTS_PER_SHARD", 1000)
+    sharded = train_context_model(training)
+    assert sharded.n_shards > 3
+    assert ENTROPY < bits_of(sharded, prose(1000, 2000))[0] < 1.1 * ENTROPY
+
+
+def test_pricing_in_blocks_changes_no_price(model, monkeypatch):
+    def own_prices():
+        return [row.bits for row in sorted(model.price(model.events).collect())]
+
+    whole = own_prices()
+    monkeypatch.setattr(context_model, "PRICES_PER_TASK", 1000)
+    assert own_prices() == pytest.approx(whole, rel=1e-6)
+
+
+@pytest.mark.parametrize(("limit", "expected"), [(0, []), (2, [100]), (3, [100, 7, 7]), (9, [100, 7, 7, 1])])
+def test_the_commonest_rows_never_exceed_their_limit(spark, limit, expected):
+    counted = spark.createDataFrame([(1,), (7,), (100,), (7,)], "n long")
+    assert bag(row.n for row in commonest(counted, limit).collect()) == bag(expected)
+
+
 def test_odd_rows_with_rare_words_joined(spark, as_on_a_cluster, monkeypatch):
     monkeypatch.setattr(lm_scoring, "MAX_COMMON_WORDS", 200)
+    monkeypatch.setattr(lm_scoring, "MAX_COMMON_EVENTS", 200)
     rows = [(1, None), (2, ""), (3, "</s> A a a"), (3, "</s> A a a"), (None, prose(1, 50_000)), (4, "w" * 9000)]
     unseen = [(5, f"{prose(2)} unheard of")]
     docs, training = (with_clashing_columns(spark.createDataFrame(own, DOCS)) for own in (rows + unseen, rows))
-    found = score_documents(docs, training, table_bits=16).collect()
+    found = score_documents(docs, training).collect()
     expected, texts = baseline(text for _, text in rows), dict(rows + unseen)
     assert Counter(row.doc_id for row in found) == Counter(doc_id for doc_id, _ in rows + unseen)
     assert all(row[1:5] == expected(texts[row.doc_id]) and -np.inf < row.score < 0 for row in found)
@@ -94,6 +136,6 @@ def test_odd_rows_with_rare_words_joined(spark, as_on_a_cluster, monkeypatch):
 
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], DOCS)
-    assert score_documents(docs.limit(0), docs, table_bits=10).collect() == []
-    (row,) = score_documents(docs, docs.limit(0), table_bits=10).collect()
+    assert score_documents(docs.limit(0), docs).collect() == []
+    (row,) = score_documents(docs, docs.limit(0)).collect()
     assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score, row.bits_per_byte) == (3, 0, 0, 0, 8)
