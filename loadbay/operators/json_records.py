@@ -1,6 +1,8 @@
 """Strict parsing of JSON lines and their validation against a declared schema."""
 
-from pyspark.sql import Column, DataFrame
+from contextlib import AbstractContextManager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -14,6 +16,7 @@ from pyspark.sql.types import (
 
 from loadbay.functions import json_values as J
 from loadbay.operators.conform import is_repeated
+from loadbay.runtime import materialize, session_defaults
 
 # A line's verdict is the first of these that applies anywhere in it.
 VERDICTS = ["not_object", "unknown_field", "bad_type", "missing_required", "null_element", "ok"]
@@ -22,14 +25,21 @@ _NOT_OBJECT, _UNKNOWN_FIELD, _BAD_TYPE, _MISSING_REQUIRED, _NULL_ELEMENT, _OK =
 _REPEATED_MEMBERS = "spark.sql.variant.allowDuplicateKeys"
 
 
+def last_member_counts(spark: SparkSession) -> AbstractContextManager[None]:
+    """Accept JSON members with the same name for the block only, unless the session has made its own choice."""
+    return session_defaults(spark, {_REPEATED_MEMBERS: "true"})
+
+
 def parse_objects(lines: DataFrame, column: str = "payload") -> DataFrame:
     """Add variant ``object``, null unless the whole text is one well-formed JSON object.
 
-    Of members with the same name the last counts. Spark has only a session setting for that, so it
-    is switched on if the session has made no choice, and otherwise left as it is.
+    Of members with the same name the last counts, for which Spark has only a session setting. Where that
+    is unset, a table is parsed at once and stored, so that the session stays as it was; a stream has to be
+    built and started within :func:`last_member_counts`.
     """
-    if lines.sparkSession.conf.get(_REPEATED_MEMBERS, None) is None:
-        lines.sparkSession.conf.set(_REPEATED_MEMBERS, "true")
+    if not lines.isStreaming and lines.sparkSession.conf.get(_REPEATED_MEMBERS, None) is None:
+        with last_member_counts(lines.sparkSession):
+            return materialize(parse_objects(lines, column))
     text = F.col(column)
     # Spark's parser ignores whatever follows the first value. Placed in a list ahead of its own
     # hash, a text is whole exactly if that hash comes out as the second element.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadbay.operators.json_records import conform_json
+from loadbay.operators.json_records import conform_json, last_member_counts
 from loadbay.operators.people import check_ids, flatten_people, nested_records, seed_ids
 from loadbay.operators.skew import use_all_cores
 from loadbay.runtime import cached, scratch_database
@@ -36,7 +36,7 @@ def load_json_lines(
 ) -> None:
     """Load the lines of the matching JSON-lines files that fit ``schema``."""
     lines = use_all_cores(read_lines(spark, pattern))
-    with cached(conform_json(lines, schema, "line")) as judged:
+    with last_member_counts(spark), cached(conform_json(lines, schema, "line")) as judged:
         fits = F.col("verdict") == "ok"
         rejects = judged.where(~fits).selectExpr("file_name", "line", "verdict AS reject_reason")
         if strict:

@@ -10,7 +10,7 @@ from loadbay.operators.skew import lookup_join
 from loadbay.runtime import materialized
 from loadbay.schemas import SEARCH
 from loadbay.sources.tables import load_table, open_table, partitions, quarantine_of, table_history, table_schema
-from loadbay.streaming.messages import first_deliveries, parse_messages
+from loadbay.streaming.messages import first_deliveries, parse_messages, queue_job
 from loadbay.streaming.sinks import BATCH_ID, append_batch, earlier_batches, run_until_idle
 
 
@@ -19,6 +19,7 @@ def searches_of(results: str) -> str:
     return f"{results}_searches"
 
 
+@queue_job
 def answer_queue(
     deliveries: DataFrame,
     connection: Connection,

@@ -9,12 +9,13 @@ from loadbay.operators.products import Shop, normalize_products
 from loadbay.operators.responses import Gate
 from loadbay.runtime import cached, materialized
 from loadbay.sources.tables import quarantine_of
-from loadbay.streaming.messages import MESSAGE, first_deliveries, parse_messages
+from loadbay.streaming.messages import MESSAGE, first_deliveries, parse_messages, queue_job
 from loadbay.streaming.sinks import append_batch, run_until_idle
 
 _REJECT = ["message_id", "enqueued_at", "payload", "reject_reason"]
 
 
+@queue_job
 def drain_queue(deliveries: DataFrame, table: str, checkpoint: str) -> None:
     """Append each pending valid message to ``table``, and each invalid one to its quarantine, once."""
 
@@ -27,6 +28,7 @@ def drain_queue(deliveries: DataFrame, table: str, checkpoint: str) -> None:
     run_until_idle(parse_messages(first_deliveries(deliveries)), table, checkpoint, handle)
 
 
+@queue_job
 def ingest_queue(
     deliveries: DataFrame, results: DataFrame, table: str, checkpoint: str, shop: Shop = Shop()
 ) -> None:

@@ -8,10 +8,11 @@ from loadbay.operators.skew import lookup_join
 from loadbay.operators.timeline import first_event_within
 from loadbay.runtime import materialized
 from loadbay.schemas import SEARCH
-from loadbay.streaming.messages import MESSAGE, valid_messages
+from loadbay.streaming.messages import MESSAGE, queue_job, valid_messages
 from loadbay.streaming.sinks import BATCH_ID, append_batch, reaching_back, run_until_idle, upsert_batch
 
 
+@queue_job
 def track_latency(
     deliveries: DataFrame, results: DataFrame, table: str, checkpoint: str, max_wait_minutes: int = 60
 ) -> None:

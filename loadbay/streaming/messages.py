@@ -1,17 +1,29 @@
 """Messages of the keyword queue: ``message_id``, ``enqueued_at`` and a JSON ``payload``."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.json_values import integer_value, member, string_value
-from loadbay.operators.json_records import parse_objects
+from loadbay.operators.json_records import last_member_counts, parse_objects
 from loadbay.schemas import SEARCH
 
 MESSAGE = ["message_id", "enqueued_at", *SEARCH]
 
 
+def queue_job(job: Callable) -> Callable:
+    """Let a job on a stream of deliveries parse their payloads, without changing the session beyond its run."""
+
+    @wraps(job)
+    def run(deliveries: DataFrame, *args, **kwargs):
+        with last_member_counts(deliveries.sparkSession):
+            return job(deliveries, *args, **kwargs)
+
+    return run
+
+
 def parse_messages(deliveries: DataFrame) -> DataFrame:
     """Add ``keywords``, ``search_index``, ``slice_index`` and, if it is invalid, ``reject_reason``.
 

@@ -10,11 +10,13 @@ from loadbay.streaming.messages import (
     aggregate_with_novelty,
     first_deliveries,
     parse_messages,
+    queue_job,
     valid_messages,
 )
 from loadbay.streaming.sinks import merge_batch, run_until_idle
 
 
+@queue_job
 def track_hourly_load(deliveries: DataFrame, table: str, checkpoint: str) -> None:
     """Keep deliveries, messages, invalid messages and distinct searches per UTC hour of sending.
 
@@ -50,6 +52,7 @@ def track_hourly_load(deliveries: DataFrame, table: str, checkpoint: str) -> Non
     run_until_idle(facts, table, checkpoint, handle)
 
 
+@queue_job
 def track_bursts(
     deliveries: DataFrame, table: str, checkpoint: str, gap_minutes: int = 30
 ) -> DataFrame:

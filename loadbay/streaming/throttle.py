@@ -8,7 +8,7 @@ from loadbay.operators.skew import lookup_join
 from loadbay.operators.throttle import throttle
 from loadbay.runtime import materialized
 from loadbay.schemas import SEARCH
-from loadbay.streaming.messages import MESSAGE, valid_messages
+from loadbay.streaming.messages import MESSAGE, queue_job, valid_messages
 from loadbay.streaming.sinks import (
     BATCH_ID,
     changes_of,
@@ -22,6 +22,7 @@ from loadbay.streaming.sinks import (
 _KEY = [*MESSAGE, "day"]
 
 
+@queue_job
 def throttle_queue(
     deliveries: DataFrame, table: str, checkpoint: str, interval_minutes: int = 60
 ) -> None:

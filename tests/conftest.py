@@ -65,6 +65,18 @@ def as_on_a_cluster(spark, monkeypatch):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def without_json_setting(spark):
+    """A session that says nothing about repeated JSON members, and must not do so afterwards either."""
+    name = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(name)
+    spark.conf.unset(name)
+    yield
+    left_behind = spark.conf.get(name, None)
+    spark.conf.set(name, before)
+    assert left_behind is None
+
+
 @pytest.fixture(params=["sample", "awkward"])
 def data_dir(request):
     """The sample data, and hand-made awkward data run as on a cluster."""

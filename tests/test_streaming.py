@@ -210,3 +210,12 @@ def test_increments_and_plain_logs_can_be_compacted(spark, table):
     spark.sql(f"DROP VIEW {table}")
     spark.sql(f"DROP TABLE {table}_increments")
     assert bag(open_table(spark, table)) == bag([("k", 10)])
+
+
+@pytest.mark.parametrize("job", [drain_queue, track_bursts, throttle_queue])
+def test_the_last_of_repeated_members_counts_on_a_plain_session(
+    spark, without_json_setting, deliver, table, checkpoint, job
+):
+    payload = '{"keywords": "first", "keywords": "last", "search_index": "All"}'
+    job(deliver("keyword_queue", (1, START, payload)), table, checkpoint)
+    assert bag(spark.table(table).select("keywords")) == bag([("last",)])

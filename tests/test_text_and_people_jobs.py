@@ -78,3 +78,12 @@ def test_any_declared_schema_can_be_checked(spark):
     good, bad = conform_json(spark.createDataFrame(zip(lines), "payload string"), schema).collect()
     assert (good.verdict, bad.verdict) == ("ok", "bad_type")
     assert good.record.points == [(1.0, True), None, (0.5, None)]
+
+
+def test_the_last_of_repeated_members_counts_on_a_plain_session(spark, without_json_setting, table, tmp_path):
+    line = '{"fullName": 1, "fullName": "Ann"}'
+    judged = conform_json(spark.createDataFrame([(line,), ("[]",)], "payload string"), PERSON)
+    assert bag(judged.union(judged).select("verdict")) == bag([("ok",), ("not_object",)] * 2)
+    (tmp_path / "a.jsonl").write_text(line)
+    load_json_lines(spark, f"{tmp_path}/a.jsonl", table)
+    assert bag(spark.table(table).select("fullName")) == bag([("Ann",)])
