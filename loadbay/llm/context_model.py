@@ -9,8 +9,8 @@ counts of byte pairs and the mixer's weights, both of fixed size, are ever gathe
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +27,7 @@ _CHUNK_BYTES = 4 << 20
 _END, _FILL = 0xFF, 0xFE
 
 
-def text_events(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def text_events(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """An event for each byte of the texts, with A-Z lower-cased, and for each end; and where each text's begin."""
     data, borders = raw_bytes(texts)
     view, between = memoryview(data), bytes([_END, *[_FILL] * ORDER])
@@ -38,7 +38,7 @@ def text_events(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_event[borders[1:] + len(between) * np.arange(len(texts)) + np.arange(1, len(between))[:, None]] = False
     events = windows[is_event]
     events &= (256 << 8 * ORDER) - 1
-    return pa.array(events), borders[:-1] + np.arange(len(texts))
+    return events, borders[:-1] + np.arange(len(texts))
 
 
 def count_events(texts: DataFrame) -> DataFrame:
@@ -49,7 +49,8 @@ def count_events(texts: DataFrame) -> DataFrame:
 
 def _count_batches(batches: Batches) -> Batches:
     for chunk in text_chunks(batches, _CHUNK_BYTES):
-        yield pa.record_batch(pc.value_counts(text_events(chunk["text"])[0]).flatten(), ["event", "n"])
+        codes, distinct = pd.factorize(text_events(chunk["text"])[0], size_hint=EVENTS_PER_SHARD)
+        yield pa.record_batch({"event": distinct, "n": np.bincount(codes)})
 
 
 class ContextModel(NamedTuple):

@@ -8,6 +8,7 @@ from functools import partial
 from math import log10
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -20,9 +21,9 @@ from loadbay.llm.text_arrays import list_by_row, split_words, text_chunks
 from loadbay.operators.skew import lookup_join, use_all_cores
 from loadbay.runtime import Batches, map_batches, materialize
 
-# These bound the two broadcasts to 24 MB and 36 MB. They decide where a value is looked up, not what it is.
-MAX_COMMON_EVENTS = 1 << 21
-MAX_COMMON_WORDS = 1 << 20
+# These bound the two broadcasts. They decide where a value is looked up, not what it is.
+MAX_COMMON_EVENTS = 1 << 22
+MAX_COMMON_WORDS = 1 << 21
 _COMMON_WORD_BYTES = 24
 
 _CHUNK_BYTES = 4 << 20
@@ -52,7 +53,7 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     n_distinct, train_tokens, n_ends = totals.first()
 
     rows = _look_up_common(docs, prices, vocabulary)
-    # No event is hot here: each is at most about as frequent as the least of the common ones.
+    # A rare event cannot be hot. A word can, if it is long or was not seen in training.
     rare_events = rows.select("row", F.explode("rare_events").alias("event")).join(prices, "event")
     event_sums = rare_events.groupBy("row").agg(F.sum("bits").alias("rare_bits"))
     rare_words = lookup_join(rows.select("row", F.explode("rare_words").alias("token")), vocabulary, ["token"])
@@ -83,24 +84,18 @@ def _count_tokens(batches: Batches) -> Batches:
 def _look_up_common(docs: DataFrame, prices: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Per numbered ``row``: the sums over its common events and words, and lists of its other ones."""
     broadcast = docs.sparkSession.sparkContext.broadcast
-    events = commonest(prices, MAX_COMMON_EVENTS).select("event", "bits")
-    words = commonest(vocabulary.where(F.octet_length("token") <= _COMMON_WORD_BYTES), MAX_COMMON_WORDS)
-    scoring = partial(
-        _score_batches, events=broadcast(events.toArrow().sort_by("event")), words=broadcast(words.toArrow())
-    )
+    events = common_rows(prices, MAX_COMMON_EVENTS).select("event", "bits").toArrow()
+    words = common_rows(vocabulary, MAX_COMMON_WORDS).where(F.octet_length("token") <= _COMMON_WORD_BYTES).toArrow()
+    event_bits = pd.Series(events["bits"].to_numpy(), events["event"].to_numpy())
+    scoring = partial(_score_batches, events=broadcast(event_bits), words=broadcast(words))
     scored = map_batches(use_all_cores(docs), scoring, _SCORED)
     return materialize(scored.withColumn("row", F.monotonically_increasing_id()))
 
 
-def commonest(counted: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` rows with the highest ``n``. The cut is read off a histogram, so nothing is sorted."""
-    level = F.floor(4 * F.log2("n"))
-    taken = 0
-    for height, size in sorted(counted.groupBy(level).count().collect(), reverse=True):
-        taken += size
-        if taken > limit:
-            return counted.where(level > height)
-    return counted
+def common_rows(counted: DataFrame, limit: int) -> DataFrame:
+    """The rows whose ``n`` is more than ``1 / limit`` of the total. There must be fewer than ``limit`` of them."""
+    (total,) = counted.agg(F.sum("n")).first()
+    return counted.where(F.col("n") > (total or 0) // limit)
 
 
 def _score_batches(batches: Batches, events: Broadcast, words: Broadcast) -> Batches:
@@ -109,35 +104,22 @@ def _score_batches(batches: Batches, events: Broadcast, words: Broadcast) -> Bat
         yield pa.record_batch({"doc_id": chunk["doc_id"], **sums})
 
 
-def _event_sums(texts: pa.Array, common: pa.Table) -> dict:
+def _event_sums(texts: pa.Array, common: pd.Series) -> dict:
     events, starts = text_events(texts)
-    coded = events.dictionary_encode()
-    costs = pa.array(_known_costs(coded.dictionary.to_numpy(), common), from_pandas=True).take(coded.indices)
-    rare = np.flatnonzero(costs.is_null())
+    places = common.index.get_indexer(events)
+    rare = np.flatnonzero(places < 0)
     return {
         "n_bytes": pc.binary_length(texts).cast(pa.int64()),
-        "common_bits": np.add.reduceat(costs.fill_null(0).to_numpy(), starts, dtype=np.float64),
-        "rare_events": list_by_row(events.take(rare), np.searchsorted(starts, rare, "right") - 1, len(texts)),
+        # A rare event's place is -1, which picks the appended zero.
+        "common_bits": np.add.reduceat(np.append(common, np.float32(0))[places], starts, dtype=np.float64),
+        "rare_events": list_by_row(events[rare], np.searchsorted(starts, rare, "right") - 1, len(texts)),
     }
 
 
-def _known_costs(events: np.ndarray, common: pa.Table) -> np.ndarray:
-    """NaN for an event that ``common`` lacks. Searching in order keeps its sorted column in the cache."""
-    costs = np.full(len(events), np.nan, np.float32)
-    if len(common):
-        known, order = common["event"].to_numpy(), np.argsort(events)
-        places = np.minimum(np.searchsorted(known, events[order]), len(known) - 1)
-        found = known[places] == events[order]
-        costs[order[found]] = common["bits"].to_numpy()[places[found]]
-    return costs
-
-
 def _word_sums(texts: pa.Array, common: pa.Table) -> dict:
     words, rows = split_words(texts)
-    places = pc.index_in(common["token"], words.dictionary)
-    known = np.zeros(len(words.dictionary), np.int64)
-    known[places.drop_null().to_numpy()] = common["n"].filter(places.is_valid()).to_numpy()
-    counts = known[words.indices.to_numpy()]
+    found = common["n"].take(pc.index_in(words.dictionary, common["token"]))
+    counts = found.fill_null(0).to_numpy()[words.indices.to_numpy()]
     is_rare = counts == 0
     return {
         "n_words": np.bincount(rows, minlength=len(texts)),

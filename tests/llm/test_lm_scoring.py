@@ -9,7 +9,7 @@ import pytest
 from loadbay.llm import context_model, lm_scoring
 from loadbay.llm.context_mixing import ORDER, Mixer
 from loadbay.llm.context_model import train_context_model
-from loadbay.llm.lm_scoring import commonest, score_documents
+from loadbay.llm.lm_scoring import common_rows, score_documents
 from loadbay.llm.reports import language_model_scores
 from tests.llm.support import DOCS, blank_separated, lowered, prose, with_clashing_columns
 from tests.support.compare import bag, dataset_rows
@@ -76,7 +76,7 @@ def test_the_next_bytes_probabilities_add_up_to_one(model):
         assert sum(2**-bits for bits in prices_of(model, events).values()) == pytest.approx(1, abs=1e-4)
 
 
-@pytest.mark.parametrize("common_events", [0, 500, lm_scoring.MAX_COMMON_EVENTS])
+@pytest.mark.parametrize("common_events", [1, 2000, lm_scoring.MAX_COMMON_EVENTS])
 def test_a_text_costs_the_sum_of_its_bytes_whatever_surrounds_it(spark, training, model, monkeypatch, common_events):
     monkeypatch.setattr(lm_scoring, "MAX_COMMON_EVENTS", common_events)
     texts = ["before", "", "BAKEli é", None, prose(1000, 2000), "after"]
@@ -116,10 +116,10 @@ def test_pricing_in_blocks_changes_no_price(model, monkeypatch):
     assert own_prices() == pytest.approx(whole, rel=1e-6)
 
 
-@pytest.mark.parametrize(("limit", "expected"), [(0, []), (2, [100]), (3, [100, 7, 7]), (9, [100, 7, 7, 1])])
-def test_the_commonest_rows_never_exceed_their_limit(spark, limit, expected):
+@pytest.mark.parametrize(("limit", "expected"), [(1, []), (2, [100]), (115, [100, 7, 7]), (116, [100, 7, 7, 1])])
+def test_common_rows_exceed_their_share(spark, limit, expected):
     counted = spark.createDataFrame([(1,), (7,), (100,), (7,)], "n long")
-    assert bag(row.n for row in commonest(counted, limit).collect()) == bag(expected)
+    assert bag(row.n for row in common_rows(counted, limit).collect()) == bag(expected)
 
 
 def test_odd_rows_with_rare_words_joined(spark, as_on_a_cluster, monkeypatch):
