@@ -2,8 +2,9 @@
 
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the documents, their
 labels and the benchmark. Each stage but the last returns the rows of ``docs`` that stay, with all their
-columns. A null text counts as empty, an empty input gives an empty result, and rows that share a
-``doc_id``, null included, share their fate.
+columns. A null text counts as empty, and an empty input gives an empty result. Every row is judged on its
+own: rows that share a ``doc_id`` are different documents, a repeated row is an exact copy, and a null id
+loses every tie.
 """
 
 from functools import partial
@@ -22,25 +23,25 @@ from loadbay.runtime import LoopState
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the ids of which the quality classifier accepts a row. Texts without words are rejected."""
-    return keep_documents(docs, partial(judge_quality, spark, data_dir=sf_dir), F.bool_or("keep"))
+    """Keep the rows that the quality classifier accepts. Texts without words are rejected."""
+    return keep_documents(docs, partial(judge_quality, spark, data_dir=sf_dir), F.col("keep"))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts equal apart from white space, keep the longest, then the smallest id; a repeated row once."""
-    return keep_documents(docs, exact_duplicates, F.bool_or("kept"), once=True)
+    return keep_documents(docs, exact_duplicates, F.col("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each SimHash component; a repeated row once."""
     components = partial(near_duplicates, shingle_words=3, radius=3)
-    return keep_documents(docs, components, F.expr("bool_or(doc_id <=> component_id)"), once=True)
+    return keep_documents(docs, components, F.col("doc_id") == F.col("component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the ids of which a row has at least a twentieth of its words in passages of the benchmark."""
+    """Drop the rows that have at least a twentieth of their words in passages of the benchmark."""
     benchmark = read_table(spark, sf_dir, "benchmark")
-    return keep_documents(docs, lambda own: benchmark_overlap(build_index(own), benchmark), ~F.bool_or("contaminated"))
+    return keep_documents(docs, lambda own: benchmark_overlap(build_index(own), benchmark), ~F.col("contaminated"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from loadbay.runtime import distill
+from loadbay.runtime import distill, materialize
 from loadbay.sources.datasets import dataset_path
 
 
@@ -27,34 +27,33 @@ def texts_of(docs: DataFrame, **more: str) -> DataFrame:
     return pick(docs, doc_id="long", text="string", **more).fillna({"text": ""})
 
 
-def keep_documents(
-    docs: DataFrame, judge: Callable[[DataFrame], DataFrame], stays: Column, once: bool = False
-) -> DataFrame:
-    """The rows of ``docs``, with all their columns, for whose ``doc_id`` the aggregate ``stays`` holds.
+def keep_documents(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], stays: Column) -> DataFrame:
+    """The rows of ``docs``, with all their columns, for whose verdict from ``judge`` the condition ``stays`` holds.
 
-    ``judge`` gives a verdict for each row. Only the exceptions are kept of its work, so texts are shuffled
-    only if those are too many to broadcast. Rows that share an id, null included, share their fate. With
-    ``once``, only the first in column order stays of rows that are equal in id and text.
+    Every row is judged on its own, be its id null or repeated. Only the rejected ids are kept of the
+    judge's work, so texts are shuffled for the join only if those are too many to broadcast.
     """
+    numbered = _numbered(docs)
+    doc_id = numbered.columns[docs.columns.index("doc_id")]
+    rows = _with_unique_id(numbered, F.col(doc_id).cast("long"))
+    told_apart = rows.withColumn(doc_id, F.col("id")).drop("id").toDF(*docs.columns)
+    rejected = distill(lambda: judge(told_apart).where(~stays).select(F.col("doc_id").alias("id")))
+    return rows.join(rejected, "id", "left_anti").select(*numbered.columns).toDF(*docs.columns)
 
-    def find_exceptions() -> DataFrame:
-        by_id = judge(docs).groupBy(_id_key(F.col("doc_id")).alias("id"))
-        return by_id.agg(stays.alias("stays"), F.count("*").alias("rows")).where("NOT stays OR rows > 1")
 
-    exceptions = distill(find_exceptions)
-    numbered = _numbered(docs)
-    doc_id, text = (F.col(numbered.columns[docs.columns.index(name)]) for name in ("doc_id", "text"))
-    kept = numbered.withColumn("id", _id_key(doc_id)).join(exceptions.where("NOT stays"), "id", "left_anti")
-    if once and not exceptions.where("stays").isEmpty():
-        sortable = [field.name for field in kept.schema if isinstance(field.dataType, (NumericType, StringType))]
-        repeats = Window.partitionBy("id", F.coalesce(text, F.lit(""))).orderBy(*sortable)
-        kept = kept.withColumn("place", F.row_number().over(repeats)).where("place = 1")
-    return kept.select(*numbered.columns).toDF(*docs.columns)
+def _with_unique_id(rows: DataFrame, doc_id: Column) -> DataFrame:
+    """Add ``id``, which never repeats and rises with ``doc_id``, nulls last. Sound ids serve as they are.
+
+    Otherwise the rows are sorted and numbered. A hash of the content orders the rows of one id, and the
+    partition that they come from spreads any number of identical ones.
+    """
+    if rows.groupBy(doc_id.alias("id")).count().where("id IS NULL OR count > 1").isEmpty():
+        return rows.withColumn("id", doc_id)
+    hashable = [field.name for field in rows.schema if isinstance(field.dataType, (NumericType, StringType))]
+    order = doc_id.asc_nulls_last(), F.xxhash64(*hashable), "origin"
+    in_order = rows.withColumn("origin", F.spark_partition_id()).orderBy(*order).drop("origin")
+    return materialize(in_order.withColumn("id", F.monotonically_increasing_id()))
 
 
 def _numbered(frame: DataFrame) -> DataFrame:
     return frame.toDF(*(f"column_{place}" for place in range(len(frame.columns))))
-
-
-def _id_key(doc_id: Column) -> Column:
-    return F.coalesce(doc_id.cast("long").cast("string"), F.lit(""))

@@ -24,7 +24,7 @@ CORPUS_TABLES = {
 
 # Names that the operators use for columns of their own.
 _WORKING_NAMES = (
-    "id stays rows place key block count mask fingerprint component_id parent rest digit keep keep_id kept start"
+    "id origin rows place key block count mask fingerprint component_id parent rest digit keep keep_id kept start"
     " length ids host path blob spans score row token segment term lines rule verdict column_0 _salt _parts _lane"
 ).split()
 

@@ -62,6 +62,29 @@ def test_odd_rows_in_filtering_stages(spark, as_on_a_cluster, corpus_dir, name,
     assert bag(row[0] for row in kept.collect()) == bag(staying)
 
 
+@pytest.mark.parametrize("shared_id", [7, None])
+@pytest.mark.parametrize(
+    ("name", "unwanted"),
+    [
+        ("quality_classifier", PLANTED[200]),
+        ("exact_dedup", ARTICLE),
+        ("simhash_near_dedup", PLANTED[203]),
+        ("benchmark_decontamination", PLANTED[204]),
+    ],
+    ids=["junk", "copy", "near copy", "contaminated"],
+)
+def test_rows_that_share_an_id_are_judged_apart(spark, corpus_dir, name, unwanted, shared_id):
+    clean = [(2, ARTICLE, "en", "source"), (shared_id, prose(5), "en", "source")]
+    rows = [(shared_id, unwanted, "en", "source"), *clean]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert bag(dict(corpus_pipeline.STAGES)[name](spark, docs, corpus_dir)) == bag(clean)
+
+
+def test_of_equal_texts_under_one_id_only_the_longest_stays(spark, as_on_a_cluster, corpus_dir):
+    docs = spark.createDataFrame([(1, "a b")] * 60 + [(1, "a  b"), (0, "ab")], "doc_id long, text string")
+    assert bag(corpus_pipeline.drop_exact_duplicates(spark, docs, corpus_dir)) == bag([(1, "a  b")])
+
+
 def test_odd_rows_in_the_packing_stage(spark, corpus_dir):
     docs = with_clashing_columns(spark.createDataFrame([(1, None), (1, None), (None, "")], "doc_id long, text string"))
     pieces = corpus_pipeline.pack_sequences(spark, docs, corpus_dir).collect()
