@@ -1,4 +1,4 @@
-"""Main-text extraction by differencing each page against the page with the nearest URL on its host.
+"""Main-text extraction by differencing each page against the pages with the nearest URLs on its host.
 
 Pages with similar paths come from one template, so the lines that both have in the same order are
 the template's. Pages are parsed where they are read, and only their lines are shuffled, once, into
@@ -6,11 +6,13 @@ URL order. A large host spans many blocks; pages near a border are lent to the b
 """
 
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
-from itertools import chain, repeat
+from heapq import merge
+from itertools import chain, groupby, repeat
+from operator import attrgetter, itemgetter
 from os.path import commonprefix
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,16 +21,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from loadbay.llm.alignment import shared_lines
 from loadbay.llm.corpus import pick
-from loadbay.llm.html_lines import IN_ARTICLE, IN_CHROME, IN_MAIN, is_declared_prose, text_lines
+from loadbay.llm.html_lines import IN_ARTICLE, IN_CHROME, IN_MAIN, IN_PROSE, is_declared_prose, text_lines
 from loadbay.llm.key_ranges import KeyRanges
 from loadbay.llm.text_arrays import text_chunks
 from loadbay.llm.urls import host_of, path_of
 from loadbay.operators.skew import use_all_cores
 from loadbay.runtime import Batches, batch_of, in_chunks, map_batches, rows_of
 
-# A page's partner is sought among so many pages on either side of it in URL order.
-REACH = 3
-
 _CHUNK_BYTES = 4 << 20
 _PAGES_AT_ONCE = 256
 _PARSED = "page_id long, url string, lines array<string>, marks binary"
@@ -38,13 +37,15 @@ _EXTRACTED = pa.schema(
         "url": pa.string(),
         "text": pa.string(),
         "partner_id": pa.int64(),
+        "n_partners": pa.int64(),
         "n_shared_lines": pa.int64(),
         "n_marked_lines": pa.int64(),
     }
 )
 
 
-class _Page(NamedTuple):
+@dataclass
+class _Page:
     page_id: int | None
     url: str | None
     lines: list[str]
@@ -53,37 +54,47 @@ class _Page(NamedTuple):
     path: str
     lent: bool
 
+    def __post_init__(self) -> None:
+        self.distinct_lines = frozenset(self.lines)
+
 
-def extract_main_text(pages: DataFrame, min_own_share: float = 0.1) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_own_share: float = 0.1, reach: int = 64) -> DataFrame:
     """Per row of ``pages`` (``page_id``, ``url``, ``html``): its id, its URL and the main ``text``.
 
-    A page's partner, ``partner_id``, is the neighbour on its host whose path starts most like its own.
-    A neighbour that would leave it less than ``min_own_share`` of its text is a copy and is passed over.
-    The lines of their longest common subsequence are deleted (``n_shared_lines``), except for prose
-    inside ``<article>`` or ``<main>``: two articles may well share a sentence.
+    A page's neighbours are the ``reach`` pages of its host on either side of it in URL order. One that
+    would leave it less than ``min_own_share`` of its text is a copy and is passed over. Of the others,
+    ``partner_id`` has the path that starts most like its own. The lines of their longest common
+    subsequence are deleted, except for prose inside ``<article>`` or ``<main>``: two articles may well
+    share a sentence.
 
-    What rotates from page to page, such as adverts and comments, survives any comparison. Lines that
-    the markup places in such parts, or outside a declared article, go afterwards (``n_marked_lines``).
-    The rest is joined by blank lines.
+    Menus, adverts and footers often rotate, so the page is also aligned with the nearest neighbour that
+    has each of its other lines. These further partners delete no prose, declared or not. ``n_partners``
+    and ``n_shared_lines`` count all partners and what they deleted.
+
+    What no neighbour has, such as comments, survives any comparison. Lines that the markup places in
+    such parts, or outside a declared article, go afterwards (``n_marked_lines``). The rest is joined by
+    blank lines.
 
     Null or empty HTML gives an empty text. A page without a host or a partner is judged by its markup
     alone. Repeated rows each get their row, and null ids pass through.
     """
+    if reach < 1:
+        raise ValueError("reach must be at least 1")
     rows = pick(pages, page_id="long", url="string", html="string")
-    ranges = KeyRanges(_located(rows))
+    ranges = KeyRanges(_located(rows), reach)
     sources = rows.select("page_id", "url", F.coalesce("html", F.lit("")).alias("text"))
     parsed = _located(map_batches(use_all_cores(sources), _parse_batches, _PARSED))
 
     key = F.col("key")
-    blocks = F.sequence(ranges.block_of(key, -REACH), ranges.block_of(key, REACH))
-    dealt = parsed.drop("host", "path").withColumn("block", F.explode(blocks)).drop("key")
+    placed = parsed.drop("host", "path").withColumn("own", ranges.block_of(key))
+    dealt = placed.withColumn("block", F.explode(ranges.blocks_in_reach(F.col("own")))).drop("key", "own")
     in_order = (
         _located(ranges.deal(dealt))
         .withColumn("lent", F.col("block") != ranges.block_of(key))
         .sortWithinPartitions("key", "lines", "marks")
-        .select(*_Page._fields)
+        .select(*_Page.__annotations__)
     )
-    differencing = partial(_difference_batches, min_own_share=min_own_share)
+    differencing = partial(_difference_batches, min_own_share=min_own_share, reach=reach)
     return map_batches(in_order, differencing, from_arrow_schema(_EXTRACTED))
 
 
@@ -106,37 +117,70 @@ def _parse_batches(batches: Batches) -> Batches:
         )
 
 
-def _difference_batches(batches: Batches, min_own_share: float) -> Batches:
+def _difference_batches(batches: Batches, min_own_share: float, reach: int) -> Batches:
     slices = (batch.slice(at, _PAGES_AT_ONCE) for batch in batches for at in range(0, len(batch), _PAGES_AT_ONCE))
-    pages = map(_Page._make, rows_of(slices))
-    extracted = (_extract(page, neighbours, min_own_share) for page, neighbours in _with_neighbours(pages))
+    hosts = groupby((_Page(*row) for row in rows_of(slices)), attrgetter("host"))
+    extracted = (
+        _extract(page, *_template_lines(page, sides, min_own_share))
+        for host, pages in hosts
+        for page, sides in _with_neighbours(pages, reach if host else 0)
+    )
     for rows in in_chunks(extracted, lambda row: 4 * len(row[2])):
         yield batch_of(rows, _EXTRACTED)
 
 
-def _with_neighbours(pages: Iterator[_Page]) -> Iterator[tuple[_Page, list[_Page]]]:
-    """Each of the block's own pages with its neighbours on the same host, nearest first."""
-    around = deque(repeat(None, 2 * REACH + 1), maxlen=2 * REACH + 1)
-    for arriving in chain(pages, repeat(None, REACH)):
+def _with_neighbours(pages: Iterator[_Page], reach: int) -> Iterator[tuple[_Page, list[list[_Page]]]]:
+    """Each of the block's own pages, with the pages before it and those after it, both going outwards."""
+    around = deque(repeat(None, 2 * reach + 1), maxlen=2 * reach + 1)
+    for arriving in chain(pages, repeat(None, reach)):
         around.append(arriving)
-        if (page := around[REACH]) and not page.lent:
-            others = (around[REACH + side * steps] for steps in range(1, REACH + 1) for side in (-1, 1))
-            on_host = [other for other in others if other and page.host and other.host == page.host]
-            yield page, sorted(on_host, key=lambda other: -len(commonprefix([page.path, other.path])))
-
-
-def _extract(page: _Page, neighbours: list[_Page], min_own_share: float) -> tuple:
-    sizes = [0 if marks & IN_CHROME else len(line) for line, marks in zip(page.lines, page.marks)]
-    partner_id, template = None, set()
-    for other in neighbours:
-        shared = shared_lines(page.lines, other.lines)
-        if sum(sizes[place] for place in shared) <= (1 - min_own_share) * sum(sizes):
-            partner_id = other.page_id
-            template = {place for place in shared if not is_declared_prose(page.marks[place])}
-            break
+        if (page := around[reach]) and not page.lent:
+            window = list(around)
+            yield page, [list(filter(None, side)) for side in (reversed(window[:reach]), window[reach + 1 :])]
+
+
+def _nearest_first(page: _Page, sides: Iterable[Iterable[_Page]]) -> Iterator[_Page]:
+    """In URL order, the start that a path shares with the page's can only shrink on the way outwards."""
+
+    def with_distances(side: Iterable[_Page]) -> Iterator[tuple]:
+        for steps, other in enumerate(side):
+            yield (-len(commonprefix([page.path, other.path])), steps), other
+
+    return map(itemgetter(1), merge(*map(with_distances, sides), key=itemgetter(0)))
+
+
+def _template_lines(page: _Page, sides: list[list[_Page]], min_own_share: float) -> tuple[list[_Page], set[int]]:
+    """The page's partners, and the places of the lines that they delete."""
+    content = [line for line, marks in zip(page.lines, page.marks) if not marks & IN_CHROME]
+    least = min_own_share * sum(map(len, content))
+
+    def leaves_enough(other: _Page) -> bool:
+        return sum(len(line) for line in content if line not in other.distinct_lines) >= least
+
+    nearest = next(filter(leaves_enough, _nearest_first(page, sides)), None)
+    if nearest is None:
+        return [], set()
+    partners = [nearest]
+    template = {place for place in shared_lines(page.lines, nearest.lines) if not is_declared_prose(page.marks[place])}
+
+    may_rotate = {place for place, marks in enumerate(page.marks) if marks & IN_CHROME or not marks & IN_PROSE}
+    unmatched = {page.lines[place] for place in may_rotate} - nearest.distinct_lines
+    promising = [[other for other in side if not unmatched.isdisjoint(other.distinct_lines)] for side in sides]
+    content = [line for line in content if line not in nearest.distinct_lines]
+    for other in _nearest_first(page, promising):
+        if not unmatched.isdisjoint(other.distinct_lines) and leaves_enough(other):
+            partners.append(other)
+            template |= shared_lines(page.lines, other.lines) & may_rotate
+            unmatched -= other.distinct_lines
+            content = [line for line in content if line not in other.distinct_lines]
+    return partners, template
+
+
+def _extract(page: _Page, partners: list[_Page], template: set[int]) -> tuple:
     own = [place for place in range(len(page.lines)) if place not in template]
     kept = [place for place in own if not page.marks[place] & IN_CHROME]
     for landmark in (IN_MAIN, IN_ARTICLE):
         kept = [place for place in kept if page.marks[place] & landmark] or kept
     text = "\n\n".join(page.lines[place] for place in kept)
-    return page.page_id, page.url, text, partner_id, len(template), len(own) - len(kept)
+    partner_id = partners[0].page_id if partners else None
+    return page.page_id, page.url, text, partner_id, len(partners), len(template), len(own) - len(kept)

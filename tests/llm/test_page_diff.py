@@ -81,6 +81,41 @@ def test_differencing_alone_removes_each_sections_template_across_blocks(spark,
     assert texts(spark, rows) == {n: f"{prose(n, 20)}\n\n{prose(-n - 1, 25)}" for n, _, _ in rows}
 
 
+def rotating_pages(n_pages: int, period: int) -> list[tuple]:
+    return [
+        (n, f"http://a.example/{n:04}", unmarked_page("news", f"Offer {n % period}", prose(n, 30)))
+        for n in range(n_pages)
+    ]
+
+
+@pytest.mark.parametrize("n_pages", [25, 400])
+def test_an_unmarked_advert_goes_if_it_comes_round_within_reach(spark, monkeypatch, n_pages):
+    monkeypatch.setattr(key_ranges, "SAMPLES_PER_BLOCK", 8)
+    pages = spark.createDataFrame(rotating_pages(n_pages, period=7), PAGES)
+    within, beyond = (extract_main_text(pages, reach=reach) for reach in (7, 6))
+    columns = ["page_id", "text", "n_partners", "n_shared_lines", "n_marked_lines"]
+    assert bag(within.select(columns)) == bag((n, prose(n, 30), 2, 4, 0) for n in range(n_pages))
+    assert bag(beyond.select(columns)) == bag((n, f"Offer {n % 7}\n\n{prose(n, 30)}", 1, 3, 0) for n in range(n_pages))
+
+
+def test_a_lone_partner_is_found_across_a_border(spark, monkeypatch):
+    monkeypatch.setattr(key_ranges, "SAMPLES_PER_BLOCK", 8)
+    rows = [
+        (n, f"http://a.example/{n:04}", unmarked_page("news", f"Offer {n // 14} {n % 7}", prose(n, 30)))
+        for n in range(280)
+    ]
+    found = extract_main_text(spark.createDataFrame(rows, PAGES), reach=7)
+    assert bag(found.select("page_id", "text")) == bag((n, prose(n, 30)) for n in range(280))
+
+
+def test_a_paragraph_that_a_further_page_quotes_stays(spark):
+    rows = rotating_pages(9, period=4)
+    for n in (0, 4):
+        rows[n] = (*rows[n][:2], f"{rows[n][2]}<p>A quotation.</p>")
+    found = texts(spark, rows)
+    assert [found[n] for n in (0, 4)] == [f"{prose(n, 30)}\n\nA quotation." for n in (0, 4)]
+
+
 def test_copies_and_other_hosts_are_no_partners(spark):
     rows = [
         (1, "http://a.example/story", unmarked_page("news", prose(1))),
