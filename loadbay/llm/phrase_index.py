@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from loadbay.llm.corpus import pick, texts_of
 from loadbay.llm.text_arrays import LOWER_CASE, list_by_row, split_words, text_chunks
-from loadbay.operators.skew import lookup_join, narrow_to, use_all_cores
+from loadbay.operators.skew import fan_out_join, lookup_join, narrow_to, use_all_cores
 from loadbay.runtime import (
     SMALL_BATCHES,
     Batches,
@@ -120,15 +120,20 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
 
     A phrase is sent only to the segments that hold its rarest word. There the posting lists, each
     shifted by its word's offset, are intersected from the rarest word up.
+
+    A phrase without words occurs nowhere, and a repeated one counts once.
     """
     ship_package(index.sparkSession)
-    plans = materialize(_rarest_first(index, pick(phrases, query_id="string", words="array<string>")))
-    terms = materialize(plans.select(F.explode("words").alias("term")).distinct())
-    postings = narrow_to(index.where("term IS NOT NULL"), terms, ["term"])
+    distinct = pick(phrases, query_id="string", words="array<string>").distinct()
+    numbered = materialize(distinct.withColumn("phrase", F.monotonically_increasing_id()))
+    statistics = _term_statistics(index, numbered)
+    plans = materialize(_rarest_first(numbered, statistics))
+    postings = narrow_to(index.where("term IS NOT NULL"), _terms_of(plans), ["term"])
 
     blocks = plans.count() // PHRASES_PER_TASK + 1
     anchored = plans.withColumns({"term": F.expr("words[order[0]]"), "block": F.pmod(F.hash(*plans), F.lit(blocks))})
-    probes = anchored.join(postings.select("term", "segment"), "term")
+    # One word may be the rarest of very many phrases and still occur in every segment.
+    probes = fan_out_join(postings.select("term", "segment"), anchored, ["term"], sizes=statistics)
     entries = postings.unionByName(index.where("term IS NULL")).select(
         *(F.col(name).alias(name) for name in index.columns),
         F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
@@ -141,14 +146,23 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
     return both.applyInArrow(search, from_arrow_schema(_MATCHES))
 
 
-def _rarest_first(index: DataFrame, phrases: DataFrame) -> DataFrame:
+def _terms_of(phrases: DataFrame) -> DataFrame:
+    return materialize(phrases.select(F.explode("words").alias("term")).distinct())
+
+
+def _term_statistics(index: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Per indexed ``term`` of the phrases: its ``frequency`` and the ``count`` of segments that hold it."""
+    terms = _terms_of(phrases)
+    lists = narrow_to(index, terms, ["term"])
+    totals = lists.groupBy("term").agg(F.sum("n").alias("frequency"), F.count("*").alias("count"))
+    return materialize(totals.join(terms, "term", "left_semi"))
+
+
+def _rarest_first(numbered: DataFrame, statistics: DataFrame) -> DataFrame:
     """Add ``order``, the words' offsets by rising frequency. Phrases with an unknown word cannot occur."""
-    numbered = materialize(phrases.distinct().withColumn("phrase", F.monotonically_increasing_id()))
     uses = numbered.select("phrase", F.posexplode("words").alias("offset", "term"))
-    terms = materialize(uses.select("term").distinct())
-    frequencies = narrow_to(index, terms, ["term"]).groupBy("term").agg(F.sum("n").alias("frequency"))
     orders = (
-        lookup_join(uses, materialize(frequencies.join(terms, "term", "left_semi")), ["term"])
+        lookup_join(uses, statistics, ["term"])
         .groupBy("phrase")
         .agg(F.sort_array(F.collect_list(F.struct("frequency", "offset")))["offset"].alias("order"))
     )
