@@ -1,9 +1,56 @@
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+
 from loadbay.llm.__main__ import main
 from tests.llm.support import write_corpus
 from tests.support.compare import bag
 
 
+@pytest.fixture
+def stored(tmp_path_factory):
+    def store(**columns):
+        path = f"{tmp_path_factory.mktemp('input')}/table.parquet"
+        pq.write_table(pa.table(columns), path)
+        return path
+
+    return store
+
+
+def run(command, **options):
+    main([command, *(f"--{name}={value}" for name, value in options.items())])
+    return str(options["output"])
+
+
 def test_a_report_is_written_as_parquet(spark, tmp_path):
     data = write_corpus(tmp_path, documents=[(1, "a b"), (2, "ab")])
     main(["exact-duplicate-groups", "--data", data, "--output", f"{tmp_path}/out"])
     assert bag(spark.read.parquet(f"{tmp_path}/out").select("doc_id", "kept")) == bag([(1, True), (2, False)])
+
+
+def test_a_second_scan_adds_only_new_content_to_the_ledger(spark, tmp_path, stored):
+    # The password is made up for the test.
+    leak, ledger = "password=abcdef", f"{tmp_path}/ledger"
+    first = stored(path=["a"], commit=[1], text=[leak])
+    later = stored(path=["a", "a", "b"], commit=[1, 2, 2], text=[leak, "gone", leak])
+    run("scan-history", versions=first, keys="path,commit", ledger=ledger, output=tmp_path / "first")
+    found = run("scan-history", versions=later, keys="path,commit", ledger=ledger, output=tmp_path / "later")
+    counts = spark.read.parquet(found).selectExpr("path", "commit", "size(spans)")
+    assert bag(counts) == bag([("a", 1, 1), ("a", 2, 0), ("b", 2, 1)])
+    assert spark.read.parquet(ledger).count() == 2
+
+
+def test_pages_are_judged_by_a_stored_list(spark, tmp_path, stored):
+    pages = stored(page_id=[1, 2], url=["https://www.example.org/docs/a", "https://example.com/docs/a"])
+    rules = stored(verdict=["allow"], host=["example.org"], path=["/docs/"])
+    judged = run("judge-urls", pages=pages, rules=rules, default="block", output=tmp_path / "out")
+    assert bag(spark.read.parquet(judged).select("page_id", "verdict")) == bag([(1, "allow"), (2, "block")])
+
+
+def test_one_stored_index_serves_several_searches(spark, tmp_path, stored):
+    documents = stored(doc_id=[1, 2, 3], text=["A red fox.", "red old fox", "fox red"])
+    index = run("build-index", documents=documents, output=tmp_path / "index")
+    phrases = stored(query_id=["fox", "fox", "blank", "null"], text=["Red fox", "red, fox", " ", None])
+    for slop, expected in enumerate([[("fox", 1)], [("fox", 1), ("fox", 2)]]):
+        found = run("find-phrases", index=index, phrases=phrases, slop=slop, output=tmp_path / str(slop))
+        assert bag(spark.read.parquet(found).select("query_id", "doc_id")) == bag(expected)
