@@ -7,13 +7,14 @@ from loadbay.errors import LoadRefused
 from loadbay.operators.products import Shop
 from loadbay.operators.responses import gate_batches
 from loadbay.plans.keywords.workload import rebalance_slices, requeue_searches
+from loadbay.plans.products import slices
 from loadbay.plans.products.features import recover_features
 from loadbay.plans.products.ingest import ingest_products
 from loadbay.plans.products.price_history import merge_price_history
 from loadbay.plans.products.slices import ingest_slices
 from loadbay.plans.products.upsert import upsert_products
 from loadbay.schemas import PRODUCT
-from loadbay.sources.tables import create_or_replace_table, partitions, quarantine_of
+from loadbay.sources.tables import create_or_replace_table, partitions, quarantine_of, replace_partitions
 from tests.support.compare import bag, sql_rows
 from tests.support.products import dataset, item, keywords_for, listing, results_for
 
@@ -103,6 +104,21 @@ def test_a_stopped_run_resumes_and_a_slice_is_redone_alone(spark, table):
     assert codes(spark, table) == ["a1", "b4", "c2"]
 
 
+def test_slices_beyond_the_room_of_a_pass_take_further_passes(spark, table, monkeypatch):
+    shares = []
+
+    def recorded(rows, target, column, share, on_finished):
+        shares.append(share)
+        replace_partitions(rows, target, column, share, on_finished)
+
+    monkeypatch.setattr(slices, "replace_partitions", recorded)
+    monkeypatch.setattr(slices, "SLICES_PER_PASS", 2)
+    results = results_for(spark, **{phrase: [item(phrase)] for phrase in "abcde"})
+    ingest_slices(spark, keywords_for(spark, *"abcde", slices=[0, 1, 2, 3, None]), results, table, passes=1)
+    assert shares == [[0, 1], [2, 3], [None]]
+    assert codes(spark, table) == list("abcde")
+
+
 def test_a_late_price_splits_a_period_and_a_repeated_load_changes_nothing(spark, table):
     def load(*sightings):
         rows = [listing("a", minutes, item(asin, amount), minutes) for asin, amount, minutes in sightings]

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from loadbay import runtime
 from loadbay.errors import LoadRefused
 from loadbay.functions import png as codec
 from loadbay.operators import pixels
@@ -48,6 +49,23 @@ def test_a_failure_between_shards_and_quarantine_keeps_the_old_run(spark, tmp_pa
     assert bag(spark.table(table).select("filename", "problem")) == bag([("large", "image_too_large")])
 
 
+def test_pixels_reach_the_shards_without_passing_through_a_scratch_table(spark, tmp_path, table, monkeypatch):
+    pictures = {size: picture(size, size) for size in (3, 200)}
+    store = ImageTable(dataset(spark, "image_files", [(str(size), png(rgb)) for size, rgb in pictures.items()]))
+    lines = dataset(spark, "manifest_lines", [(size, f"{size},{size}") for size in pictures])
+    stored_types, write_and_read = set(), runtime._write_and_read
+
+    def recorded(frame, folder):
+        stored_types.update(kind for _, kind in frame.dtypes)
+        return write_and_read(frame, folder)
+
+    monkeypatch.setattr(runtime, "_write_and_read", recorded)
+    pack_pixels(lines, store, f"{tmp_path}/out/train", table)
+    assert stored_types and not any("binary" in kind for kind in stored_types)
+    records = read_image_records(spark, f"{tmp_path}/out").select("label", "content")
+    assert bag(records) == bag((size, rgb.tobytes()) for size, rgb in pictures.items())
+
+
 @pytest.mark.parametrize("committed", [False, True])
 def test_a_killed_publication_is_refused_by_readers_until_it_is_settled(tmp_path, monkeypatch, committed):
     lay_out(tmp_path, {"out/a-00000-of-00001": b"old", "first": b"new", "second": b"newer"})
