@@ -1,8 +1,8 @@
 """Range partitioning whose borders are known, so that rows can also be sent to adjacent ranges."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.runtime import shuffle_partitions
@@ -16,17 +16,15 @@ class KeyRanges:
     """Consecutive blocks of about equal size over the binary column ``key``, whose values seldom repeat.
 
     Borders come from a sample of fixed size per block. They decide where work is done, never its result.
-    Every block but the last has at least ``reach`` rows.
     """
 
-    def __init__(self, keyed: DataFrame, reach: int = 0):
-        per_block = max(SAMPLES_PER_BLOCK, reach)
+    def __init__(self, keyed: DataFrame):
+        per_block = SAMPLES_PER_BLOCK
         wanted = shuffle_partitions(keyed.sparkSession) * per_block
         step = keyed.count() // wanted + 1
         drawn = keyed.where(F.pmod(F.xxhash64("key"), F.lit(step)) == 0)
         sample = sorted(bytes(key) for (key,) in drawn.select(_short_key()).distinct().limit(2 * wanted).collect())
         self._borders = [sample[place] for place in range(per_block, len(sample) - per_block // 2, per_block)]
-        self._keyed, self._reach = keyed, reach
 
     def block_of(self, key: Column) -> Column:
         """The block of ``key``, by binary search."""
@@ -40,22 +38,6 @@ class KeyRanges:
 
         return F.aggregate(F.lit(strides), F.lit(0), advance)
 
-    def blocks_in_reach(self, own: Column) -> Column:
-        """A row's ``own`` block, and each adjacent one from which it is at most ``reach`` rows away."""
-        if not self._borders:
-            return F.array(own)
-        near_start = _short_key() <= self._margins(F.asc, F.max)[own]
-        near_end = _short_key() >= self._margins(F.desc, F.min)[own]
-        first, last = own - near_start.cast("int"), own + near_end.cast("int")
-        return F.sequence(F.greatest(first, F.lit(0)), F.least(last, F.lit(len(self._borders))))
-
-    def _margins(self, inwards: Callable[[str], Column], innermost: Callable[[str], Column]) -> Column:
-        """Per block, the key that lies ``reach`` rows from one of its ends."""
-        placed = self._keyed.select(_short_key().alias("key")).withColumn("block", self.block_of(F.col("key")))
-        depth = F.row_number().over(Window.partitionBy("block").orderBy(inwards("key")))
-        outer = placed.withColumn("depth", depth).where(F.col("depth") <= self._reach)
-        return _array_of(bytes(key) for _, key in sorted(outer.groupBy("block").agg(innermost("key")).collect()))
-
     def deal(self, rows: DataFrame) -> DataFrame:
         """One partition for each value of the column ``block``."""
         return rows.repartitionById(len(self._borders) + 1, "block")

@@ -1,36 +1,48 @@
 """Main-text extraction by differencing each page against the pages with the nearest URLs on its host.
 
 Pages with similar paths come from one template, so the lines that both have in the same order are
-the template's. Pages are parsed where they are read, and only their lines are shuffled, once, into
-URL order. A large host spans many blocks; pages near a border are lent to the block beyond it.
+the template's. Pages are parsed once. Partners are sought among a host's distinct pages, by the 64-bit
+hashes (codes) of the lines that recur there, so no text is moved for the search.
 """
 
-from collections import deque
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 from functools import partial
-from heapq import merge
-from itertools import chain, groupby, repeat
-from operator import attrgetter, itemgetter
 from os.path import commonprefix
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from loadbay.llm.alignment import shared_lines
 from loadbay.llm.corpus import pick
 from loadbay.llm.html_lines import IN_ARTICLE, IN_CHROME, IN_MAIN, IN_PROSE, is_declared_prose, text_lines
-from loadbay.llm.key_ranges import KeyRanges
+from loadbay.llm.page_partners import nearest_non_copies
 from loadbay.llm.text_arrays import text_chunks
 from loadbay.llm.urls import host_of, path_of
-from loadbay.operators.skew import use_all_cores
-from loadbay.runtime import Batches, batch_of, in_chunks, map_batches, rows_of
+from loadbay.operators.skew import lookup_join, use_all_cores
+from loadbay.runtime import Batches, batch_of, distill, in_chunks, map_batches, materialize, session_defaults
 
 _CHUNK_BYTES = 4 << 20
 _PAGES_AT_ONCE = 256
-_PARSED = "page_id long, url string, lines array<string>, marks binary"
+_MARKED = IN_CHROME | IN_PROSE
+_SMALL_TABLES = {"spark.sql.parquet.compression.codec": "zstd", "parquet.block.size": str(16 << 20)}
+_PARSED = "page_id long, url string, lines array<string>, marks array<tinyint>"
+_MEMBERS = pa.schema(
+    {
+        "group": pa.int64(),
+        "page": pa.int64(),
+        "page_id": pa.int64(),
+        "path": pa.string(),
+        "url": pa.string(),
+        "codes": pa.list_(pa.int64()),
+        "sizes": pa.list_(pa.int32()),
+        "need": pa.float64(),
+    }
+)
+_TEMPLATES = pa.schema(
+    {"page": pa.int64(), "partner_id": pa.int64(), "n_partners": pa.int64(), "template": pa.list_(pa.int32())}
+)
 _EXTRACTED = pa.schema(
     {
         "page_id": pa.int64(),
@@ -44,63 +56,37 @@ _EXTRACTED = pa.schema(
 )
 
 
-@dataclass
-class _Page:
-    page_id: int | None
-    url: str | None
-    lines: list[str]
-    marks: bytes
-    host: str
-    path: str
-    lent: bool
-
-    def __post_init__(self) -> None:
-        self.distinct_lines = frozenset(self.lines)
-
-
-def extract_main_text(pages: DataFrame, min_own_share: float = 0.1, reach: int = 64) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_own_share: float = 0.1) -> DataFrame:
     """Per row of ``pages`` (``page_id``, ``url``, ``html``): its id, its URL and the main ``text``.
 
-    A page's neighbours are the ``reach`` pages of its host on either side of it in URL order. One that
-    would leave it less than ``min_own_share`` of its text is a copy and is passed over. Of the others,
-    ``partner_id`` has the path that starts most like its own. The lines of their longest common
-    subsequence are deleted, except for prose inside ``<article>`` or ``<main>``: two articles may well
-    share a sentence.
+    Pages of a host with the same lines and markup count as one, at the first of their URLs, and get the
+    same result. Another page that would leave it less than ``min_own_share`` of its text is a copy and is
+    passed over. Of the nearest other page on either side in URL order, however far, ``partner_id`` has the
+    path that starts most like its own. The lines of their longest common subsequence are deleted, except
+    for prose inside ``<article>`` or ``<main>``: two articles may well share a sentence.
 
-    Menus, adverts and footers often rotate, so the page is also aligned with the nearest neighbour that
-    has each of its other lines. These further partners delete no prose, declared or not. ``n_partners``
-    and ``n_shared_lines`` count all partners and what they deleted.
+    Menus, adverts and footers often rotate, so the page is also aligned with the nearest page anywhere on
+    its host that has each of its other lines. These further partners delete no prose, declared or not. A
+    line that recurs and is also marked as a menu, advert or footer needs no partner to confirm it.
+    ``n_partners`` counts all partners, and ``n_shared_lines`` all lines deleted so far.
 
-    What no neighbour has, such as comments, survives any comparison. Lines that the markup places in
+    What no other page has, such as comments, survives any comparison. Lines that the markup places in
     such parts, or outside a declared article, go afterwards (``n_marked_lines``). The rest is joined by
     blank lines.
 
     Null or empty HTML gives an empty text. A page without a host or a partner is judged by its markup
     alone. Repeated rows each get their row, and null ids pass through.
     """
-    if reach < 1:
-        raise ValueError("reach must be at least 1")
     rows = pick(pages, page_id="long", url="string", html="string")
-    ranges = KeyRanges(_located(rows), reach)
     sources = rows.select("page_id", "url", F.coalesce("html", F.lit("")).alias("text"))
-    parsed = _located(map_batches(use_all_cores(sources), _parse_batches, _PARSED))
-
-    key = F.col("key")
-    placed = parsed.drop("host", "path").withColumn("own", ranges.block_of(key))
-    dealt = placed.withColumn("block", F.explode(ranges.blocks_in_reach(F.col("own")))).drop("key", "own")
-    in_order = (
-        _located(ranges.deal(dealt))
-        .withColumn("lent", F.col("block") != ranges.block_of(key))
-        .sortWithinPartitions("key", "lines", "marks")
-        .select(*_Page.__annotations__)
-    )
-    differencing = partial(_difference_batches, min_own_share=min_own_share, reach=reach)
-    return map_batches(in_order, differencing, from_arrow_schema(_EXTRACTED))
-
-
-def _located(pages: DataFrame) -> DataFrame:
-    key = F.concat_ws("\0", "host", "path", "url", F.col("page_id").cast("string")).cast("binary")
-    return pages.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))}).withColumn("key", key)
+    with session_defaults(pages.sparkSession, _SMALL_TABLES):
+        parsed = materialize(
+            map_batches(use_all_cores(sources), _parse_batches, _PARSED)
+            .withColumn("host", host_of(F.col("url")))
+            .withColumn("page", F.xxhash64("host", "lines", "marks"))
+        )
+        templates = distill(lambda: _templates(_outlines(parsed), min_own_share))
+    return _per_page(lookup_join(parsed.drop("host"), templates, ["page"], "left"), _extract, _EXTRACTED)
 
 
 def _parse_batches(batches: Batches) -> Batches:
@@ -112,75 +98,139 @@ def _parse_batches(batches: Batches) -> Batches:
                 "page_id": chunk["page_id"],
                 "url": chunk["url"],
                 "lines": pa.array(lines, pa.list_(pa.string())),
-                "marks": pa.array(map(bytes, marks), pa.binary()),
+                "marks": pa.array(marks, pa.list_(pa.int8())),
             }
         )
 
 
-def _difference_batches(batches: Batches, min_own_share: float, reach: int) -> Batches:
-    slices = (batch.slice(at, _PAGES_AT_ONCE) for batch in batches for at in range(0, len(batch), _PAGES_AT_ONCE))
-    hosts = groupby((_Page(*row) for row in rows_of(slices)), attrgetter("host"))
-    extracted = (
-        _extract(page, *_template_lines(page, sides, min_own_share))
-        for host, pages in hosts
-        for page, sides in _with_neighbours(pages, reach if host else 0)
+def _outlines(parsed: DataFrame) -> DataFrame:
+    """Per distinct page: the ``total`` size of its unmarked text, its ``site`` and its ``recurring`` lines.
+
+    The site and each line's ``holders`` are sets of pages. Equal sets have the same ``group``, so a template
+    is searched once, not once per line.
+    """
+
+    def outline(line: Column, place: Column) -> Column:
+        marks = F.col("marks")[place]
+        size = F.when(marks.bitwiseAND(IN_CHROME) == 0, F.length(line)).otherwise(0)
+        fields = {"place": place, "code": F.xxhash64("host", line), "size": size, "marks": marks}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    hosted = parsed.where((F.col("host") != "") & (F.size("marks") > 0))
+    first = F.min(F.struct(path_of(F.col("url")).alias("path"), "url", "page_id"))
+    distinct = materialize(
+        hosted.withColumn("lines", F.transform("lines", outline))
+        .groupBy("host", "page")
+        .agg(first.alias("first"), *(F.first(F.col("lines")[name]).alias(name) for name in ("code", "size", "marks")))
+        .select("host", "page", "first.*", "code", "size", "marks")
     )
-    for rows in in_chunks(extracted, lambda row: 4 * len(row[2])):
-        yield batch_of(rows, _EXTRACTED)
+    pages = F.struct(F.bit_xor("page").alias("group"), F.count("*").alias("n_pages"))
+    lines = distinct.select("page", "path", F.posexplode(F.arrays_zip("code", "size", "marks")).alias("place", "line"))
+    lines = lines.select("page", "path", "place", "line.*")
+    having = pages.withField("unmarked", F.bool_or(F.col("marks").bitwiseAND(_MARKED) == 0))
+    holders = materialize(lines.groupBy("code").agg(having.alias("holders")).where("holders.n_pages > 1"))
+    sites = materialize(distinct.groupBy("host").agg(pages.alias("site")).where("site.n_pages > 1"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "code", "size", "marks", "holders")))
+    recurring = lookup_join(lines, holders, ["code"]).groupBy("page").agg(in_order.alias("recurring"))
+    total = F.aggregate("size", F.lit(0).cast("long"), lambda so_far, size: so_far + size)
+    return materialize(
+        lookup_join(distinct.select("host", "page", "page_id", "path", "url", total.alias("total")), sites, ["host"])
+        .drop("host")
+        .join(recurring.hint("merge"), "page", "left")
+        .withColumn("recurring", F.coalesce("recurring", F.array()))
+    )
+
+
+def _templates(outlines: DataFrame, share: float) -> DataFrame:
+    def with_found(pages: DataFrame, members: Callable, name: str) -> DataFrame:
+        found = nearest_non_copies(materialize(_per_page(pages, partial(members, share=share), _MEMBERS)))
+        listed = found.groupBy("page").agg(F.collect_list(F.struct("group", "side", "other.*")).alias(name))
+        return pages.join(materialize(listed), "page", "left")
+
+    paired = with_found(with_found(outlines, _site_member, "nearest"), _line_members, "further")
+    return _per_page(paired, partial(_template_lines, share=share), _TEMPLATES)
+
+
+def _per_page(pages: DataFrame, rows_for: Callable[[dict], Iterator[tuple]], schema: pa.Schema) -> DataFrame:
+    def convert(batches: Batches) -> Batches:
+        slices = (batch.slice(at, _PAGES_AT_ONCE) for batch in batches for at in range(0, len(batch), _PAGES_AT_ONCE))
+        results = (row for part in slices for page in part.to_pylist() for row in rows_for(page))
+        for rows in in_chunks(results, lambda row: sum(8 * len(own) for own in row if isinstance(own, str | list))):
+            yield batch_of(rows, schema)
+
+    return map_batches(pages, convert, from_arrow_schema(schema))
+
+
+def _least(page: dict, among: dict, share: float) -> float:
+    """How much text a page of the set ``among`` must leave to ``page`` so as not to be its copy."""
+    return share * page["total"]
+
+
+def _member(page: dict, among: dict, least: float | None, gone: frozenset[int] = frozenset()) -> tuple:
+    lines = page["recurring"]
+    codes, sizes = [line["code"] for line in lines], [0 if line["code"] in gone else line["size"] for line in lines]
+    need = None if least is None else least - _left_by(page, set(codes))
+    return among["group"], page["page"], page["page_id"], page["path"], page["url"], codes, sizes, need
+
+
+def _left_by(page: dict, codes: set[int]) -> int:
+    return page["total"] - sum(line["size"] for line in page["recurring"] if line["code"] in codes)
+
+
+def _site_member(page: dict, share: float) -> Iterator[tuple]:
+    yield _member(page, page["site"], _least(page, page["site"], share))
+
 
+def _line_members(page: dict, share: float) -> Iterator[tuple]:
+    """The page among the holders of each line that may rotate. It searches for those that its partner lacks."""
+    nearest = _nearest_first(page, "nearest")
+    gone = frozenset(nearest[0]["codes"] if nearest else ())
+    wanted = {line["holders"]["group"] for line in _unmatched(page, gone)}
+    sets = {line["holders"]["group"]: line["holders"] for line in page["recurring"] if line["holders"]["unmarked"]}
+    for group, holders in sets.items():
+        yield _member(page, holders, _least(page, holders, share) if group in wanted else None, gone)
 
-def _with_neighbours(pages: Iterator[_Page], reach: int) -> Iterator[tuple[_Page, list[list[_Page]]]]:
-    """Each of the block's own pages, with the pages before it and those after it, both going outwards."""
-    around = deque(repeat(None, 2 * reach + 1), maxlen=2 * reach + 1)
-    for arriving in chain(pages, repeat(None, reach)):
-        around.append(arriving)
-        if (page := around[reach]) and not page.lent:
-            window = list(around)
-            yield page, [list(filter(None, side)) for side in (reversed(window[:reach]), window[reach + 1 :])]
 
+def _unmatched(page: dict, gone: frozenset[int]) -> list[dict]:
+    return [line for line in page["recurring"] if not line["marks"] & _MARKED and line["code"] not in gone]
 
-def _nearest_first(page: _Page, sides: Iterable[Iterable[_Page]]) -> Iterator[_Page]:
-    """In URL order, the start that a path shares with the page's can only shrink on the way outwards."""
 
-    def with_distances(side: Iterable[_Page]) -> Iterator[tuple]:
-        for steps, other in enumerate(side):
-            yield (-len(commonprefix([page.path, other.path])), steps), other
+def _nearest_first(page: dict, found: str) -> list[dict]:
+    def distance(other: dict) -> tuple:
+        return -len(commonprefix([page["path"], other["path"]])), other["steps"], other["side"], other["group"]
 
-    return map(itemgetter(1), merge(*map(with_distances, sides), key=itemgetter(0)))
+    return sorted(page[found] or [], key=distance)
 
 
-def _template_lines(page: _Page, sides: list[list[_Page]], min_own_share: float) -> tuple[list[_Page], set[int]]:
+def _template_lines(page: dict, share: float) -> Iterator[tuple]:
     """The page's partners, and the places of the lines that they delete."""
-    content = [line for line, marks in zip(page.lines, page.marks) if not marks & IN_CHROME]
-    least = min_own_share * sum(map(len, content))
-
-    def leaves_enough(other: _Page) -> bool:
-        return sum(len(line) for line in content if line not in other.distinct_lines) >= least
-
-    nearest = next(filter(leaves_enough, _nearest_first(page, sides)), None)
-    if nearest is None:
-        return [], set()
-    partners = [nearest]
-    template = {place for place in shared_lines(page.lines, nearest.lines) if not is_declared_prose(page.marks[place])}
-
-    may_rotate = {place for place, marks in enumerate(page.marks) if marks & IN_CHROME or not marks & IN_PROSE}
-    unmatched = {page.lines[place] for place in may_rotate} - nearest.distinct_lines
-    promising = [[other for other in side if not unmatched.isdisjoint(other.distinct_lines)] for side in sides]
-    content = [line for line in content if line not in nearest.distinct_lines]
-    for other in _nearest_first(page, promising):
-        if not unmatched.isdisjoint(other.distinct_lines) and leaves_enough(other):
+    lines = page["recurring"]
+    codes = [line["code"] for line in lines]
+    partners, template, gone = _nearest_first(page, "nearest")[:1], set(), frozenset()
+    if partners:
+        template = {at for at in shared_lines(codes, partners[0]["codes"]) if not is_declared_prose(lines[at]["marks"])}
+        gone = frozenset(partners[0]["codes"])
+
+    unmatched = {line["holders"]["group"]: line for line in _unmatched(page, gone)}
+    for other in _nearest_first(page, "further"):
+        line = unmatched[other["group"]]
+        if line["code"] in gone:
+            continue
+        if _left_by(page, more := gone.union(other["codes"])) >= _least(page, line["holders"], share):
             partners.append(other)
-            template |= shared_lines(page.lines, other.lines) & may_rotate
-            unmatched -= other.distinct_lines
-            content = [line for line in content if line not in other.distinct_lines]
-    return partners, template
+            template |= {at for at in shared_lines(codes, other["codes"]) if not lines[at]["marks"] & IN_PROSE}
+            gone = more
+    if partners:
+        template |= {at for at, line in enumerate(lines) if line["marks"] & IN_CHROME}
+        yield page["page"], partners[0]["page_id"], len(partners), [lines[at]["place"] for at in sorted(template)]
 
 
-def _extract(page: _Page, partners: list[_Page], template: set[int]) -> tuple:
-    own = [place for place in range(len(page.lines)) if place not in template]
-    kept = [place for place in own if not page.marks[place] & IN_CHROME]
+def _extract(page: dict) -> Iterator[tuple]:
+    lines, marks, template = page["lines"], page["marks"], set(page["template"] or ())
+    own = [place for place in range(len(lines)) if place not in template]
+    kept = [place for place in own if not marks[place] & IN_CHROME]
     for landmark in (IN_MAIN, IN_ARTICLE):
-        kept = [place for place in kept if page.marks[place] & landmark] or kept
-    text = "\n\n".join(page.lines[place] for place in kept)
-    partner_id = partners[0].page_id if partners else None
-    return page.page_id, page.url, text, partner_id, len(partners), len(template), len(own) - len(kept)
+        kept = [place for place in kept if marks[place] & landmark] or kept
+    text = "\n\n".join(lines[place] for place in kept)
+    counts = page["n_partners"] or 0, len(template), len(own) - len(kept)
+    yield page["page_id"], page["url"], text, page["partner_id"], *counts

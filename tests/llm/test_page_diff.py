@@ -1,6 +1,7 @@
 """All pages written out here are made up for the tests."""
 
 import html
+import random
 import re
 
 import pytest
@@ -11,6 +12,7 @@ from loadbay.llm import key_ranges
 from loadbay.llm.alignment import shared_lines
 from loadbay.llm.html_lines import text_lines
 from loadbay.llm.page_diff import extract_main_text
+from loadbay.llm.page_partners import nearest_non_copies
 from loadbay.llm.reports import page_texts
 from tests.llm.support import prose, with_clashing_columns
 from tests.support.compare import bag, dataset_rows
@@ -88,14 +90,39 @@ def rotating_pages(n_pages: int, period: int) -> list[tuple]:
     ]
 
 
-@pytest.mark.parametrize("n_pages", [25, 400])
-def test_an_unmarked_advert_goes_if_it_comes_round_within_reach(spark, monkeypatch, n_pages):
+@pytest.mark.parametrize(("n_pages", "period"), [(25, 7), (400, 7), (400, 150)])
+def test_an_unmarked_advert_goes_however_seldom_it_comes_round(spark, monkeypatch, n_pages, period):
     monkeypatch.setattr(key_ranges, "SAMPLES_PER_BLOCK", 8)
-    pages = spark.createDataFrame(rotating_pages(n_pages, period=7), PAGES)
-    within, beyond = (extract_main_text(pages, reach=reach) for reach in (7, 6))
+    found = extract_main_text(spark.createDataFrame(rotating_pages(n_pages, period), PAGES))
     columns = ["page_id", "text", "n_partners", "n_shared_lines", "n_marked_lines"]
-    assert bag(within.select(columns)) == bag((n, prose(n, 30), 2, 4, 0) for n in range(n_pages))
-    assert bag(beyond.select(columns)) == bag((n, f"Offer {n % 7}\n\n{prose(n, 30)}", 1, 3, 0) for n in range(n_pages))
+    assert bag(found.select(columns)) == bag((n, prose(n, 30), 2, 4, 0) for n in range(n_pages))
+
+
+def test_a_partner_is_found_beyond_any_number_of_copies(spark, monkeypatch, as_on_a_cluster):
+    monkeypatch.setattr(key_ranges, "SAMPLES_PER_BLOCK", 8)
+    own = {f"http://a.example/story?sid={n}": [prose(1)] for n in range(1000)}
+    own |= {f"http://b.example/story/{n}": [prose(1), f"Read {n} times"] for n in range(1000)}
+    own |= {f"http://c.example/story?sid={n}": [prose(1), f"Read {n} times"] for n in range(1000)}
+    own |= dict.fromkeys(["http://a.example/tale", "http://b.example/tale", "http://c.example/fable"], [prose(2)])
+    rows = [(n, url, unmarked_page("news", *lines)) for n, (url, lines) in enumerate(own.items())]
+    assert texts(spark, rows) == {n: "\n\n".join(lines) for n, lines in enumerate(own.values())}
+
+
+def test_the_search_in_blocks_equals_a_plain_scan(spark, monkeypatch):
+    monkeypatch.setattr(key_ranges, "SAMPLES_PER_BLOCK", 8)
+    draw = random.Random(3)
+    codes = [[code for code in range(6) if draw.random() < 0.97] for _ in range(600)]
+    needs = [float(draw.randint(0, 3)) for _ in codes]
+    expected = []
+    for n, own in enumerate(codes):
+        for side, others in ((-1, range(n - 1, -1, -1)), (1, range(n + 1, 600))):
+            fitting = [m for m in others if m // 500 == n // 500 and len(set(own) - set(codes[m])) >= needs[n]]
+            expected += [(n, side, m, abs(m - n)) for m in fitting[:1]]
+    members = spark.createDataFrame(
+        [(n // 500, n, n, f"/{n:04}", "", own, [1] * len(own), needs[n]) for n, own in enumerate(codes)],
+        "group long, page long, page_id long, path string, url string, codes array<long>, sizes array<int>, need double",
+    )
+    assert bag(nearest_non_copies(members).select("page", "side", "other.page_id", "other.steps")) == bag(expected)
 
 
 def test_a_lone_partner_is_found_across_a_border(spark, monkeypatch):
@@ -104,7 +131,7 @@ def test_a_lone_partner_is_found_across_a_border(spark, monkeypatch):
         (n, f"http://a.example/{n:04}", unmarked_page("news", f"Offer {n // 14} {n % 7}", prose(n, 30)))
         for n in range(280)
     ]
-    found = extract_main_text(spark.createDataFrame(rows, PAGES), reach=7)
+    found = extract_main_text(spark.createDataFrame(rows, PAGES))
     assert bag(found.select("page_id", "text")) == bag((n, prose(n, 30)) for n in range(280))
 
 
