@@ -7,6 +7,7 @@ hashes (codes) of the lines that recur there, so no text is moved for the search
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import pairwise
 from os.path import commonprefix
 
 import pyarrow as pa
@@ -26,6 +27,10 @@ from loadbay.runtime import Batches, batch_of, distill, in_chunks, map_batches,
 _CHUNK_BYTES = 4 << 20
 _PAGES_AT_ONCE = 256
 _MARKED = IN_CHROME | IN_PROSE
+# Counters, dates and session ids, by which copies differ, are shorter than a sentence.
+_SENTENCE_CHARS = 80
+# Text on so many pages is likelier to be a section's template than one article in as many versions.
+_SECTION_PAGES = 10
 _SMALL_TABLES = {"spark.sql.parquet.compression.codec": "zstd", "parquet.block.size": str(16 << 20)}
 _PARSED = "page_id long, url string, lines array<string>, marks array<tinyint>"
 _MEMBERS = pa.schema(
@@ -60,10 +65,12 @@ def extract_main_text(pages: DataFrame, min_own_share: float = 0.1) -> DataFrame
     """Per row of ``pages`` (``page_id``, ``url``, ``html``): its id, its URL and the main ``text``.
 
     Pages of a host with the same lines and markup count as one, at the first of their URLs, and get the
-    same result. Another page that would leave it less than ``min_own_share`` of its text is a copy and is
-    passed over. Of the nearest other page on either side in URL order, however far, ``partner_id`` has the
-    path that starts most like its own. The lines of their longest common subsequence are deleted, except
-    for prose inside ``<article>`` or ``<main>``: two articles may well share a sentence.
+    same result. Another page that would leave it less than ``min_own_share`` of its own text is a copy and is
+    passed over. Lines that are common on the host are not its own, so a long template makes no copies.
+
+    Of the nearest non-copy on either side in URL order, however far, ``partner_id`` has the path that starts
+    most like the page's. The lines of their longest common subsequence are deleted, except for prose inside
+    ``<article>`` or ``<main>``: two articles may well share a sentence.
 
     Menus, adverts and footers often rotate, so the page is also aligned with the nearest page anywhere on
     its host that has each of its other lines. These further partners delete no prose, declared or not. A
@@ -113,7 +120,7 @@ def _outlines(parsed: DataFrame) -> DataFrame:
     def outline(line: Column, place: Column) -> Column:
         marks = F.col("marks")[place]
         size = F.when(marks.bitwiseAND(IN_CHROME) == 0, F.length(line)).otherwise(0)
-        fields = {"place": place, "code": F.xxhash64("host", line), "size": size, "marks": marks}
+        fields = {"code": F.xxhash64("host", line), "size": size, "marks": marks}
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     hosted = parsed.where((F.col("host") != "") & (F.size("marks") > 0))
@@ -124,11 +131,13 @@ def _outlines(parsed: DataFrame) -> DataFrame:
         .agg(first.alias("first"), *(F.first(F.col("lines")[name]).alias(name) for name in ("code", "size", "marks")))
         .select("host", "page", "first.*", "code", "size", "marks")
     )
-    pages = F.struct(F.bit_xor("page").alias("group"), F.count("*").alias("n_pages"))
-    lines = distinct.select("page", "path", F.posexplode(F.arrays_zip("code", "size", "marks")).alias("place", "line"))
-    lines = lines.select("page", "path", "place", "line.*")
-    having = pages.withField("unmarked", F.bool_or(F.col("marks").bitwiseAND(_MARKED) == 0))
-    holders = materialize(lines.groupBy("code").agg(having.alias("holders")).where("holders.n_pages > 1"))
+    paths_differ = (F.min(F.xxhash64("path")) != F.max(F.xxhash64("path"))).alias("paths_differ")
+    pages = F.struct(F.bit_xor("page").alias("group"), F.count("*").alias("n_pages"), paths_differ)
+    having = pages.withField("unmarked", F.bool_or("unmarked"))
+    held = _distinct_codes(distinct).groupBy("code").agg(having.alias("holders"))
+    holders = materialize(held.where("holders.n_pages > 1"))
+    lines = distinct.select("page", F.posexplode(F.arrays_zip("code", "size", "marks")).alias("place", "line"))
+    lines = lines.select("page", "place", "line.*")
     sites = materialize(distinct.groupBy("host").agg(pages.alias("site")).where("site.n_pages > 1"))
     in_order = F.sort_array(F.collect_list(F.struct("place", "code", "size", "marks", "holders")))
     recurring = lookup_join(lines, holders, ["code"]).groupBy("page").agg(in_order.alias("recurring"))
@@ -141,6 +150,18 @@ def _outlines(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_codes(pages: DataFrame) -> DataFrame:
+    """Each ``code`` of each page once, and whether it stands there ``unmarked``."""
+
+    def flagged(codes: Column, unmarked: bool) -> Column:
+        return F.transform(codes, lambda code: F.struct(code.alias("code"), F.lit(unmarked).alias("unmarked")))
+
+    plain = F.array_distinct(F.filter("code", lambda _, at: F.col("marks")[at].bitwiseAND(_MARKED) == 0))
+    return pages.select(
+        "page", "path", F.inline(F.concat(flagged(plain, True), flagged(F.array_except("code", plain), False)))
+    )
+
+
 def _templates(outlines: DataFrame, share: float) -> DataFrame:
     def with_found(pages: DataFrame, members: Callable, name: str) -> DataFrame:
         found = nearest_non_copies(materialize(_per_page(pages, partial(members, share=share), _MEMBERS)))
@@ -154,16 +175,50 @@ def _templates(outlines: DataFrame, share: float) -> DataFrame:
 def _per_page(pages: DataFrame, rows_for: Callable[[dict], Iterator[tuple]], schema: pa.Schema) -> DataFrame:
     def convert(batches: Batches) -> Batches:
         slices = (batch.slice(at, _PAGES_AT_ONCE) for batch in batches for at in range(0, len(batch), _PAGES_AT_ONCE))
-        results = (row for part in slices for page in part.to_pylist() for row in rows_for(page))
+        results = (row for part in slices for page in _values(part.to_struct_array()) for row in rows_for(page))
         for rows in in_chunks(results, lambda row: sum(8 * len(own) for own in row if isinstance(own, str | list))):
             yield batch_of(rows, schema)
 
     return map_batches(pages, convert, from_arrow_schema(schema))
 
 
+def _values(array: pa.Array) -> list:
+    """``to_pylist`` column by column, which is faster on nested types. A null list comes back empty."""
+    if pa.types.is_struct(array.type):
+        names = [field.name for field in array.type]
+        return [dict(zip(names, row)) for row in zip(*map(_values, array.flatten()))]
+    if pa.types.is_list(array.type):
+        items, ends = _values(array.flatten()), array.value_lengths().fill_null(0).to_numpy().cumsum().tolist()
+        return [items[start:end] for start, end in pairwise([0, *ends])]
+    return array.to_numpy().tolist() if pa.types.is_integer(array.type) and not array.null_count else array.to_pylist()
+
+
 def _least(page: dict, among: dict, share: float) -> float:
-    """How much text a page of the set ``among`` must leave to ``page`` so as not to be its copy."""
-    return share * page["total"]
+    """How much text a page of the set ``among`` must leave to ``page`` so as not to be its copy.
+
+    An article with many near copies is as common as a template, so discounting common lines stops at a sentence.
+    Only where three or more pages on differing paths never differ by more does any difference count.
+    """
+    site = page["site"]
+
+    def is_everywhere(holders: dict) -> bool:
+        return holders["group"] == site["group"]
+
+    def is_common(holders: dict) -> bool:
+        enough = min(site["n_pages"] // 2 + 1, max(among["n_pages"], _SECTION_PAGES))
+        return is_everywhere(holders) or (_is_spread(holders) and holders["n_pages"] >= enough)
+
+    def text_without(test: Callable[[dict], bool]) -> int:
+        return page["total"] - sum(line["size"] for line in page["recurring"] if line["size"] and test(line["holders"]))
+
+    at_most = text_without(is_everywhere)
+    floor = 1 if _is_spread(site) and at_most < _SENTENCE_CHARS else _SENTENCE_CHARS
+    return min(share * page["total"], max(share * text_without(is_common), floor))
+
+
+def _is_spread(pages: dict) -> bool:
+    """Whether a set of pages is more than a pair, or than one path with several queries."""
+    return pages["n_pages"] > 2 and pages["paths_differ"]
 
 
 def _member(page: dict, among: dict, least: float | None, gone: frozenset[int] = frozenset()) -> tuple:
@@ -199,7 +254,7 @@ def _nearest_first(page: dict, found: str) -> list[dict]:
     def distance(other: dict) -> tuple:
         return -len(commonprefix([page["path"], other["path"]])), other["steps"], other["side"], other["group"]
 
-    return sorted(page[found] or [], key=distance)
+    return sorted(page[found], key=distance)
 
 
 def _template_lines(page: dict, share: float) -> Iterator[tuple]:
@@ -226,7 +281,7 @@ def _template_lines(page: dict, share: float) -> Iterator[tuple]:
 
 
 def _extract(page: dict) -> Iterator[tuple]:
-    lines, marks, template = page["lines"], page["marks"], set(page["template"] or ())
+    lines, marks, template = page["lines"], page["marks"], set(page["template"])
     own = [place for place in range(len(lines)) if place not in template]
     kept = [place for place in own if not marks[place] & IN_CHROME]
     for landmark in (IN_MAIN, IN_ARTICLE):

@@ -22,8 +22,8 @@ from loadbay.runtime import Batches, batch_of, in_chunks, map_batches, materiali
 
 _CODES = pa.list_(pa.int64())
 _SEEKER = {"group": pa.int64(), "block": pa.int32(), "page": pa.int64(), "page_id": pa.int64(), "path": pa.string()}
-_SEARCH = {"codes": _CODES, "sizes": pa.list_(pa.int32()), "need": pa.float64(), "side": pa.int32(), "steps": pa.int64()}
-_MEMBER = pa.schema(_SEEKER | _SEARCH)
+_SEARCH = {"codes": _CODES, "sizes": pa.list_(pa.int32()), "need": pa.float64()}
+_MEMBER = pa.schema(_SEEKER | _SEARCH | {"side": pa.int32(), "steps": pa.int64()})
 _PART = pa.schema({"group": pa.int64(), "block": pa.int32(), "n_pages": pa.int64(), "common": _CODES, "first": _CODES})
 
 
@@ -58,7 +58,8 @@ def nearest_non_copies(members: DataFrame) -> DataFrame:
     ``codes`` and ``sizes`` of lines. Another page is no copy if the sizes of the lines that it lacks add up to
     ``need``. A member whose ``need`` is null can be found but does not search.
     """
-    key = F.concat_ws("\0", F.hex("group"), "path", "url", F.col("page_id").cast("string"), F.hex("page")).cast("binary")
+    order = F.hex("group"), "path", "url", F.col("page_id").cast("string"), F.hex("page")
+    key = F.concat_ws("\0", *order).cast("binary")
     ranges = KeyRanges(members.select(key.alias("key")))
     residents = members.withColumns(
         {"block": ranges.block_of(key), "side": F.lit(None).cast("int"), "steps": F.lit(None).cast("long")}

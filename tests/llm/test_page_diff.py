@@ -120,7 +120,8 @@ def test_the_search_in_blocks_equals_a_plain_scan(spark, monkeypatch):
             expected += [(n, side, m, abs(m - n)) for m in fitting[:1]]
     members = spark.createDataFrame(
         [(n // 500, n, n, f"/{n:04}", "", own, [1] * len(own), needs[n]) for n, own in enumerate(codes)],
-        "group long, page long, page_id long, path string, url string, codes array<long>, sizes array<int>, need double",
+        "group long, page long, page_id long, path string, url string,"
+        " codes array<long>, sizes array<int>, need double",
     )
     assert bag(nearest_non_copies(members).select("page", "side", "other.page_id", "other.steps")) == bag(expected)
 
@@ -153,6 +154,31 @@ def test_copies_and_other_hosts_are_no_partners(spark):
     assert texts(spark, rows) == {1: prose(1), 2: f"{prose(1)}\n\nRead 7 times", 3: prose(2), 4: "Home | About"}
 
 
+def long_template_page(section: int, *paragraphs: str) -> str:
+    """Over 2,000 characters of unmarked template, one line of which stands twice."""
+    template = [prose(1000 * section + n, 20) for n in range(24)]
+    return "".join(f"<div>{line}</div>" for line in [*template[:12], *paragraphs, *template[12:], template[0]])
+
+
+def test_a_short_article_is_freed_from_a_long_template(spark):
+    own = {f"http://pair.example/{n}": (1, [prose(n, 25)]) for n in range(2)}
+    own |= {f"http://query.example/?id={n}": (1, [prose(n, 25)]) for n in range(5)}
+    own |= {f"http://tiny.example/{n}": (1, [prose(n, 3)]) for n in range(5)}
+    own |= {f"http://sections.example/{n % 3}/{n}": (1 + n % 3, [prose(n, 25)]) for n in range(36)}
+    own |= {f"http://copies.example/{n % 3}?sid={n}": (1, [prose(n % 3, 25), f"Read {n} times"]) for n in range(36)}
+    rows = [(n, url, long_template_page(section, *lines)) for n, (url, (section, lines)) in enumerate(own.items())]
+    assert texts(spark, rows) == {n: "\n\n".join(lines) for n, (_, lines) in enumerate(own.values())}
+
+
+def test_near_copies_do_not_pass_for_short_articles(spark):
+    own = {f"http://alone.example/story?sid={n}": [prose(0), f"Read {n} times"] for n in range(20)}
+    own |= {f"http://pair.example/story/{n}": [prose(0), f"Read {n} times"] for n in range(2)}
+    own |= {f"http://versions.example/story/{n}": [prose(0, 600), prose(n + 1, 20)] for n in range(3)}
+    own |= {f"http://versions.example/tale/{n}": [prose(n + 10)] for n in range(5)}
+    found = texts(spark, [(n, url, unmarked_page("news", *lines)) for n, (url, lines) in enumerate(own.items())])
+    assert all("\n\n".join(lines) in found[n] for n, lines in enumerate(own.values()))
+
+
 def test_shared_prose_stays_and_rotating_surroundings_go(spark):
     def page(n: int) -> str:
         return (
