@@ -6,12 +6,13 @@ and off the stack on texts of any length.
 """
 
 from collections.abc import Callable
+from operator import add
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loadbay.llm.spans import bind, find_matches
+from loadbay.llm.spans import CONTEXT_CHARS, bind, find_matches, running
 
 # Gazetteers: common top-level domains, card issuer prefixes, country calling codes, IBAN countries,
 # given names and street types.
@@ -115,17 +116,44 @@ class Finder(NamedTuple):
     """A pattern that proposes candidates, tried only on texts in which ``needs`` is found.
 
     The candidates of a ``base`` finder are personal data beyond doubt if ``base`` holds for them.
+    ``split`` turns a text's matches into its candidates; by default each match is one.
     """
 
     kind: str
     pattern: str
     needs: str
     base: Callable[[Column], Column] = lambda value: F.lit(False)
+    split: Callable[[Column], Column] = lambda matches: matches
 
 
 _LOCAL_PART = "[A-Za-z0-9._%+-]"
 _TITLES = "Dear|Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Monsieur|Señor|Señora"
 
+
+def _names_in(runs: Column) -> Column:
+    """A candidate from every word of each run of capitalised words, but for titles and the last, to the run's end.
+
+    Its ``value`` is its first two words, which is all that the labelers judge, and keeps long runs cheap.
+    """
+
+    def candidates(run: Column, words: Column) -> Column:
+        def starting_at(passed: Column, at: Column) -> Column:
+            places = F.sequence(F.greatest(at - CONTEXT_CHARS, F.lit(-1)), at - 1)
+            earlier = F.concat_ws(" ", F.transform(places, lambda place: F.get(words, place)), F.lit(""))
+            return F.struct(
+                (run["start"] + passed - F.length(words[at]) - 1).alias("start"),
+                run["end"].alias("end"),
+                F.concat_ws(" ", words[at], F.get(words, at + 1)).alias("value"),
+                F.right(F.concat(run["before"], earlier), F.lit(CONTEXT_CHARS)).alias("before"),
+                run["after"].alias("after"),
+            )
+
+        every = F.transform(running(F.transform(words, lambda word: F.length(word) + 1), add), starting_at)
+        return F.filter(every, lambda found: found["value"].rlike(rf"^(?!(?:{_TITLES}) )\p{{L}}++ "))
+
+    return F.flatten(F.transform(runs, lambda run: bind(F.split(run["value"], " "), lambda own: candidates(run, own))))
+
+
 FINDERS = (
     Finder(
         "email",
@@ -143,7 +171,12 @@ FINDERS = (
     Finder("phone", r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}", "[0-9]"),
     Finder("ssn", r"[0-9]{3}-[0-9]{2}-[0-9]{4}", "[0-9]"),
     Finder("iban", r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?", "[0-9]"),
-    Finder("name", rf"{_CAPITALISED}(?<!\b(?:{_TITLES})) {_CAPITALISED}", ""),
+    Finder(
+        "name",
+        rf"{_CAPITALISED}(?<!\b(?:{_TITLES})) {_CAPITALISED}(?: {_CAPITALISED}(?![\p{{L}}\d]|[.-]\d))*+",
+        "",
+        split=_names_in,
+    ),
     Finder("address", rf"(?<![\w.-])[0-9]{{1,5}}(?: {_CAPITALISED}){{2,4}}+", "[0-9]"),
 )
 
@@ -193,7 +226,7 @@ def find_candidates(text: Column) -> Column:
 
     def proposed(finder: Finder, has: Column) -> Column:
         found = F.transform(
-            find_matches(text, finder.pattern),
+            finder.split(find_matches(text, finder.pattern)),
             lambda match: match.withField("kind", F.lit(finder.kind)).withField("base", finder.base(match["value"])),
         )
         return F.when(has[needs.index(finder.needs)], found).otherwise(F.array())

@@ -104,6 +104,20 @@ def test_the_classifier_adds_spans_on_unseen_texts_and_leaves_lookalikes(spark):
     assert spans == cases(77)
 
 
+def test_a_name_is_found_whole_wherever_it_starts_in_a_run_of_capitalised_words(spark):
+    cases = {
+        "Contact John Smith": ["John Smith"],
+        "🙂 Yesterday María García came.": ["María García"],
+        "We met Mary Jane Watson there.": ["Mary Jane Watson"],
+        "Ask Dr Maria Exampleton now.": ["Maria Exampleton"],
+        "We saw Great Lake Superior there.": [],
+        "Big Lake " * 2000 + "Road John Smith": ["John Smith"],
+    }
+    texts = list(cases)
+    found = find_personal_data(spark.createDataFrame(list(enumerate(texts)), DOCS))
+    assert {texts[n]: [texts[n][span.start : span.end] for span in own] for n, own in found.collect()} == cases
+
+
 def test_reliabilities_are_recovered_without_labels_and_beat_a_majority():
     draw, accuracies = np.random.default_rng(1), np.array([0.95, 0.85, 0.6, 0.6, 0.6])
     truth = draw.choice([-1, 1], (20_000, 1))
