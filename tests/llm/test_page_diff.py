@@ -7,6 +7,7 @@ import re
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 
 from loadbay.llm import key_ranges
 from loadbay.llm.alignment import shared_lines
@@ -202,6 +203,23 @@ def test_layout_wrappers_hide_no_article_and_long_comments_still_go(spark):
     assert texts(spark, rows) == dict.fromkeys((1, 2, 3), f"Title\n\n{prose(1)}")
 
 
+def test_parsed_text_is_never_shuffled(spark, monkeypatch, capsys, as_on_a_cluster):
+    write, databases = DataFrameWriter.parquet, bag(spark.sql("SHOW DATABASES"))
+
+    def explain_and_write(writer, path):
+        writer._df.explain("formatted")
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    rows = rotating_pages(25, period=7) * 2
+    found = extract_main_text(spark.createDataFrame(rows, PAGES))
+    found.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and not [columns for columns in shuffled if re.search(r"\blines#", columns)]
+    assert bag(found.select("page_id", "text")) == bag((n, prose(n, 30)) for n, _, _ in rows)
+    assert bag(spark.sql("SHOW DATABASES")) == databases
+
+
 def test_odd_rows(spark):
     many = [f"line {n}" for n in range(30_000)]
     rows = [
