@@ -1,6 +1,6 @@
 """How well search phrases fit the titles they find, and which phrases to add."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadbay.functions.text import folded_words, word_pairs
@@ -9,6 +9,10 @@ from loadbay.operators.skew import use_all_cores
 from loadbay.schemas import SEARCH
 from loadbay.sources.datasets import read_dataset, read_searches
 
+# A task holds the word pairs of about this many listings. They take many times the space of the shuffled
+# titles, by which Spark would size the task.
+LISTINGS_PER_TASK = 200_000
+
 
 def title_relevance(results: DataFrame) -> DataFrame:
     """Per search, how many titles hold all words of its phrase, and how many only some."""
@@ -36,16 +40,15 @@ def keyword_title_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_phrases(keywords: DataFrame, results: DataFrame, top: int = 20) -> DataFrame:
     """Per department, the ``top`` word pairs of titles, by products, that no keyword uses yet."""
-
-    def phrases(text: str) -> Column:
-        return F.explode(word_pairs(folded_words(F.col(text)))).alias("phrase")
-
-    used = keywords.select("search_index", phrases("keywords")).distinct()
+    used = _phrases(keywords, "keywords", "search_index").distinct()
     titles = coded_listings(results).select("search_index", "asin", "item.title").distinct()
+    tasks = max(results.sparkSession.sparkContext.defaultParallelism, -(-results.count() // LISTINGS_PER_TASK))
+    # With a product's titles in one task, its pairs are counted there and only the counts are shuffled.
+    by_product = titles.repartition(tasks, "search_index", "asin")
     # Spark applies a limit on row_number in every task before it shuffles for the window.
     ranking = Window.partitionBy("search_index").orderBy(F.desc("n_products"), "phrase")
     return (
-        titles.select("search_index", "asin", phrases("title"))
+        _phrases(by_product, "title", "search_index", "asin")
         .groupBy("search_index", "phrase")
         .agg(F.count_distinct("asin").alias("n_products"))
         .join(used, ["search_index", "phrase"], "left_anti")
@@ -55,6 +58,11 @@ def suggest_phrases(keywords: DataFrame, results: DataFrame, top: int = 20) -> D
     )
 
 
+def _phrases(rows: DataFrame, text: str, *kept: str) -> DataFrame:
+    split = rows.select(*kept, folded_words(F.col(text)).alias("words"))
+    return split.select(*kept, F.explode(word_pairs(F.col("words"))).alias("phrase"))
+
+
 def keyword_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """New search phrases for each department of a data folder."""
     return suggest_phrases(*read_searches(spark, data_dir))

@@ -12,6 +12,7 @@ from loadbay.plans.people import feed
 from loadbay.plans.products import catalog, gate, ingest, reach, upsert
 from loadbay.plans.text import vocabulary
 from loadbay.sources.datasets import read_dataset, read_searches
+from tests.support.compare import bag
 from tests.support.products import item, keywords_for, results_for
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -57,6 +58,17 @@ def test_top_phrases_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 20, Partial", plan_of(phrases.keyword_suggestions))
 
 
+@pytest.mark.parametrize("n_products", [30, 60])
+def test_word_pairs_are_counted_in_more_tasks_as_the_listings_grow(spark, plan_of, monkeypatch, n_products):
+    monkeypatch.setattr(phrases, "LISTINGS_PER_TASK", 10)
+    items = [item(f"P{n}", title=title) for n in range(n_products) for title in ("Red hat, red hat", "big red hat")]
+    suggested = phrases.suggest_phrases(keywords_for(spark, "hat red"), results_for(spark, hats=items))
+    plan = plan_of(lambda *_: suggested)
+    assert re.search(rf"hashpartitioning\(search_index#\d+, asin#\d+, {len(items) // 10}\)", plan)
+    assert not re.search(r"hashpartitioning\(.*phrase#.*asin#", plan)
+    assert bag(suggested) == bag([("All", 1, "big red", n_products), ("All", 2, "red hat", n_products)])
+
+
 def test_text_metrics_are_observed_after_the_last_shuffle(plan_of):
     """Before a shuffle, a task that runs again would be counted again."""
     plan = plan_of(lambda spark, folder: observe_text_metrics(read_dataset(spark, folder, "text_lines"))[0])
