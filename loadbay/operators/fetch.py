@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from functools import partial
 from typing import Any, NamedTuple, Protocol
 from urllib.parse import quote, quote_plus
 
@@ -17,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from loadbay.errors import SearchFailed
 from loadbay.operators.skew import lookup_join
-from loadbay.runtime import Batches, batch_of, in_chunks, map_batches, materialize, scratch_folder
+from loadbay.runtime import Batches, batch_of, in_chunks, map_batches, scratch_folder
 from loadbay.schemas import ITEM
 from loadbay.sources.commits import CommitLog
 from loadbay.sources.storage import NewFolder, qualify
@@ -130,8 +131,8 @@ def fetch_items(
 
     tasks = connection.concurrency or spark.sparkContext.defaultParallelism
     caller = _Caller(connection, attempts, backoff_seconds, fail_fast, to_arrow_schema(schema))
-    for wave in _in_waves(requests, tasks * REQUESTS_PER_TASK):
-        events = map_batches(wave.repartition(tasks, "request_id"), caller.fetch, schema)
+    for wave in _in_waves(requests, tasks):
+        events = map_batches(wave, caller.fetch, schema)
         waves.append(NewFolder(folder, "wave").uri)
         events.write.mode("append").parquet(waves[-1])
         commits.append({"location": waves[-1]})
@@ -150,15 +151,19 @@ def fetch_items(
     return Fetched(items.drop("attempt"), outcomes)
 
 
-def _in_waves(requests: DataFrame, size: int) -> Iterator[DataFrame]:
-    n_waves = -(-requests.count() // size)
+def _in_waves(requests: DataFrame, tasks: int) -> Iterator[DataFrame]:
+    """The requests of each wave, in at most ``tasks`` partitions."""
+    n_waves = -(-requests.count() // (tasks * REQUESTS_PER_TASK))
+    shares = requests.repartition(tasks, "request_id")
     if n_waves <= 1:
-        yield requests
+        yield shares
         return
-    # Stored in wave order, so that the scan for one wave skips the others.
-    dealt = requests.withColumn("_wave", F.pmod(F.xxhash64("request_id"), F.lit(n_waves)))
-    stored = materialize(dealt.orderBy("_wave"))
-    yield from (stored.where(F.col("_wave") == number).drop("_wave") for number in range(n_waves))
+    # One file per wave and task, so that a wave needs no shuffle and opens no file of another.
+    folder = scratch_folder(requests.sparkSession, "waves").uri
+    wave = F.pmod(F.xxhash64("request_id"), F.lit(n_waves)).alias("wave")
+    shares.select(wave, F.struct("*").alias("request")).write.mode("append").partitionBy("wave").parquet(folder)
+    stored = requests.sparkSession.read.parquet(folder)
+    yield from (stored.where(F.col("wave") == number).select("request.*").coalesce(tasks) for number in range(n_waves))
 
 
 class _Caller(NamedTuple):
@@ -201,7 +206,9 @@ def _checker(kind: pa.DataType, path: str) -> Callable[[Any], None]:
     members = {own.name: _checker(own.type, f"{path}.{own.name}") for own in kind} if pa.types.is_struct(kind) else None
     element = _checker(kind.value_type, f"{path}[]") if pa.types.is_list(kind) else None
     is_text, is_integer = pa.types.is_string(kind), pa.types.is_integer(kind)
+    texts = {own.name for own in kind if pa.types.is_string(own.type)} if members else None
     expected = dict if members else (list, tuple) if element else str if is_text else int if is_integer else object
+    convert = str.encode if is_text else partial(pa.scalar, type=kind)
 
     def check(value: Any) -> None:
         if value is None:
@@ -209,16 +216,18 @@ def _checker(kind: pa.DataType, path: str) -> Callable[[Any], None]:
         if not isinstance(value, expected):
             raise TypeError(f"{path} cannot be of type {type(value).__name__}")
         if members:
-            if unknown := value.keys() - members.keys():
-                raise TypeError(f"{path} has the unknown members {sorted(map(str, unknown))}")
+            if not value.keys() <= members.keys():
+                raise TypeError(f"{path} has the unknown members {sorted(map(str, value.keys() - members.keys()))}")
             for name, own in value.items():
-                members[name](own)
+                # Most members are null or plain text, and a call for each would take longer than the test.
+                if not (own is None or (type(own) is str and name in texts and own.isascii())):
+                    members[name](own)
         elif element:
             for own in value:
                 element(own)
         elif not (is_text and value.isascii()):
             try:
-                pa.scalar(value, kind)
+                convert(value)
             except (ValueError, TypeError, OverflowError) as error:
                 raise TypeError(f"{path} is no valid {kind}") from error
 

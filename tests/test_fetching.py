@@ -6,6 +6,7 @@ from pathlib import Path
 from urllib.error import HTTPError
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.types import StringType, StructField
 
 from loadbay.operators import fetch
@@ -194,6 +195,25 @@ def test_a_restart_skips_the_stored_answers(spark, tmp_path, monkeypatch):
     assert run(0).outcomes.count() == 40
 
 
+def test_waves_need_no_shuffle_and_ask_each_request_once(spark, tmp_path, monkeypatch, capsys):
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        if "/wave-" in path:
+            writer._df.explain()
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    monkeypatch.setattr(fetch, "REQUESTS_PER_TASK", 5)
+    (calls := tmp_path / "calls").mkdir()
+    connection = Connection(CountingClient, {"folder": str(calls), "budget": 1000}, 2)
+    fetched = fetch_items(keywords_for(spark, *["a"] * 40), connection)
+    plans = capsys.readouterr().out
+    assert plans.count("MapInArrow") == plans.count("Coalesce 2") == 4 and "Exchange" not in plans
+    assert sorted(int(row.item.asin) for row in fetched.items.collect()) == list(range(40))
+    assert len(list(calls.iterdir())) == 40
+
+
 def test_a_pause_asked_of_one_client_holds_back_the_others(tmp_path):
     def refusing(settings, query):
         raise Throttled(0.3)
