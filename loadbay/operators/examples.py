@@ -22,7 +22,7 @@ from pyspark.sql.types import (
 )
 
 from loadbay.functions import wire
-from loadbay.runtime import Batches, map_batches
+from loadbay.runtime import Batches, in_slices, map_batches
 
 # The field of a Feature that holds each kind of list.
 BYTES, FLOAT, INT64 = 1, 2, 3
@@ -91,7 +91,7 @@ def decode_examples(rows: DataFrame, column: str, features: Mapping[str, int]) -
     features = dict(features)
 
     def decode(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in in_slices(batches):
             examples = [_parse_example(message or b"") for message in batch[column].to_pylist()]
             others = batch.drop_columns(column)
             lists = [
