overlapping_searches: compare searches and products as numbers

Symptom: Finding overlapping searches shuffled over seven times the 36 MB of search results that it reads.
Evidence: Nearly every exchange carried product codes and the texts of one or two searches, 106 MB for counting out the candidate pairs alone, and the distinct members were read from their shuffle three times.
Fix: similar_sets stores its members once, gives each set and element a unique number, works on the numbers and puts the names back on the finished pairs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 755 -> 541 s, shuffle 3.14 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 1.03 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 370 -> 145 MB; at 6 GB of input CPU 2122 -> 1716 s, shuffle 19.70 -> 11.71 GB, spill 0.02 -> 0.00 GB, read 5.65 -> 6.28 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 1177 -> 642 MB; with hot keys, at 1 GB of input CPU 574 -> 542 s, shuffle 3.14 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 1.03 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 370 -> 145 MB.

@@ -9,9 +9,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from loadbay.operators import skew
 from loadbay.operators.ordered import with_position
-from loadbay.operators.skew import fan_out_join, lookup_join
-from loadbay.runtime import LoopState, materialize
+from loadbay.operators.skew import fan_out_join, hot_keys, lookup_join
+from loadbay.runtime import LoopState, materialize, shuffle_partitions
 
 
 def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
@@ -21,14 +22,43 @@ def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     one of their leading elements (Xiao et al., "Efficient Similarity Joins for Near Duplicate
     Detection", 2008). Only those are joined, so a popular element does not pair up the sets that hold
     it. The candidates are then counted out in full.
+
+    These steps shuffle each member several times, so sets and elements go through them as numbers.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must lie above 0 and at most at 1")
-    p, q = threshold.numerator, threshold.denominator
-    popularity = members.groupBy("element").agg(F.count("*").alias("n_sets"))
-    ranked = with_position(
-        lookup_join(members, popularity, ["element"]), ["set"], ["n_sets", "element"], "place"
+    members = materialize(members)
+    sets, elements = _numbering(members, "set"), _numbering(members, "element")
+    numbered = _as_numbers(members, sets, "set").drop("count")
+    numbered = _as_numbers(numbered, elements, "element").withColumnRenamed("count", "n_sets")
+    return (
+        _similar_pairs(materialize(numbered), threshold)
+        .join(sets.selectExpr("number AS small", "set AS small_set"), "small")
+        .join(sets.selectExpr("number AS large", "set AS large_set"), "large")
+        .select(
+            F.least("small_set", "large_set").alias("a"),
+            F.greatest("small_set", "large_set").alias("b"),
+            "n_shared",
+            F.expr("n_shared / (both_sizes - n_shared)").alias("jaccard"),
+        )
     )
+
+
+def _numbering(members: DataFrame, column: str) -> DataFrame:
+    """Each value of ``column`` with its ``count`` and a unique ``number``, stored so that it stays the same."""
+    return materialize(members.groupBy(column).count().withColumn("number", F.monotonically_increasing_id()))
+
+
+def _as_numbers(members: DataFrame, numbering: DataFrame, column: str) -> DataFrame:
+    """Replace each value of ``column`` by its number, and add its ``count``."""
+    hot = hot_keys(numbering.where(F.col("count") > skew.ROWS_PER_PART), [column], "count")
+    return lookup_join(members, numbering, [column], hot=hot).drop(column).withColumnRenamed("number", column)
+
+
+def _similar_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """The similar sets ``small`` and ``large``, from members that say how many sets, ``n_sets``, hold them."""
+    p, q = threshold.numerator, threshold.denominator
+    ranked = with_position(members, ["set"], ["n_sets", "element"], "place")
     # `rest` counts an element and those after it: the most a pair first meeting there can share.
     shareable = materialize(
         ranked.where("n_sets > 1").selectExpr("element", "set", "total", "total - place AS rest")
@@ -37,30 +67,26 @@ def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     large = shareable.toDF("element", "large", "large_size", "large_rest")
 
     def enough(shared):
-        return shared * (p + q) >= (F.col("small_size") + F.col("large_size")) * p
+        return shared * (p + q) >= F.col("both_sizes") * p
 
     meetings = fan_out_join(
         large.where(F.col("large_rest") * q >= F.col("large_size") * p),
         small.where(F.col("small_rest") * (p + q) >= F.col("small_size") * 2 * p),
         ["element"],
-    )
+    ).withColumn("both_sizes", F.col("small_size") + F.col("large_size"))
     is_ordered = F.expr("small_size < large_size OR (small_size = large_size AND small < large)")
-    pair = ["small", "large", "small_size", "large_size"]
+    pair = ["small", "large", "both_sizes"]
     candidates = materialize(
         meetings.where(is_ordered & enough(F.least("small_rest", "large_rest"))).select(pair).distinct()
     )
+    # Numbers compress so well that Spark would otherwise broadcast these rows, or sort them in too few tasks.
+    in_large = large.repartition(shuffle_partitions(members.sparkSession), "large", "element").hint("merge")
     return (
         fan_out_join(small.select("small", "element"), candidates, ["small"])
-        .join(large, ["large", "element"], "left_semi")
+        .join(in_large, ["large", "element"], "left_semi")
         .groupBy(pair)
         .agg(F.count("*").alias("n_shared"))
         .where(enough(F.col("n_shared")))
-        .select(
-            F.least("small", "large").alias("a"),
-            F.greatest("small", "large").alias("b"),
-            "n_shared",
-            F.expr("n_shared / (small_size + large_size - n_shared)").alias("jaccard"),
-        )
     )
 
 

@@ -8,9 +8,10 @@ import pytest
 
 from loadbay.operators.graph import bipartite_rank, connected_components
 from loadbay.operators.sets import similar_sets, small_cover
-from loadbay.plans.keywords.redundancy import keyword_cover
+from loadbay.plans.keywords.redundancy import find_overlaps, keyword_cover
 from loadbay.runtime import materialize
 from tests.support.compare import bag, sql_rows
+from tests.support.products import dataset, item, listing
 
 
 def as_members(spark, sets):
@@ -65,6 +66,24 @@ def test_a_popular_element_does_not_pair_up_its_sets(spark):
     assert similar_sets(members, Fraction(1, 2)).isEmpty()
 
 
+def test_null_sets_and_elements_are_no_members(spark, as_on_a_cluster):
+    members = as_members(spark, {"b": {1, 2, None}, "a": {1, None}, None: {1, 2}, "c": {None}})
+    assert bag(similar_sets(members, Fraction(1, 2))) == bag([("a", "b", 1, 0.5)])
+
+
+def test_overlaps_with_repeated_rows_and_missing_codes_or_phrases(spark, as_on_a_cluster):
+    responses = {
+        "hat": [item("A"), item("A"), item(""), item(None), None],
+        "": [item("A"), item("")],
+        None: [item("A")],
+        "no codes": [item(None), None],
+    }
+    rows = [listing(phrase, pos, x) for phrase, items in responses.items() for pos, x in enumerate(items)]
+    overlaps = find_overlaps(dataset(spark, "search_results", rows * 2)).drop("search_index_a", "search_index_b")
+    assert bag(overlaps) == bag([("", "hat", 2, 1.0), (None, "", 1, 0.5), (None, "hat", 1, 0.5)])
+    assert find_overlaps(dataset(spark, "search_results", [])).isEmpty()
+
+
 def assert_small_cover(sets, chosen):
     everything = set().union(*sets.values())
     assert set().union(*map(sets.get, chosen)) == everything

@@ -7,7 +7,7 @@ import pytest
 from loadbay.operators.responses import Gate, summarize_responses
 from loadbay.operators.words import observe_text_metrics
 from loadbay.plans.images import examples, product_pictures
-from loadbay.plans.keywords import phrases
+from loadbay.plans.keywords import phrases, redundancy
 from loadbay.plans.people import feed
 from loadbay.plans.products import catalog, gate, ingest, reach, upsert
 from loadbay.plans.text import vocabulary
@@ -69,6 +69,12 @@ def test_word_pairs_are_counted_in_more_tasks_as_the_listings_grow(spark, plan_o
     assert bag(suggested) == bag([("All", 1, "big red", n_products), ("All", 2, "red hat", n_products)])
 
 
+def test_shared_products_are_counted_without_the_texts_of_searches_and_codes(plan_of):
+    plan = plan_of(redundancy.overlapping_searches)
+    types = re.findall(r"[<,](element|small|large):(\w+)", plan)
+    assert set(types) == {("element", "bigint"), ("small", "bigint"), ("large", "bigint")}
+
+
 def test_text_metrics_are_observed_after_the_last_shuffle(plan_of):
     """Before a shuffle, a task that runs again would be counted again."""
     plan = plan_of(lambda spark, folder: observe_text_metrics(read_dataset(spark, folder, "text_lines"))[0])
