product_word_counts: count products where their texts are split

Symptom: Counting the words of products shuffled over seven times the 37 MB of keywords and results that it reads.
Evidence: The distinct count of products sent one row per department, word and product through an exchange: 4.4 million rows and 127 of the 274 MB.
Fix: Listings are brought together by product, salted where one is hot. A product with a single text adds 1 to each of its distinct words on the spot; only the words of hot products and of those with several texts still carry a code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 410 -> 382 s, shuffle 2.12 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.34 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 587 -> 193 MB; at 6 GB of input CPU 1672 -> 1314 s, shuffle 18.38 -> 8.72 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 2.13 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 654 -> 237 MB; with hot keys, at 1 GB of input CPU 388 -> 376 s, shuffle 2.12 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.34 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 587 -> 193 MB.

@@ -150,6 +150,11 @@ def hot_keys(rows: DataFrame, on: Sequence[str], size: str | None = None) -> Dat
     )
 
 
+def mark_hot(rows: DataFrame, hot: DataFrame, on: Sequence[str], name: str) -> DataFrame:
+    """Add column ``name``: whether the row's key is among the :func:`hot_keys` given as ``hot``."""
+    return _with_parts(rows, hot, on).withColumn(name, F.col("_parts") > 1).drop("_parts")
+
+
 def with_salt(rows: DataFrame, hot: DataFrame, on: Sequence[str], name: str) -> DataFrame:
     """Add column ``name``: the part of its key, from 0, that each row belongs to.
 

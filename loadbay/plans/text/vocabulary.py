@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadbay.functions.text import is_blank
+from loadbay.functions.text import is_blank, words
 from loadbay.operators.responses import accepted_listings
+from loadbay.operators.skew import hot_keys, mark_hot, with_salt
 from loadbay.operators.words import count_words, tokenize
 from loadbay.runtime import materialize
 from loadbay.sources.datasets import read_dataset, read_searches
@@ -96,15 +97,20 @@ def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_product_words(keywords: DataFrame, results: DataFrame) -> DataFrame:
     """Per department, each word's occurrences in the titles and features of the ingested products.
 
-    Equal listings of a product are counted first, so each text is split into words only once.
+    Equal listings of a product are counted first, so repeats are not split into words again. A product with
+    only one text then adds 1 to each of its distinct words, so that only sums are shuffled. The words of the
+    other products travel with the product's code, to be counted once.
     """
-    features = F.array_join("features", " ").alias("in_features")
+    features = F.array_join("features", " ")
     places = ["in_titles", "in_features"]
+    listings = accepted_listings(keywords, results, "item.asin", "item.title", "item.features")
+    listings = listings.withColumns({"in_titles": F.col("title"), "in_features": features}).drop("title", "features")
+    is_only = F.col("is_only_text")
+    distinct_words = F.array_join(F.array_distinct(words(F.concat_ws(" ", *places))), " ")
     texts = (
-        accepted_listings(keywords, results, "item.asin", "item.title", "item.features")
-        .groupBy("search_index", "asin", F.col("title").alias("in_titles"), features)
-        .agg(F.sum("n_requests").alias("weight"))
-        .unpivot(["search_index", "asin", "weight"], places, "place", "line")
+        _product_texts(listings, hot_keys(results.select("item.asin"), ["asin"]))
+        .withColumns({"distinct_words": F.when(is_only, distinct_words), "asin": F.when(~is_only, F.col("asin"))})
+        .unpivot(["search_index", "asin", "weight"], [*places, "distinct_words"], "place", "line")
     )
     weights = {p: F.when(F.col("place") == p, F.col("weight")).otherwise(0) for p in places}
     return (
@@ -112,11 +118,29 @@ def count_product_words(keywords: DataFrame, results: DataFrame) -> DataFrame:
         .groupBy("search_index", "word")
         .agg(
             *(F.sum(weight).alias(place) for place, weight in weights.items()),
-            F.count_distinct("asin").alias("n_products"),
+            (F.count_if(F.col("place") == "distinct_words") + F.count_distinct("asin")).alias("n_products"),
         )
     )
 
 
+def _product_texts(listings: DataFrame, hot: DataFrame) -> DataFrame:
+    """One of each product's equal listings per department, with the ``weight`` of them all.
+
+    ``is_only_text`` says that the product has a code and no other text there. The listings of a ``hot``
+    product are spread over several tasks, none of which can tell that.
+    """
+    product, text = ["search_index", "asin", "part"], ["in_titles", "in_features"]
+    by_text = Window.partitionBy(product).orderBy(text)
+    total = F.sum("n_requests").over(by_text.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return (
+        mark_hot(with_salt(listings, hot, ["asin"], "part"), hot, ["asin"], "is_hot")
+        .withColumns({"total": total, "is_first": F.row_number().over(by_text) == F.rank().over(by_text)})
+        .withColumn("weight", F.sum("n_requests").over(Window.partitionBy(*product, *text)))
+        .where("is_first")
+        .withColumn("is_only_text", F.expr("weight = total AND asin IS NOT NULL AND NOT is_hot"))
+    )
+
+
 def product_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word count over the products that a data folder's keywords find."""
     return count_product_words(*read_searches(spark, data_dir))

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from loadbay.operators.responses import Gate, summarize_responses
-from loadbay.operators.words import observe_text_metrics
+from loadbay.operators.words import observe_text_metrics, tokenize
 from loadbay.plans.images import examples, product_pictures
 from loadbay.plans.keywords import phrases, redundancy
 from loadbay.plans.people import feed
@@ -75,6 +75,14 @@ def test_shared_products_are_counted_without_the_texts_of_searches_and_codes(pla
     assert set(types) == {("element", "bigint"), ("small", "bigint"), ("large", "bigint")}
 
 
+def test_words_carry_a_product_code_only_if_it_is_hot_or_has_several_texts(spark, monkeypatch):
+    lines = []
+    monkeypatch.setattr(vocabulary, "tokenize", lambda texts: lines.append(texts) or tokenize(texts))
+    items = [*[item("plain")] * 2, item("renamed"), item("renamed", title="other"), *[item("hot")] * 20]
+    vocabulary.count_product_words(keywords_for(spark, "hats"), results_for(spark, hats=items))
+    assert {row.asin for row in lines[0].collect()} - {None} == {"renamed", "hot"}
+
+
 def test_text_metrics_are_observed_after_the_last_shuffle(plan_of):
     """Before a shuffle, a task that runs again would be counted again."""
     plan = plan_of(lambda spark, folder: observe_text_metrics(read_dataset(spark, folder, "text_lines"))[0])

@@ -4,11 +4,13 @@ from pyspark.sql.types import StructType
 from loadbay.errors import LoadRefused
 from loadbay.operators.json_records import conform_json
 from loadbay.plans.people.load import load_ids, load_json_lines, load_seeded
+from loadbay.plans.text.vocabulary import count_product_words
 from loadbay.plans.text.word_count import count_file_words
 from loadbay.schemas import PERSON
 from loadbay.sources.tables import quarantine_of, table_schema
 from tests.support.compare import bag
 from tests.support.folders import lay_out
+from tests.support.products import item, keywords_for, results_for
 
 
 def test_word_count_writes_counts_and_reports_metrics(spark, tmp_path):
@@ -26,6 +28,21 @@ def test_word_count_writes_counts_and_reports_metrics(spark, tmp_path):
     assert run("123") == ([], (0, 0, 0, None, None, None, None))
 
 
+def test_product_words_count_each_product_once_however_it_is_listed(spark, as_on_a_cluster):
+    plain = item("plain", title="red red hat", features=["red", None, "wool"])
+    keywords = keywords_for(spark, "twice", "twice", "once", "hot", "spoilt", None)
+    results = results_for(
+        spark,
+        twice=[plain, item("renamed", title="red hat"), item(None, title="red cap")],
+        once=[plain, plain, item("renamed", title=None, features=["hat"]), item("mute", title="", features=[])],
+        hot=[item("hot", title=f"wool {n}") for n in range(40)],
+        spoilt=[item("plain", title="lost"), None],
+    )
+    expected = [("red", 12, 4, 2), ("hat", 6, 1, 2), ("wool", 40, 4, 2), ("cap", 2, 0, 0)]
+    assert bag(count_product_words(keywords, results).drop("search_index")) == bag(expected)
+    assert count_product_words(keywords, results_for(spark)).isEmpty()
+
+
 def test_seeded_loads_create_and_replace_the_table(spark, table):
     load_seeded(spark, 5, table)
     load_seeded(spark, 1, table)
