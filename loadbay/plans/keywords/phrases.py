@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadbay.functions.text import folded_words, word_pairs
+from loadbay.operators import skew
 from loadbay.operators.products import coded_listings
-from loadbay.operators.skew import use_all_cores
+from loadbay.operators.skew import hot_keys, mark_hot, use_all_cores
 from loadbay.schemas import SEARCH
 from loadbay.sources.datasets import read_dataset, read_searches
 
@@ -13,6 +14,8 @@ from loadbay.sources.datasets import read_dataset, read_searches
 # titles, by which Spark would size the task.
 LISTINGS_PER_TASK = 200_000
 
+_PRODUCT = ["search_index", "asin"]
+
 
 def title_relevance(results: DataFrame) -> DataFrame:
     """Per search, how many titles hold all words of its phrase, and how many only some."""
@@ -41,16 +44,13 @@ def keyword_title_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_phrases(keywords: DataFrame, results: DataFrame, top: int = 20) -> DataFrame:
     """Per department, the ``top`` word pairs of titles, by products, that no keyword uses yet."""
     used = _phrases(keywords, "keywords", "search_index").distinct()
-    titles = coded_listings(results).select("search_index", "asin", "item.title").distinct()
-    tasks = max(results.sparkSession.sparkContext.defaultParallelism, -(-results.count() // LISTINGS_PER_TASK))
-    # With a product's titles in one task, its pairs are counted there and only the counts are shuffled.
-    by_product = titles.repartition(tasks, "search_index", "asin")
+    titles = coded_listings(results).select("search_index", "asin", "item.title")
     # Spark applies a limit on row_number in every task before it shuffles for the window.
     ranking = Window.partitionBy("search_index").orderBy(F.desc("n_products"), "phrase")
     return (
-        _phrases(by_product, "title", "search_index", "asin")
+        _product_phrases(titles)
         .groupBy("search_index", "phrase")
-        .agg(F.count_distinct("asin").alias("n_products"))
+        .agg(F.count("*").alias("n_products"))
         .join(used, ["search_index", "phrase"], "left_anti")
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= top)
@@ -58,6 +58,47 @@ def suggest_phrases(keywords: DataFrame, results: DataFrame, top: int = 20) -> D
     )
 
 
+def _product_phrases(titles: DataFrame) -> DataFrame:
+    """Each word pair of a product's titles once, found in the one task to which those titles are shuffled.
+
+    A shuffle to drop repeated titles comes first only where it pays: for hot products, which would swamp
+    their task, and for all products if the tasks that read the titles can drop most of them.
+    """
+    n_listings, n_after_reading, n_products = _estimate_repeats(titles)
+    tasks = max(titles.sparkSession.sparkContext.defaultParallelism, -(-n_listings // LISTINGS_PER_TASK))
+    ordinary, hot = _split_off_hot(titles, n_listings)
+    if n_after_reading + n_products < n_listings:
+        ordinary = ordinary.distinct()
+    pairs = F.flatten(F.transform(F.transform("titles", folded_words), word_pairs))
+    return (
+        ordinary.repartition(tasks, *_PRODUCT)
+        .distinct()
+        .groupBy(_PRODUCT)
+        .agg(F.collect_list("title").alias("titles"))
+        .select(*_PRODUCT, F.explode(F.array_distinct(pairs)).alias("phrase"))
+        # A hot product may have too many titles for a list.
+        .unionByName(_phrases(hot.distinct().repartition(tasks, *_PRODUCT), "title", *_PRODUCT).distinct())
+    )
+
+
+def _estimate_repeats(titles: DataFrame) -> tuple[int, int, int]:
+    """The number of rows, and about how many are left with one per product: in each input split, and in all."""
+    keys = titles.select(F.xxhash64(*_PRODUCT).alias("product"), F.spark_partition_id().alias("split"))
+    in_splits = F.approx_count_distinct(F.xxhash64("product", "split"))
+    return tuple(keys.agg(F.count("*"), in_splits, F.approx_count_distinct("product")).first())
+
+
+def _split_off_hot(titles: DataFrame, n_listings: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary products, and those of products that share a hash bucket with too many rows.
+
+    Buckets take far less shuffling to count than products. An average one is a quarter as large as a hot one.
+    """
+    n_buckets = 1 + 4 * n_listings // skew.ROWS_PER_PART
+    rows = titles.withColumn("bucket", F.pmod(F.xxhash64(*_PRODUCT), F.lit(n_buckets)))
+    rows = mark_hot(rows, hot_keys(rows, ["bucket"]), ["bucket"], "is_hot")
+    return rows.where("NOT is_hot").select(titles.columns), rows.where("is_hot").select(titles.columns)
+
+
 def _phrases(rows: DataFrame, text: str, *kept: str) -> DataFrame:
     split = rows.select(*kept, folded_words(F.col(text)).alias("words"))
     return split.select(*kept, F.explode(word_pairs(F.col("words"))).alias("phrase"))

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from loadbay.operators import skew
 from loadbay.operators.responses import Gate, summarize_responses
 from loadbay.operators.words import observe_text_metrics, tokenize
 from loadbay.plans.images import examples, product_pictures
@@ -69,6 +70,46 @@ def test_word_pairs_are_counted_in_more_tasks_as_the_listings_grow(spark, plan_o
     assert bag(suggested) == bag([("All", 1, "big red", n_products), ("All", 2, "red hat", n_products)])
 
 
+@pytest.mark.parametrize(("copies", "is_worth_it"), [(1, False), (4, True)])
+def test_titles_are_shuffled_to_drop_repeats_only_if_there_are_many(spark, capsys, copies, is_worth_it):
+    results = results_for(spark, hats=[item("A")] * copies)
+    suggested = phrases.suggest_phrases(keywords_for(spark, "red hat"), results)
+    assert bag(suggested) == bag([("All", 1, "title a", 1)])
+    suggested.explain()
+    as_run = capsys.readouterr().out.partition("Initial Plan")[0]
+    assert bool(re.search(r"hashpartitioning\(.*title#", as_run)) == is_worth_it
+
+
+def test_only_the_titles_of_hot_products_are_shuffled_twice(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_PART", 40)
+    items = [*(item(f"P{n}") for n in range(500)), *(item("hot", title=f"hat {n}") for n in range(100))]
+    titles = results_for(spark, hats=items).select("search_index", "item.asin", "item.title")
+    ordinary, hot = ([row.asin for row in rows.collect()] for rows in phrases._split_off_hot(titles, len(items)))
+    assert sorted(ordinary + hot) == sorted(listed["asin"] for listed in items)
+    assert "hot" not in ordinary and len(ordinary) > 450
+
+
+@pytest.mark.parametrize("copies", [1, 4])
+@pytest.mark.parametrize("rows_per_part", [1, 5, 2_000])
+def test_a_product_counts_once_for_a_pair_however_it_is_listed(spark, monkeypatch, rows_per_part, copies):
+    monkeypatch.setattr(skew, "ROWS_PER_PART", rows_per_part)
+    titles = {
+        "renamed": ["Red hat, red hat", "big red hat", "wool", None],
+        "hot": [f"red {n} hat" for n in range(20)],
+        "mute": [None, "", "42"],
+        "": ["old hat"],
+        None: ["red hat", "no code"],
+    }
+    items = [None, *(item(asin, title=title) for asin, own in titles.items() for title in own)]
+    keywords = keywords_for(spark, "BIG red", None)
+    suggested = phrases.suggest_phrases(keywords, results_for(spark, hats=items * copies))
+    assert bag(suggested) == bag([("All", 1, "red hat", 2), ("All", 2, "hat red", 1), ("All", 3, "old hat", 1)])
+
+
+def test_no_listings_suggest_nothing(spark):
+    assert phrases.suggest_phrases(keywords_for(spark, "red hat"), results_for(spark)).isEmpty()
+
+
 def test_shared_products_are_counted_without_the_texts_of_searches_and_codes(plan_of):
     plan = plan_of(redundancy.overlapping_searches)
     types = re.findall(r"[<,](element|small|large):(\w+)", plan)
