product_word_counts: turn feature lists into text before the join

Symptom: Joining listings with their keyword rows was the largest exchange left in the count of product words.
Evidence: It took 81 of 160 MB. Features crossed it as lists, with an offset and padding for each element, and were made into one text right afterwards.
Fix: That text is made as the listings are read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 410 -> 382 s, shuffle 2.12 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.34 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 587 -> 193 MB; at 6 GB of input CPU 1672 -> 1314 s, shuffle 18.38 -> 8.72 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 2.13 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 654 -> 237 MB; with hot keys, at 1 GB of input CPU 388 -> 376 s, shuffle 2.12 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.34 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 587 -> 193 MB.

@@ -90,7 +90,7 @@ def accepted_hits(requests: DataFrame, listings: DataFrame, key: Sequence[str] =
     return Gate(listings, key).hits(requests)
 
 
-def accepted_listings(requests: DataFrame, listings: DataFrame, *columns: str) -> DataFrame:
+def accepted_listings(requests: DataFrame, listings: DataFrame, *columns: str | Column) -> DataFrame:
     """Each listing of an accepted response once: its search, ``columns`` and ``n_requests``.
 
     Aggregates weigh by how often a response is asked for instead of repeating its rows.

@@ -101,10 +101,9 @@ def count_product_words(keywords: DataFrame, results: DataFrame) -> DataFrame:
     only one text then adds 1 to each of its distinct words, so that only sums are shuffled. The words of the
     other products travel with the product's code, to be counted once.
     """
-    features = F.array_join("features", " ")
+    features = F.array_join("item.features", " ").alias("in_features")
     places = ["in_titles", "in_features"]
-    listings = accepted_listings(keywords, results, "item.asin", "item.title", "item.features")
-    listings = listings.withColumns({"in_titles": F.col("title"), "in_features": features}).drop("title", "features")
+    listings = accepted_listings(keywords, results, "item.asin", F.col("item.title").alias("in_titles"), features)
     is_only = F.col("is_only_text")
     distinct_words = F.array_join(F.array_distinct(words(F.concat_ws(" ", *places))), " ")
     texts = (

@@ -124,6 +124,11 @@ def test_words_carry_a_product_code_only_if_it_is_hot_or_has_several_texts(spark
     assert {row.asin for row in lines[0].collect()} - {None} == {"renamed", "hot"}
 
 
+def test_features_are_shuffled_as_one_text_not_as_a_list(plan_of):
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(vocabulary.product_word_counts))
+    assert set(re.findall(r"(\w*features)#", "".join(shuffled))) == {"in_features"}
+
+
 def test_text_metrics_are_observed_after_the_last_shuffle(plan_of):
     """Before a shuffle, a task that runs again would be counted again."""
     plan = plan_of(lambda spark, folder: observe_text_metrics(read_dataset(spark, folder, "text_lines"))[0])
