overlapping_searches: sort rows once when ranking them

Symptom: Ranking each search's products took the most memory of any step, and numbered rows compress so well that Spark gives each task more of them.
Evidence: running_total sorted all rows for its join with the block offsets and again for its window, in one task that peaked at 59 MB.
Fix: The window now comes first, and the join uses its order.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 755 -> 541 s, shuffle 3.14 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 1.03 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 370 -> 145 MB; at 6 GB of input CPU 2122 -> 1716 s, shuffle 19.70 -> 11.71 GB, spill 0.02 -> 0.00 GB, read 5.65 -> 6.28 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 1177 -> 642 MB; with hot keys, at 1 GB of input CPU 574 -> 542 s, shuffle 3.14 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 1.03 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 370 -> 145 MB.

@@ -34,10 +34,12 @@ def running_total(
         )
     )
     within_block = _weight_before(Window.partitionBy(block).orderBy(*order))
+    # The window comes first because its sort also serves the join.
     return (
-        blocks.join(offsets, block)
-        .withColumn("before", F.col("_offset") + within_block)
-        .drop("_block", "_offset", "_weight")
+        blocks.withColumn("_within", within_block)
+        .join(offsets, block)
+        .withColumn("before", F.col("_offset") + F.col("_within"))
+        .drop("_block", "_offset", "_weight", "_within")
     )
 
 

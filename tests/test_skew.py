@@ -82,6 +82,12 @@ def test_running_total_continues_across_blocks(spark, as_on_a_cluster):
     )
 
 
+def test_running_total_joins_the_rows_as_its_window_sorted_them(spark, as_on_a_cluster, capsys):
+    running_total(spark.range(20).selectExpr("id % 2 AS key", "id"), ["key"], ["id"], F.lit(1)).explain()
+    after_join, join, _ = capsys.readouterr().out.partition("SortMergeJoin")
+    assert join and "Sort" not in after_join
+
+
 def test_lower_median_is_exact(spark, as_on_a_cluster):
     random = Random(2)
     groups = {size: [random.randrange(size) for _ in range(size)] for size in (1, 2, 3, 10, 500, 501)}
